@@ -1,0 +1,61 @@
+"""Pipeline stages that choose among one-vs-rest classifiers: the first label with the highest margin wins.
+
+PySpark's OneVsRestModel calls a Python function for every row and label, which these stages avoid.
+"""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Transformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def linear_winners(weights: np.ndarray) -> Column:
+    """An array with the winning label under each of several linear models.
+
+    ``weights`` is indexed by model, label and position, with the intercept last. This is one matrix product per Arrow
+    batch; written out as column arithmetic it would outgrow what Spark can compile.
+    """
+
+    @F.arrow_udf("array<int>")
+    def winners(vectors: pa.Array) -> pa.Array:
+        features = vectors.flatten().to_numpy().reshape(len(vectors), weights.shape[2] - 1)
+        best = np.column_stack([(features @ model[:, :-1].T + model[:, -1]).argmax(axis=1) for model in weights])
+        return pa.FixedSizeListArray.from_arrays(best.ravel(), len(weights)).cast(pa.list_(pa.int32()))
+
+    return winners("feature_values")
+
+
+class LinearMargins(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds the ``prediction`` of one linear classifier per label."""
+
+    weights = Param(Params._dummy(), "weights", "per label, its coefficients and then its intercept")
+
+    def __init__(self, weights: Sequence[Sequence[float]] = ()):
+        super().__init__()
+        self._set(weights=[[float(weight) for weight in row] for row in weights])
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        winners = linear_winners(np.array([self.getOrDefault(self.weights)]))
+        return dataset.withColumn("prediction", winners[0].cast("double"))
+
+
+class HighestMargin(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Replaces the raw predictions of one binary model per label with the ``prediction``."""
+
+    inputCols = Param(Params._dummy(), "inputCols", "per label, the raw prediction column of its binary model")
+
+    def __init__(self, columns: Sequence[str] = ()):
+        super().__init__()
+        self._set(inputCols=list(columns))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        columns = self.getOrDefault(self.inputCols)
+        with_margins = dataset.withColumn("margins", F.array([vector_to_array(column)[1] for column in columns]))
+        winner = F.expr("double(array_position(margins, array_max(margins)) - 1)")
+        return with_margins.withColumn("prediction", winner).drop(*columns)
