@@ -49,7 +49,8 @@ def hours_and_minutes(millis_of_day: str) -> Column:
 
 def millis_of_clock(clock: str) -> Column:
     """The epoch milliseconds of a clock time. Finer digits are dropped."""
-    micros = f"timestampdiff(MICROSECOND, {_EPOCH}, `{clock}`)"
+    # timestampdiff would take the clock through the session's zone, and move times that daylight saving skips.
+    micros = f"(`{clock}` - {_EPOCH}) DIV INTERVAL '0.000001' SECOND"
     return F.expr(f"({micros} - pmod({micros}, 1000)) DIV 1000")
 
 

@@ -5,15 +5,17 @@ they are fitted in one pass and computed by plain column expressions, which matt
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from enum import StrEnum
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from beatbook.operators.bounded import collect_bounded
@@ -108,28 +110,74 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return self._scaled(f"if({is_set}, 1D, 0D)", float(rows == total), 1.0, deviation)
 
 
+class FoldEncoder(NamedTuple):
+    """A fold's number and size, and the encoder that was fitted without its rows."""
+
+    fold: int
+    held_out_rows: int
+    encoder: FeatureEncoder
+
+
 def _position(column: str, values: Sequence[str]) -> Column:
     return (F.array_position(F.lit(list(values)).cast("array<string>"), F.col(column)) - 1).cast("int")
 
 
 def fit_encoder(rows: DataFrame, features: FeatureSet, scaling: Scaling) -> FeatureEncoder:
     """Learn the vocabularies and each position's spread from ``rows``, in one aggregation."""
+    return _encoder_from(_summarize(rows.withColumn("fold", F.lit(0)), features), features, scaling)
+
+
+def fit_fold_encoders(rows: DataFrame, features: FeatureSet, scaling: Scaling, folds: int) -> list[FoldEncoder]:
+    """For each ``fold`` of ``rows`` the encoder of the other folds' rows, all from one aggregation."""
+    groups = _summarize(rows, features, folds)
+    return [
+        FoldEncoder(
+            fold,
+            sum(group.rows for group in groups if group.fold == fold and group.column == features.label),
+            _encoder_from([group for group in groups if group.fold != fold], features, scaling),
+        )
+        for fold in sorted({group.fold for group in groups})
+    ]
+
+
+def _summarize(rows: DataFrame, features: FeatureSet, folds: int = 1) -> list[Row]:
+    """Per fold and value of each text column: the rows, and each number's min, max, mean and variance over them."""
     text_columns = [*features.categorical, features.label]
-    spreads = ", ".join(f"array(min(double({x})), max(double({x})), stddev({x}))" for x in features.numeric)
-    groups = rows.groupingSets([[], *([column] for column in text_columns)], *text_columns).agg(
-        F.count("*").alias("_rows"), F.grouping_id().alias("_left_out"), F.expr(f"array({spreads})").alias("_spreads")
+    numbers = {f"_number_{i}": F.expr(expression).cast("double") for i, expression in enumerate(features.numeric)}
+    moments = ", ".join(f"array(min({x}), max({x}), avg({x}), var_pop({x}))" for x in numbers)
+    groups = (
+        rows.withColumns(numbers)
+        .dropna(subset=[*numbers, *text_columns])
+        .unpivot(["fold", *numbers], text_columns, "column", "value")
+        .groupBy("fold", "column", "value")
+        .agg(F.count("*").alias("rows"), F.expr(f"array({moments})").alias("moments"))
     )
-    groups = collect_bounded(groups, MAX_VOCABULARY_SIZE, f"distinct values in {', '.join(text_columns)}")
+    return sorted(collect_bounded(groups, folds * MAX_VOCABULARY_SIZE, f"distinct values in {', '.join(text_columns)}"))
 
-    def vocabulary(column: str) -> list:
-        counts = [[group[column], group["_rows"]] for group in groups if group[column] is not None]
-        return [column, sorted(counts, key=lambda entry: (-entry[1], entry[0]))]
 
-    overall = max(groups, key=lambda group: group["_left_out"], default=None)
-    overall_spreads = overall["_spreads"] if overall else [[None] * 3] * len(features.numeric)
+def _encoder_from(groups: list[Row], features: FeatureSet, scaling: Scaling) -> FeatureEncoder:
+    def vocabulary(column: str) -> list:
+        counts = Counter()
+        for group in groups:
+            if group.column == column:
+                counts[group.value] += group.rows
+        return [column, sorted(map(list, counts.items()), key=lambda entry: (-entry[1], entry[0]))]
+
+    # Each row is in exactly one group of the label column.
+    by_label = [group for group in groups if group.column == features.label]
     return FeatureEncoder()._set(
         scaling=str(scaling),
-        numbers=[[expression, *spread] for expression, spread in zip(features.numeric, overall_spreads, strict=True)],
+        numbers=[[expression, *_pooled_spread(by_label, i)] for i, expression in enumerate(features.numeric)],
         vocabularies=[vocabulary(column) for column in features.categorical],
         target=vocabulary(features.label),
     )
+
+
+def _pooled_spread(groups: list[Row], position: int) -> list[float | None]:
+    """The min, max and sample standard deviation of one number over the rows of all ``groups``."""
+    if not groups:
+        return [None, None, None]
+    sizes = np.array([group.rows for group in groups])
+    lows, highs, means, variances = np.array([group.moments[position] for group in groups], dtype=float).T
+    squares = sizes @ (variances + (means - np.average(means, weights=sizes)) ** 2)
+    return [float(lows.min()), float(highs.max()), math.sqrt(squares / max(sizes.sum() - 1, 1))]

@@ -19,6 +19,9 @@ from beatbook.sources.scratch import materialize, new_folder
 # A growing forest is held by the JVM that submits its jobs; this is what one of 200 deep trees is allowed there.
 _HEAP_PER_FIT = 2 * 2**30
 
+# A large forest is fetched in parts of about this many nodes, which stay below Spark's limit on the size of a result.
+_NODES_PER_FETCH = 2_000_000
+
 
 class RandomForest(Classifier):
     """Grid points give ``num_trees``, ``max_depth`` and ``max_bins``.
@@ -52,7 +55,9 @@ class RandomForest(Classifier):
 
         return reduce(DataFrame.union, map_concurrently(spark, predict, tasks, concurrent_fits))
 
-    def _grow(self, training: TrainingSet, point: GridPoint, concurrent_fits: int = 1) -> RandomForestClassificationModel:
+    def _grow(
+        self, training: TrainingSet, point: GridPoint, concurrent_fits: int = 1
+    ) -> RandomForestClassificationModel:
         rows = tree_input(training, concurrent_fits)
         estimator = RandomForestClassifier(
             numTrees=point["num_trees"],
@@ -123,7 +128,7 @@ def _node_arrays(spark: SparkSession, forest: RandomForestClassificationModel) -
     """
     folder = new_folder(spark, "forest")
     forest.save(folder)
-    nodes = (
+    saved = (
         spark.read.parquet(f"{folder}/data")
         .select("treeID", "nodeData.*")
         .selectExpr(
@@ -133,12 +138,14 @@ def _node_arrays(spark: SparkSession, forest: RandomForestClassificationModel) -
             "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
             "if(leftChild < 0, id, leftChild) AS left",
             "if(rightChild < 0, id, rightChild) AS right",
-            "impurityStats",
+            "CAST(impurityStats AS ARRAY<FLOAT>) AS counts",
         )
-        .toArrow()
-        .sort_by([("treeID", "ascending"), ("id", "ascending")])
     )
-    counts = nodes["impurityStats"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
+    step = max(1, forest.getNumTrees * _NODES_PER_FETCH // forest.totalNumNodes)
+    parts = (saved.where(F.col("treeID").between(i, i + step - 1)) for i in range(0, forest.getNumTrees, step))
+    nodes = pa.concat_tables(part.toArrow() for part in parts).sort_by([("treeID", "ascending"), ("id", "ascending")])
+
+    counts = nodes["counts"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
     totals = counts.sum(axis=1, keepdims=True)
     shares = np.divide(counts, totals, out=np.zeros_like(counts), where=totals > 0)
     columns = [*(nodes[name].to_numpy() for name in ("split_on", "threshold", "left", "right")), shares]

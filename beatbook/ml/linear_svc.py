@@ -1,9 +1,9 @@
 """One-vs-rest linear support vector classifiers, many of them fitted in the same passes over the data.
 
 Each minimizes ``mean(hinge loss) + reg_param / 2 * |coefficients|^2`` on standardized features, as Spark ML's LinearSVC
-does. That estimator needs a few hundred passes for one label, and a search has a problem per fold, grid point and label:
-about 1,500 of them. Here one pass serves all problems, and grid points that differ only in when they stop read their
-model off the same path, so a whole search takes about as many passes as its slowest problem.
+does. That estimator needs a few hundred passes for one label, and a search has a problem per fold, grid point and
+label: about 1,500 of them. Here one pass serves all problems, and grid points that differ only in when they stop read
+their model off the same path, so a whole search takes about as many passes as its slowest problem.
 
 The steps are those of iterative majorization (Groenen, Nalbantov and Bioch, "SVM-Maj", 2008): the hinge is bounded from
 above by a parabola that touches it at the current weights, and minimizing that bound is a weighted least squares fit.

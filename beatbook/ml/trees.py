@@ -26,5 +26,6 @@ def tree_input(training: TrainingSet, concurrent_fits: int = 1) -> DataFrame:
     # Declaring the number of classes saves the learner a pass to find it; it insists on at least two.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(encoder.labels))}}
     identity = [name for name in rows.columns if name not in ("features", "feature_values")]
-    placed = rows.withColumn("_place", F.xxhash64(*identity)).repartition(tasks, "_place").sortWithinPartitions("_place")
+    hashed = rows.withColumn("_place", F.xxhash64(*identity))
+    placed = hashed.repartition(tasks, "_place").sortWithinPartitions("_place")
     return placed.select("features", F.col("label").cast("double").alias("label", metadata=classes))

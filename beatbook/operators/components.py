@@ -1,4 +1,7 @@
-"""Connected components by random contraction (Boegeholz, Brand and Todor, "In-database connected component analysis")."""
+"""Connected components by random contraction.
+
+See Boegeholz, Brand and Todor, "In-database connected component analysis", 2020.
+"""
 
 from itertools import count
 

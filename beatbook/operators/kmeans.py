@@ -1,11 +1,12 @@
 """Lloyd's k-means on a plane from given starting centers, which Spark ML's estimator does not take."""
 
+import json
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.sources.scratch import cached
+from beatbook.sources.scratch import materialize
 
 
 class Center(NamedTuple):
@@ -26,19 +27,20 @@ def refine_centers(points: DataFrame, centers: list[Center], iterations: int) ->
     centers = sorted(centers)
     if not centers:
         return []
-    with cached(points.groupBy("latitude", "longitude").count()) as positions:
-        for _ in range(iterations):
-            previous, centers = centers, _moved(positions, centers)
-            if centers == previous:
-                break
+    positions = materialize(points.groupBy("latitude", "longitude").count(), "positions")
+    for _ in range(iterations):
+        previous, centers = centers, _moved(positions, centers)
+        if centers == previous:
+            break
     return centers
 
 
 def _moved(positions: DataFrame, centers: list[Center]) -> list[Center]:
-    offsets = [(f"(latitude - {center.latitude!r}D)", f"(longitude - {center.longitude!r}D)") for center in centers]
-    distances = ", ".join(f"{dy} * {dy} + {dx} * {dx}" for dy, dx in offsets)
+    # As one array the centers are data rather than code, so all iterations run the same compiled stage.
+    places = f"from_json('{json.dumps([[c.latitude, c.longitude] for c in centers])}', 'array<array<double>>')"
+    distance = "(latitude - c[0]) * (latitude - c[0]) + (longitude - c[1]) * (longitude - c[1])"
     means = (
-        positions.selectExpr("*", f"array({distances}) AS distances")
+        positions.selectExpr("*", f"transform({places}, c -> {distance}) AS distances")
         .groupBy(F.expr("array_position(distances, array_min(distances)) - 1"))
         .agg(
             F.expr("sum(latitude * count) / sum(count)"),

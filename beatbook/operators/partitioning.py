@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame
 
+# With this many tasks per core, one long task is made up for by the others and a shuffle would gain nothing.
+_ENOUGH_TASKS_PER_CORE = 4
+
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal ``rows`` evenly over the cluster.
+    """Deal the rows of a scan evenly over the cluster, unless the scan has enough tasks to keep it busy.
 
     The number of partitions is given explicitly, or adaptive execution would merge them again by their size. Rows are
     dealt by hash rather than in turn, so a retried task sends each row to the same place.
     """
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *unique_key)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = rows.rdd.getNumPartitions()
+    return rows if tasks >= _ENOUGH_TASKS_PER_CORE * cores else rows.repartition(max(cores, tasks), *unique_key)

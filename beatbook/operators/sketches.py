@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # 2 ** 14 registers give a standard error of 0.8%, so 5% is six deviations away.
 _REGISTER_BITS = 14
 
-# Sketches of a whole table are merged in this many lanes first; one task could not take a sketch from every input split.
+# Sketches of a whole table are merged in this many lanes first; one task could not take one from every input split.
 _MERGE_LANES = 256
 
 
@@ -42,10 +42,12 @@ def frequent_values(rows: DataFrame, column: str, *, min_share: float, error: fl
         .groupBy("_lane")
         .agg(F.expr(f"approx_top_k_accumulate(`{column}`, {counters}) AS sketch"), F.count("*").alias("rows"))
     )
-    merged = lanes.selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(rows) AS total_rows")
+    # Grouped by a constant, because without groups Spark would combine the sketches of an empty partition, and fail.
+    merged = lanes.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.sum("rows").alias("total_rows")
+    )
     return (
-        merged.where("total_rows > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "total_rows")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))", "total_rows")
         .where(f"count >= {min_share}D * total_rows")
         .selectExpr(f"item AS `{column}`", "count AS count_estimate", "total_rows")
     )

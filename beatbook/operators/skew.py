@@ -32,7 +32,7 @@ def salted_join(
 
 
 def _hot_keys(rows: DataFrame, keys: list[str], rows_per_slice: int) -> DataFrame | None:
-    """The heaviest keys with their number of slices, bounded in number and ready to broadcast; None if all are light."""
+    """The heaviest keys with their number of slices, few enough to broadcast; None if all are light."""
     slices = F.least(F.ceil(F.count("*") / (_PROBE_FRACTION * rows_per_slice)), F.lit(_MAX_SLICES))
     sized = rows.select(keys).sample(_PROBE_FRACTION, seed=0).groupBy(keys).agg(slices.alias("_slices"))
     heaviest = sized.where("_slices > 1").orderBy(F.desc("_slices")).limit(_MAX_HOT_KEYS).collect()

@@ -53,8 +53,8 @@ def year_over_year(months: DataFrame) -> DataFrame:
 
 def heatmap_matrix(cells: DataFrame) -> DataFrame:
     """The heatmap report with a column per weekday. Misspelled weekdays count nowhere, and empty cells are null."""
-    days = (F.expr(f"sum(if(incident_day_of_week = '{day}', incident_count, NULL)) AS {day.lower()}") for day in WEEKDAY_NAMES)
-    return cells.groupBy("hour_of_day").agg(*days)
+    matrix = cells.groupBy("hour_of_day").pivot("incident_day_of_week", list(WEEKDAY_NAMES)).sum("incident_count")
+    return matrix.toDF(*map(str.lower, matrix.columns))
 
 
 def map_points(districts: DataFrame, centroids: DataFrame) -> DataFrame:

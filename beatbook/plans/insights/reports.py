@@ -23,6 +23,9 @@ TOP_NEIGHBORHOODS = 15
 
 _MEASURES = ("incident_count", "resolved", "latitudes", "longitudes")
 
+# Up to this many summed tallies, a report is finished in the task that writes its file, without further shuffles.
+_FEW_TALLIES = 100_000
+
 
 def incident_tallies(clean: DataFrame) -> DataFrame:
     """One tally per clean incident. Hour and month are null where the datetime is."""
@@ -195,6 +198,8 @@ def build_reports(clean: DataFrame, reports: Iterable[Report] = REPORTS) -> dict
         .agg(F.grouping_id().alias("left_out"), *(F.sum(measure).alias(measure) for measure in _MEASURES))
     )
     summed = materialize(summed, "tallies")
+    if summed.count() <= _FEW_TALLIES:
+        summed = summed.coalesce(1)
 
     def tallies_at(grain: tuple[str, ...]) -> DataFrame:
         left_out = sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in grain)

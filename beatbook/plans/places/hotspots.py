@@ -57,7 +57,8 @@ def merge_dense_cells(clean: DataFrame) -> DataFrame:
     dense = cells.where(F.col("weight") >= cells.agg(F.avg("weight")).scalar()).withColumn("node", F.expr(_CELL_NUMBER))
 
     neighbors = ", ".join(f"node + {distance}" for distance in _LATER_NEIGHBORS)
-    touching = dense.selectExpr("node AS a", f"explode(array({neighbors})) AS b").join(dense.selectExpr("node AS b"), "b")
+    adjacent = dense.selectExpr("node AS a", f"explode(array({neighbors})) AS b")
+    touching = adjacent.join(dense.selectExpr("node AS b"), "b")
     return with_components(dense, touching).selectExpr(
         "cell_y",
         "cell_x",

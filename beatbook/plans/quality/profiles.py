@@ -77,9 +77,8 @@ def frequency_tables(rows: DataFrame, columns: tuple[str, ...] = CATEGORICAL_COL
     order = [F.isnull("value"), F.desc("row_count"), "value"]
     ranked = number_rows(_frequencies(rows, columns), ["column_name"], order, "position")
     all_rows = ranked.where(F.col("column_name") == columns[0]).agg(F.sum("row_count")).scalar()
-    return ranked.where("value IS NOT NULL").select(
-        "column_name", "value", "row_count", (F.col("row_count") / all_rows).alias("share"), F.col("position").cast("int")
-    )
+    shares = ranked.where("value IS NOT NULL").withColumn("share", F.col("row_count") / all_rows)
+    return shares.selectExpr("column_name", "value", "row_count", "share", "int(position) AS position")
 
 
 def estimated_cardinality(rows: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The rows that the models learn from, and summaries of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.measures import or_unknown
@@ -52,9 +52,19 @@ def exported_inputs(updates: DataFrame) -> DataFrame:
 
 def with_labels(inputs: DataFrame, top_n: int) -> DataFrame:
     """Add the label: the category if it is among the ``top_n`` commonest of these rows, otherwise 'Other'."""
-    commonest = top_rows(inputs.groupBy("incident_category").count(), "count", "incident_category", top_n)
-    own_labels = F.broadcast(commonest.selectExpr("incident_category", f"incident_category AS {LABEL}"))
-    return inputs.join(own_labels, "incident_category", "left").fillna(OTHER, [LABEL]).select(*inputs.columns, LABEL)
+    return inputs.withColumn(LABEL, _label(inputs.groupBy("incident_category").count(), top_n))
+
+
+def _label(category_counts: DataFrame, top_n: int) -> Column:
+    """The ``top_n`` names are fetched once, so that the many later passes over the rows do not count them again."""
+    commonest = top_rows(category_counts, "count", "incident_category", top_n).collect()
+    return category_or_other([row.incident_category for row in commonest])
+
+
+def category_or_other(labels: list[str]) -> Column:
+    """The category if it is one of ``labels``, otherwise 'Other'."""
+    category = F.col("incident_category")
+    return F.when(category.isin(labels), category).otherwise(OTHER)
 
 
 def assign_splits(rows: DataFrame, settings: TrainingSettings) -> DataFrame:
@@ -62,7 +72,9 @@ def assign_splits(rows: DataFrame, settings: TrainingSettings) -> DataFrame:
     return with_split(rows, "row_id", train_ratio=settings.train_ratio, folds=settings.folds, seed=settings.seed)
 
 
-def stored_examples(clean: DataFrame, settings: TrainingSettings, features: FeatureSet = STANDARD_FEATURES) -> DataFrame:
+def stored_examples(
+    clean: DataFrame, settings: TrainingSettings, features: FeatureSet = STANDARD_FEATURES
+) -> DataFrame:
     """Labelled and split feature rows, written once to scratch space since training reads them many times."""
     labelled = with_labels(model_inputs(clean, features=features), settings.top_n)
     return materialize(assign_splits(labelled, settings).drop("incident_category"), "examples")
@@ -103,9 +115,7 @@ def _labelled_counts(inputs: DataFrame, top_n: int, *keys: str) -> DataFrame:
     """Row counts by category and ``keys`` with the label added afterwards, which saves a second scan."""
     counts = materialize(inputs.groupBy("incident_category", *keys).count(), "category-counts")
     categories = counts.groupBy("incident_category").agg(F.sum("count").alias("count"))
-    commonest = top_rows(categories, "count", "incident_category", top_n)
-    own_labels = F.broadcast(commonest.selectExpr("incident_category", f"incident_category AS {LABEL}"))
-    return counts.join(own_labels, "incident_category", "left").fillna(OTHER, [LABEL])
+    return counts.withColumn(LABEL, _label(categories, top_n))
 
 
 def describe_by_label(labelled: DataFrame) -> DataFrame:

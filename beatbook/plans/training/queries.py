@@ -33,7 +33,8 @@ def _scaled_vectors(labelled: DataFrame, scaling: Scaling) -> DataFrame:
 def _tuned_guesses(name: str, examples: DataFrame) -> DataFrame:
     models_folder = new_folder(examples.sparkSession, "models")
     point, model = experiments.tune_and_save(name, examples, DEFAULT_SETTINGS, models_folder)
-    return experiments.guesses_of(model, examples, *(F.lit(value).alias(parameter) for parameter, value in point.items()))
+    chosen = (F.lit(value).alias(parameter) for parameter, value in point.items())
+    return experiments.guesses_of(model, examples, *chosen)
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

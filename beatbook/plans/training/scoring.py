@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from beatbook.ml.classifier import PREDICTED, encoder_of, save_model
 from beatbook.ml.encoding import FeatureEncoder
 from beatbook.ml.naive_bayes import MultinomialBayes
-from beatbook.plans.training.features import OTHER, STANDARD_FEATURES, exported_inputs, model_inputs, with_labels
-from beatbook.sources.scratch import cached
+from beatbook.plans.training.features import (
+    STANDARD_FEATURES,
+    category_or_other,
+    exported_inputs,
+    model_inputs,
+    with_labels,
+)
 
 SCORING_SMOOTHING = 1.5
 
 
 def train_scoring_model(clean: DataFrame, top_n: int, folder: str) -> None:
     """Fit naive Bayes on all incidents, with none held out, and store it in place of the model in ``folder``."""
-    with cached(with_labels(model_inputs(clean), top_n)) as labelled:
-        save_model(MultinomialBayes().fit(labelled, STANDARD_FEATURES, {"smoothing": SCORING_SMOOTHING}), folder)
+    labelled = with_labels(model_inputs(clean), top_n)
+    save_model(MultinomialBayes().fit(labelled, STANDARD_FEATURES, {"smoothing": SCORING_SMOOTHING}), folder)
 
 
 def encode_exports(encoder: FeatureEncoder, updates: DataFrame) -> DataFrame:
@@ -34,8 +39,7 @@ def score_exports(model: PipelineModel, updates: DataFrame) -> DataFrame:
     ``probability`` is that of the guess; it is null for the families that only give margins.
     """
     scored = model.transform(exported_inputs(updates))
-    category = F.col("incident_category")
-    actual = F.when(category.isin(encoder_of(model).labels), category).otherwise(OTHER)
+    actual = category_or_other(encoder_of(model).labels)
     probability = F.array_max(vector_to_array("probability")) if "probability" in scored.columns else F.lit(None)
     return scored.select(
         "update_id",

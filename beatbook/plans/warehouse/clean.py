@@ -80,7 +80,24 @@ RAW_LAYOUTS = {"millis": RawLayout(schemas.RAW, clean_from_raw), "text": RawLayo
 def rebuild_clean_table(database: Database, raw_folder: str, layout: str = "millis") -> None:
     """Declare the raw files as an external table, and replace the clean table and its summary view from them."""
     schema, clean = RAW_LAYOUTS[layout]
-    database.replace_table(CLEAN_TABLE, clean(database.declare_external(RAW_TABLE, schema, raw_folder)))
+    replace_clean_table(database, clean(database.declare_external(RAW_TABLE, schema, raw_folder)))
+
+
+def replace_clean_table(database: Database, clean: DataFrame) -> None:
+    """Store ``clean`` as the clean table, with the summary view on it."""
+    database.replace_table(CLEAN_TABLE, clean)
+    _define_summary_view(database)
+
+
+def read_summary_view(database: Database) -> DataFrame:
+    """The summary view of the stored clean table. A catalog without a metastore needs it defined in each session."""
+    if not database.has(SUMMARY_VIEW):
+        database.recover(CLEAN_TABLE)
+        _define_summary_view(database)
+    return database.read(SUMMARY_VIEW)
+
+
+def _define_summary_view(database: Database) -> None:
     database.replace_view(SUMMARY_VIEW, _SUMMARY_QUERY.format(clean_table=database.qualified(CLEAN_TABLE)))
 
 

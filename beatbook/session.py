@@ -1,5 +1,7 @@
 """A Spark session for the command line. The library itself works with whichever session it is given."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 # Defaults that suit these jobs. Sizing (executors, memory, shuffle partitions) is left to the cluster's configuration.
@@ -8,12 +10,15 @@ DEFAULTS = {
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.kryoserializer.buffer.max": "1g",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Searches and streams run the same stages again and again; these two let them reuse the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than many of the small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(*, metastore: bool = False, **settings: str) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None, *, metastore: bool = False) -> SparkSession:
     """The session, with :data:`DEFAULTS` under any given Spark ``settings``, and with a Hive ``metastore`` if asked."""
-    builder = SparkSession.builder.appName("beatbook").config(map=DEFAULTS | settings)
+    builder = SparkSession.builder.appName("beatbook").config(map={**DEFAULTS, **(settings or {})})
     return (builder.enableHiveSupport() if metastore else builder).getOrCreate()

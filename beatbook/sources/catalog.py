@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -38,7 +39,7 @@ class Database:
         """The database ``name``. If missing it is created, in ``folder`` or else in the session's warehouse."""
         location = f" LOCATION {_string_literal(filesystem.absolute(spark, folder))}" if folder else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_checked(name)}{location}")
-        return cls(spark, name, spark.catalog.getDatabase(name).locationUri)
+        return cls(spark, name, unquote(spark.catalog.getDatabase(name).locationUri))
 
     def qualified(self, table: str) -> str:
         """The full name of a table or view, safe to put into SQL."""
@@ -50,15 +51,23 @@ class Database:
 
     def read(self, table: str) -> DataFrame:
         """The rows of a table or view."""
+        self.recover(table)
+        return self.spark.table(self.qualified(table))
+
+    def recover(self, table: str) -> None:
+        """Register a table that an earlier session stored, if the catalog has forgotten it."""
         if self._is_forgotten(table):
             self.spark.catalog.createTable(self.qualified(table), f"{self.folder}/{table}", "parquet")
-        return self.spark.table(self.qualified(table))
 
     def declare_external(self, table: str, schema: StructType, path: str) -> DataFrame:
         """Put a table name over existing Parquet files. Declaring it again never touches the files."""
         location = filesystem.absolute(self.spark, filesystem.require(self.spark, path))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-        return self.spark.catalog.createTable(self.qualified(table), location, "parquet", schema)
+        catalog, name = self.spark.catalog, self.qualified(table)
+        if catalog.tableExists(name):
+            if catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} exists and is no external table; replacing it could destroy its rows")
+            self.spark.sql(f"DROP TABLE {name}")
+        return catalog.createTable(name, location, "parquet", schema)
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
         """Store ``rows`` as a managed Snappy Parquet table, in place of any table of that name."""

@@ -1,6 +1,7 @@
 """The named input tables of a data folder. Each lies at ``<folder>/<name>.parquet``, as a file or a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from beatbook import schemas
 from beatbook.sources import filesystem
@@ -30,7 +31,12 @@ def dataset_path(data_dir: str, name: str) -> str:
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` under its declared schema. Raises ``FileNotFoundError`` if it is missing."""
-    return spark.read.schema(DATASETS[name]).parquet(filesystem.require(spark, dataset_path(data_dir, name)))
+    return read_files(spark, dataset_path(data_dir, name), DATASETS[name])
+
+
+def read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet file or folder at ``path``. Raises ``FileNotFoundError`` if it is missing."""
+    return spark.read.schema(schema).parquet(filesystem.require(spark, path))
 
 
 def read_delivery(spark: SparkSession, data_dir: str) -> Delivery:
@@ -42,5 +48,9 @@ def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` as a stream of its files, under its declared schema."""
     filesystem.require(spark, dataset_path(data_dir, name))
     # A file stream refuses the plain path of a single file; as a pattern the same path suits a file and a folder.
-    pattern = dataset_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(DATASETS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(pattern)
+    return stream_files(spark, dataset_path(data_dir, f"{{{name}}}"), DATASETS[name])
+
+
+def stream_files(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The Parquet files that lie in ``folder`` or arrive there, as a stream."""
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(folder)

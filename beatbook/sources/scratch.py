@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.sources import filesystem
 
 _OWN_FOLDER = f"beatbook-{uuid.uuid4().hex}"
+_folders_in_use: set[str] = set()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -29,7 +30,9 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a scratch folder that nothing else uses."""
-    return f"{_shared_folder(spark)}/{_OWN_FOLDER}/{purpose}-{uuid.uuid4().hex[:12]}"
+    own_folder = f"{_shared_folder(spark)}/{_OWN_FOLDER}"
+    _folders_in_use.add(own_folder)
+    return f"{own_folder}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -55,5 +58,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the scratch folders that this process made. DataFrames that read from them stop working."""
-    file_system, own_folder = filesystem.hadoop_path(spark, f"{_shared_folder(spark)}/{_OWN_FOLDER}")
-    file_system.delete(own_folder, True)
+    while _folders_in_use:
+        file_system, own_folder = filesystem.hadoop_path(spark, _folders_in_use.pop())
+        file_system.delete(own_folder, True)

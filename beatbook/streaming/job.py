@@ -2,11 +2,13 @@
 
 from abc import ABC, abstractmethod
 from enum import Enum
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from beatbook import schemas
 from beatbook.operators.versions import first_per_key, last_per_key
 from beatbook.sources.versioned import VersionedTable
 
@@ -14,6 +16,8 @@ from beatbook.sources.versioned import VersionedTable
 class StreamingJob(ABC):
     """A job whose tables and checkpoint share one folder. Started again on that folder, it goes on where it stopped."""
 
+    input_schema: ClassVar[StructType] = schemas.UPDATES
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -50,7 +54,8 @@ class Keep(Enum):
 
 
 def winning_rows(batch: DataFrame, table: VersionedTable, version: int, order: str, keep: Keep) -> DataFrame:
-    """The rows of ``batch`` that beat, by ``order``, the rest of the batch and what ``table`` held before ``version``."""
+    """The rows of ``batch`` that beat, by ``order``, the rest of it and what ``table`` held before ``version``."""
     offered = (first_per_key if keep is Keep.FIRST else last_per_key)(batch, table.key, order)
     stored = table.read(before=version, keys=batch).selectExpr(table.key, f"{order} AS _stored")
-    return offered.join(stored, table.key, "left").where(f"_stored IS NULL OR {order} {keep.value} _stored").drop("_stored")
+    compared = offered.join(stored, table.key, "left")
+    return compared.where(f"_stored IS NULL OR {order} {keep.value} _stored").drop("_stored")

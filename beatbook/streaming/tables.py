@@ -16,6 +16,8 @@ from beatbook.streaming.job import Keep, StreamingJob, winning_rows
 class TypedTableJob(StreamingJob):
     """Loads staged records: the valid one with the lowest record number wins, even if it arrives after another."""
 
+    input_schema = schemas.STAGING
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.typed = self._table("typed", schemas.altered(schemas.TYPED, record_no=BIGINT))

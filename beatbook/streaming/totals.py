@@ -70,7 +70,9 @@ class DailyDistrictCountsJob(RunningTotalsJob):
         )
         counts = "incident_day IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL"
         is_late = f"datediff(date(exported_at), incident_day) > {LATE_AFTER_DAYS}"
-        return grouped.selectExpr("*", f"bigint({counts}) AS incident_count", f"if({counts} AND {is_late}, 1L, 0L) AS late_count")
+        return grouped.selectExpr(
+            "*", f"bigint({counts}) AS incident_count", f"if({counts} AND {is_late}, 1L, 0L) AS late_count"
+        )
 
 
 class ResolutionRatesJob(RunningTotalsJob):
@@ -82,7 +84,8 @@ class ResolutionRatesJob(RunningTotalsJob):
 
     def contribution(self, updates: DataFrame) -> DataFrame:
         counts = F.expr("latitude IS NOT NULL AND longitude IS NOT NULL")
-        return updates.withColumns({"total": counts.cast("bigint"), "resolved": (counts & is_resolved()).cast("bigint")})
+        resolved = counts & is_resolved()
+        return updates.withColumns({"total": counts.cast("bigint"), "resolved": resolved.cast("bigint")})
 
     def read(self) -> DataFrame:
         return super().read().withColumn("resolution_rate_pct", percent("resolved", "total"))

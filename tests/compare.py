@@ -29,13 +29,12 @@ def tuples(rows: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in dicts(rows)]
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names and types in the same order, and the same rows in any order."""
-    table = actual.toArrow()
-    assert [(field.name, _type_name(field.type)) for field in table.schema] == [
+    assert [(field.name, _type_name(field.type)) for field in actual.schema] == [
         (field.name, _type_name(field.type)) for field in expected.schema
     ]
-    assert_same_rows(table.to_pylist(), expected.to_pylist())
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:

@@ -1,10 +1,14 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from beatbook.plans.workspace import Workspace
+from beatbook.session import build_session
+from beatbook.sources import jdbc
+from tests import awkward
+from tests.builders import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -12,19 +16,19 @@ def spark(tmp_path_factory):
     """A local session in a zone with daylight saving, so that any dependence on the time zone shows."""
     folder = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.master": "local[*]",
         "spark.driver.memory": "8g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Thousands of tiny jobs finish sooner without the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.log.level": "ERROR",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
-    session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setSystemProperty("derby.stream.error.file", str(folder / "derby.log"))
-    yield session
-    session.stop()
+    with build_session(settings) as session:
+        session.sparkContext.setSystemProperty("derby.stream.error.file", str(folder / "derby.log"))
+        yield session
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +47,48 @@ def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_data(data_root) -> str:
+    if not (data_root / "odd").exists():
+        pytest.skip("the sample data has no copy with extra nulls and repeats")
+    return str(data_root / "odd")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
-    return Workspace(spark, str(tmp_path / "output"), tmp_path.name.lower())
+    return Workspace(spark, str(tmp_path / "output"), f"test_{uuid.uuid4().hex}")
+
+
+@pytest.fixture
+def connection() -> jdbc.Connection:
+    """An empty database in the memory of Spark's own JVM."""
+    return jdbc.Connection(f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
+
+
+@pytest.fixture
+def set_conf(spark):
+    """Changes session settings until the test ends."""
+    before = {}
+
+    def change(name: str, value) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -1,20 +1,38 @@
 """Every named query that plain SQL can state gives the same table as that SQL does in DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from beatbook.registry import equivalent_sql, named_queries, sql_files
 from tests.compare import assert_same_table, duckdb_result
 
 QUERIES_WITH_SQL = [name for name in named_queries() if name in sql_files()]
+NEED_TRAINING_ROWS = ("score_with_saved_model", "stream_score_incidents")
+
+
+@pytest.fixture(scope="module", params=["medium_data", "odd_data", "awkward_data", "empty_data"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> dict[str, Future]:
+    """The selected queries' results, computed side by side because each small query leaves most cores idle."""
+    selected = [item for item in request.session.items if item.originalname == "test_query_matches_its_sql"]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), named_queries()[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_query_matches_its_sql(spark, data_root, folder, name):
-    if folder == "odd" and not (data_root / folder).exists():
-        pytest.skip("the sample data has no copy with extra nulls and repeats")
-    data_dir = str(data_root / folder)
-    assert_same_table(named_queries()[name](spark, data_dir), duckdb_result(data_dir, equivalent_sql(name)))
+def test_query_matches_its_sql(results, data_dir, empty_data, name):
+    if data_dir == empty_data and name in NEED_TRAINING_ROWS:
+        with pytest.raises(ValueError, match="no rows to train"):
+            results[name].result()
+    else:
+        assert_same_table(results[name].result(), duckdb_result(data_dir, equivalent_sql(name)))
 
 
 def test_every_sql_file_is_in_use():
