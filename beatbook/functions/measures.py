@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 UNKNOWN = "Unknown"
 STILL_OPEN = "Open or Active"
 
+# The weekdays as the publisher spells them.
+WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
 
 def or_unknown(column: str | Column) -> Column:
     """The value, with null shown as 'Unknown'."""

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from beatbook.operators.bounded import collect_bounded
+from beatbook.sources.literals import array_literal
 
 # A model keeps its vocabularies in memory and has a slot for each value; free text is no categorical feature.
 MAX_VOCABULARY_SIZE = 20_000
@@ -80,34 +81,41 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return [value for value, _ in dict(self.getOrDefault(self.vocabularies))[column]]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        numbers = self.getOrDefault(self.numbers)
-        elements = [self._scaled(*number) for number in numbers]
-        slots = {}
-        for column, counts in self.getOrDefault(self.vocabularies):
-            slots[f"_{column}_slot"] = _position(column, self.known_values(column))
-            elements += [self._scaled_slot(f"_{column}_slot = {slot}", rows) for slot, (_, rows) in enumerate(counts)]
-
+        numbers, vocabularies = self.getOrDefault(self.numbers), self.getOrDefault(self.vocabularies)
+        slots = {f"_{column}_slot": _position(column, self.known_values(column)) for column, _ in vocabularies}
+        values = F.concat(
+            F.expr(f"array({', '.join(self._scaled(*number) for number in numbers)})"),
+            *(self._scaled_slots(F.col(slot), counts) for slot, (_, counts) in zip(slots, vocabularies, strict=True)),
+        )
         complete = " AND ".join(["true", *(f"({expression}) IS NOT NULL" for expression, *_ in numbers)])
-        encoded = dataset.where(complete).withColumns(slots)
-        encoded = encoded.withColumn("feature_values", F.expr(f"array({', '.join(elements)})")).drop(*slots)
+        encoded = dataset.where(complete).withColumns(slots).withColumn("feature_values", values).drop(*slots)
+
         added = {"features": array_to_vector("feature_values")}
         label_column = self.getOrDefault(self.target)[0]
         if label_column in dataset.columns:
             added["label"] = _position(label_column, self.labels)
         return encoded.withColumns(added)
 
+    @property
+    def _is_standard(self) -> bool:
+        return self.getOrDefault(self.scaling) == Scaling.STANDARD
+
     def _scaled(self, expression: str, low: float | None, high: float | None, deviation: float | None) -> str:
-        standard = self.getOrDefault(self.scaling) == Scaling.STANDARD
         if low == high:
-            return "0D" if standard else "0.5D"
-        if standard:
+            return "0D" if self._is_standard else "0.5D"
+        if self._is_standard:
             return f"({expression}) / {deviation!r}D"
         return f"greatest(0D, (({expression}) - {low!r}D) / {high - low!r}D)"
 
-    def _scaled_slot(self, is_set: str, rows: int) -> str:
-        total = self.row_count
-        deviation = math.sqrt(rows * (total - rows) / (total * (total - 1))) if total > 1 else None
-        return self._scaled(f"if({is_set}, 1D, 0D)", float(rows == total), 1.0, deviation)
+    def _scaled_slots(self, slot: Column, counts: list) -> Column:
+        """An array of zeros with the scaled 1 at ``slot``. A lone slot never varies."""
+        size, total = len(counts), self.row_count
+        if size < 2:
+            return F.array_repeat(F.lit(0.0 if self._is_standard else 0.5), size)
+        deviations = (math.sqrt(rows * (total - rows) / (total * (total - 1))) for _, rows in counts)
+        heights = array_literal([1 / deviation if self._is_standard else 1.0 for deviation in deviations], "double")
+        one_hot = F.array_insert(F.array_repeat(F.lit(0.0), size - 1), slot + 1, F.get(heights, slot))
+        return F.when(slot >= 0, one_hot).otherwise(F.array_repeat(F.lit(0.0), size))
 
 
 class FoldEncoder(NamedTuple):
@@ -119,7 +127,7 @@ class FoldEncoder(NamedTuple):
 
 
 def _position(column: str, values: Sequence[str]) -> Column:
-    return (F.array_position(F.lit(list(values)).cast("array<string>"), F.col(column)) - 1).cast("int")
+    return (F.array_position(array_literal(values, "string"), F.col(column)) - 1).cast("int")
 
 
 def fit_encoder(rows: DataFrame, features: FeatureSet, scaling: Scaling) -> FeatureEncoder:

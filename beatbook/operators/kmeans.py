@@ -1,11 +1,11 @@
 """Lloyd's k-means on a plane from given starting centers, which Spark ML's estimator does not take."""
 
-import json
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.sources.literals import array_literal
 from beatbook.sources.scratch import materialize
 
 
@@ -36,11 +36,13 @@ def refine_centers(points: DataFrame, centers: list[Center], iterations: int) ->
 
 
 def _moved(positions: DataFrame, centers: list[Center]) -> list[Center]:
-    # As one array the centers are data rather than code, so all iterations run the same compiled stage.
-    places = f"from_json('{json.dumps([[c.latitude, c.longitude] for c in centers])}', 'array<array<double>>')"
-    distance = "(latitude - c[0]) * (latitude - c[0]) + (longitude - c[1]) * (longitude - c[1])"
+    # Coming out of a generator, the centers are data rather than constants, so all iterations share one compiled stage.
+    coordinates = [degrees for center in centers for degrees in (center.latitude, center.longitude)]
+    offsets = [(f"(latitude - c[{2 * i}])", f"(longitude - c[{2 * i + 1}])") for i in range(len(centers))]
+    distances = ", ".join(f"{dy} * {dy} + {dx} * {dx}" for dy, dx in offsets)
     means = (
-        positions.selectExpr("*", f"transform({places}, c -> {distance}) AS distances")
+        positions.withColumn("c", F.explode(array_literal([coordinates], "array<double>")))
+        .selectExpr("*", f"array({distances}) AS distances")
         .groupBy(F.expr("array_position(distances, array_min(distances)) - 1"))
         .agg(
             F.expr("sum(latitude * count) / sum(count)"),

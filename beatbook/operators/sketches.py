@@ -15,12 +15,14 @@ def merge_lane() -> Column:
     return (F.spark_partition_id() % _MERGE_LANES).alias("_lane")
 
 
-def distinct_sketch(column: str) -> Column:
-    """An aggregate: the HyperLogLog sketch of a column's non-null values.
+def fingerprint(column: str) -> Column:
+    """A bigint that stands for a value of any type, or null for null. A sketch of texts would skip the empty one."""
+    return F.expr(f"if(`{column}` IS NULL, NULL, xxhash64(`{column}`)) AS `{column}`")
 
-    Values are hashed first, because the sketch takes only a few types and would skip the empty string.
-    """
-    return F.expr(f"hll_sketch_agg(if(`{column}` IS NULL, NULL, xxhash64(`{column}`)), {_REGISTER_BITS})")
+
+def distinct_sketch(column: str) -> Column:
+    """An aggregate: the HyperLogLog sketch of the non-null values of a whole-number column."""
+    return F.expr(f"hll_sketch_agg(`{column}`, {_REGISTER_BITS})")
 
 
 def distinct_estimate(sketch: str) -> Column:

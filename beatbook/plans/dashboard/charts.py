@@ -7,12 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.functions.measures import period_label
+from beatbook.functions.measures import WEEKDAY_NAMES, period_label
 from beatbook.operators.ranking import top_rows
 from beatbook.plans.insights import reports
 
-WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
-
 MAX_BARS = 50
 
 

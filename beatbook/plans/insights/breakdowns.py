@@ -1,6 +1,6 @@
 """Finer views of the clean table than the standard reports give."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.measures import is_resolved, or_unknown
@@ -9,23 +9,51 @@ from beatbook.operators.ranking import number_rows
 # Shown in a subtotal for a column that it sums over.
 ALL = "ALL"
 
+_DIMENSIONS = ("incident_year", "police_district", "incident_category")
+
 
 def year_district_category_cube(clean: DataFrame) -> DataFrame:
     """Incidents, distinct cases and closed incidents for every subset of year, district and category.
 
     ``rolled_up`` adds 4, 2 and 1 for a year, district and category that is summed over, which tells a subtotal from a
-    value that happens to read 'ALL'. Cases are shuffled by case number, so the grand total is no hot group.
+    value that happens to read 'ALL'.
+
+    A distinct count under a cube would shuffle every row eight times. Instead each case is booked once per subtotal on
+    one of its finest groups, which makes cases additive, and the cube is taken over the few finest groups.
     """
-    dimensions = ["incident_year", "police_district", "incident_category"]
-    facts = clean.withColumns({"police_district": or_unknown("police_district"), "resolved": is_resolved()})
-    cube = facts.cube(*dimensions).agg(
+    facts = clean.withColumn("police_district", or_unknown("police_district"))
+    per_case = facts.groupBy("incident_number", *_DIMENSIONS).agg(
+        F.count("*").alias("incidents"), F.count_if(is_resolved()).alias("resolved")
+    )
+    bookings = {f"cases_{level}": flag.cast("int") for level, flag in sorted(_first_groups_of_case().items())}
+    measures = ("incidents", "resolved", *bookings)
+    finest = per_case.withColumns(bookings).groupBy(*_DIMENSIONS).agg(*(F.sum(name).alias(name) for name in measures))
+    cube = finest.cube(*_DIMENSIONS).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
-        F.count("*").alias("incident_count"),
-        F.countDistinct("incident_number").alias("case_count"),
-        F.count_if("resolved").alias("resolved_count"),
+        F.sum("incidents").alias("incident_count"),
+        F.array([F.sum(name) for name in bookings]).alias("cases"),
+        F.sum("resolved").alias("resolved_count"),
     )
-    labels = [f"coalesce(string({name}), '{ALL}') AS {name}" for name in dimensions]
-    return cube.selectExpr("rolled_up", *labels, "incident_count", "case_count", "resolved_count")
+    labels = [f"coalesce(string({name}), '{ALL}') AS {name}" for name in _DIMENSIONS]
+    return cube.selectExpr("rolled_up", *labels, "incident_count", "cases[rolled_up] AS case_count", "resolved_count")
+
+
+def _first_groups_of_case() -> dict[int, Column]:
+    """By ``rolled_up`` value: whether a finest group is its case's first among those that share that subtotal.
+
+    Every subset of three dimensions begins one of their rotations, so three sort orders serve all eight.
+    """
+    flags = {}
+    for start in range(len(_DIMENSIONS)):
+        order = _DIMENSIONS[start:] + _DIMENSIONS[:start]
+        in_case = Window.partitionBy("incident_number").orderBy(*order)
+        differs = F.row_number().over(in_case) == 1
+        for kept in range(len(order) + 1):
+            if kept:
+                differs |= ~F.lag(order[kept - 1]).over(in_case).eqNullSafe(F.col(order[kept - 1]))
+            rolled_up = sum(4 >> _DIMENSIONS.index(name) for name in order[kept:])
+            flags.setdefault(rolled_up, F.isnotnull("incident_number") & differs)
+    return flags
 
 
 def category_mix(clean: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
-"""Where rows go between the layers."""
+"""Where rows go between the layers, and where they disagree with themselves or with later versions."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook import schemas
-from beatbook.functions import parsing
-from beatbook.functions.measures import sum_or_zero
+from beatbook.functions import epoch, parsing
+from beatbook.functions.measures import WEEKDAY_NAMES, sum_or_zero
 from beatbook.operators.skew import salted_join
+from beatbook.operators.versions import last_per_key
 from beatbook.plans.ingest import rules
+from beatbook.sources.literals import array_literal
 from beatbook.sources.scratch import materialize
 
 
@@ -75,3 +77,41 @@ def unlocated_rows(raw: DataFrame) -> DataFrame:
         F.expr("count_if((latitude IS NULL) != (longitude IS NULL)) AS half_located_rows"),
     )
     return counts.withColumn("dropped_share", F.col("dropped_rows") / F.col("raw_rows"))
+
+
+def contradicted_calendar_columns(raw: DataFrame) -> DataFrame:
+    """For the published year, weekday, date and time of day: the rows in which the datetime says otherwise.
+
+    The reports take year and weekday as published but month and hour from the datetime, so these rows are the ones
+    they may book in the wrong period. Times are compared to the minute, and only where both sides are filled.
+    """
+    day = epoch.calendar_date("incident_datetime")
+    minute = f"pmod(incident_datetime, {epoch.MS_PER_DAY}) DIV {epoch.MS_PER_MINUTE}"
+    differs = {
+        "incident_year": F.col("incident_year") != F.year(day),
+        "incident_day_of_week": F.col("incident_day_of_week") != array_literal(WEEKDAY_NAMES, "string")[F.weekday(day)],
+        "incident_date": epoch.calendar_date("incident_date") != day,
+        "incident_time": F.expr(f"incident_time DIV {epoch.MS_PER_MINUTE} != {minute}"),
+    }
+    tallies = ", ".join(
+        f"struct('{name}' AS column_name, count({name}) AS compared_rows, count_if({name}) AS mismatched_rows,"
+        f" min(if({name}, row_id, NULL)) AS first_row_id)"
+        for name in differs
+    )
+    return raw.withColumns(differs).selectExpr(f"inline(array({tallies}))")
+
+
+def corrected_columns(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per column: the stored rows in which the newest export fills, clears or changes the value.
+
+    This is what a load that only inserts unknown row ids would miss.
+    """
+    names = [name for name in schemas.RAW.names if name != "row_id"]
+    both = stored.alias("old").join(last_per_key(updates, "row_id", "update_id").alias("new"), "row_id")
+    kinds = (
+        f"""CASE WHEN old.{name} <=> new.{name} THEN NULL WHEN old.{name} IS NULL THEN 'filled'
+                 WHEN new.{name} IS NULL THEN 'cleared' ELSE 'changed' END AS {name}"""
+        for name in names
+    )
+    corrections = both.selectExpr(*kinds).unpivot([], names, "column_name", "correction").dropna()
+    return corrections.groupBy("column_name", "correction").agg(F.count("*").alias("row_count"))

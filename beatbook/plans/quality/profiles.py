@@ -83,11 +83,11 @@ def frequency_tables(rows: DataFrame, columns: tuple[str, ...] = CATEGORICAL_COL
 
 def estimated_cardinality(rows: DataFrame) -> DataFrame:
     """Per column: the exact number of nulls and an estimate of the distinct values, with only sketches shuffled."""
-    lanes = rows.select("*", sketches.merge_lane()).groupBy("_lane")
+    lanes = rows.select(*map(sketches.fingerprint, rows.columns), sketches.merge_lane()).groupBy("_lane")
     summaries = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.expr(f"count_if(`{name}` IS NULL) AS nulls"),
+            F.expr(f"count(*) - count(`{name}`) AS nulls"),
             sketches.distinct_sketch(name).alias("sketch"),
         )
         for name in rows.columns

@@ -22,6 +22,17 @@ def coordinate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.unlocated_rows(read_dataset(spark, data_dir, "incidents_raw"))
 
 
+def calendar_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the published year, weekday, date and time contradict the incident's datetime."""
+    return audits.contradicted_calendar_columns(read_dataset(spark, data_dir, "incidents_raw"))
+
+
+def correction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of stored incidents the daily exports fill, clear or change, and in how many rows."""
+    stored = read_dataset(spark, data_dir, "incidents_raw")
+    return audits.corrected_columns(stored, read_dataset(spark, data_dir, "incident_updates"))
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values, distinct values, extremes and longest text of every staged column."""
     return profiles.text_profile(read_dataset(spark, data_dir, "incident_staging"), schemas.CSV_FIELDS)

@@ -45,9 +45,9 @@ def model_inputs(incidents: DataFrame, *carried: str, features: FeatureSet = STA
     )
 
 
-def exported_inputs(updates: DataFrame) -> DataFrame:
+def exported_inputs(updates: DataFrame, *carried: str) -> DataFrame:
     """The feature columns of each export row, once even if it was delivered twice."""
-    return model_inputs(with_clock_values(updates), "update_id").distinct()
+    return model_inputs(with_clock_values(updates), "update_id", *carried).distinct()
 
 
 def with_labels(inputs: DataFrame, top_n: int) -> DataFrame:

@@ -30,9 +30,15 @@ def _scaled_vectors(labelled: DataFrame, scaling: Scaling) -> DataFrame:
     return encoder.transform(labelled).selectExpr("row_id", "label", "feature_values AS features")
 
 
+def _saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    folder = new_folder(spark, "model")
+    scoring.train_scoring_model(read_clean(spark, data_dir), DEFAULT_SETTINGS.top_n, folder)
+    return PipelineModel.load(folder)
+
+
 def _tuned_guesses(name: str, examples: DataFrame) -> DataFrame:
     models_folder = new_folder(examples.sparkSession, "models")
-    point, model = experiments.tune_and_save(name, examples, DEFAULT_SETTINGS, models_folder)
+    point, model, _ = experiments.tune_and_save(name, examples, DEFAULT_SETTINGS, models_folder)
     chosen = (F.lit(value).alias(parameter) for parameter, value in point.items())
     return experiments.guesses_of(model, examples, *chosen)
 
@@ -87,10 +93,14 @@ def encode_new_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category of newly exported rows, predicted by a model that was saved and loaded again."""
-    folder = new_folder(spark, "model")
-    scoring.train_scoring_model(read_clean(spark, data_dir), DEFAULT_SETTINGS.top_n, folder)
-    scored = scoring.score_exports(PipelineModel.load(folder), read_dataset(spark, data_dir, "incident_updates"))
-    return scored.drop("actual_category", "correct")
+    updates = read_dataset(spark, data_dir, "incident_updates")
+    return scoring.score_exports(_saved_model(spark, data_dir), updates).drop("actual_category", "correct")
+
+
+def monthly_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the saved model guesses each month's exports, which tells when it is time to train again."""
+    updates = read_dataset(spark, data_dir, "incident_updates")
+    return scoring.scores_by_export_month(_saved_model(spark, data_dir), updates)
 
 
 def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:

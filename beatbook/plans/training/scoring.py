@@ -5,8 +5,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.functions.measures import period_label
 from beatbook.ml.classifier import PREDICTED, encoder_of, save_model
 from beatbook.ml.encoding import FeatureEncoder
+from beatbook.ml.evaluation import count_outcomes, model_scores
 from beatbook.ml.naive_bayes import MultinomialBayes
 from beatbook.plans.training.features import (
     STANDARD_FEATURES,
@@ -33,12 +35,12 @@ def encode_exports(encoder: FeatureEncoder, updates: DataFrame) -> DataFrame:
     )
 
 
-def score_exports(model: PipelineModel, updates: DataFrame) -> DataFrame:
+def score_exports(model: PipelineModel, updates: DataFrame, *carried: str) -> DataFrame:
     """Each export row's predicted category, its own category as one of the model's labels, and whether they agree.
 
     ``probability`` is that of the guess; it is null for the families that only give margins.
     """
-    scored = model.transform(exported_inputs(updates))
+    scored = model.transform(exported_inputs(updates, *carried))
     actual = category_or_other(encoder_of(model).labels)
     probability = F.array_max(vector_to_array("probability")) if "probability" in scored.columns else F.lit(None)
     return scored.select(
@@ -48,4 +50,18 @@ def score_exports(model: PipelineModel, updates: DataFrame) -> DataFrame:
         PREDICTED,
         (actual == F.col(PREDICTED)).alias("correct"),
         probability.cast("double").alias("probability"),
+        *carried,
     )
+
+
+def scores_by_export_month(model: PipelineModel, updates: DataFrame) -> DataFrame:
+    """The model's accuracy and weighted F1 on the rows exported in each month, next to the majority baseline."""
+    month = ["year", "month"]
+    pairs = score_exports(model, updates, "exported_at").selectExpr(
+        "year(exported_at) AS year",
+        "month(exported_at) AS month",
+        "actual_category AS label",
+        f"{PREDICTED} AS prediction",
+    )
+    scores = model_scores(count_outcomes(pairs, month), month)
+    return scores.select(period_label(*month).alias("period"), *scores.drop(*month).columns)

@@ -13,6 +13,8 @@ DEFAULTS = {
     # Searches and streams run the same stages again and again; these two let them reuse the compiled code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods. Typing a wide record exceeds this, and is then compiled in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression takes longer than many of the small jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,9 +1,11 @@
-"""Small tables that are spelled out in code."""
+"""Small tables and arrays that are spelled out in code."""
 
+import json
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,3 +20,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame without rows, which the optimizer removes from any plan."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
     return spark.range(1).selectExpr(*nulls).limit(0)
+
+
+def array_literal(values: Sequence, element_type: str) -> Column:
+    """An array constant that reaches the JVM in one piece, where ``lit`` would build an expression per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

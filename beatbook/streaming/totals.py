@@ -1,6 +1,7 @@
 """Streaming jobs that keep totals current while the rows behind them get corrected."""
 
 from abc import abstractmethod
+from collections.abc import Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from beatbook.functions import epoch
 from beatbook.functions.measures import is_resolved, or_unknown, percent
-from beatbook.schemas import BIGINT, DATE, TEXT, altered, schema_of
+from beatbook.schemas import BIGINT, DATE, DOUBLE, TEXT, altered, schema_of
 from beatbook.sources.scratch import cached
 from beatbook.streaming.job import Keep, StreamingJob, winning_rows
 
@@ -28,11 +29,13 @@ class RunningTotalsJob(StreamingJob):
     groups: ClassVar[StructType]
     # The first measure is 1 for a row that counts; a group is dropped when it falls to 0.
     measures: ClassVar[tuple[str, ...]]
+    # Further columns of the stored totals: each is the percentage that one measure makes of another.
+    percentages: ClassVar[Mapping[str, tuple[str, str]]] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         columns = altered(self.groups, **dict.fromkeys(self.measures, BIGINT))
-        self.totals = self._table("totals", columns)
+        self.totals = self._table("totals", altered(columns, **dict.fromkeys(self.percentages, DOUBLE)))
         self.contributions = self._table("contributions", altered(columns, row_id=BIGINT, update_id=BIGINT))
 
     @abstractmethod
@@ -44,14 +47,16 @@ class RunningTotalsJob(StreamingJob):
         with cached(winning_rows(offered, self.contributions, version, "update_id", self.keep)) as added:
             replaced = self.contributions.read(before=version, keys=added)
             taken_back = replaced.withColumns({measure: -F.col(measure) for measure in self.measures})
-            changes = added.unionByName(taken_back).select(self.totals.schema.names)
             totals = (
-                changes.unionByName(self.totals.read(before=version))
+                added.unionByName(taken_back)
+                .unionByName(self.totals.read(before=version), allowMissingColumns=True)
                 .groupBy(self.groups.names)
                 .agg(*(F.sum(measure).alias(measure) for measure in self.measures))
+                .where(F.col(self.measures[0]) > 0)
+                .withColumns({name: percent(*counts) for name, counts in self.percentages.items()})
             )
             self.contributions.upsert(added, version)
-            self.totals.replace(totals.where(F.col(self.measures[0]) > 0), version)
+            self.totals.replace(totals, version)
 
     def read(self) -> DataFrame:
         return self.totals.read()
@@ -81,11 +86,9 @@ class ResolutionRatesJob(RunningTotalsJob):
     keep = Keep.LAST
     groups = schema_of(incident_category=TEXT)
     measures = ("total", "resolved")
+    percentages = {"resolution_rate_pct": ("resolved", "total")}
 
     def contribution(self, updates: DataFrame) -> DataFrame:
         counts = F.expr("latitude IS NOT NULL AND longitude IS NOT NULL")
         resolved = counts & is_resolved()
         return updates.withColumns({"total": counts.cast("bigint"), "resolved": resolved.cast("bigint")})
-
-    def read(self) -> DataFrame:
-        return super().read().withColumn("resolution_rate_pct", percent("resolved", "total"))

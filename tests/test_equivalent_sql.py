@@ -8,7 +8,7 @@ from beatbook.registry import equivalent_sql, named_queries, sql_files
 from tests.compare import assert_same_table, duckdb_result
 
 QUERIES_WITH_SQL = [name for name in named_queries() if name in sql_files()]
-NEED_TRAINING_ROWS = ("score_with_saved_model", "stream_score_incidents")
+NEED_TRAINING_ROWS = ("score_with_saved_model", "monthly_model_scores", "stream_score_incidents")
 
 
 @pytest.fixture(scope="module", params=["medium_data", "odd_data", "awkward_data", "empty_data"])

@@ -118,6 +118,9 @@ def test_the_training_stage_reports_the_scores_of_the_models_it_saved(spark, med
     examples, sides = features.stored_examples(clean, settings), Counter(row["split"] for row in splits)
     for result in results:
         name = result["model"]
+        searched = json.loads(Path(folders.models, name, "grid_scores.json").read_text())
+        best = max(searched, key=lambda entry: entry["mean_f1"])
+        assert len(searched) == len(grids[name]) and json.loads(result["best_params"]).items() <= best.items()
         assert json.loads(result["best_params"]) in grids[name]
         assert (result["train_rows"], result["test_rows"]) == (sides["train"], sides["test"])
         rows = dicts(experiments.guesses_of(PipelineModel.load(f"{folders.models}/{name}"), examples))
