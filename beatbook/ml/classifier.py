@@ -32,6 +32,12 @@ class TrainingSet(NamedTuple):
     encoder: FeatureEncoder
 
 
+def stacked(training_sets: Sequence[TrainingSet]) -> DataFrame:
+    """The rows of several training sets, each under its number ``training_set``, so that one job serves them all."""
+    tagged = (each.rows.selectExpr("*", f"{number} AS training_set") for number, each in enumerate(training_sets))
+    return reduce(DataFrame.unionByName, tagged)
+
+
 class Fold(NamedTuple):
     """One part of a cross-validation: what to learn from, and the held-out rows under the same encoder."""
 

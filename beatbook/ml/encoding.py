@@ -76,6 +76,14 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         numeric = [expression for expression, *_ in self.getOrDefault(self.numbers)]
         return numeric + [column for column, counts in self.getOrDefault(self.vocabularies) for _ in counts]
 
+    @property
+    def middle(self) -> list[float]:
+        """A vector amid the encoded rows: each number halfway between its extremes, and no slot set."""
+        spreads = self.getOrDefault(self.numbers)
+        standardized = [0.0 if low == high else (low + high) / 2 / deviation for _, low, high, deviation in spreads]
+        numbers = standardized if self._is_standard else [0.5] * len(spreads)
+        return numbers + [0.0] * (len(self.position_sources) - len(numbers))
+
     def known_values(self, column: str) -> list[str]:
         """The values of a categorical column that have a slot, in slot order."""
         return [value for value, _ in dict(self.getOrDefault(self.vocabularies))[column]]

@@ -2,16 +2,18 @@
 
 Each minimizes ``mean(hinge loss) + reg_param / 2 * |coefficients|^2`` on standardized features, as Spark ML's LinearSVC
 does. That estimator needs a few hundred passes for one label, and a search has a problem per fold, grid point and
-label: about 1,500 of them. Here one pass serves all problems, and grid points that differ only in when they stop read
-their model off the same path, so a whole search takes about as many passes as its slowest problem.
+label: about 1,500 of them. Here one aggregation serves all problems, and grid points that differ only in when they stop
+read their model off the same path, so a whole search takes about thirty passes.
 
-The steps are those of iterative majorization (Groenen, Nalbantov and Bioch, "SVM-Maj", 2008): the hinge is bounded from
-above by a parabola that touches it at the current weights, and minimizing that bound is a weighted least squares fit.
+The steps are Newton's, on a hinge whose corner is rounded off and gets sharper with every step. That is the idea of Lee
+and Mangasarian, "SSVM: A smooth support vector machine for classification", 2001.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +22,24 @@ from pyspark.ml.classification import LinearSVC, OneVsRest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from beatbook.concurrency import DEFAULT_JOBS
-from beatbook.ml.classifier import Classifier, Fold, Grid, GridPoint, TrainingSet
-from beatbook.ml.margins import LinearMargins, linear_winners
+from beatbook.ml.classifier import Classifier, Fold, Grid, GridPoint, TrainingSet, stacked
+from beatbook.ml.margins import LinearMargins, linear_guesses
 from beatbook.sources.scratch import cached
 
 # A step sums a square matrix per problem. Wider vectors go to Spark ML's estimator, one problem at a time.
 MAX_SHARED_WIDTH = 256
 
-# Keeps the weight of a row that lies right on the margin finite.
-_SMALLEST_GAP = 1e-6
+# Each step narrows the rounded corner by this factor.
+_SHARPENING = 0.65
+
+# Rows far from the margin are given some curvature, or a step would overshoot where few rows are near it. A problem
+# whose step overshoots all the same gets more for a while.
+_LEAST_DAMPING = 0.05
+
+# Differences between objectives below this are rounding noise.
+_NOISE = 1e-9
 
 
 class LinearSvc(Classifier):
@@ -53,59 +61,74 @@ class LinearSvc(Classifier):
         if not all(self._is_narrow(fold.training) for fold in folds):
             return super().validate(folds, grid)
         weights = fit_weights([fold.training for fold in folds], grid)
-        return reduce(DataFrame.union, map(_guesses, folds, weights))
+        return reduce(DataFrame.union, map(linear_guesses, folds, weights))
 
     def _is_narrow(self, training: TrainingSet) -> bool:
         return len(training.encoder.position_sources) <= self.max_shared_width
 
 
+class _Fit(NamedTuple):
+    weights: np.ndarray
+    objective: float
+
+
 @dataclass
 class _Problem:
-    """One label against the rest on one training set at one penalty, with the path that its fit has taken."""
+    """One label against the rest on one training set at one penalty.
+
+    The next pass measures the weights ``trial`` under a corner of width ``rounding``. ``path`` holds the best fit after
+    each pass so far.
+    """
 
     training_set: int
     label: int
     reg_param: float
-    weights: list[np.ndarray]
-    objectives: list[float] = field(default_factory=list)
+    trial: np.ndarray
+    rounding: float = 1.0
+    damping: float = _LEAST_DAMPING
+    path: list[_Fit] = field(default_factory=list)
 
     def advance(self, sums: np.ndarray) -> None:
-        """Note the objective at the latest weights and take a step, given that point's sums over the rows."""
-        current = self.weights[-1]
-        size = len(current)
-        loss, pull, curvature = np.split(sums[1:] / sums[0], [1, 1 + size])
+        """Given the trial's sums over the rows, step on from it, or go halfway back if it made things worse."""
+        size = len(self.trial)
+        losses, slope, curvature = np.split(sums[1:] / sums[0], [2, 2 + size])
         penalty = np.append(np.full(size - 1, self.reg_param), 0.0)
-        self.objectives.append(loss[0] + penalty @ current**2 / 2)
-        self.weights.append(np.linalg.lstsq(curvature.reshape(size, size) + np.diag(penalty), pull)[0])
-
-    def stopping_step(self, point: GridPoint) -> int | None:
-        """The step at which a fit with this grid point's limits ends, or None if the path is not that far yet."""
-        for step in range(1, len(self.objectives)):
-            before, after = self.objectives[step - 1 : step + 1]
-            if step >= point["max_iter"] or before - after <= point["tol"] * before:
-                return step
+        objective, rounded_as_before = losses + penalty @ self.trial**2 / 2
+        if self.path and rounded_as_before > self.path[-1].objective + _NOISE:
+            self.path.append(self.path[-1])
+            self.trial = (self.trial + self.path[-1].weights) / 2
+            self.damping = min(1.0, 4 * self.damping)
+        else:
+            self.path.append(_Fit(self.trial, objective))
+            step = np.linalg.lstsq(curvature.reshape(size, size) + np.diag(penalty), slope + penalty * self.trial)[0]
+            self.trial = self.trial - step
+            self.rounding *= _SHARPENING
+            self.damping = max(_LEAST_DAMPING, self.damping / 2)
+
+    def result(self, point: GridPoint) -> np.ndarray | None:
+        """The weights at which a fit with this grid point's limits ends, or None if the path is not that far yet."""
+        for step, (before, after) in enumerate(pairwise(self.path), start=1):
+            gains_little = before.objective - after.objective <= point["tol"] * before.objective + _NOISE
+            if step >= point["max_iter"] or (gains_little and after is not before):
+                return after.weights
         return None
 
 
 def fit_weights(training_sets: Sequence[TrainingSet], grid: Grid) -> list[np.ndarray]:
     """For each training set, the weights by grid point and label: the coefficients, then the intercept."""
-    tagged = [each.rows.withColumn("training_set", F.lit(number)) for number, each in enumerate(training_sets)]
-    rows = reduce(DataFrame.unionByName, tagged)
-    # A scaled longitude lies thousands of deviations from 0. Fitting around the mean keeps the steps well conditioned.
-    means = rows.groupBy("training_set").agg(Summarizer.mean(F.col("features")))
-    means = {number: mean.toArray() for number, mean in means.collect()}
-
+    # A scaled longitude lies thousands of deviations from 0. Fitting around the middle keeps the steps precise.
+    origins = [np.array(training.encoder.middle) for training in training_sets]
     problems = {
-        (number, label, reg_param): _Problem(number, label, reg_param, [np.zeros(len(means[number]) + 1)])
+        (number, label, reg_param): _Problem(number, label, reg_param, np.zeros(len(origins[number]) + 1))
         for number, training in enumerate(training_sets)
         for label in range(len(training.encoder.labels))
         for reg_param in {point["reg_param"] for point in grid}
     }
 
     def is_open(problem: _Problem) -> bool:
-        return any(problem.stopping_step(point) is None for point in grid if point["reg_param"] == problem.reg_param)
+        return any(problem.result(point) is None for point in grid if point["reg_param"] == problem.reg_param)
 
-    with cached(_centered_blocks(rows, means)) as blocks:
+    with cached(_centered_blocks(stacked(training_sets), origins)) as blocks:
         open_problems = list(problems.values())
         while open_problems:
             for position, sums in _step_sums(blocks, open_problems).collect():
@@ -113,9 +136,8 @@ def fit_weights(training_sets: Sequence[TrainingSet], grid: Grid) -> list[np.nda
             open_problems = [problem for problem in open_problems if is_open(problem)]
 
     def final_weights(number: int, label: int, point: GridPoint) -> np.ndarray:
-        problem = problems[number, label, point["reg_param"]]
-        weights = problem.weights[problem.stopping_step(point)]
-        return np.append(weights[:-1], weights[-1] - weights[:-1] @ means[number])
+        weights = problems[number, label, point["reg_param"]].result(point)
+        return np.append(weights[:-1], weights[-1] - weights[:-1] @ origins[number])
 
     return [
         np.array([[final_weights(number, label, point) for label in range(len(each.encoder.labels))] for point in grid])
@@ -123,47 +145,44 @@ def fit_weights(training_sets: Sequence[TrainingSet], grid: Grid) -> list[np.nda
     ]
 
 
-def _centered_blocks(rows: DataFrame, means: dict[int, np.ndarray]) -> DataFrame:
-    """The rows packed into dense matrices of one Arrow batch each: centered features, a 1, and the label."""
+def _centered_blocks(rows: DataFrame, origins: Sequence[np.ndarray]) -> DataFrame:
+    """Each Arrow batch packed into a dense matrix with a column per row: centered features, a 1, and the label."""
 
     def pack(batches):
         for batch in batches:
             training_set = batch["training_set"].to_numpy()
             for number in np.unique(training_set):
                 own = batch.filter(training_set == number)
-                features = own["feature_values"].flatten().to_numpy().reshape(len(own), -1) - means[number]
-                block = np.column_stack([features, np.ones(len(own)), own["label"].to_numpy()])
+                features = own["feature_values"].flatten().to_numpy().reshape(len(own), -1) - origins[number]
+                block = np.vstack([features.T, np.ones(len(own)), own["label"].to_numpy()])
                 yield pa.record_batch({"training_set": [int(number)], "block": [block.tobytes()]})
 
     return rows.select("training_set", "label", "feature_values").mapInArrow(pack, "training_set bigint, block binary")
 
 
 def _step_sums(blocks: DataFrame, problems: Sequence[_Problem]) -> DataFrame:
-    """One pass: per problem its row count, hinge loss, and the right and left side of the next least squares fit."""
-    by_training_set = {}
+    """One pass. Per problem: its rows, its loss under this and the last rounding, its slope and its curvature."""
+    trials = {}
     for position, problem in enumerate(problems):
-        by_training_set.setdefault(problem.training_set, []).append((position, problem.label, problem.weights[-1]))
+        trial = (position, problem.label, problem.trial, problem.rounding, problem.damping)
+        trials.setdefault(problem.training_set, []).append(trial)
 
     def add_up(batches):
         totals = {}
         for row in (row for batch in batches for row in batch.to_pylist()):
-            for position, label, weights in by_training_set.get(row["training_set"], ()):
-                block = np.frombuffer(row["block"]).reshape(-1, len(weights) + 1)
-                features, side = block[:, :-1], np.where(block[:, -1] == label, 1.0, -1.0)
-                gap = 1 - side * (features @ weights)
-                row_weight = 0.5 / np.maximum(np.abs(gap), _SMALLEST_GAP)
-                pull = (side * (row_weight + 0.5)) @ features
-                curvature = (features.T * row_weight) @ features
-                sums = np.concatenate([[len(block), np.maximum(gap, 0).sum()], pull, curvature.ravel()])
+            for position, label, weights, rounding, damping in trials.get(row["training_set"], ()):
+                block = np.frombuffer(row["block"]).reshape(len(weights) + 1, -1)
+                features, side = block[:-1], np.where(block[-1] == label, 1.0, -1.0)
+                # The hinge is (gap + |gap|) / 2, and "reach" is |gap| with its corner rounded off.
+                gap = 1 - side * (weights @ features)
+                reach, last_reach = (np.sqrt(gap**2 + width**2) for width in (rounding, rounding / _SHARPENING))
+                losses = [(gap + reach).sum(), (gap + last_reach).sum()]
+                slope = features @ (-side * (1 + gap / reach))
+                curvature = (features * ((damping + (rounding / reach) ** 2) / reach)) @ features.T
+                sums = np.append(len(side), np.concatenate([losses, slope, curvature.ravel()]) / 2)
                 totals[position] = totals.get(position, 0) + sums
         if totals:
             yield pa.record_batch({"problem": list(totals), "sums": list(totals.values())})
 
     per_task = blocks.mapInArrow(add_up, "problem bigint, sums array<double>")
     return per_task.groupBy("problem").agg(Summarizer.sum(array_to_vector("sums")))
-
-
-def _guesses(fold: Fold, weights: np.ndarray) -> DataFrame:
-    """The held-out rows under all grid points at once; ``weights`` is indexed by grid point, label and position."""
-    by_point = F.posexplode(linear_winners(weights)).alias("grid_point", "prediction")
-    return fold.validation.select(F.lit(fold.number).alias("fold"), "label", by_point)

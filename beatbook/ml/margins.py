@@ -14,6 +14,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.ml.classifier import Fold
+
 
 def linear_winners(weights: np.ndarray) -> Column:
     """An array with the winning label under each of several linear models.
@@ -31,6 +33,12 @@ def linear_winners(weights: np.ndarray) -> Column:
     return winners("feature_values")
 
 
+def linear_guesses(fold: Fold, weights: np.ndarray) -> DataFrame:
+    """A fold's held-out rows under all grid points at once, given the ``weights`` of each grid point's model."""
+    by_point = F.posexplode(linear_winners(weights)).alias("grid_point", "prediction")
+    return fold.validation.select(F.lit(fold.number).alias("fold"), "label", by_point)
+
+
 class LinearMargins(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Adds the ``prediction`` of one linear classifier per label."""
 

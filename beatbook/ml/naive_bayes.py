@@ -3,50 +3,48 @@
 from collections.abc import Sequence
 from functools import reduce
 
+import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from beatbook.concurrency import map_concurrently
-from beatbook.ml.classifier import Classifier, Fold, Grid, GridPoint, TrainingSet
+from beatbook.ml.classifier import Classifier, Fold, Grid, GridPoint, TrainingSet, stacked
 from beatbook.ml.encoding import Scaling
-from beatbook.sources.scratch import cached
+from beatbook.ml.margins import linear_guesses
 
 
 class MultinomialBayes(Classifier):
     """Grid points give the ``smoothing``. The model needs features that are never negative, hence min-max scaling.
 
-    It depends on the data only through each label's row count and mean vector. So the rows are added up once, and any
-    number of smoothings is fitted on that one weighted row per label.
+    It depends on the data only through each label's row count and mean vector. So the rows are added up once, and the
+    model of any smoothing follows from that one weighted row per label.
     """
 
     name = "naive_bayes"
     scaling = Scaling.MIN_MAX
 
     def learn(self, training: TrainingSet, point: GridPoint) -> list[Transformer]:
-        return [NaiveBayes(smoothing=point["smoothing"], weightCol="rows").fit(_label_means(training))]
+        return [NaiveBayes(smoothing=point["smoothing"], weightCol="rows").fit(_label_means([training]))]
 
     def validate(self, folds: Sequence[Fold], grid: Grid) -> DataFrame:
-        guess_columns = [f"guess_{number}" for number in range(len(grid))]
-
-        def predict(fold: Fold) -> DataFrame:
-            estimator = NaiveBayes(weightCol="rows", rawPredictionCol="", probabilityCol="")
-            guesses = fold.validation
-            with cached(_label_means(fold.training)) as means:
-                for point, column in zip(grid, guess_columns, strict=True):
-                    model = estimator.setSmoothing(point["smoothing"]).setPredictionCol(column).fit(means)
-                    guesses = model.transform(guesses)
-            by_point = F.posexplode(F.array(guess_columns).cast("array<int>")).alias("grid_point", "prediction")
-            return guesses.select(F.lit(fold.number).alias("fold"), "label", by_point)
-
-        return reduce(DataFrame.union, map_concurrently(folds[0].validation.sparkSession, predict, folds))
-
-
-def _label_means(training: TrainingSet) -> DataFrame:
-    """One row per label, in one partition so that a fit on them is a single small task."""
-    means = training.rows.groupBy("label").agg(
-        F.count("*").alias("rows"), Summarizer.mean(F.col("features")).alias("features")
-    )
-    return means.repartition(1)
+        means = sorted(_label_means([fold.training for fold in folds]).collect(), key=lambda row: row.label)
+
+        def predict(number: int, fold: Fold) -> DataFrame:
+            labels = [row for row in means if row.training_set == number]
+            return linear_guesses(fold, np.array([_log_weights(labels, point["smoothing"]) for point in grid]))
+
+        return reduce(DataFrame.union, (predict(number, fold) for number, fold in enumerate(folds)))
+
+
+def _label_means(training_sets: Sequence[TrainingSet]) -> DataFrame:
+    by_label = stacked(training_sets).groupBy("training_set", "label")
+    return by_label.agg(F.count("*").alias("rows"), Summarizer.mean(F.col("features")).alias("features"))
+
+
+def _log_weights(labels: list[Row], smoothing: float) -> np.ndarray:
+    """The model as a linear one. Per label: the log share of each position, then the log prior."""
+    sums = np.array([label.features.toArray() * label.rows for label in labels]) + smoothing
+    rows = np.array([label.rows for label in labels]) + smoothing
+    return np.log(np.column_stack([sums / sums.sum(axis=1, keepdims=True), rows / rows.sum()]))

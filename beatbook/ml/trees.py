@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from beatbook.ml.classifier import TrainingSet
 
 _MIN_ROWS_PER_TASK = 2_000
-_MAX_ROWS_PER_TASK = 2_000_000
+
+# The learner caches a few numbers per row and tree; with 200 trees this many rows take about 1 GB.
+_MAX_ROWS_PER_TASK = 500_000
 
 
 def tree_input(training: TrainingSet, concurrent_fits: int = 1) -> DataFrame:

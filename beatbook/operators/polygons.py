@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from beatbook.operators.skew import salted_join
 from beatbook.sources.scratch import materialize
 
-# Cells are 4 ** level degrees wide, and an outline uses the level at which it spans between 4 and 16 of them.
-_LEVEL = "int(ceil(log(4, greatest(_north - _south, _east - _west, 1e-9) / 16)))"
+# Cells are 4 ** level degrees wide, and an outline uses the level at which it spans between 6 and 24 of them.
+_LEVEL = "int(ceil(log(4, greatest(_north - _south, _east - _west, 1e-9) / 24)))"
 _CELL = ["_level", "_row", "_column"]
 
 _USABLE_CORNERS = "filter({ring}, c -> abs(c.latitude) < double('Infinity') AND abs(c.longitude) < double('Infinity'))"
@@ -29,12 +29,13 @@ def join_containing(points: DataFrame, outlines: DataFrame, ring: str) -> DataFr
 
     Both sides are put on a grid and meet in an equi-join on the cell. Each outline picks a cell size that suits it, so
     a county and a schoolyard both cover a bounded number of cells, and points are looked up once per size in use.
+    Only the points in cells that an edge may pass through are tested against edges.
     """
-    cells = materialize(_outline_cells(outlines, ring), "outline-cells")
+    cells = materialize(_settle_plain_cells(_outline_cells(outlines, ring)), "outline-cells")
     levels = [level for (level,) in cells.select("_level").distinct().collect()]
     placed = points.withColumn("_level", F.explode(F.lit(levels).cast("array<int>")))
     placed = placed.selectExpr("*", f"{_cell_of('latitude')} AS _row", f"{_cell_of('longitude')} AS _column")
-    return salted_join(placed, cells, _CELL).where(_IS_INSIDE).drop(*_CELL, "_edges")
+    return salted_join(placed, cells, _CELL).where(f"_edges IS NULL OR {_IS_INSIDE}").drop(*_CELL, "_edges")
 
 
 def _outline_cells(outlines: DataFrame, ring: str) -> DataFrame:
@@ -61,3 +62,15 @@ def _outline_cells(outlines: DataFrame, ring: str) -> DataFrame:
         .withColumn("_column", F.expr(f"explode(sequence({_cell_of('_west')}, {_cell_of('_east')}))"))
         .selectExpr(*attributes, *_CELL, f"filter(_edges, e -> {not_behind}) AS _edges")
     )
+
+
+def _settle_plain_cells(cells: DataFrame) -> DataFrame:
+    """A cell that no edge reaches is all on the side of its middle. It is dropped, or kept with null for its edges."""
+    judged = cells.selectExpr(
+        "*",
+        f"exists(_edges, e -> {_cell_of('least(e.x1, e.x2)')} <= _column) AS _on_border",
+        "(_row + 0.5D) * power(4, _level) AS latitude",
+        "(_column + 0.5D) * power(4, _level) AS longitude",
+    )
+    kept = judged.where(f"_on_border OR {_IS_INSIDE}")
+    return kept.withColumn("_edges", F.expr("if(_on_border, _edges, NULL)")).select(cells.columns)

@@ -23,7 +23,7 @@ def stage_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered records as 35 text fields, read by position and otherwise unchanged."""
     workspace = Workspace.scratch(spark)
     staging.stage(read_delivery(spark, data_dir), workspace.staging, workspace.malformed)
-    return workspace.staging.read().select("file_id", *schemas.CSV_FIELDS)
+    return staging.read_staged(workspace.staging).select("file_id", *schemas.CSV_FIELDS)
 
 
 def load_typed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,12 @@ def test_tuned_naive_bayes_uses_the_winner_of_its_leaderboard(spark, medium_data
     assert gain_over_majority(rows) > 0.1
 
 
+def test_tuned_support_vectors_beat_the_majority(guesses_of):
+    rows = guesses_of(queries.tune_linear_svc)
+    assert len({(row["reg_param"], row["max_iter"], row["tol"]) for row in rows}) == 1
+    assert gain_over_majority(rows) > 0.05
+
+
 def test_both_forests_of_the_feature_trial_beat_the_majority(guesses_of):
     rows = guesses_of(queries.richer_feature_forest)
     assert gain_over_majority(rows) > 0.15 and gain_over_majority(rows, "base_category") > 0.15
