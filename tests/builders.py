@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from beatbook import schemas
+from beatbook.sources import jdbc
 from beatbook.sources.datasets import DATASETS, dataset_path
 from beatbook.sources.literals import literal_table
 
@@ -56,6 +57,13 @@ def incident(row_id: int, **changes) -> dict:
     } | changes
 
 
+def typed_incident(row_id: int, **changes) -> dict:
+    """An incident in the typed layout, at a clock time that some zones skip."""
+    clock = datetime(2022, 3, 13, 2, 30, 0, 123_456)
+    times = {"incident_datetime": clock, "incident_date": clock.date(), "report_datetime": None}
+    return incident(row_id, incident_time="02:30:00", **times) | changes
+
+
 def update(update_id: int, row_id: int, **changes) -> dict:
     """A row of a daily export."""
     return {"update_id": update_id, "exported_at": datetime(2021, 3, 11), **incident(row_id)} | changes
@@ -97,6 +105,11 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     return literal_table(spark, rows, StructType.fromDDL(ddl))
 
 
+def store_in_database(rows: DataFrame, connection: jdbc.Connection) -> None:
+    # Spark quotes the names it creates; upper case is what the test database makes of unquoted ones.
+    jdbc.write_table(rows.toDF(*map(str.upper, rows.columns)), connection, "incidents")
+
+
 def write_parquet(path: Path | str, rows: Iterable[dict], schema: StructType) -> str:
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), path)

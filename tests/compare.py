@@ -1,15 +1,33 @@
 """Comparing Spark results with DuckDB and with plain Python values."""
 
 import math
+from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from beatbook.registry import named_queries
 from beatbook.sources.datasets import DATASETS, dataset_path
 
 
+@contextmanager
+def running(spark: SparkSession, data_dirs: Mapping[str, str]) -> Iterator[dict[str, Future[pa.Table]]]:
+    """Runs named queries, each on its data folder, side by side because a small query leaves most cores idle."""
+
+    def run(name: str) -> pa.Table:
+        return named_queries()[name](spark, data_dirs[name]).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=6)
+    try:
+        yield {name: pool.submit(run, name) for name in data_dirs}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def duckdb_result(data_dir: str, sql: str) -> pa.Table:
     """Run ``sql`` over the input tables of a data folder."""
     with duckdb.connect() as connection:

@@ -11,7 +11,7 @@ from beatbook import cli, schemas
 from beatbook.plans.refresh import full_refresh
 from beatbook.registry import named_queries
 from beatbook.sources.datasets import dataset_path
-from tests.builders import csv_text, fields, update, write_parquet
+from tests.builders import csv_text, fields, store_in_database, table_of, typed_incident, update, write_parquet
 from tests.compare import tuples
 
 
@@ -84,6 +84,13 @@ def test_updates_reach_the_clean_table(command, folder):
     assert (counts["raw"], counts["clean"]) == (2, 1)
 
 
+def test_a_database_table_is_imported_into_the_raw_folder(spark, command, folder, connection, monkeypatch):
+    store_in_database(table_of(spark, map(typed_incident, range(9)), schemas.TYPED), connection)
+    monkeypatch.setenv("BEATBOOK_JDBC_URL", connection.url)
+    command("import", "incidents", root="imported")
+    assert pq.read_table(folder / "imported" / "raw")["incident_time"].to_pylist() == [9_000_000] * 9
+
+
 def test_named_queries_can_be_run_and_are_described(command, empty_data):
     assert [row["total_incidents"] for row in command("query", "summary_stats", empty_data)] == [0]
     assert all(query.__doc__ for query in named_queries().values())

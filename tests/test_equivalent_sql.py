@@ -1,11 +1,9 @@
 """Every named query that plain SQL can state gives the same table as that SQL does in DuckDB."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from beatbook.registry import equivalent_sql, named_queries, sql_files
-from tests.compare import assert_same_table, duckdb_result
+from tests.compare import assert_same_table, duckdb_result, running
 
 QUERIES_WITH_SQL = [name for name in named_queries() if name in sql_files()]
 NEED_TRAINING_ROWS = ("score_with_saved_model", "monthly_model_scores", "stream_score_incidents")
@@ -17,13 +15,10 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir) -> dict[str, Future]:
-    """The selected queries' results, computed side by side because each small query leaves most cores idle."""
+def results(request, spark, data_dir):
     selected = [item for item in request.session.items if item.originalname == "test_query_matches_its_sql"]
-    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), named_queries()[name]) for name in names}
-    pool.shutdown(cancel_futures=True)
+    with running(spark, {item.callspec.params["name"]: data_dir for item in selected}) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("name", QUERIES_WITH_SQL)

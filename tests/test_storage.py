@@ -1,7 +1,6 @@
 """Versioned tables, the catalog, report files, databases and scratch space."""
 
 import uuid
-from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -15,7 +14,7 @@ from beatbook.sources.catalog import Database
 from beatbook.sources.report_files import read_report, write_report
 from beatbook.sources.versioned import VersionedTable
 from tests.awkward import NAMES
-from tests.builders import frame, incident, table_of, write_parquet
+from tests.builders import frame, store_in_database, table_of, typed_incident, write_parquet
 from tests.compare import assert_same_rows, dicts, tuples
 
 PAIRS = "row_id bigint, value string"
@@ -97,17 +96,6 @@ def test_names_cannot_carry_sql(spark):
         Database.open(spark, "a; DROP DATABASE b")
 
 
-def typed_incident(row_id: int, **changes) -> dict:
-    clock = datetime(2022, 3, 13, 2, 30, 0, 123_456)
-    times = {"incident_datetime": clock, "incident_date": date(2022, 3, 13), "report_datetime": None}
-    return incident(row_id, incident_time="02:30:00", **times) | changes
-
-
-def store_in_database(rows, connection: jdbc.Connection, name: str = "incidents") -> None:
-    # Spark quotes the names it creates; upper case is what this database makes of unquoted ones.
-    jdbc.write_table(rows.toDF(*map(str.upper, rows.columns)), connection, name)
-
-
 @pytest.mark.parametrize("row_ids", [(), (5,), tuple(range(-3, 18)), (-(2**63), 0, 1, 2**63 - 1)])
 def test_a_range_scan_returns_each_row_once(spark, connection, row_ids):
     rows = [typed_incident(row_id, incident_description="é \n" * 12_000, resolution="a ") for row_id in row_ids]

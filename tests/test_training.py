@@ -14,7 +14,7 @@ from beatbook.plans.training.job import train_models
 from beatbook.plans.training.settings import DEFAULT_SETTINGS, TrainingSettings
 from beatbook.plans.warehouse.clean import read_clean
 from tests.builders import incident, write_data_folder
-from tests.compare import dicts, tuples
+from tests.compare import dicts, running, tuples
 
 
 def weighted_f1(pairs: list[tuple]) -> float:
@@ -34,51 +34,61 @@ def gain_over_majority(rows: list[dict], guess: str = PREDICTED) -> float:
 
 
 @pytest.fixture(scope="module")
-def splits(spark, medium_data) -> list[dict]:
-    return dicts(queries.train_test_split(spark, medium_data))
+def rows_of(spark, medium_data, large_data):
+    """Gives the rows of a model query. Samples are drawn from the large data, so that a tenth is enough to learn."""
+    models = ("tune_naive_bayes", "tune_linear_svc", "richer_feature_forest", "boosted_trees_classifier")
+    on_medium = ("train_test_split", *models, "cross_validation_scores", "class_weighted_forest")
+    on_large = ("baseline_models_on_sample", "label_distribution", "stratified_sample")
+    with running(spark, dict.fromkeys(on_medium, medium_data) | dict.fromkeys(on_large, large_data)) as futures:
+        yield lambda name: futures[name].result().to_pylist()
+
+
+@pytest.fixture(scope="module")
+def splits(rows_of) -> list[dict]:
+    return rows_of("train_test_split")
 
 
 @pytest.fixture
-def guesses_of(spark, medium_data, splits):
-    """Runs a model query and checks that it has one row for each feature row, on its side of the shared split."""
+def guesses_of(rows_of, splits):
+    """Checks that a model query has one row for each feature row, on its side of the shared split."""
 
-    def run(query) -> list[dict]:
-        rows = dicts(query(spark, medium_data))
+    def run(name: str) -> list[dict]:
+        rows = rows_of(name)
         assert Counter((r["row_id"], r["split"]) for r in rows) == Counter((r["row_id"], r["split"]) for r in splits)
         return rows
 
     return run
 
 
-def test_tuned_naive_bayes_uses_the_winner_of_its_leaderboard(spark, medium_data, splits, guesses_of):
-    board = dicts(queries.cross_validation_scores(spark, medium_data))
+def test_tuned_naive_bayes_uses_the_winner_of_its_leaderboard(rows_of, splits, guesses_of):
+    board = rows_of("cross_validation_scores")
     fold_sizes = Counter(row["fold"] for row in splits)
     assert len(board) == 25 and all(row["validation_rows"] == fold_sizes[row["fold"]] for row in board)
     best = min(board, key=lambda row: (-row["mean_f1"], row["grid_point"]))
     assert best["position"] == 1
 
-    rows = guesses_of(queries.tune_naive_bayes)
+    rows = guesses_of("tune_naive_bayes")
     assert {row["smoothing"] for row in rows} == {best["smoothing"]}
     assert gain_over_majority(rows) > 0.1
 
 
 def test_tuned_support_vectors_beat_the_majority(guesses_of):
-    rows = guesses_of(queries.tune_linear_svc)
+    rows = guesses_of("tune_linear_svc")
     assert len({(row["reg_param"], row["max_iter"], row["tol"]) for row in rows}) == 1
     assert gain_over_majority(rows) > 0.05
 
 
 def test_both_forests_of_the_feature_trial_beat_the_majority(guesses_of):
-    rows = guesses_of(queries.richer_feature_forest)
+    rows = guesses_of("richer_feature_forest")
     assert gain_over_majority(rows) > 0.15 and gain_over_majority(rows, "base_category") > 0.15
 
 
 def test_boosted_trees_beat_the_majority(guesses_of):
-    assert gain_over_majority(guesses_of(queries.boosted_trees_classifier)) > 0.15
+    assert gain_over_majority(guesses_of("boosted_trees_classifier")) > 0.15
 
 
 def test_class_weights_balance_the_labels_and_lift_the_rare_ones(guesses_of):
-    rows = guesses_of(queries.class_weighted_forest)
+    rows = guesses_of("class_weighted_forest")
     labels = Counter(row["actual_category"] for row in rows if row["split"] == "train")
     weights = {row["actual_category"]: row["class_weight"] for row in rows}
     assert weights == pytest.approx({label: labels.total() / (len(labels) * n) for label, n in labels.items()})
@@ -86,12 +96,12 @@ def test_class_weights_balance_the_labels_and_lift_the_rare_ones(guesses_of):
     assert statistics.fmean(statistics.fmean(a == b for a, b in pairs if a == label) for label in labels) > 0.22
 
 
-def test_the_sample_keeps_label_shares_and_its_models_beat_the_majority(spark, large_data):
-    sizes = dict(tuples(queries.label_distribution(spark, large_data).select("label_raw", "row_count")))
-    drawn = Counter(row["label_raw"] for row in dicts(queries.stratified_sample(spark, large_data)))
+def test_the_sample_keeps_label_shares_and_its_models_beat_the_majority(rows_of):
+    sizes = {row["label_raw"]: row["row_count"] for row in rows_of("label_distribution")}
+    drawn = Counter(row["label_raw"] for row in rows_of("stratified_sample"))
     assert all(abs(drawn[label] - size / 10) <= 0.5 for label, size in sizes.items())
 
-    models = {row["model"]: row for row in dicts(queries.baseline_models_on_sample(spark, large_data))}
+    models = {row["model"]: row for row in rows_of("baseline_models_on_sample")}
     counts = {(row["feature_rows"], row["train_rows"] + row["test_rows"]) for row in models.values()}
     assert len(models) == 4 and counts == {(sum(sizes.values()), drawn.total())}
     gains = {name: row["weighted_f1"] - models["majority"]["weighted_f1"] for name, row in models.items()}
