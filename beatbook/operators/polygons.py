@@ -66,11 +66,11 @@ def _outline_cells(outlines: DataFrame, ring: str) -> DataFrame:
 
 def _settle_plain_cells(cells: DataFrame) -> DataFrame:
     """A cell that no edge reaches is all on the side of its middle. It is dropped, or kept with null for its edges."""
-    judged = cells.selectExpr(
+    checked = cells.selectExpr(
         "*",
         f"exists(_edges, e -> {_cell_of('least(e.x1, e.x2)')} <= _column) AS _on_border",
         "(_row + 0.5D) * power(4, _level) AS latitude",
         "(_column + 0.5D) * power(4, _level) AS longitude",
     )
-    kept = judged.where(f"_on_border OR {_IS_INSIDE}")
+    kept = checked.where(f"_on_border OR {_IS_INSIDE}")
     return kept.withColumn("_edges", F.expr("if(_on_border, _edges, NULL)")).select(cells.columns)

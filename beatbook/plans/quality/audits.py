@@ -19,7 +19,7 @@ def reconcile_load(staged: DataFrame) -> DataFrame:
     Each staged record is not admitted, invalid, a duplicate or loaded. Loaded rows with coordinates are clean, and
     clean rows with a datetime become feature rows.
     """
-    records = rules.judge_records(staged, "record_no").selectExpr(
+    records = rules.validate_records(staged, "record_no").selectExpr(
         "record_no",
         "if(reason IS NULL, row_id, NULL) AS loadable_id",
         f"{rules.NOT_ADMITTED} AS not_admitted",

@@ -1,4 +1,4 @@
--- uses: judged_records, load_typed_incidents
-SELECT loaded.*, judged.record_no
-FROM load_typed_incidents loaded JOIN judged_records judged USING (row_id)
-WHERE judged.record_no = judged.first_valid_no
+-- uses: validated_records, load_typed_incidents
+SELECT loaded.*, checked.record_no
+FROM load_typed_incidents loaded JOIN validated_records checked USING (row_id)
+WHERE checked.record_no = checked.first_valid_no

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook import schemas
-from beatbook.plans.ingest.rules import judge_records
+from beatbook.plans.ingest.rules import validate_records
 from beatbook.plans.training.scoring import score_exports
 from beatbook.plans.warehouse.clean import IS_CLEAN, with_clock_values
 from beatbook.schemas import BIGINT, BOOLEAN, TEXT
@@ -24,8 +24,8 @@ class TypedTableJob(StreamingJob):
         self.quarantine = self._table("quarantine", schemas.altered(schemas.STAGING, reason=TEXT), key="record_no")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        judged = judge_records(batch, "record_no", F.expr("struct(*) AS staged"))
-        with cached(judged.withColumn("staged", F.expr("if(reason IS NULL, NULL, staged)"))) as records:
+        checked = validate_records(batch, "record_no", F.expr("struct(*) AS staged"))
+        with cached(checked.withColumn("staged", F.expr("if(reason IS NULL, NULL, staged)"))) as records:
             self.quarantine.upsert(records.where("reason IS NOT NULL").select("staged.*", "reason"), version)
             valid = records.where("reason IS NULL").drop("staged", "reason")
             self.typed.upsert(winning_rows(valid, self.typed, version, "record_no", Keep.FIRST), version)

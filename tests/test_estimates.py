@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -92,5 +93,18 @@ def test_busy_corners_among_far_more_corners_than_the_sketch_holds(spark):
     assert_busy_corners(tuples(estimate_busy_corners(corners)), Counter(corners.toArrow()["cnn"].to_pylist()))
 
 
-def test_every_incident_belongs_to_one_hotspot_center(spark, data_dir, located):
-    assert sum(size for *_, size in tuples(hotspot_centers(spark, data_dir))) == len(located)
+def test_hotspot_centers_follow_twenty_plain_iterations(spark, data_dir, located):
+    starts = pq.read_table(dataset_path(data_dir, "district_centroids")).sort_by("police_district").to_pylist()
+    centers, points = (np.array([[r["latitude"], r["longitude"]] for r in rows]) for rows in (starts, located))
+    members = []
+    for _ in range(20 if located else 0):
+        nearest = ((points[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
+        members = [points[nearest == number] for number in range(len(centers))]
+        centers = np.array([own.mean(axis=0) if len(own) else old for own, old in zip(members, centers, strict=True)])
+
+    found = sorted(tuples(hotspot_centers(spark, data_dir)))
+    assert sum(size for *_, size in found) == len(located)
+    assert found == [
+        (start["police_district"], *(pytest.approx(degrees, rel=1e-10) for degrees in center), len(own))
+        for start, center, own in zip(starts, centers, members, strict=True)
+    ]

@@ -1,5 +1,7 @@
 """The ingest stage and daily updates. The bad records are made up for the tests."""
 
+import csv
+import io
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,10 +13,12 @@ from beatbook.plans.ingest.export import read_raw
 from beatbook.plans.ingest.job import run_ingest
 from beatbook.plans.ingest.load import ConstraintError, load
 from beatbook.plans.ingest.staging import as_one_file
+from beatbook.registry import equivalent_sql
+from beatbook.sources.datasets import dataset_path
 from beatbook.sources.deliveries import Delivery
 from beatbook.sources.literals import literal_table
-from tests.builders import csv_text, fields, incident, staged, table_of, update
-from tests.compare import dicts, tuples
+from tests.builders import csv_text, fields, incident, staged, table_of, update, write_data_folder
+from tests.compare import assert_same_table, dicts, duckdb_result, tuples
 
 
 def delivery_of(spark, *files: list) -> Delivery:
@@ -41,6 +45,20 @@ def test_the_first_valid_record_wins_and_all_others_are_quarantined(spark, works
     assert {file.row_group(0).column(0).compression for file in written if file.num_rows} == {"SNAPPY"}
 
 
+@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
+def test_the_stage_equals_pythons_reader_followed_by_the_sql_of_load_and_export(request, spark, tmp_path, data):
+    data_dir = request.getfixturevalue(data)
+    files = pq.read_table(dataset_path(data_dir, "incident_csv_files")).sort_by("file_id")
+    readers = (csv.reader(io.StringIO(content, newline="")) for content in files["content"].to_pylist())
+    records = [record for reader in readers for record in list(filter(None, reader))[1:] if len(record) == 35]
+    numbered = [dict(zip(schemas.STAGING.names, (n, *record), strict=True)) for n, record in enumerate(records)]
+
+    loaded, exported = equivalent_sql("load_typed_incidents"), equivalent_sql("export_raw_parquet")
+    sql = f"WITH incidents_typed AS ({loaded}) SELECT * FROM ({exported})"
+    expected = duckdb_result(write_data_folder(tmp_path, incident_staging=numbered), sql)
+    assert_same_table(queries.ingest_csv_files(spark, data_dir).toArrow(), expected)
+
+
 def test_a_rerun_replaces_the_outputs_and_a_failed_strict_run_leaves_them(spark, workspace):
     run_ingest(delivery_of(spark, [fields(1), fields(1)]), workspace)
     assert run_ingest(delivery_of(spark, [fields(2)]), workspace, strict=True) == 1
