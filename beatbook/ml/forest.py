@@ -7,17 +7,13 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.concurrency import DEFAULT_JOBS, map_concurrently
 from beatbook.ml.classifier import Classifier, Fold, Grid, GridPoint, TrainingSet, encoder_of
-from beatbook.ml.trees import tree_input
+from beatbook.ml.trees import ForestEstimator, tree_input
 from beatbook.sources.scratch import materialize, new_folder
 
 # A growing forest is held by the JVM that submits its jobs; this is what one of 200 deep trees is allowed there.
@@ -27,21 +23,6 @@ _HEAP_PER_FIT = 2 * 2**30
 _NODES_PER_FETCH = 2_000_000
 
 
-class _ForestModel(RandomForestClassificationModel):
-    """PySpark evaluates cached properties while it looks for parameters, which costs some 60 JVM calls per tree."""
-
-    @property
-    def trees(self) -> list[DecisionTreeClassificationModel]:
-        return super().trees
-
-
-class _ForestEstimator(RandomForestClassifier):
-    """Spark ML's estimator, with models that wrap their trees only when asked for them."""
-
-    def _create_model(self, java_model) -> _ForestModel:
-        return _ForestModel(java_model)
-
-
 class RandomForest(Classifier):
     """Grid points give ``num_trees``, ``max_depth`` and ``max_bins``.
 
@@ -78,7 +59,7 @@ class RandomForest(Classifier):
         self, training: TrainingSet, point: GridPoint, concurrent_fits: int = 1
     ) -> RandomForestClassificationModel:
         rows = tree_input(training, concurrent_fits)
-        estimator = _ForestEstimator(
+        estimator = ForestEstimator(
             numTrees=point["num_trees"],
             maxDepth=point["max_depth"],
             maxBins=point["max_bins"],

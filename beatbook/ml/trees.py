@@ -1,7 +1,13 @@
-"""What the tree ensembles share: laying rows out for Spark ML's tree learner."""
+"""What the tree ensembles share: Spark ML's estimators, and laying rows out for them."""
 
 import math
 
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +19,39 @@ _MIN_ROWS_PER_TASK = 2_000
 _MAX_ROWS_PER_TASK = 500_000
 
 
+class _LazyTrees:
+    """Keeps a model from wrapping its trees until they are asked for.
+
+    PySpark evaluates cached properties while it looks for parameters, and ``trees`` costs some 60 JVM calls per tree.
+    """
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _ForestModel(_LazyTrees, RandomForestClassificationModel):
+    pass
+
+
+class _BoostingModel(_LazyTrees, GBTClassificationModel):
+    pass
+
+
+class ForestEstimator(RandomForestClassifier):
+    """Spark ML's random forest, with a model that is cheap to create."""
+
+    def _create_model(self, java_model) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
+class BoostingEstimator(GBTClassifier):
+    """Spark ML's boosted trees, with a model that is cheap to create."""
+
+    def _create_model(self, java_model) -> _BoostingModel:
+        return _BoostingModel(java_model)
+
+
 def tree_input(training: TrainingSet, concurrent_fits: int = 1) -> DataFrame:
     """The ``features`` and ``label`` of a training set, partitioned for one of ``concurrent_fits`` tree fits.
 

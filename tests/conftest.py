@@ -7,6 +7,7 @@ import pytest
 from beatbook.plans.workspace import Workspace
 from beatbook.session import build_session
 from beatbook.sources import jdbc
+from beatbook.sources.scratch import discard_scratch
 from tests import awkward
 from tests.builders import write_data_folder
 
@@ -28,6 +29,7 @@ def spark(tmp_path_factory):
     with build_session(settings) as session:
         session.sparkContext.setSystemProperty("derby.stream.error.file", str(folder / "derby.log"))
         yield session
+        discard_scratch(session)
 
 
 @pytest.fixture(scope="session")
