@@ -100,25 +100,25 @@ def _read_stand_ins(run: re.Match) -> str:
 class Matcher:
     """Finds all terms and exception phrases of a lexicon in one pass, with an Aho-Corasick automaton."""
 
-    def __init__(self, weights: Mapping[str, float], exceptions: Iterable[str] = ()):
+    def __init__(self, terms: Iterable[str], exceptions: Iterable[str] = ()):
         self.fold = Folding()
         self._automaton = ahocorasick.Automaton()
-        by_weight = sorted(weights.items(), key=lambda entry: (entry[1], entry[0]))
-        for term, weight in [*by_weight, *((phrase, None) for phrase in exceptions)]:
-            if folded := self.fold(term):
-                needle = f" {folded}" if term.endswith("*") else f" {folded} "
-                self._automaton.add_word(needle, (len(needle), weight, term))
+        for spelling, term in [*((term, term) for term in terms), *((phrase, None) for phrase in exceptions)]:
+            if folded := self.fold(spelling):
+                needle = f" {folded}" if spelling.endswith("*") else f" {folded} "
+                _, alike = self._automaton.get(needle, (0, ()))
+                self._automaton.add_word(needle, (len(needle), (*alike, term)))
         self._automaton.make_automaton()
 
-    def hits(self, folded: str) -> list[tuple[float, str]]:
-        """The weight and term of the heaviest match at each word of a folded text, outside exception phrases."""
-        if not len(self._automaton):
-            return []
-        matches = [(end - size, end, weight, term) for end, (size, weight, term) in self._automaton.iter(f" {folded} ")]
-        heaviest, excused_to = {}, -1
-        for start, end, weight, term in sorted(matches, key=lambda match: (match[0], match[2] is not None)):
-            if weight is None:
+    def __call__(self, text: str) -> tuple[list[str], int]:
+        """The term of every match outside the exception phrases, and the number of words in ``text``."""
+        folded = self.fold(text)
+        found = self._automaton.iter(f" {folded} ") if len(self._automaton) else ()
+        matches = sorted((end - size, None not in terms, end, terms) for end, (size, terms) in found)
+        hits, excused_to = [], -1
+        for _, counts, end, terms in matches:
+            if not counts:
                 excused_to = max(excused_to, end)
             elif end > excused_to:
-                heaviest[start] = max(heaviest.get(start, (weight, term)), (weight, term))
-        return list(heaviest.values())
+                hits += terms
+        return hits, folded.count(" ") + bool(folded)

@@ -30,7 +30,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = toxicity.with_toxicity(docs, toxicity.learn_lexicon(docs, training_labels(spark, data_dir)))
     predicted = (F.col("toxicity.score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
-    return scored.select("doc_id", held_out(LABEL_FOLDS).alias("held_out"), "toxicity.score", predicted, "toxicity.n_hits")
+    return scored.select("doc_id", held_out(LABEL_FOLDS).alias("held_out"), "toxicity.score", predicted)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Toxicity as the density of weighted lexicon matches, and extending the lexicon from labelled documents."""
 
-import math
+from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.arrays import owners_of
+from beatbook.llm.arrays import flattened, offsets_of, owners_of
 from beatbook.llm.batches import TextReader, text_slices, unused_name, with_text_columns
 from beatbook.llm.lexicon import ENGLISH_INSULTS, Folding, Lexicon, Matcher
 from beatbook.llm.steps import stored
@@ -21,32 +22,45 @@ MAX_TERMS = 50_000
 
 # Density is weight per this many words. As many are added to each text, so one mild word does not condemn a short one.
 _REFERENCE_WORDS = 100
+# The log-odds of a text without matches, and what a unit of density adds to them.
+_CLEAN_LOG_ODDS, _STEEPNESS = -5.0, 10.0
 
 _STEM_LENGTHS = (4, 5, 6, 7)
 # One document vouches for a term at most this many times, so that a repeated line cannot make its case alone.
 _USES_PER_DOCUMENT = 4
-# A term needs this share of its uses in toxic texts, and this log-likelihood ratio against being spread like any word.
-_MIN_PRECISION = 0.9
-_MIN_EVIDENCE = 14.0
-_TERMS_PER_DOCUMENT = 3
+# A candidate is this many times as frequent in toxic text as in clean text, with this log-likelihood ratio.
+_MIN_LIFT = 3
+_MIN_EVIDENCE = 7.0
+
+# The fit sees each example by this many of its strongest candidates.
+_TERMS_PER_EXAMPLE = 64
+# The price of a unit of weight in log-likelihood. It keeps the lexicon short.
+_PENALTY = 3.0
+_SWEEPS = 10
 
 
 def with_toxicity(
     docs: DataFrame, lexicon: Lexicon = ENGLISH_INSULTS, *, text: str = "text", output: str = "toxicity"
 ) -> DataFrame:
-    """Add the struct ``toxicity``: the ``score`` from 0 to 1, ``n_words``, ``n_hits`` and the sorted distinct ``terms``.
+    """Add the struct ``toxicity``: the ``score`` from 0 to 1, ``n_words`` and the sorted distinct matched ``terms``.
 
-    The score is ``1 - exp(-density)``, where the density is ``100 * sum of weights / (100 + n_words)``. Where terms
-    match at the same word, the heaviest counts. Texts of any length are read whole, without a shuffle, and null and
-    empty ones score 0. Every row stays, repeated or not, and a column already called ``toxicity`` is replaced.
+    The score is a logistic function of the density, which is ``100 * sum of weights / (100 + n_words)`` over all
+    matches. Texts of any length are read whole, without a shuffle, and null and empty ones get the lowest score, as all
+    without a match do. Every row stays, repeated or not, and a column already called ``toxicity`` is replaced.
     """
     entries = docs.sparkSession.sparkContext.broadcast((dict(lexicon.weights), lexicon.exceptions))
 
     def open_reader() -> TextReader:
-        matcher = Matcher(*entries.value)
-        return lambda texts: {output: [_assess(matcher, content) for content in strings_of(texts)]}
+        weights, exceptions = entries.value
+        match = Matcher(weights, exceptions)
+
+        def assess(content: str) -> tuple:
+            hits, words = match(content)
+            return _score(sum(map(weights.get, hits)) * _per_use(words)), words, sorted(set(hits))
+
+        return lambda texts: {output: list(map(assess, strings_of(texts)))}
 
-    added = f"{output} struct<score: double, n_words: bigint, n_hits: bigint, terms: array<string>>"
+    added = f"{output} struct<score: double, n_words: bigint, terms: array<string>>"
     return with_text_columns(docs, text, added, open_reader)
 
 
@@ -69,11 +83,11 @@ def learn_lexicon(
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
 ) -> Lexicon:
-    """``seed`` with up to ``max_terms`` more words and stems, learnt from at most ``max_examples`` labelled documents.
+    """``seed`` plus weights for up to ``max_terms`` words and stems, fitted on at most ``max_examples`` documents.
 
-    The examples are those whose keys hash lowest. A term is a candidate if it is used almost only in toxic ones, and
-    too often for chance. Near copies of one toxic text make all its rare words look so, hence each toxic example then
-    names its strongest candidates, and only those stay. A term's weight is the toxic share of its uses.
+    The examples are the labelled documents whose keys hash lowest. A term is a candidate if it is far commoner in the
+    toxic ones. Near copies of one toxic text make all its rare words look so, hence the weights are fitted together,
+    for the likelihood of the labels under :func:`with_toxicity`: a term gets none for what others already explain.
 
     Null keys, labels and texts teach nothing. Equal texts count once, as toxic if any of their labels says so. Without
     examples of both classes the result is ``seed``.
@@ -82,29 +96,18 @@ def learn_lexicon(
     sizes = dict(examples.groupBy("toxic").agg(F.sum(F.octet_length("text"))).collect())
     if len(sizes) < 2:
         return seed
+    terms = [row.term for row in _candidates(examples, sizes[True] / sum(sizes.values())).take(max_terms)]
+    fitted = _fit_weights(_profiles(examples, terms, seed).toArrow().sort_by("example"), len(terms))
+    return Lexicon(dict(Counter(seed.weights) + Counter(dict(zip(terms, fitted, strict=True)))), seed.exceptions)
 
-    uses = examples.mapInArrow(_count_uses, "term string, toxic bigint, clean bigint")
-    uses = uses.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic_share, total = sizes[True] / sum(sizes.values()), F.col("toxic") + F.col("clean")
-    evidence = _surprise(F.col("toxic"), total * toxic_share) + _surprise(F.col("clean"), total * (1 - toxic_share))
-    candidates = (
-        uses.where(F.col("toxic") >= max(_MIN_PRECISION, toxic_share) * total)
-        .select("term", evidence.alias("evidence"), (F.col("toxic") / (total + 1)).alias("weight"))
-        .where(F.col("evidence") >= _MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
-        .collect()
-    )
-    named = _named_terms(examples.where("toxic"), {row.term: row.evidence for row in candidates}, seed.exceptions)
-    learnt = {row.term: row.weight for row in candidates if row.term in named}
-    return Lexicon({**seed.weights, **learnt}, seed.exceptions)
 
+def _score(density: float | np.ndarray) -> float | np.ndarray:
+    return 1 / (1 + np.exp(-_CLEAN_LOG_ODDS - _STEEPNESS * density))
 
-def _assess(matcher: Matcher, text: str) -> tuple:
-    folded = matcher.fold(text)
-    hits, words = matcher.hits(folded), folded.count(" ") + bool(folded)
-    density = _REFERENCE_WORDS * sum(weight for weight, _ in hits) / (_REFERENCE_WORDS + words)
-    return 1 - math.exp(-density), words, len(hits), sorted({term for _, term in hits})
+
+def _per_use(words: int | np.ndarray) -> float | np.ndarray:
+    """The density that one match of weight 1 has in a text of this many words."""
+    return _REFERENCE_WORDS / (_REFERENCE_WORDS + words)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, limit: int) -> DataFrame:
@@ -115,6 +118,21 @@ def _examples(docs: DataFrame, labels: DataFrame, key: str, text: str, label: st
     return texts.where("text != ''").join(F.broadcast(drawn), "key").groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
+def _candidates(examples: DataFrame, toxic_share: float) -> DataFrame:
+    """Each candidate ``term``; the best evidenced first, and then the shortest."""
+
+    def surprise(seen: Column, share: float) -> Column:
+        return F.when(seen > 0, seen * F.log(seen / (share * (toxic + clean)))).otherwise(0.0)
+
+    toxic, clean = F.sum("toxic"), F.sum("clean")
+    uses = examples.mapInArrow(_count_uses, "term string, toxic bigint, clean bigint")
+    terms = uses.groupBy("term").agg(
+        (toxic / toxic_share >= _MIN_LIFT * clean / (1 - toxic_share)).alias("lifted"),
+        (surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)).alias("evidence"),
+    )
+    return terms.where(f"lifted AND evidence >= {_MIN_EVIDENCE}").orderBy(F.desc("evidence"), F.length("term"), "term")
+
+
 def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each word and stem is used in the toxic and in the clean texts of each slice."""
     fold = Folding()
@@ -128,9 +146,14 @@ def _count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 used = terms.indices.fill_null(-1).to_numpy().astype(np.int64)[words.indices.to_numpy()]
                 pairs, counts = np.unique((used * len(toxic) + docs)[used >= 0], return_counts=True)
                 term, doc = np.divmod(pairs, len(toxic))
-                counts = np.bincount(2 * term + toxic[doc], counts.clip(max=_USES_PER_DOCUMENT), 2 * len(terms.dictionary))
-                counts = counts.astype(np.int64)
-                yield pa.record_batch({"term": terms.dictionary, "toxic": counts[1::2], "clean": counts[::2]})
+                vouched = counts.clip(max=_USES_PER_DOCUMENT)
+                yield pa.record_batch(
+                    {
+                        "term": terms.dictionary,
+                        "toxic": np.bincount(term, vouched * toxic[doc]).astype(np.int64),
+                        "clean": np.bincount(term, vouched * ~toxic[doc]).astype(np.int64),
+                    }
+                )
 
 
 def _stems(words: pa.StringArray, length: int) -> pa.StringArray:
@@ -138,23 +161,44 @@ def _stems(words: pa.StringArray, length: int) -> pa.StringArray:
     return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), starred, None)
 
 
-def _surprise(seen: Column, expected: Column) -> Column:
-    return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-
-
-def _named_terms(toxic_examples: DataFrame, evidence: dict[str, float], exceptions: tuple[str, ...]) -> set[str]:
-    """The candidates that are among the strongest of some toxic example; of equally strong ones, the shortest."""
-    weakest_first = sorted(evidence, key=lambda term: (evidence[term], -len(term), term))
-    ranks = {term: rank for rank, term in enumerate(weakest_first)}
-    ranks = toxic_examples.sparkSession.sparkContext.broadcast(ranks)
+def _profiles(examples: DataFrame, terms: list[str], seed: Lexicon) -> DataFrame:
+    """Each example's density under the ``seed``, and the numbers and densities of its strongest ``terms``."""
+    shared = examples.sparkSession.sparkContext.broadcast((terms, dict(seed.weights), seed.exceptions))
 
     def open_reader() -> TextReader:
-        matcher = Matcher(ranks.value, exceptions)
-
-        def strongest(text: str) -> list[str]:
-            return [term for _, term in sorted(set(matcher.hits(matcher.fold(text))))[-_TERMS_PER_DOCUMENT:]]
-
-        return lambda texts: {"terms": list(map(strongest, strings_of(texts)))}
-
-    named = with_text_columns(toxic_examples, "text", "terms array<string>", open_reader)
-    return {term for (term,) in named.select(F.explode("terms")).distinct().collect()}
+        candidates, weights, exceptions = shared.value
+        numbers = {term: number for number, term in enumerate(candidates)}
+        match = Matcher(numbers | weights, exceptions)
+
+        def profile(text: str) -> tuple:
+            hits, words = match(text)
+            uses = Counter(numbers[term] for term in hits if term in numbers)
+            strongest = sorted(uses)[:_TERMS_PER_EXAMPLE]
+            seeded = sum(weights.get(term, 0) for term in hits) * _per_use(words)
+            return seeded, strongest, [uses[number] * _per_use(words) for number in strongest]
+
+        return lambda texts: {"profile": list(map(profile, strings_of(texts)))}
+
+    added = "profile struct<seed: double, terms: array<int>, densities: array<double>>"
+    profiled = with_text_columns(examples, "text", added, open_reader)
+    return profiled.select(F.xxhash64("text").alias("example"), "toxic", "profile.*")
+
+
+def _fit_weights(profiles: pa.Table, term_count: int) -> list[float]:
+    """Logistic regression with an L1 penalty and weights from 0 to 1, by improving one weight at a time."""
+    terms, offsets = flattened(profiles["terms"].combine_chunks())
+    by_term, bounds = np.argsort(terms, kind="stable"), offsets_of(np.bincount(terms, minlength=term_count))
+    users, shares = owners_of(offsets)[by_term], flattened(profiles["densities"].combine_chunks())[0][by_term]
+    toxic, densities, weights = profiles["toxic"].to_numpy(), profiles["seed"].to_numpy().copy(), [0.0] * term_count
+
+    for _ in range(_SWEEPS):
+        for term, (start, stop) in enumerate(pairwise(bounds)):
+            docs, share = users[start:stop], shares[start:stop]
+            rest, weight, step = densities[docs] - weights[term] * share, 0.0, 0.5
+            # The gain of further weight only falls, so halving steps find where it meets the penalty.
+            while step > 0.005:
+                if _STEEPNESS * share @ (toxic[docs] - _score(rest + (weight + step) * share)) > _PENALTY:
+                    weight += step
+                step /= 2
+            weights[term], densities[docs] = weight, rest + weight * share
+    return weights

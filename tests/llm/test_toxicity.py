@@ -31,38 +31,41 @@ def test_disguises_fold_away(disguised, plain):
 
 
 def test_terms_match_whole_words_outside_exception_phrases():
-    matcher = Matcher({"ass": 1.0, "trash": 0.5, "idiot*": 0.7, "idiots": 0.9, "shut up": 0.2}, ["the trash", "trash can"])
+    match = Matcher(["ass", "trash", "idiot*", "idiots", "shut up"], ["the trash", "trash can"])
     text = "Class, assess the trash and a trash can. Trash! Idiotic idiots, shut  up"
-    assert matcher.hits(matcher.fold(text)) == [(0.5, "trash"), (0.7, "idiot*"), (0.9, "idiots"), (0.2, "shut up")]
-    assert Matcher({}).hits("anything") == []
+    assert match(text) == (["trash", "idiot*", "idiot*", "idiots", "shut up"], 13)
+    assert Matcher([])("anything") == ([], 1)
 
 
 def test_the_score_falls_with_length_and_sees_the_end_of_a_long_text(spark):
     texts = ["you 1d10t", "word " * 300 + "idiot", "word " * 500_000 + "idiot"]
     found = column(with_toxicity(documents(spark, texts)), "toxicity")
-    assert [row["score"] for row in found] == pytest.approx([1 - math.exp(-70 / (100 + n)) for n in (2, 301, 500_001)])
+    expected = [1 / (1 + math.exp(5 - 700 / (100 + words))) for words in (2, 301, 500_001)]
+    assert [row["score"] for row in found] == pytest.approx(expected)
     assert [row["terms"] for row in found] == [["idiot*"]] * 3
 
 
 def test_odd_texts_are_harmless_and_clashing_columns_survive_the_filter(spark):
     texts = [*ODD_TEXTS, "moron", "moron"]
     docs = documents(spark, texts, toxicity=texts, score=texts)
-    assert [row["score"] for row in column(with_toxicity(docs), "toxicity")][:-2] == [0] * len(ODD_TEXTS)
+    scores = [row["score"] for row in column(with_toxicity(docs), "toxicity")]
+    assert scores[:-2] == pytest.approx([1 / (1 + math.exp(5))] * len(ODD_TEXTS))
     assert dicts(drop_toxic(docs)) == dicts(docs)[:-2]
 
 
 def test_a_new_stem_is_learnt_but_not_the_rare_words_of_near_copies(spark):
     draw, copied = random.Random(0), ["quartz", "velvet", "pepper", "tundra"]
     clean = [prose(draw, 60, 200) for _ in range(400)]
-    toxic = [prose(draw, 60, 200) + [stem + draw.choice("aeouy") for stem in ("zorg", "xxub", "yrrk")] for _ in range(40)]
+    stems = ("zorg", "xxub", "yrrk") * 15
+    toxic = [prose(draw, 60, 200) + [stem + ending for ending in draw.choices("aeouy", k=4)] for stem in stems]
     toxic += [toxic[0] + copied + prose(draw, 1, 200) for _ in range(20)]
     docs = documents(spark, [" ".join(words) for words in clean + toxic] + [None])
     labels = [(number, int(number >= len(clean))) for number in range(len(clean + toxic) + 1)] + [(None, 1), (0, None)]
     labels = spark.createDataFrame(labels * 2, "doc_id bigint, toxic int")
 
-    matcher = Matcher(learn_lexicon(docs, labels, Lexicon({})).weights)
-    assert len(matcher.hits(matcher.fold("Z0rgest xxubs yrrkish"))) == 3
-    assert matcher.hits(matcher.fold(" ".join(copied + clean[0]))) == []
+    match = Matcher(learn_lexicon(docs, labels, Lexicon({})).weights)
+    assert match("Z0rgest xxubs yrrkish") == (["zorg*", "xxub*", "yrrk*"], 3)
+    assert match(" ".join(copied + clean[0])) == ([], 64)
     assert learn_lexicon(docs, labels.where("toxic = 1")) == ENGLISH_INSULTS
 
 
