@@ -1,9 +1,11 @@
 """Comparing Spark results with DuckDB and with plain Python values."""
 
+import io
 import math
+import re
 from collections.abc import Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -80,3 +82,11 @@ def _close(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return found == wanted
+
+
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """The columns that pass through each shuffle of a plan."""
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", plan.getvalue(), re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
