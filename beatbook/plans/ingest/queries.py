@@ -6,7 +6,7 @@ from beatbook import schemas
 from beatbook.plans.ingest import export, load, staging, updates
 from beatbook.plans.ingest.job import run_ingest
 from beatbook.plans.workspace import Workspace
-from beatbook.sources.datasets import read_dataset, read_delivery
+from beatbook.sources.datasets import dataset_path, read_dataset, read_delivery
 from beatbook.sources.scratch import new_folder
 
 
@@ -35,9 +35,8 @@ def load_typed_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged record that the load does not keep, with the reason and, for a duplicate, the record that won."""
-    staged = _read_staged(spark, data_dir)
     quarantine = Workspace.scratch(spark).quarantine
-    quarantine.replace(staged.join(load.find_rejections(staged), load.POSITION))
+    quarantine.replace(load.sort_out(_read_staged(spark, data_dir)).rejected)
     return quarantine.read().selectExpr("record_no", "row_id AS row_id_text", "reason", "kept_record_no")
 
 
@@ -62,13 +61,13 @@ def ingest_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_new_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored incidents, unchanged, plus the first exported version of each new row id."""
-    table = updates.open_stored_copy(read_dataset(spark, data_dir, "incidents_raw"), new_folder(spark, "incidents"))
+    table = updates.open_stored_copy(spark, dataset_path(data_dir, "incidents_raw"), new_folder(spark, "incidents"))
     updates.insert_unknown(table, read_dataset(spark, data_dir, "incident_updates"))
     return table.read()
 
 
 def merge_corrected_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored incidents with all exports merged in: what a full reload would give."""
-    table = updates.open_stored_copy(read_dataset(spark, data_dir, "incidents_raw"), new_folder(spark, "incidents"))
+    table = updates.open_stored_copy(spark, dataset_path(data_dir, "incidents_raw"), new_folder(spark, "incidents"))
     updates.merge_latest(table, read_dataset(spark, data_dir, "incident_updates"))
     return table.read()

@@ -11,14 +11,15 @@ from beatbook import schemas
 from beatbook.plans.ingest import queries, updates
 from beatbook.plans.ingest.export import read_raw
 from beatbook.plans.ingest.job import run_ingest
-from beatbook.plans.ingest.load import ConstraintError, load
+from beatbook.plans.ingest.load import ConstraintError, load, sort_out
 from beatbook.plans.ingest.staging import as_one_file
 from beatbook.registry import equivalent_sql
 from beatbook.sources.datasets import dataset_path
 from beatbook.sources.deliveries import Delivery
 from beatbook.sources.literals import literal_table
-from tests.builders import csv_text, fields, incident, staged, table_of, update, write_data_folder
-from tests.compare import assert_same_table, dicts, duckdb_result, tuples
+from beatbook.sources.scratch import materialize
+from tests.builders import csv_text, fields, incident, staged, table_of, update, write_data_folder, write_parquet
+from tests.compare import assert_same_table, dicts, duckdb_result, shuffled_columns, tuples
 
 
 def delivery_of(spark, *files: list) -> Delivery:
@@ -72,6 +73,21 @@ def test_a_rerun_replaces_the_outputs_and_a_failed_strict_run_leaves_them(spark,
     assert workspace.quarantine.read().isEmpty()
 
 
+def test_only_the_contenders_for_a_row_id_are_shuffled_and_only_once(spark, set_conf, monkeypatch):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    steps = {}
+    monkeypatch.setattr(
+        "beatbook.plans.ingest.load.materialize", lambda rows, name: materialize(steps.setdefault(name, rows), name)
+    )
+    rows = [staged(number, min(number, 97), latitude="north" if number < 5 else "37.7") for number in range(100)]
+    records = sort_out(as_one_file(materialize(table_of(spark, rows, schemas.STAGING), "staged")))
+
+    shuffles = [columns for plan in (*steps.values(), *records) for columns in shuffled_columns(plan)]
+    wide = [columns for columns in shuffles if columns & {"sole", "contender", "staged", "incident_description"}]
+    assert len(wide) == 1 and wide[0] in shuffled_columns(steps["contenders"])
+    assert (steps["contenders"].count(), records.loaded.count(), records.rejected.count()) == (3, 93, 7)
+
+
 def test_a_load_without_quarantine_drops_bad_records(spark, workspace):
     records = table_of(spark, [staged(1, 1), staged(2, 2, incident_category="")], schemas.STAGING)
     assert load(as_one_file(records), workspace.typed, None) == 1
@@ -92,13 +108,13 @@ def test_missing_input_is_an_error(spark, tmp_path, query):
     ],
 )
 def test_updates_apply_once_however_often_and_late_they_come(spark, tmp_path, apply, counts, expected):
-    stored = table_of(spark, [incident(row_id, resolution="stored") for row_id in (1, 2)], schemas.RAW)
+    raw = write_parquet(tmp_path / "raw.parquet", [incident(key, resolution="stored") for key in (1, 2)], schemas.RAW)
     exports = [update(6, 3, resolution="corrected"), update(5, 3, resolution="new"), update(7, 2, resolution=None)]
 
     def run(rows: list[dict]) -> updates.UpdateCounts:
-        return apply(updates.open_stored_copy(stored, str(tmp_path)), table_of(spark, rows, schemas.UPDATES))
+        return apply(updates.open_stored_copy(spark, raw, str(tmp_path)), table_of(spark, rows, schemas.UPDATES))
 
     assert run(exports * 2) == counts
     assert run([exports[0], update(1, 2, resolution="stale")]) == (0, 0, 2)
-    table = updates.open_stored_copy(stored, str(tmp_path))
+    table = updates.open_stored_copy(spark, raw, str(tmp_path))
     assert sorted(tuples(table.read().select("row_id", "resolution", "update_id"))) == expected
