@@ -1,17 +1,18 @@
 """Applying daily exports to a stored table of raw incidents.
 
-Only the changed rows are written, and of the stored table only two narrow columns are read, so a day's work follows
-the size of the export rather than that of the table.
+Only the changed rows are shuffled and written. Of the stored table two narrow columns are scanned, bucket by bucket.
 """
 
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook import schemas
 from beatbook.operators.versions import first_per_key, last_per_key
+from beatbook.plans.ingest.export import read_raw
+from beatbook.sources import filesystem
 from beatbook.sources.scratch import cached
 from beatbook.sources.versioned import VersionedTable
 
@@ -29,10 +30,10 @@ class UpdateCounts(NamedTuple):
     skipped: int
 
 
-def open_stored_copy(raw: DataFrame, folder: str) -> VersionedTable:
-    """The updatable table in ``folder``, filled from ``raw`` unless it is there already."""
-    table = VersionedTable(raw.sparkSession, folder, STORED)
-    table.replace(raw.withColumn("update_id", F.lit(None).cast("bigint")), version=0)
+def open_stored_copy(spark: SparkSession, raw_folder: str, folder: str) -> VersionedTable:
+    """The updatable copy of the load that ``raw_folder`` holds now. Each new load gets a new copy below ``folder``."""
+    table = VersionedTable(spark, f"{folder}/load-{filesystem.fingerprint(spark, raw_folder)}", STORED, key="row_id")
+    table.replace(read_raw(spark, raw_folder).withColumn("update_id", F.lit(None).cast("bigint")), version=0)
     return table
 
 
@@ -41,20 +42,22 @@ def insert_unknown(table: VersionedTable, updates: DataFrame) -> UpdateCounts:
     return _apply(table, first_per_key(updates, "row_id", "update_id"), accepted="NOT is_stored")
 
 
-def merge_latest(table: VersionedTable, updates: DataFrame) -> UpdateCounts:
+def merge_latest(table: VersionedTable, updates: DataFrame, version: int | None = None) -> UpdateCounts:
     """Bring each exported row id to its newest version. An export that comes late never undoes a newer one."""
     accepted = "stored_update_id IS NULL OR update_id > stored_update_id"
-    return _apply(table, last_per_key(updates, "row_id", "update_id"), accepted)
+    return _apply(table, last_per_key(updates, "row_id", "update_id"), accepted, version)
 
 
-def _apply(table: VersionedTable, offered: DataFrame, accepted: str) -> UpdateCounts:
+def _apply(table: VersionedTable, offered: DataFrame, accepted: str, version: int | None = None) -> UpdateCounts:
     stored = table.read(keys=offered).selectExpr("row_id", "update_id AS stored_update_id", "true AS is_stored")
     with cached(offered.join(stored, "row_id", "left").fillna(False, ["is_stored"])) as compared:
         totals = compared.selectExpr(
             "count_if(NOT is_stored)", f"count_if(is_stored AND ({accepted}))", f"count_if(NOT ({accepted}))"
         )
         counts = UpdateCounts(*totals.first())
-        if counts.inserted or counts.updated:
-            table.upsert(compared.where(accepted))
+        if counts.updated:
+            table.upsert(compared.where(accepted), version)
+        elif counts.inserted:
+            table.append(compared.where(accepted), version)
     log.info("%s: %d inserted, %d updated, %d skipped", table.folder, *counts)
     return counts

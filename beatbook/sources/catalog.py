@@ -1,6 +1,7 @@
 """Tables and views in one database of Spark's catalog."""
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -12,16 +13,27 @@ from beatbook.sources import filesystem
 _IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
+class FolderConflictError(ValueError):
+    """A database is registered with another folder than the configured one."""
+
+
 def _checked(identifier: str) -> str:
     if not _IDENTIFIER.fullmatch(identifier):
         raise ValueError(f"not a valid database or table name: {identifier!r}")
     return f"`{identifier}`"
 
 
-def _string_literal(text: str) -> str:
+def string_literal(text: str) -> str:
+    """``text`` quoted for SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _definition(schema: StructType | None, partition_by: str | None) -> str:
+    columns = f"({schema.toNullable().toDDL()})" if schema else ""
+    partitions = f"PARTITIONED BY ({_checked(partition_by)})" if partition_by else ""
+    return f"{columns} USING parquet OPTIONS (compression 'snappy') {partitions}"
+
+
 @dataclass(frozen=True)
 class Database:
     """A catalog database and the folder of its managed tables. Get one from :meth:`open`.
@@ -35,11 +47,22 @@ class Database:
     folder: str
 
     @classmethod
-    def open(cls, spark: SparkSession, name: str, folder: str | None = None) -> "Database":
-        """The database ``name``. If missing it is created, in ``folder`` or else in the session's warehouse."""
-        location = f" LOCATION {_string_literal(filesystem.absolute(spark, folder))}" if folder else ""
+    def open(cls, spark: SparkSession, name: str, folder: str | None = None, *, relocate: bool = False) -> "Database":
+        """The database ``name``. If missing it is created, in ``folder`` or else in the session's warehouse.
+
+        If it is registered with another folder, this raises :class:`FolderConflictError`, lest one installation
+        overwrite another's tables. With ``relocate`` it is registered anew instead, and the old files stay as they are.
+        """
+        wanted = folder and filesystem.absolute(spark, folder)
+        location = f" LOCATION {string_literal(wanted)}" if wanted else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_checked(name)}{location}")
-        return cls(spark, name, unquote(spark.catalog.getDatabase(name).locationUri))
+        registered = cls(spark, name, filesystem.absolute(spark, unquote(spark.catalog.getDatabase(name).locationUri)))
+        if not wanted or wanted == registered.folder:
+            return registered
+        if not relocate:
+            raise FolderConflictError(f"database {name} lies in {registered.folder}, not in {wanted}")
+        registered._unregister()
+        return cls.open(spark, name, folder)
 
     def qualified(self, table: str) -> str:
         """The full name of a table or view, safe to put into SQL."""
@@ -54,10 +77,13 @@ class Database:
         self.recover(table)
         return self.spark.table(self.qualified(table))
 
-    def recover(self, table: str) -> None:
+    def recover(self, table: str, schema: StructType | None = None, partition_by: str | None = None) -> None:
         """Register a table that an earlier session stored, if the catalog has forgotten it."""
         if self._is_forgotten(table):
-            self.spark.catalog.createTable(self.qualified(table), f"{self.folder}/{table}", "parquet")
+            name, location = self.qualified(table), string_literal(f"{self.folder}/{table}")
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {_definition(schema, partition_by)} LOCATION {location}")
+            if partition_by:
+                self._find_partitions(table)
 
     def declare_external(self, table: str, schema: StructType, path: str) -> DataFrame:
         """Put a table name over existing Parquet files. Declaring it again never touches the files."""
@@ -69,17 +95,54 @@ class Database:
             self.spark.sql(f"DROP TABLE {name}")
         return catalog.createTable(name, location, "parquet", schema)
 
-    def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Store ``rows`` as a managed Snappy Parquet table, in place of any table of that name."""
-        writer = rows.write.format("parquet").option("compression", "snappy").mode("overwrite")
-        if self._is_forgotten(table):
-            writer = writer.option("path", f"{self.folder}/{table}")
-        writer.saveAsTable(self.qualified(table))
+    def replace_table(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Store ``rows`` as a managed Snappy Parquet table, in place of any table of that name.
+
+        The old table stays readable until the new one is complete, and its files are then set aside.
+        """
+        spark, name, folder = self.spark, self.qualified(table), f"{self.folder}/{table}"
+        with filesystem.incoming(spark, folder) as incoming:
+            rows.write.parquet(incoming, partitionBy=partition_by, compression="snappy")
+            filesystem.set_aside(spark, folder)
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+            spark.sql(f"CREATE TABLE {name} {_definition(rows.schema, partition_by)}")
+            # The catalog has just made an empty folder for the table, whose place the written one takes.
+            file_system, empty_folder = filesystem.hadoop_path(spark, folder)
+            file_system.delete(empty_folder, False)
+            filesystem.rename(spark, incoming, folder)
+        if partition_by:
+            self._find_partitions(table)
+
+    def replace_partitions(self, table: str, rows: DataFrame, column: str, values: Iterable[int]) -> None:
+        """Make ``rows`` the content of the partitions with these ``values``, switching each once all are written."""
+        spark, folder = self.spark, f"{self.folder}/{table}"
+        with filesystem.incoming(spark, folder) as incoming:
+            rows.write.parquet(incoming, partitionBy=column, compression="snappy")
+            shelf = filesystem.shelf_for(spark, folder)
+            for partition in (f"{column}={value}" for value in values):
+                for source, target in ((folder, shelf), (incoming, folder)):
+                    if filesystem.exists(spark, f"{source}/{partition}"):
+                        filesystem.rename(spark, f"{source}/{partition}", f"{target}/{partition}")
+        self._find_partitions(table)
 
     def replace_view(self, view: str, query: str) -> None:
         """Define a named view, in place of any view of that name."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
 
+    def _find_partitions(self, table: str) -> None:
+        self.spark.sql(f"REPAIR TABLE {self.qualified(table)} SYNC PARTITIONS")
+
+    def _unregister(self) -> None:
+        """Drop the database from the catalog. Its folder is out of the way meanwhile, or that would delete it."""
+        shelter, has_files = filesystem.beside(self.spark, self.folder), filesystem.exists(self.spark, self.folder)
+        if has_files:
+            filesystem.rename(self.spark, self.folder, shelter)
+        try:
+            self.spark.sql(f"DROP DATABASE {_checked(self.name)} CASCADE")
+        finally:
+            if has_files:
+                filesystem.rename(self.spark, shelter, self.folder)
+
     def _is_forgotten(self, table: str) -> bool:
         known = self.spark.catalog.tableExists(self.qualified(table))
         return not known and filesystem.exists(self.spark, f"{self.folder}/{table}")

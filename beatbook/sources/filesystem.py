@@ -1,7 +1,16 @@
 """The few file operations that Spark has no reader or writer for, on whichever file system a path names."""
 
+import posixpath
+import time
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+# Replaced outputs are kept in a folder of this name beside them, until a retention job removes them.
+SUPERSEDED = "_superseded"
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``(FileSystem, Path)`` pair behind ``path``."""
@@ -45,3 +54,58 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The small UTF-8 document at ``path``, or None if there is none."""
+    file_system, target = hadoop_path(spark, path)
+    if not file_system.exists(target):
+        return None
+    stream = file_system.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A name for the present state of the files at ``path``, from their names, sizes and times."""
+    files = spark.read.format("binaryFile").load(require(spark, path))
+    combined = files.selectExpr("bit_xor(xxhash64(_metadata.file_name, length, modificationTime))").first()[0]
+    return f"{(combined or 0) % 2**64:016x}"
+
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    """Give a file or folder the unused path ``new``."""
+    (file_system, source), (_, target) = hadoop_path(spark, old), hadoop_path(spark, new)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise OSError(f"cannot rename {old} to {new}")
+
+
+def shelf_for(spark: SparkSession, folder: str) -> str:
+    """An unused path among the superseded outputs beside ``folder``."""
+    parent, name = posixpath.split(absolute(spark, folder))
+    return f"{parent}/{SUPERSEDED}/{name}-{time.time_ns()}"
+
+
+def set_aside(spark: SparkSession, folder: str) -> None:
+    """Move ``folder``, if it exists, to the superseded outputs, where it is kept."""
+    if exists(spark, folder):
+        rename(spark, folder, shelf_for(spark, folder))
+
+
+def beside(spark: SparkSession, folder: str) -> str:
+    """An unused path next to ``folder``."""
+    return f"{absolute(spark, folder)}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def incoming(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new path at which to write the successor of ``folder``. What the block leaves there is removed."""
+    path = beside(spark, folder)
+    try:
+        yield path
+    finally:
+        file_system, unfinished = hadoop_path(spark, path)
+        file_system.delete(unfinished, True)

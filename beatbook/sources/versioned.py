@@ -3,6 +3,7 @@
 import re
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +13,20 @@ from pyspark.sql.types import StructType
 from beatbook import schemas
 from beatbook.operators.versions import last_per_key
 from beatbook.sources import filesystem
+from beatbook.sources.buckets import read_buckets, write_buckets
 from beatbook.sources.literals import empty_table
 
 _SNAPSHOT = "snapshot"
+_ADDITIONS = "additions"
 _CHANGES = "changes"
-_FOLDER_NAME = re.compile(rf"(\d{{10}})-({_SNAPSHOT}|{_CHANGES})-\w+")
+_FOLDER_NAME = re.compile(rf"(\d{{10}})-({_SNAPSHOT}|{_ADDITIONS}|{_CHANGES})-\w+(?:-(\d+)-buckets)?")
+_WRITE_OPTIONS = {"compression": "snappy", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class _Write(NamedTuple):
     version: int
     kind: str
+    buckets: int
     folder: str
 
 
@@ -29,10 +34,13 @@ class _Write(NamedTuple):
 class VersionedTable:
     """A folder of numbered Parquet writes, with one writer at a time.
 
-    A write is either a snapshot of the whole table or a set of changed rows, and it counts only once Spark has marked
-    it finished. Readers see the last snapshot with the later changes laid over it. So a stopped job leaves the table
-    as it was, and a batch of corrections costs a write of its own size. After ``compact_after`` sets of changes the
-    next write is a snapshot again, which keeps reads cheap.
+    A write is a snapshot of the whole table, a set of added rows or a set of changed rows, and it counts only once
+    Spark has marked it finished. Readers see the last snapshot with the later writes laid over it. So a stopped job
+    leaves the table as it was, and a batch of corrections costs a write of its own size. After ``compact_after`` such
+    writes the next is a snapshot again, which keeps reads cheap.
+
+    Only a table with a ``key`` can be corrected. Its snapshots are bucketed on the key, so neither a read nor a lookup
+    shuffles them, however many keys have changed.
 
     A write under a version that the table already has is ignored, which makes a replayed streaming batch harmless.
     Nothing is ever deleted here: :meth:`superseded_folders` tells a retention job what it may remove.
@@ -41,7 +49,7 @@ class VersionedTable:
     spark: SparkSession
     folder: str
     schema: StructType
-    key: str = "row_id"
+    key: str | None = None
     compact_after: int = 30
 
     def version(self) -> int | None:
@@ -53,25 +61,26 @@ class VersionedTable:
         """The current rows, or those as they were ``before`` a version; all, or only those with a key in ``keys``."""
         return self._resolve(self._live_writes(before), keys)
 
+    def written_after(self, version: int) -> DataFrame | None:
+        """Every row that was added or changed after ``version``; None if a later snapshot leaves that unknown."""
+        later = [write for write in self._live_writes() if write.version > version]
+        if any(write.kind == _SNAPSHOT for write in later):
+            return None
+        return self._scan(later, self.schema) if later else empty_table(self.spark, self.schema)
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        version = self._unused_version(self._live_writes(), version)
-        if version is not None:
-            self._write(rows.select(self.schema.names), version, _SNAPSHOT)
+        self._store(rows, version, _SNAPSHOT)
+
+    def append(self, rows: DataFrame, version: int | None = None) -> None:
+        """Add ``rows``, whose keys the table does not hold yet. Reading them needs no join."""
+        self._store(rows, version, _ADDITIONS)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows``, which hold each key once, in place of any stored rows with the same keys."""
-        writes = self._live_writes()
-        version = self._unused_version(writes, version)
-        if version is None:
-            return
-        rows = rows.select(self.schema.names)
-        if not writes:
-            self._write(rows, version, _SNAPSHOT)
-        elif len(writes) > self.compact_after:
-            self._write(self._overlay(self._resolve(writes), rows), version, _SNAPSHOT)
-        else:
-            self._write(rows.withColumn("_version", F.lit(version).cast("bigint")), version, _CHANGES)
+        if self.key is None:
+            raise ValueError(f"{self.folder} has no key to correct rows by")
+        self._store(rows, version, _CHANGES)
 
     def superseded_folders(self) -> list[str]:
         """The writes older than the last snapshot. No new reader needs them."""
@@ -79,11 +88,11 @@ class VersionedTable:
         return [write.folder for write in self._all_writes() if writes and write.version < writes[0].version]
 
     def _all_writes(self) -> list[_Write]:
-        matches = (_FOLDER_NAME.fullmatch(name) for name in filesystem.child_names(self.spark, self.folder))
-        return [_Write(int(match[1]), match[2], f"{self.folder}/{match[0]}") for match in matches if match]
+        matches = filter(None, map(_FOLDER_NAME.fullmatch, filesystem.child_names(self.spark, self.folder)))
+        return [_Write(int(match[1]), match[2], int(match[3] or 0), f"{self.folder}/{match[0]}") for match in matches]
 
     def _live_writes(self, before: int | None = None) -> list[_Write]:
-        """The last finished snapshot, then the finished changes after it."""
+        """The last finished snapshot, then the finished writes after it."""
         live = []
         for write in reversed(self._all_writes()):
             if (before is None or write.version < before) and filesystem.exists(self.spark, f"{write.folder}/_SUCCESS"):
@@ -92,33 +101,51 @@ class VersionedTable:
                     break
         return live[::-1]
 
-    @staticmethod
-    def _unused_version(writes: list[_Write], wanted: int | None) -> int | None:
-        following = writes[-1].version + 1 if writes else 0
-        if wanted is None:
-            return following
-        return wanted if wanted >= following else None
-
-    def _resolve(self, writes: list[_Write], keys: DataFrame | None = None) -> DataFrame:
+    def _resolve(
+        self, writes: list[_Write], keys: DataFrame | None = None, without: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows after ``writes``. Each part is joined on its own, since a union would lose the bucketing."""
         if not writes:
             return empty_table(self.spark, self.schema)
-        snapshot = self._scan(writes[:1], self.schema, keys)
-        if len(writes) == 1:
-            return snapshot
-        changes = self._scan(writes[1:], schemas.altered(self.schema, _version=schemas.BIGINT), keys)
-        if len(writes) > 2:
-            changes = last_per_key(changes, self.key, "_version")
-        return self._overlay(snapshot, changes.drop("_version"))
-
-    def _scan(self, writes: list[_Write], schema: StructType, keys: DataFrame | None) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(write.folder for write in writes))
-        return rows if keys is None else rows.join(keys.select(self.key), self.key, "left_semi").select(schema.names)
-
-    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return changes.unionByName(stored.join(changes.select(self.key), self.key, "left_anti"))
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        additions, changes = ([write for write in writes if write.kind == kind] for kind in (_ADDITIONS, _CHANGES))
+
+        def wanted(some: list[_Write], schema: StructType) -> DataFrame:
+            return self._by_keys(self._by_keys(self._scan(some, schema), keys, "left_semi"), without, "left_anti")
+
+        parts = [wanted(some, self.schema) for some in (writes[:1], additions) if some]
+        if changes:
+            changed = wanted(changes, schemas.altered(self.schema, _version=schemas.BIGINT))
+            newest = last_per_key(changed, self.key, "_version") if len(changes) > 1 else changed
+            parts = [newest.drop("_version"), *(self._by_keys(part, changed, "left_anti") for part in parts)]
+        return reduce(DataFrame.unionByName, parts)
+
+    def _scan(self, writes: list[_Write], schema: StructType) -> DataFrame:
+        if writes[0].buckets:
+            return read_buckets(self.spark, writes[0].folder, schema, self.key, writes[0].buckets)
+        return self.spark.read.schema(schema).parquet(*(write.folder for write in writes))
+
+    def _by_keys(self, rows: DataFrame, keys: DataFrame | None, how: str) -> DataFrame:
+        """A hash join against each key once, so that a key cannot be hot and the stored rows need no sorting."""
+        if keys is None:
+            return rows
+        return rows.join(keys.select(self.key).distinct().hint("shuffle_hash"), self.key, how).select(rows.columns)
+
+    def _store(self, rows: DataFrame, version: int | None, kind: str) -> None:
+        writes = self._live_writes()
+        following = writes[-1].version + 1 if writes else 0
+        version = following if version is None else version
+        if version < following:
+            return
+        rows = rows.select(self.schema.names)
+        if kind != _SNAPSHOT and not 0 < len(writes) <= self.compact_after:
+            rows, kind = rows.unionByName(self._resolve(writes, without=rows if kind == _CHANGES else None)), _SNAPSHOT
+        elif kind == _CHANGES:
+            rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
+
         # Each attempt has a folder of its own, so what a failed attempt left behind is never in the way.
         folder = f"{self.folder}/{version:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, compression="snappy")
+        if kind == _SNAPSHOT and self.key:
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            write_buckets(rows, f"{folder}-{buckets}-buckets", self.key, buckets, **_WRITE_OPTIONS)
+        else:
+            rows.write.options(**_WRITE_OPTIONS).parquet(folder)

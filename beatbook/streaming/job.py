@@ -42,7 +42,7 @@ class StreamingJob(ABC):
         self.start(stream).awaitTermination()
         return self.read()
 
-    def _table(self, name: str, schema: StructType, key: str = "row_id") -> VersionedTable:
+    def _table(self, name: str, schema: StructType, key: str | None = "row_id") -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
 

@@ -69,8 +69,8 @@ class ScoringJob(StreamingJob):
         self.predictions = self._table("predictions", columns, key="update_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        unseen = batch.join(self.predictions.read(before=version, keys=batch), "update_id", "left_anti")
-        self.predictions.upsert(score_exports(self.model, unseen), version)
+        seen = self.predictions.read(before=version, keys=batch)
+        self.predictions.append(score_exports(self.model, batch).join(seen, "update_id", "left_anti"), version)
 
     def read(self) -> DataFrame:
         return self.predictions.read()

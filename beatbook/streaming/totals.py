@@ -21,8 +21,8 @@ class RunningTotalsJob(StreamingJob):
     """Sums by group over one version of each row id.
 
     A streaming aggregate cannot take a row back. So the job remembers what each row id last contributed; when another
-    version wins, that is subtracted and the new contribution added. A batch shuffles its own rows and the groups,
-    never the history.
+    version wins, that is subtracted and the new contribution added. A batch shuffles its own rows, the groups and the
+    batches since the last compaction; the bucketed history before that is only scanned.
     """
 
     keep: ClassVar[Keep]
@@ -35,7 +35,7 @@ class RunningTotalsJob(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         columns = altered(self.groups, **dict.fromkeys(self.measures, BIGINT))
-        self.totals = self._table("totals", altered(columns, **dict.fromkeys(self.percentages, DOUBLE)))
+        self.totals = self._table("totals", altered(columns, **dict.fromkeys(self.percentages, DOUBLE)), key=None)
         self.contributions = self._table("contributions", altered(columns, row_id=BIGINT, update_id=BIGINT))
 
     @abstractmethod

@@ -5,24 +5,25 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatbook import schemas
-from beatbook.plans.ingest.export import read_database_incidents
+from beatbook.plans.ingest.export import export_raw, read_database_incidents, read_raw
 from beatbook.sources import jdbc, scratch
-from beatbook.sources.catalog import Database
+from beatbook.sources.catalog import Database, FolderConflictError
 from beatbook.sources.report_files import read_report, write_report
 from beatbook.sources.versioned import VersionedTable
 from tests.awkward import NAMES
 from tests.builders import frame, store_in_database, table_of, typed_incident, write_parquet
-from tests.compare import assert_same_rows, dicts, tuples
+from tests.compare import assert_same_rows, dicts, shuffled_columns, tuples
 
 PAIRS = "row_id bigint, value string"
 
 
 @pytest.fixture
 def table(spark, tmp_path) -> VersionedTable:
-    return VersionedTable(spark, str(tmp_path / "table"), StructType.fromDDL(PAIRS), compact_after=2)
+    return VersionedTable(spark, str(tmp_path / "table"), StructType.fromDDL(PAIRS), key="row_id", compact_after=2)
 
 
 def test_changes_lie_over_the_snapshot_until_they_are_compacted(spark, table):
@@ -37,6 +38,51 @@ def test_changes_lie_over_the_snapshot_until_they_are_compacted(spark, table):
     assert tuples(table.read(before=2, keys=frame(spark, [(3, None), (3, None)], PAIRS))) == [(3, "c")]
 
 
+def test_neither_reads_nor_lookups_shuffle_the_snapshot(spark, table, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    table.replace(spark.range(1_000).selectExpr("id AS row_id", "'old' AS value"))
+    table.append(frame(spark, [(-1, "added")], PAIRS))
+    assert shuffled_columns(table.read()) == []
+
+    # One shuffle of the changed keys serves the snapshot; the added rows and those keys take the other two.
+    table.upsert(frame(spark, [(3, "new"), (-1, "new")], PAIRS))
+    assert sorted(map(sorted, shuffled_columns(table.read()))) == [["row_id"], ["row_id"], ["row_id", "value"]]
+    assert sorted(tuples(table.read().groupBy("value").count())) == [("new", 2), ("old", 999)]
+
+    hot_batch = spark.range(0, 9_000, 1, 4).selectExpr("3 + id DIV 8999 AS row_id")
+    assert shuffled_columns(table.read(before=1, keys=hot_batch)) == [{"row_id"}]
+    assert sorted(tuples(table.read(keys=hot_batch))) == [(3, "new"), (4, "old")]
+
+
+def test_a_failed_rewrite_leaves_the_raw_folder_and_a_table_readable(spark, workspace):
+    def typed(row_id: int, resolution: str):
+        return table_of(spark, [typed_incident(row_id)], schemas.TYPED).withColumn("resolution", F.expr(resolution))
+
+    def store(rows) -> None:
+        workspace.database.replace_table("incidents", rows)
+
+    for write in (store, lambda rows: export_raw(rows, workspace.raw_folder)):
+        write(typed(1, "'replaced'"))
+        write(typed(2, "'kept'"))
+        with pytest.raises(PySparkException):
+            write(typed(3, "string(raise_error('stop'))"))
+    for stored in (workspace.database.read("incidents"), read_raw(spark, workspace.raw_folder)):
+        assert tuples(stored.select("row_id", "resolution")) == [(2, "kept")]
+    assert sorted(path.name for path in Path(workspace.root).iterdir()) == ["_superseded", "raw", "warehouse"]
+    assert tuples(spark.read.parquet(*workspace.superseded_folders()).select("resolution")) == [("replaced",)] * 2
+
+
+def test_a_second_root_cannot_overwrite_the_first(spark, tmp_path):
+    name, first, second = f"test_{uuid.uuid4().hex}", str(tmp_path / "the first%20"), str(tmp_path / "second")
+    Database.open(spark, name, first).replace_table("pairs", frame(spark, [(1, "first")], PAIRS))
+    with pytest.raises(FolderConflictError):
+        Database.open(spark, name, second)
+    moved = Database.open(spark, name, second, relocate=True)
+    assert not moved.has("pairs")
+    moved.replace_table("pairs", frame(spark, [(2, "second")], PAIRS))
+    assert tuples(Database.open(spark, name, first, relocate=True).read("pairs")) == [(1, "first")]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.replace(frame(spark, [(1, "kept")], PAIRS))
     failing = spark.range(0, 4, 1, 2).selectExpr("id AS row_id", "if(id = 3, raise_error('stop'), 'lost') AS value")
