@@ -1,5 +1,6 @@
-"""Multi-class classifiers on Spark ML, with grid searches that share work between grid points.
+"""Multi-class classifiers on Spark ML, with cross-validated grid searches.
 
-Every fitted model is an ordinary ``PipelineModel``: encoder, classifier and label names. Load one with
-``PipelineModel.load`` and ``transform`` rows that have the feature columns.
+Every fitted model is a ``PipelineModel`` of encoder, classifier and label names. Those of the forest, the support
+vector classifier and naive Bayes hold Spark's own stages only, so any Spark installation can load them and
+``transform`` rows that have the feature columns.
 """

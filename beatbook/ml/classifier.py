@@ -9,9 +9,11 @@ from typing import ClassVar, NamedTuple
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import IndexToString
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from beatbook.concurrency import map_concurrently
-from beatbook.ml.encoding import FeatureEncoder, FeatureSet, Scaling, fit_encoder
+from beatbook.ml.encoding import Encoder, FeatureSet, FoldEncoders, Scaling, fit_encoder
+from beatbook.ml.evaluation import count_outcomes
 
 GridPoint = dict[str, float]
 Grid = Sequence[GridPoint]
@@ -19,6 +21,9 @@ Grid = Sequence[GridPoint]
 # The column in which every model leaves the name of its guess.
 PREDICTED = "predicted_category"
 
+# The columns that name one fit of a search.
+TRIAL = ["grid_point", "fold"]
+
 
 def grid_of(**choices: Iterable[float]) -> tuple[GridPoint, ...]:
     """All combinations of the given parameter values, the last parameter changing fastest."""
@@ -26,24 +31,25 @@ def grid_of(**choices: Iterable[float]) -> tuple[GridPoint, ...]:
 
 
 class TrainingSet(NamedTuple):
-    """Encoded rows, and the encoder that was fitted on exactly these rows."""
+    """Labelled rows, and the encoder that was fitted on exactly these rows."""
 
     rows: DataFrame
-    encoder: FeatureEncoder
+    encoder: Encoder
 
 
-def stacked(training_sets: Sequence[TrainingSet]) -> DataFrame:
-    """The rows of several training sets, each under its number ``training_set``, so that one job serves them all."""
-    tagged = (each.rows.selectExpr("*", f"{number} AS training_set") for number, each in enumerate(training_sets))
-    return reduce(DataFrame.unionByName, tagged)
+class Folds(NamedTuple):
+    """Labelled rows with a ``fold`` column, and their encoders."""
 
+    rows: DataFrame
+    encoders: FoldEncoders
 
-class Fold(NamedTuple):
-    """One part of a cross-validation: what to learn from, and the held-out rows under the same encoder."""
+    def training(self, fold: int) -> TrainingSet:
+        """What the models of ``fold`` learn from."""
+        return TrainingSet(self.rows.where(f"fold != {fold}"), self.encoders.without[fold])
 
-    number: int
-    training: TrainingSet
-    validation: DataFrame
+    def held_out(self, fold: int) -> DataFrame:
+        """What the models of ``fold`` are scored on."""
+        return self.rows.where(f"fold = {fold}")
 
 
 class Classifier(ABC):
@@ -54,41 +60,45 @@ class Classifier(ABC):
 
     @abstractmethod
     def learn(self, training: TrainingSet, point: GridPoint) -> list[Transformer]:
-        """The fitted stages that add the label number ``prediction`` to encoded rows."""
+        """The fitted stages that lead from the feature columns to the label number ``prediction``."""
 
-    def encode(self, rows: DataFrame, features: FeatureSet) -> TrainingSet:
-        """Fit this family's encoder on ``rows`` and apply it to them."""
-        encoder = fit_encoder(rows, features, self.scaling)
-        return TrainingSet(encoder.transform(rows), encoder)
+    def prepare(self, rows: DataFrame, features: FeatureSet) -> TrainingSet:
+        """``rows`` with this family's encoder fitted on them."""
+        return TrainingSet(rows, fit_encoder(rows, features, self.scaling))
 
     def fit(self, rows: DataFrame, features: FeatureSet, point: GridPoint) -> PipelineModel:
         """A whole model, from feature columns to the predicted label's name, fitted on ``rows`` alone."""
-        training = self.encode(rows, features)
+        return self.fit_prepared(self.prepare(rows, features), point)
+
+    def fit_prepared(self, training: TrainingSet, point: GridPoint) -> PipelineModel:
+        """As :meth:`fit`, for rows whose encoder is at hand."""
         if not training.encoder.labels:
             raise ValueError(f"no rows to train {self.name} on")
         names = IndexToString(inputCol="prediction", outputCol=PREDICTED, labels=training.encoder.labels)
-        return PipelineModel([training.encoder, *self.learn(training, point), names])
+        return PipelineModel([*self.learn(training, point), names])
 
-    def validate(self, folds: Sequence[Fold], grid: Grid) -> DataFrame:
-        """The ``fold``, ``grid_point``, ``label`` and ``prediction`` of each held-out row under each grid point.
+    def validate(self, folds: Folds, grid: Grid) -> DataFrame:
+        """For each ``grid_point`` and ``fold``, the held-out ``row_count`` of each ``label`` and ``prediction``.
 
-        This fits one model per fold and grid point. Families override it where grid points can share their work.
+        This fits one whole model per fold and grid point. Families override it where fits can share their work.
         """
 
-        def predict(task: tuple[Fold, int]) -> DataFrame:
-            fold, number = task
-            guesses = PipelineModel(self.learn(fold.training, grid[number])).transform(fold.validation)
-            return guesses.selectExpr(f"{fold.number} AS fold", f"{number} AS grid_point", "label", "int(prediction)")
+        def predict(trial: tuple[int, int]) -> DataFrame:
+            number, fold = trial
+            guesses = self.fit_prepared(folds.training(fold), grid[number]).transform(folds.held_out(fold))
+            pairs = guesses.select(F.lit(number), F.lit(fold), folds.encoders.whole.features.label, PREDICTED)
+            return pairs.toDF(*TRIAL, "label", "prediction")
 
-        spark = folds[0].validation.sparkSession
-        return reduce(DataFrame.union, map_concurrently(spark, predict, product(folds, range(len(grid)))))
+        trials = product(range(len(grid)), folds.encoders.without)
+        guesses = map_concurrently(folds.rows.sparkSession, predict, trials)
+        return count_outcomes(reduce(DataFrame.union, guesses), TRIAL)
 
 
-def encoder_of(model: PipelineModel) -> FeatureEncoder:
-    """The encoder of a model made by :meth:`Classifier.fit`."""
-    return model.stages[0]
+def labels_of(model: PipelineModel) -> list[str]:
+    """The labels of a fitted or loaded model by number, commonest first."""
+    return model.stages[-1].getLabels()
 
 
-def save_model(model: PipelineModel | FeatureEncoder, folder: str) -> None:
+def save_model(model: PipelineModel, folder: str) -> None:
     """Store a model with all its stages, in place of the one in ``folder``."""
     model.write().overwrite().save(folder)

@@ -1,29 +1,23 @@
-"""Indexing, one-hot encoding and scaling as a single pipeline stage.
+"""Indexing, one-hot encoding and scaling, fitted in one pass and applied by Spark's own stages.
 
-The vectors equal those of Spark ML's StringIndexer, OneHotEncoder, VectorAssembler and a scaler in a row. As one stage
-they are fitted in one pass and computed by plain column expressions, which matters when every fold needs its own.
+The vectors equal those of a fitted StringIndexer, OneHotEncoder, VectorAssembler and scaler in a row. Here a single
+aggregation gathers what all of them need, for all folds at once, and the stages are then built from its result.
 """
 
 import math
 from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 from enum import StrEnum
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import Transformer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.operators.bounded import collect_bounded
-from beatbook.sources.literals import array_literal
-
-# A model keeps its vocabularies in memory and has a slot for each value; free text is no categorical feature.
-MAX_VOCABULARY_SIZE = 20_000
-
 
 class Scaling(StrEnum):
     """How each position of a feature vector is scaled."""
@@ -42,23 +36,37 @@ class FeatureSet(NamedTuple):
     label: str
 
 
-class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds the scaled vector as ``features`` and, as an array, as ``feature_values``. Get one from :func:`fit_encoder`.
+class Spread(NamedTuple):
+    """The extremes and sample standard deviation of a number."""
+
+    low: float
+    high: float
+    deviation: float
+
+
+def slot_column(column: str) -> str:
+    """The column with the slot number of a categorical ``column``. An unknown value gets the one after the last."""
+    return f"_{column}_slot"
 
-    The vector holds the numbers, then a slot for each known value of each categorical column, commonest first. An
-    unknown value sets no slot, and a row that lacks a number is skipped. If the rows have the label column, ``label``
-    is its position among the known labels, or -1.
+
+@dataclass(frozen=True)
+class Encoder:
+    """What was learnt about some rows in order to turn them into vectors. Get one from :func:`fit_encoder`.
+
+    A vector holds the numbers, then a slot for each known value of each categorical column, and is sparse where that is
+    shorter. An unknown value sets no slot, and a row that lacks a number is skipped. ``counts`` has the rows of each
+    value of the categorical and label columns, commonest first.
     """
 
-    scaling = Param(Params._dummy(), "scaling", "how positions are scaled")
-    numbers = Param(Params._dummy(), "numbers", "[expression, min, max, deviation] of each numeric feature")
-    vocabularies = Param(Params._dummy(), "vocabularies", "[column, [[value, rows], ...]] of each categorical feature")
-    target = Param(Params._dummy(), "target", "[column, [[value, rows], ...]] of the label")
+    features: FeatureSet
+    scaling: Scaling
+    spreads: tuple[Spread, ...]
+    counts: dict[str, dict[str, int]]
 
     @property
     def label_counts(self) -> dict[str, int]:
-        """The rows of each label that the encoder was fitted on, in the order of the label numbers."""
-        return dict(self.getOrDefault(self.target)[1])
+        """The rows of each label, in the order of the label numbers."""
+        return self.counts[self.features.label]
 
     @property
     def labels(self) -> list[str]:
@@ -73,91 +81,113 @@ class FeatureEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     @property
     def position_sources(self) -> list[str]:
         """For each position of the vector, the expression or column that it comes from."""
-        numeric = [expression for expression, *_ in self.getOrDefault(self.numbers)]
-        return numeric + [column for column, counts in self.getOrDefault(self.vocabularies) for _ in counts]
+        slots = [column for column in self.features.categorical for _ in self.counts[column]]
+        return [*self.features.numeric, *slots]
+
+    def slot_deviations(self, column: str, values: Sequence[str]) -> np.ndarray:
+        """The sample standard deviation of each value's 0/1 slot; 0 for an unknown value."""
+        rows, total = np.array([self.counts[column].get(value, 0) for value in values], float), self.row_count
+        return np.sqrt(rows * (total - rows) / max(total * (total - 1), 1))
+
+    def slot_stages(self) -> list[Transformer]:
+        """The stages that skip incomplete rows and add each :func:`slot_column`."""
+        complete = " AND ".join(["true", *(f"({number}) IS NOT NULL" for number in self.features.numeric)])
+        known = [column for column in self.features.categorical if self.counts[column]]
+        indexers = [_indexer(column, slot_column(column), list(self.counts[column])) for column in known]
+        return [SQLTransformer(statement=f"SELECT * FROM __THIS__ WHERE {complete}"), *indexers]
+
+    def vector_stages(self) -> list[Transformer]:
+        """The stages that add the scaled vector ``features``."""
+        numbers = zip(self.features.numeric, self.spreads, strict=True)
+        plain = {f"_number_{place}": self._scaled(*number) for place, number in enumerate(numbers)}
+        one_hots, parts, heights = [], list(plain), [1.0] * len(plain)
+        for column in filter(self.counts.get, self.features.categorical):
+            values = list(self.counts[column])
+            parts.append(f"_{column}_slots")
+            if len(values) == 1:
+                plain[parts[-1]] = self._constant
+            else:
+                # The sum sheds the slots' names, of which the one-hot stage would refuse an empty one.
+                plain[f"_{column}_unnamed"] = f"{slot_column(column)} + 0"
+                one_hots.append(_one_hot(f"_{column}_unnamed", parts[-1], len(values)))
+            standardized = self.scaling == Scaling.STANDARD and len(values) > 1
+            heights += list(1 / self.slot_deviations(column, values)) if standardized else [1.0] * len(values)
+
+        added = ", ".join(["*", *(f"{expression} AS {name}" for name, expression in plain.items())])
+        return [
+            *self.slot_stages(),
+            SQLTransformer(statement=f"SELECT {added} FROM __THIS__"),
+            *one_hots,
+            VectorAssembler(inputCols=parts, outputCol="_assembled"),
+            ElementwiseProduct(scalingVec=Vectors.dense(heights), inputCol="_assembled", outputCol="features"),
+        ]
+
+    def with_label_numbers(self, rows: DataFrame) -> DataFrame:
+        """Add ``label``: the position among the known labels, or the one after the last."""
+        if not self.labels:
+            return rows.withColumn("label", F.lit(0))
+        numbered = _indexer(self.features.label, "label", self.labels).transform(rows)
+        return numbered.withColumn("label", F.col("label").cast("int"))
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``features`` and ``label`` to labelled rows."""
+        return self.with_label_numbers(PipelineModel(self.vector_stages()).transform(rows))
 
     @property
-    def middle(self) -> list[float]:
-        """A vector amid the encoded rows: each number halfway between its extremes, and no slot set."""
-        spreads = self.getOrDefault(self.numbers)
-        standardized = [0.0 if low == high else (low + high) / 2 / deviation for _, low, high, deviation in spreads]
-        numbers = standardized if self._is_standard else [0.5] * len(spreads)
-        return numbers + [0.0] * (len(self.position_sources) - len(numbers))
-
-    def known_values(self, column: str) -> list[str]:
-        """The values of a categorical column that have a slot, in slot order."""
-        return [value for value, _ in dict(self.getOrDefault(self.vocabularies))[column]]
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        numbers, vocabularies = self.getOrDefault(self.numbers), self.getOrDefault(self.vocabularies)
-        slots = {f"_{column}_slot": _position(column, self.known_values(column)) for column, _ in vocabularies}
-        values = F.concat(
-            F.expr(f"array({', '.join(self._scaled(*number) for number in numbers)})"),
-            *(self._scaled_slots(F.col(slot), counts) for slot, (_, counts) in zip(slots, vocabularies, strict=True)),
-        )
-        complete = " AND ".join(["true", *(f"({expression}) IS NOT NULL" for expression, *_ in numbers)])
-        encoded = dataset.where(complete).withColumns(slots).withColumn("feature_values", values).drop(*slots)
-
-        added = {"features": array_to_vector("feature_values")}
-        label_column = self.getOrDefault(self.target)[0]
-        if label_column in dataset.columns:
-            added["label"] = _position(label_column, self.labels)
-        return encoded.withColumns(added)
+    def _constant(self) -> str:
+        return "0D" if self.scaling == Scaling.STANDARD else "0.5D"
+
+    def _scaled(self, expression: str, spread: Spread) -> str:
+        if spread.low == spread.high:
+            return self._constant
+        if self.scaling == Scaling.STANDARD:
+            return f"({expression}) / {spread.deviation!r}D"
+        return f"greatest(0D, (({expression}) - {spread.low!r}D) / {spread.high - spread.low!r}D)"
 
-    @property
-    def _is_standard(self) -> bool:
-        return self.getOrDefault(self.scaling) == Scaling.STANDARD
 
-    def _scaled(self, expression: str, low: float | None, high: float | None, deviation: float | None) -> str:
-        if low == high:
-            return "0D" if self._is_standard else "0.5D"
-        if self._is_standard:
-            return f"({expression}) / {deviation!r}D"
-        return f"greatest(0D, (({expression}) - {low!r}D) / {high - low!r}D)"
+class FoldEncoders(NamedTuple):
+    """The encoder of all rows, and for each fold that has rows the encoder that was fitted without them."""
 
-    def _scaled_slots(self, slot: Column, counts: list) -> Column:
-        """An array of zeros with the scaled 1 at ``slot``. A lone slot never varies."""
-        size, total = len(counts), self.row_count
-        if size < 2:
-            return F.array_repeat(F.lit(0.0 if self._is_standard else 0.5), size)
-        deviations = (math.sqrt(rows * (total - rows) / (total * (total - 1))) for _, rows in counts)
-        heights = array_literal([1 / deviation if self._is_standard else 1.0 for deviation in deviations], "double")
-        one_hot = F.array_insert(F.array_repeat(F.lit(0.0), size - 1), slot + 1, F.get(heights, slot))
-        return F.when(slot >= 0, one_hot).otherwise(F.array_repeat(F.lit(0.0), size))
+    whole: Encoder
+    without: dict[int, Encoder]
 
 
-class FoldEncoder(NamedTuple):
-    """A fold's number and size, and the encoder that was fitted without its rows."""
+def fit_encoder(rows: DataFrame, features: FeatureSet, scaling: Scaling) -> Encoder:
+    """Learn the vocabularies and each number's spread from ``rows``, in one aggregation."""
+    return _encoder_from(_summarize(rows.withColumn("fold", F.lit(0)), features), features, scaling)
 
-    fold: int
-    held_out_rows: int
-    encoder: FeatureEncoder
 
+def fit_fold_encoders(rows: DataFrame, features: FeatureSet, scaling: Scaling) -> FoldEncoders:
+    """The encoders for a cross-validation by the column ``fold``, all from one aggregation."""
+    groups = _summarize(rows, features)
+    without = {
+        fold: _encoder_from([group for group in groups if group.fold != fold], features, scaling)
+        for fold in sorted({group.fold for group in groups})
+    }
+    return FoldEncoders(_encoder_from(groups, features, scaling), without)
 
-def _position(column: str, values: Sequence[str]) -> Column:
-    return (F.array_position(array_literal(values, "string"), F.col(column)) - 1).cast("int")
 
+def known_values(model: PipelineModel, column: str) -> list[str]:
+    """The values of a categorical column for which a fitted or loaded model has a slot."""
+    indexers = (stage for stage in model.stages if isinstance(stage, StringIndexerModel))
+    return next((list(stage.labelsArray[0]) for stage in indexers if stage.getInputCol() == column), [])
 
-def fit_encoder(rows: DataFrame, features: FeatureSet, scaling: Scaling) -> FeatureEncoder:
-    """Learn the vocabularies and each position's spread from ``rows``, in one aggregation."""
-    return _encoder_from(_summarize(rows.withColumn("fold", F.lit(0)), features), features, scaling)
 
+def _indexer(column: str, output: str, values: list[str]) -> StringIndexerModel:
+    return StringIndexerModel.from_labels(values, column, output, handleInvalid="keep")
 
-def fit_fold_encoders(rows: DataFrame, features: FeatureSet, scaling: Scaling, folds: int) -> list[FoldEncoder]:
-    """For each ``fold`` of ``rows`` the encoder of the other folds' rows, all from one aggregation."""
-    groups = _summarize(rows, features, folds)
-    return [
-        FoldEncoder(
-            fold,
-            sum(group.rows for group in groups if group.fold == fold and group.column == features.label),
-            _encoder_from([group for group in groups if group.fold != fold], features, scaling),
-        )
-        for fold in sorted({group.fold for group in groups})
-    ]
+
+def _one_hot(column: str, output: str, size: int) -> Transformer:
+    """With the number of values declared, fitting reads no row. The dropped last slot is that of unknown values."""
+    declared = F.lit(0.0).alias(column, metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}})
+    return OneHotEncoder(inputCol=column, outputCol=output).fit(SparkSession.active().range(0).select(declared))
 
 
-def _summarize(rows: DataFrame, features: FeatureSet, folds: int = 1) -> list[Row]:
-    """Per fold and value of each text column: the rows, and each number's min, max, mean and variance over them."""
+def _summarize(rows: DataFrame, features: FeatureSet) -> list[Row]:
+    """Per fold and value of each text column: the rows, and each number's min, max, mean and variance over them.
+
+    This is as large as the models are, which have a slot for each value.
+    """
     text_columns = [*features.categorical, features.label]
     numbers = {f"_number_{i}": F.expr(expression).cast("double") for i, expression in enumerate(features.numeric)}
     moments = ", ".join(f"array(min({x}), max({x}), avg({x}), var_pop({x}))" for x in numbers)
@@ -168,32 +198,26 @@ def _summarize(rows: DataFrame, features: FeatureSet, folds: int = 1) -> list[Ro
         .groupBy("fold", "column", "value")
         .agg(F.count("*").alias("rows"), F.expr(f"array({moments})").alias("moments"))
     )
-    return sorted(collect_bounded(groups, folds * MAX_VOCABULARY_SIZE, f"distinct values in {', '.join(text_columns)}"))
+    return sorted(groups.withColumn("moments", F.when(F.col("column") == features.label, F.col("moments"))).collect())
 
 
-def _encoder_from(groups: list[Row], features: FeatureSet, scaling: Scaling) -> FeatureEncoder:
-    def vocabulary(column: str) -> list:
-        counts = Counter()
-        for group in groups:
-            if group.column == column:
-                counts[group.value] += group.rows
-        return [column, sorted(map(list, counts.items()), key=lambda entry: (-entry[1], entry[0]))]
-
+def _encoder_from(groups: list[Row], features: FeatureSet, scaling: Scaling) -> Encoder:
+    counts = {column: Counter() for column in (*features.categorical, features.label)}
+    for _, column, value, rows, _ in groups:
+        counts[column][value] += rows
+    ranked = {name: dict(sorted(own.items(), key=lambda pair: (-pair[1], pair[0]))) for name, own in counts.items()}
     # Each row is in exactly one group of the label column.
     by_label = [group for group in groups if group.column == features.label]
-    return FeatureEncoder()._set(
-        scaling=str(scaling),
-        numbers=[[expression, *_pooled_spread(by_label, i)] for i, expression in enumerate(features.numeric)],
-        vocabularies=[vocabulary(column) for column in features.categorical],
-        target=vocabulary(features.label),
-    )
+    spreads = tuple(_pooled_spread(by_label, place) for place in range(len(features.numeric)))
+    return Encoder(features, scaling, spreads, ranked)
 
 
-def _pooled_spread(groups: list[Row], position: int) -> list[float | None]:
-    """The min, max and sample standard deviation of one number over the rows of all ``groups``."""
+def _pooled_spread(groups: list[Row], place: int) -> Spread:
+    """The spread of one number over the rows of all ``groups``."""
     if not groups:
-        return [None, None, None]
+        return Spread(0.0, 0.0, 0.0)
     sizes = np.array([group.rows for group in groups])
-    lows, highs, means, variances = np.array([group.moments[position] for group in groups], dtype=float).T
+    lows, highs, means, variances = np.array([group.moments[place] for group in groups], dtype=float).T
+    low, high = float(lows.min()), float(highs.max())
     squares = sizes @ (variances + (means - np.average(means, weights=sizes)) ** 2)
-    return [float(lows.min()), float(highs.max()), math.sqrt(squares / max(sizes.sum() - 1, 1))]
+    return Spread(low, high, math.sqrt(squares / (sizes.sum() - 1)) if low < high else 0.0)

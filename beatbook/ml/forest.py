@@ -1,36 +1,29 @@
 """Random forests."""
 
-from collections.abc import Sequence
-from functools import reduce
-from itertools import product
-
-import numpy as np
-import pyarrow as pa
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.concurrency import DEFAULT_JOBS, map_concurrently
-from beatbook.ml.classifier import Classifier, Fold, Grid, GridPoint, TrainingSet, encoder_of
+from beatbook.ml.classifier import Classifier, Folds, Grid, GridPoint, TrainingSet
+from beatbook.ml.encoding import Encoder
 from beatbook.ml.trees import ForestEstimator, tree_input
-from beatbook.sources.scratch import materialize, new_folder
+from beatbook.schemas import BIGINT, DOUBLE, INT, schema_of
+from beatbook.sources.literals import literal_table
+from beatbook.sources.scratch import cached
 
 # A growing forest is held by the JVM that submits its jobs; this is what one of 200 deep trees is allowed there.
 _HEAP_PER_FIT = 2 * 2**30
 
-# A large forest is fetched in parts of about this many nodes, which stay below Spark's limit on the size of a result.
-_NODES_PER_FETCH = 2_000_000
+_OUTCOMES = schema_of(grid_point=INT, fold=INT, label=INT, prediction=DOUBLE, row_count=BIGINT)
 
 
 class RandomForest(Classifier):
-    """Grid points give ``num_trees``, ``max_depth`` and ``max_bins``.
-
-    Trees are independent and grow level by level, so the first trees of a large forest, cut off at a lower depth, are a
-    smaller forest. A search therefore grows only the largest forest for each fold and number of bins, and reads the
-    guesses of all the smaller ones off it in one pass.
+    """Spark ML's random forest. Grid points give ``num_trees``, ``max_depth`` and ``max_bins``.
 
-    A ``balanced`` forest weighs rows so that each label counts the same in total.
+    A forest depends on its rows, grid point and seed alone, never on the cluster or on how many fits run at once. A
+    ``balanced`` forest weighs rows so that each label counts the same in total.
     """
 
     name = "random_forest"
@@ -40,25 +33,35 @@ class RandomForest(Classifier):
         self.balanced = balanced
 
     def learn(self, training: TrainingSet, point: GridPoint) -> list[Transformer]:
-        return [self._grow(training, point)]
-
-    def validate(self, folds: Sequence[Fold], grid: Grid) -> DataFrame:
-        spark = folds[0].validation.sparkSession
-        tasks = list(product(sorted({point["max_bins"] for point in grid}, reverse=True), folds))
-        concurrent_fits = min(len(tasks), _affordable_fits(spark))
-
-        def predict(task: tuple[int, Fold]) -> DataFrame:
-            bins, fold = task
-            points = {number: point for number, point in enumerate(grid) if point["max_bins"] == bins}
-            largest = {name: max(point[name] for point in points.values()) for name in grid[0]}
-            return nested_guesses(self._grow(fold.training, largest, concurrent_fits), fold, points)
-
-        return reduce(DataFrame.union, map_concurrently(spark, predict, tasks, concurrent_fits))
-
-    def _grow(
-        self, training: TrainingSet, point: GridPoint, concurrent_fits: int = 1
-    ) -> RandomForestClassificationModel:
-        rows = tree_input(training, concurrent_fits)
+        with cached(self._input(training)) as rows:
+            return [*training.encoder.vector_stages(), self._grow(rows, point)]
+
+    def validate(self, folds: Folds, grid: Grid) -> DataFrame:
+        """Fit every grid point on every fold. A fold is encoded and laid out once, and only counts leave the JVM."""
+        outcomes = [outcome for fold in folds.encoders.without for outcome in self._validate_fold(folds, fold, grid)]
+        return literal_table(folds.rows.sparkSession, outcomes, _OUTCOMES)
+
+    def _validate_fold(self, folds: Folds, fold: int, grid: Grid) -> list[tuple]:
+        spark, training = folds.rows.sparkSession, folds.training(fold)
+        held_out = training.encoder.transform(folds.held_out(fold)).select("features", "label")
+
+        def trial(number: int) -> list[tuple]:
+            guesses = self._grow(rows, grid[number]).setRawPredictionCol("").setProbabilityCol("").transform(held_out)
+            return [(number, fold, *outcome) for outcome in guesses.groupBy("label", "prediction").count().collect()]
+
+        longest_first = sorted(range(len(grid)), key=lambda n: -grid[n]["num_trees"] * 2 ** (grid[n]["max_depth"] / 3))
+        with cached(self._input(training)) as rows, cached(held_out):
+            trials = map_concurrently(spark, trial, longest_first, _affordable_fits(spark))
+        return [outcome for outcomes in trials for outcome in outcomes]
+
+    def _input(self, training: TrainingSet) -> DataFrame:
+        rows = tree_input(training)
+        if not self.balanced:
+            return rows
+        weights = list(balanced_weights(training.encoder.label_counts).values())
+        return rows.withColumn("weight", F.get(F.lit(weights), F.col("label").cast("int")))
+
+    def _grow(self, rows: DataFrame, point: GridPoint) -> RandomForestClassificationModel:
         estimator = ForestEstimator(
             numTrees=point["num_trees"],
             maxDepth=point["max_depth"],
@@ -66,11 +69,7 @@ class RandomForest(Classifier):
             seed=self.seed,
             cacheNodeIds=True,
         )
-        if self.balanced:
-            weights = list(balanced_weights(training.encoder.label_counts).values())
-            rows = rows.withColumn("weight", F.get(F.lit(weights), F.col("label").cast("int")))
-            estimator.setWeightCol("weight")
-        return estimator.fit(rows)
+        return (estimator.setWeightCol("weight") if self.balanced else estimator).fit(rows)
 
 
 def balanced_weights(label_counts: dict[str, int]) -> dict[str, float]:
@@ -79,80 +78,18 @@ def balanced_weights(label_counts: dict[str, int]) -> dict[str, float]:
     return {label: total / (len(label_counts) * rows) for label, rows in label_counts.items()}
 
 
-def feature_importances(model: PipelineModel) -> dict[str, float]:
+def feature_importances(model: PipelineModel, encoder: Encoder) -> dict[str, float]:
     """Each feature's share of a fitted forest's impurity decrease, the slots of a categorical one taken together.
 
     A forest without any split relies on no feature more than another, and gives equal shares.
     """
-    sources = encoder_of(model).position_sources
+    sources = encoder.position_sources
     shares = dict.fromkeys(sources, 0.0)
-    for source, share in zip(sources, model.stages[1].featureImportances.toArray(), strict=True):
+    for source, share in zip(sources, model.stages[-2].featureImportances.toArray(), strict=True):
         shares[source] += float(share)
     return shares if any(shares.values()) else dict.fromkeys(shares, 1 / len(shares))
 
 
-def nested_guesses(forest: RandomForestClassificationModel, fold: Fold, points: dict[int, GridPoint]) -> DataFrame:
-    """The guess for each held-out row of each numbered grid point's part of ``forest``."""
-    spark = fold.validation.sparkSession
-    # At most 2 ** (max_depth + 1) nodes per tree, whatever the size of the data.
-    trees = spark.sparkContext.broadcast(_node_arrays(spark, forest))
-    depths = {point["max_depth"] for point in points.values()}
-
-    def guess(batches):
-        for batch in batches:
-            features = batch["feature_values"].flatten().to_numpy().reshape(len(batch), -1)
-            row = np.arange(len(batch))
-            votes = dict.fromkeys(depths, 0.0)
-            for grown, (split_on, threshold, left, right, shares) in enumerate(trees.value, start=1):
-                node = np.zeros(len(batch), np.int32)
-                for depth in range(max(depths) + 1):
-                    if depth in depths:
-                        votes[depth] += shares[node]
-                    node = np.where(features[row, split_on[node]] <= threshold[node], left[node], right[node])
-                for number, point in points.items():
-                    if point["num_trees"] == grown:
-                        winner = votes[point["max_depth"]].argmax(axis=1).astype(np.int32)
-                        grid_point = np.full(len(batch), number, np.int32)
-                        yield pa.record_batch({"grid_point": grid_point, "label": batch["label"], "prediction": winner})
-
-    held_out = fold.validation.select("label", "feature_values")
-    guesses = materialize(held_out.mapInArrow(guess, "grid_point int, label int, prediction int"), "guesses")
-    trees.destroy()
-    return guesses.withColumn("fold", F.lit(fold.number))
-
-
-def _node_arrays(spark: SparkSession, forest: RandomForestClassificationModel) -> list[tuple[np.ndarray, ...]]:
-    """Per tree and node: split position, threshold, left and right child, and label shares. A leaf is its own child.
-
-    Spark ML shows the statistics of inner nodes only in its saved form.
-    """
-    folder = new_folder(spark, "forest")
-    forest.save(folder)
-    saved = (
-        spark.read.parquet(f"{folder}/data")
-        .select("treeID", "nodeData.*")
-        .selectExpr(
-            "treeID",
-            "id",
-            "greatest(split.featureIndex, 0) AS split_on",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-            "if(leftChild < 0, id, leftChild) AS left",
-            "if(rightChild < 0, id, rightChild) AS right",
-            "CAST(impurityStats AS ARRAY<FLOAT>) AS counts",
-        )
-    )
-    step = max(1, forest.getNumTrees * _NODES_PER_FETCH // forest.totalNumNodes)
-    parts = (saved.where(F.col("treeID").between(i, i + step - 1)) for i in range(0, forest.getNumTrees, step))
-    nodes = pa.concat_tables(part.toArrow() for part in parts).sort_by([("treeID", "ascending"), ("id", "ascending")])
-
-    counts = nodes["counts"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
-    totals = counts.sum(axis=1, keepdims=True)
-    shares = np.divide(counts, totals, out=np.zeros_like(counts), where=totals > 0)
-    columns = [*(nodes[name].to_numpy() for name in ("split_on", "threshold", "left", "right")), shares]
-    later_roots = np.flatnonzero(nodes["id"].to_numpy() == 0)[1:]
-    return list(zip(*(np.split(column, later_roots) for column in columns), strict=True))
-
-
 def _affordable_fits(spark: SparkSession) -> int:
     heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
     return max(1, min(DEFAULT_JOBS, heap // _HEAP_PER_FIT))

@@ -6,30 +6,31 @@ label: about 1,500 of them. Here one aggregation serves all problems, and grid p
 read their model off the same path, so a whole search takes about thirty passes.
 
 The steps are Newton's, on a hinge whose corner is rounded off and gets sharper with every step. That is the idea of Lee
-and Mangasarian, "SSVM: A smooth support vector machine for classification", 2001.
+and Mangasarian, "SSVM: A smooth support vector machine for classification", 2001. No row sets two slots of a column, so
+the curvature among the slots is a diagonal, and a step costs time and memory in proportion to their number.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Transformer
-from pyspark.ml.classification import LinearSVC, OneVsRest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from beatbook.concurrency import DEFAULT_JOBS
-from beatbook.ml.classifier import Classifier, Fold, Grid, GridPoint, TrainingSet, stacked
-from beatbook.ml.margins import LinearMargins, linear_guesses
+from beatbook.ml import linear
+from beatbook.ml.classifier import Classifier, Folds, Grid, GridPoint, TrainingSet
+from beatbook.ml.encoding import Encoder
+from beatbook.ml.linear import FoldModels, Rows, matrix_of
+from beatbook.shipping import ship_with_tasks
 from beatbook.sources.scratch import cached
 
-# A step sums a square matrix per problem. Wider vectors go to Spark ML's estimator, one problem at a time.
-MAX_SHARED_WIDTH = 256
+ship_with_tasks(__name__)
 
 # Each step narrows the rounded corner by this factor.
 _SHARPENING = 0.65
@@ -41,30 +42,21 @@ _LEAST_DAMPING = 0.05
 # Differences between objectives below this are rounding noise.
 _NOISE = 1e-9
 
+_NO_FOLD = -1
+
 
 class LinearSvc(Classifier):
     """Grid points give ``reg_param``, ``max_iter`` and ``tol``, the relative gain below which a fit stops."""
 
     name = "linear_svc"
 
-    def __init__(self, max_shared_width: int = MAX_SHARED_WIDTH):
-        self.max_shared_width = max_shared_width
-
     def learn(self, training: TrainingSet, point: GridPoint) -> list[Transformer]:
-        if self._is_narrow(training):
-            return [LinearMargins(fit_weights([training], [point])[0][0])]
-        binary = LinearSVC(regParam=point["reg_param"], maxIter=point["max_iter"], tol=point["tol"])
-        models = OneVsRest(classifier=binary, parallelism=DEFAULT_JOBS).fit(training.rows).models
-        return [LinearMargins([[*model.coefficients, model.intercept] for model in models])]
-
-    def validate(self, folds: Sequence[Fold], grid: Grid) -> DataFrame:
-        if not all(self._is_narrow(fold.training) for fold in folds):
-            return super().validate(folds, grid)
-        weights = fit_weights([fold.training for fold in folds], grid)
-        return reduce(DataFrame.union, map(linear_guesses, folds, weights))
+        rows, encoder = training
+        fitted = fit_folds(rows.withColumn("fold", F.lit(0)), encoder, {_NO_FOLD: encoder}, [point])
+        return linear.margin_stages(encoder, fitted[_NO_FOLD].weights[0])
 
-    def _is_narrow(self, training: TrainingSet) -> bool:
-        return len(training.encoder.position_sources) <= self.max_shared_width
+    def validate(self, folds: Folds, grid: Grid) -> DataFrame:
+        return linear.held_out_outcomes(folds.rows, folds.encoders.whole, fit_folds(folds.rows, *folds.encoders, grid))
 
 
 class _Fit(NamedTuple):
@@ -74,15 +66,16 @@ class _Fit(NamedTuple):
 
 @dataclass
 class _Problem:
-    """One label against the rest on one training set at one penalty.
+    """One label against the rest, without one fold, at one ``penalty`` for each weight.
 
     The next pass measures the weights ``trial`` under a corner of width ``rounding``. ``path`` holds the best fit after
     each pass so far.
     """
 
-    training_set: int
+    fold: int
     label: int
     reg_param: float
+    penalty: np.ndarray
     trial: np.ndarray
     rounding: float = 1.0
     damping: float = _LEAST_DAMPING
@@ -92,16 +85,14 @@ class _Problem:
         """Given the trial's sums over the rows, step on from it, or go halfway back if it made things worse."""
         size = len(self.trial)
         losses, slope, curvature = np.split(sums[1:] / sums[0], [2, 2 + size])
-        penalty = np.append(np.full(size - 1, self.reg_param), 0.0)
-        objective, rounded_as_before = losses + penalty @ self.trial**2 / 2
+        objective, rounded_as_before = losses + self.penalty @ self.trial**2 / 2
         if self.path and rounded_as_before > self.path[-1].objective + _NOISE:
             self.path.append(self.path[-1])
             self.trial = (self.trial + self.path[-1].weights) / 2
             self.damping = min(1.0, 4 * self.damping)
         else:
             self.path.append(_Fit(self.trial, objective))
-            step = np.linalg.lstsq(curvature.reshape(size, size) + np.diag(penalty), slope + penalty * self.trial)[0]
-            self.trial = self.trial - step
+            self.trial = self.trial - self._newton_step(slope + self.penalty * self.trial, curvature.reshape(-1, size))
             self.rounding *= _SHARPENING
             self.damping = max(_LEAST_DAMPING, self.damping / 2)
 
@@ -113,76 +104,98 @@ class _Problem:
                 return after.weights
         return None
 
-
-def fit_weights(training_sets: Sequence[TrainingSet], grid: Grid) -> list[np.ndarray]:
-    """For each training set, the weights by grid point and label: the coefficients, then the intercept."""
-    # A scaled longitude lies thousands of deviations from 0. Fitting around the middle keeps the steps precise.
-    origins = [np.array(training.encoder.middle) for training in training_sets]
+    def _newton_step(self, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        """Solve for the step by eliminating the slots. ``curvature`` has the numbers' lines of the whole matrix.
+
+        The intercept's line doubles as the slots' diagonal. With several categorical columns that diagonal is taken as
+        many times, which bounds the curvature between them from above.
+        """
+        count = len(curvature)
+        among_numbers, across = curvature[:, :count], curvature[:, count:]
+        columns = np.round(across[-1].sum() / among_numbers[-1, -1])
+        diagonal = np.maximum(columns * across[-1] + self.penalty[count:], _NOISE**2)
+        reduced = among_numbers + np.diag(self.penalty[:count]) - across / diagonal @ across.T
+        of_numbers = np.linalg.lstsq(reduced, slope[:count] - across @ (slope[count:] / diagonal))[0]
+        return np.concatenate([of_numbers, (slope[count:] - of_numbers @ across) / diagonal])
+
+
+def fit_folds(rows: DataFrame, whole: Encoder, without: Mapping[int, Encoder], grid: Grid) -> dict[int, FoldModels]:
+    """For each fold, the classifiers of every grid point as fitted ``without`` its rows and under that encoder."""
+    penalties = {fold: _penalties(whole, encoder) for fold, encoder in without.items()}
+    labels = {fold: linear.label_numbers(whole, encoder) for fold, encoder in without.items()}
     problems = {
-        (number, label, reg_param): _Problem(number, label, reg_param, np.zeros(len(origins[number]) + 1))
-        for number, training in enumerate(training_sets)
-        for label in range(len(training.encoder.labels))
+        (fold, label, reg_param): _Problem(fold, label, reg_param, reg_param * penalty, np.zeros(len(penalty)))
+        for fold, penalty in penalties.items()
+        for label in labels[fold]
         for reg_param in {point["reg_param"] for point in grid}
     }
 
     def is_open(problem: _Problem) -> bool:
         return any(problem.result(point) is None for point in grid if point["reg_param"] == problem.reg_param)
 
-    with cached(_centered_blocks(stacked(training_sets), origins)) as blocks:
+    with cached(linear.unscaled(rows, whole).mapInArrow(_pack, "block binary")) as blocks:
         open_problems = list(problems.values())
         while open_problems:
-            for position, sums in _step_sums(blocks, open_problems).collect():
+            for position, sums in _step_sums(blocks, whole, open_problems).collect():
                 open_problems[position].advance(sums.toArray())
             open_problems = [problem for problem in open_problems if is_open(problem)]
 
-    def final_weights(number: int, label: int, point: GridPoint) -> np.ndarray:
-        weights = problems[number, label, point["reg_param"]].result(point)
-        return np.append(weights[:-1], weights[-1] - weights[:-1] @ origins[number])
+    def weights(fold: int) -> list[list[np.ndarray]]:
+        return [[problems[fold, label, point["reg_param"]].result(point) for label in labels[fold]] for point in grid]
+
+    return {fold: FoldModels(np.array(weights(fold)), labels[fold]) for fold in without}
 
-    return [
-        np.array([[final_weights(number, label, point) for label in range(len(each.encoder.labels))] for point in grid])
-        for number, each in enumerate(training_sets)
-    ]
 
+def _penalties(whole: Encoder, part: Encoder) -> np.ndarray:
+    """A coefficient on a standardized feature is the unscaled weight times the feature's deviation.
 
-def _centered_blocks(rows: DataFrame, origins: Sequence[np.ndarray]) -> DataFrame:
-    """Each Arrow batch packed into a dense matrix with a column per row: centered features, a 1, and the label."""
+    A feature that never varies is penalised all the same, which leaves its share to the intercept and its weight at 0.
+    """
+    slots = [part.slot_deviations(column, whole.counts[column]) for column in whole.features.categorical]
+    deviations = np.concatenate([[spread.deviation for spread in part.spreads], *slots])
+    return np.insert(np.where(deviations > 0, deviations**2, 1.0), len(part.spreads), 0.0)
 
-    def pack(batches):
-        for batch in batches:
-            training_set = batch["training_set"].to_numpy()
-            for number in np.unique(training_set):
-                own = batch.filter(training_set == number)
-                features = own["feature_values"].flatten().to_numpy().reshape(len(own), -1) - origins[number]
-                block = np.vstack([features.T, np.ones(len(own)), own["label"].to_numpy()])
-                yield pa.record_batch({"training_set": [int(number)], "block": [block.tobytes()]})
 
-    return rows.select("training_set", "label", "feature_values").mapInArrow(pack, "training_set bigint, block binary")
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch({"block": [matrix_of(batch).tobytes()]})
 
 
-def _step_sums(blocks: DataFrame, problems: Sequence[_Problem]) -> DataFrame:
-    """One pass. Per problem: its rows, its loss under this and the last rounding, its slope and its curvature."""
-    trials = {}
+def _step_sums(blocks: DataFrame, encoder: Encoder, problems: Sequence[_Problem]) -> DataFrame:
+    """One pass, which adds up :func:`_measure` for each problem."""
+    number_count = len(encoder.spreads) + 1
+    column_count = number_count + len(encoder.features.categorical) + 2
+    trials: dict[int, dict] = {}
     for position, problem in enumerate(problems):
-        trial = (position, problem.label, problem.trial, problem.rounding, problem.damping)
-        trials.setdefault(problem.training_set, []).append(trial)
+        trials.setdefault(problem.fold, {})[position] = problem.label, problem.trial, problem.rounding, problem.damping
 
-    def add_up(batches):
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            for position, label, weights, rounding, damping in trials.get(row["training_set"], ()):
-                block = np.frombuffer(row["block"]).reshape(len(weights) + 1, -1)
-                features, side = block[:-1], np.where(block[-1] == label, 1.0, -1.0)
-                # The hinge is (gap + |gap|) / 2, and "reach" is |gap| with its corner rounded off.
-                gap = 1 - side * (weights @ features)
-                reach, last_reach = (np.sqrt(gap**2 + width**2) for width in (rounding, rounding / _SHARPENING))
-                losses = [(gap + reach).sum(), (gap + last_reach).sum()]
-                slope = features @ (-side * (1 + gap / reach))
-                curvature = (features * ((damping + (rounding / reach) ** 2) / reach)) @ features.T
-                sums = np.append(len(side), np.concatenate([losses, slope, curvature.ravel()]) / 2)
-                totals[position] = totals.get(position, 0) + sums
+        for block in (block for batch in batches for block in batch["block"].to_pylist()):
+            rows = Rows.of(np.frombuffer(block).reshape(column_count, -1), number_count)
+            for fold, own_trials in trials.items():
+                training = rows.where(rows.folds != fold)
+                for position, trial in own_trials.items():
+                    totals[position] = totals.get(position, 0) + _measure(training, *trial)
         if totals:
             yield pa.record_batch({"problem": list(totals), "sums": list(totals.values())})
 
     per_task = blocks.mapInArrow(add_up, "problem bigint, sums array<double>")
     return per_task.groupBy("problem").agg(Summarizer.sum(array_to_vector("sums")))
+
+
+def _measure(rows: Rows, label: int, weights: np.ndarray, rounding: float, damping: float) -> np.ndarray:
+    """The number of rows, their loss under this and the last rounding, its slope, and its curvature by the numbers."""
+
+    def by_position(amounts: np.ndarray) -> np.ndarray:
+        slot_count = len(weights) - len(rows.numbers)
+        by_slot = np.bincount(rows.slots.ravel(), np.tile(amounts, len(rows.slots)), slot_count)
+        return np.concatenate([rows.numbers @ amounts, by_slot])
+
+    side = np.where(rows.labels == label, 1.0, -1.0)
+    # The hinge is (gap + |gap|) / 2, and "reach" is |gap| with its corner rounded off.
+    gap = 1 - side * rows.margins(weights)
+    reach, last_reach = (np.sqrt(gap**2 + width**2) for width in (rounding, rounding / _SHARPENING))
+    losses = [(gap + reach).sum(), (gap + last_reach).sum()]
+    curvature = map(by_position, rows.numbers * ((damping + (rounding / reach) ** 2) / reach))
+    return np.append(len(side), np.concatenate([losses, by_position(-side * (1 + gap / reach)), *curvature]) / 2)

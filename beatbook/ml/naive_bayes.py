@@ -1,50 +1,81 @@
 """Multinomial naive Bayes."""
 
-from collections.abc import Sequence
-from functools import reduce
-
 import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.ml.classifier import Classifier, Fold, Grid, GridPoint, TrainingSet, stacked
-from beatbook.ml.encoding import Scaling
-from beatbook.ml.margins import linear_guesses
+from beatbook.ml import linear
+from beatbook.ml.classifier import Classifier, Folds, Grid, GridPoint, TrainingSet
+from beatbook.ml.encoding import Encoder, Scaling
+from beatbook.ml.linear import FoldModels
+
+# What min-max scaling makes of a feature that never varies.
+_CONSTANT = 0.5
 
 
 class MultinomialBayes(Classifier):
     """Grid points give the ``smoothing``. The model needs features that are never negative, hence min-max scaling.
 
-    It depends on the data only through each label's row count and mean vector. So the rows are added up once, and the
-    model of any smoothing follows from that one weighted row per label.
+    It depends on the data only through each label's row count and summed vector. So the rows are added up once, and
+    the model of any fold and smoothing follows from those sums.
     """
 
     name = "naive_bayes"
     scaling = Scaling.MIN_MAX
 
     def learn(self, training: TrainingSet, point: GridPoint) -> list[Transformer]:
-        return [NaiveBayes(smoothing=point["smoothing"], weightCol="rows").fit(_label_means([training]))]
+        rows, encoder = training
+        by_label = encoder.transform(rows).groupBy(F.expr("label + 0D").alias("label"))
+        means = by_label.agg(F.count("*").alias("rows"), Summarizer.mean(F.col("features")).alias("features"))
+        return [*encoder.vector_stages(), NaiveBayes(smoothing=point["smoothing"], weightCol="rows").fit(means)]
+
+    def validate(self, folds: Folds, grid: Grid) -> DataFrame:
+        whole, without = folds.encoders
+        sums = _sums(linear.unscaled(folds.rows, whole), whole, max(without) + 1)
+        models = {
+            fold: _models(np.delete(sums, fold, axis=0).sum(axis=0), whole, encoder, grid)
+            for fold, encoder in without.items()
+        }
+        return linear.held_out_outcomes(folds.rows, whole, models)
 
-    def validate(self, folds: Sequence[Fold], grid: Grid) -> DataFrame:
-        means = sorted(_label_means([fold.training for fold in folds]).collect(), key=lambda row: row.label)
 
-        def predict(number: int, fold: Fold) -> DataFrame:
-            labels = [row for row in means if row.training_set == number]
-            return linear_guesses(fold, np.array([_log_weights(labels, point["smoothing"]) for point in grid]))
+def _sums(rows: DataFrame, encoder: Encoder, folds: int) -> np.ndarray:
+    """The unscaled rows added up by fold, label and position, in one aggregation."""
+    count = len(encoder.spreads) + 1
+    numbers, slots = rows.columns[:count], rows.columns[count:-2]
+    sets = [["fold", "label"], *(["fold", "label", slot] for slot in slots)]
+    groups = rows.groupingSets(sets, "fold", "label", *slots).agg(F.array(*map(F.sum, numbers)))
+    sums = np.zeros((folds, len(encoder.labels), len(encoder.position_sources) + 1))
+    for fold, label, *slot_numbers, totals in groups.collect():
+        slot = next((number for number in slot_numbers if number is not None), None)
+        if slot is None:
+            sums[int(fold), int(label), :count] = totals
+        else:
+            sums[int(fold), int(label), count + int(slot)] = totals[-1]
+    return sums
 
-        return reduce(DataFrame.union, (predict(number, fold) for number, fold in enumerate(folds)))
 
+def _models(sums: np.ndarray, whole: Encoder, part: Encoder, grid: Grid) -> FoldModels:
+    """The models of the rows with these unscaled ``sums`` and the encoder ``part``, as linear ones."""
+    intercept, labels = len(part.spreads), linear.label_numbers(whole, part)
+    floors = np.array([spread.low for spread in part.spreads]) - linear.origin_of(whole)
 
-def _label_means(training_sets: Sequence[TrainingSet]) -> DataFrame:
-    by_label = stacked(training_sets).groupBy("training_set", "label")
-    return by_label.agg(F.count("*").alias("rows"), Summarizer.mean(F.col("features")).alias("features"))
+    # A position's scaled value is factor * unscaled value + shift. A slot that the part does not know has neither.
+    ranges = [spread.high - spread.low for spread in part.spreads]
+    scales = [(1 / size, -floor / size) if size else (0, _CONSTANT) for size, floor in zip(ranges, floors, strict=True)]
+    for column in whole.features.categorical:
+        of_known = (1, 0) if len(part.counts[column]) > 1 else (0, _CONSTANT)
+        scales += [of_known if value in part.counts[column] else (0, 0) for value in whole.counts[column]]
+    factors, shifts = np.array(scales, float).T
+    rows, exists = sums[labels, intercept], (factors != 0) | (shifts != 0)
+    masses = np.delete(sums[labels], intercept, axis=1) * factors + np.outer(rows, shifts)
 
+    def weights(smoothing: float) -> np.ndarray:
+        log_shares = np.log((masses + smoothing) / ((masses + smoothing) @ exists)[:, None])
+        log_priors = np.log((rows + smoothing) / (rows + smoothing).sum())
+        return np.insert(log_shares * factors, intercept, log_priors + log_shares @ shifts, axis=1)
 
-def _log_weights(labels: list[Row], smoothing: float) -> np.ndarray:
-    """The model as a linear one. Per label: the log share of each position, then the log prior."""
-    sums = np.array([label.features.toArray() * label.rows for label in labels]) + smoothing
-    rows = np.array([label.rows for label in labels]) + smoothing
-    return np.log(np.column_stack([sums / sums.sum(axis=1, keepdims=True), rows / rows.sum()]))
+    return FoldModels(np.array([weights(point["smoothing"]) for point in grid]), labels, np.append(floors, 1.0))

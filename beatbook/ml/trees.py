@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from beatbook.ml.classifier import TrainingSet
 
-_MIN_ROWS_PER_TASK = 2_000
+# Every task builds and shuffles a histogram for every open node, however few rows it has. So rows are spread thinly
+# over only this many tasks, and beyond that as thickly as memory allows.
+_ROWS_PER_TASK = 60_000
+_MANY_TASKS = 256
 
 # The learner caches a few numbers per row and tree; with 200 trees this many rows take about 1 GB.
 _MAX_ROWS_PER_TASK = 500_000
@@ -52,21 +55,18 @@ class BoostingEstimator(GBTClassifier):
         return _BoostingModel(java_model)
 
 
-def tree_input(training: TrainingSet, concurrent_fits: int = 1) -> DataFrame:
-    """The ``features`` and ``label`` of a training set, partitioned for one of ``concurrent_fits`` tree fits.
+def tree_input(training: TrainingSet) -> DataFrame:
+    """The ``features`` and ``label`` of a training set, partitioned for fitting trees.
 
-    Every task builds and shuffles a histogram for every open node, however few rows it has, so a fit gets no more
-    tasks than its share of the cores unless its rows demand it. The learner draws its bootstrap by position within a
-    partition; with rows placed and sorted by value, a partition that is lost and recomputed gets the same draws.
+    The learner draws its bootstrap by partition and position. Here both follow from the rows alone, so the trees are
+    the same on any cluster, and a partition that is lost and recomputed gets the same draws.
     """
     rows, encoder = training
-    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / concurrent_fits)
-    busy = min(cores, math.ceil(encoder.row_count / _MIN_ROWS_PER_TASK))
-    tasks = max(busy, math.ceil(encoder.row_count / _MAX_ROWS_PER_TASK))
+    tasks = min(math.ceil(encoder.row_count / _ROWS_PER_TASK), _MANY_TASKS)
+    tasks = max(tasks, math.ceil(encoder.row_count / _MAX_ROWS_PER_TASK))
+    hashed = rows.withColumn("_place", F.xxhash64(*rows.columns))
+    placed = encoder.transform(hashed.repartition(tasks, "_place").sortWithinPartitions("_place"))
 
     # Declaring the number of classes saves the learner a pass to find it; it insists on at least two.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(encoder.labels))}}
-    identity = [name for name in rows.columns if name not in ("features", "feature_values")]
-    hashed = rows.withColumn("_place", F.xxhash64(*identity))
-    placed = hashed.repartition(tasks, "_place").sortWithinPartitions("_place")
     return placed.select("features", F.col("label").cast("double").alias("label", metadata=classes))

@@ -1,6 +1,6 @@
 """The encoder and the shared-work searches against Spark ML's own stages, fitted one at a time."""
 
-from collections import Counter
+import json
 from random import Random
 
 import numpy as np
@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from beatbook.ml import forest
 from beatbook.ml.boosting import BoostedTrees
-from beatbook.ml.classifier import PREDICTED, Classifier, Fold, grid_of, save_model
+from beatbook.ml.classifier import PREDICTED, TRIAL, Classifier, Folds, grid_of, save_model
 from beatbook.ml.encoding import FeatureSet, Scaling, fit_encoder, fit_fold_encoders
 from beatbook.ml.evaluation import count_outcomes, model_scores
-from beatbook.ml.linear_svc import LinearSvc, fit_weights
+from beatbook.ml.linear_svc import LinearSvc
 from beatbook.ml.naive_bayes import MultinomialBayes
 from beatbook.ml.search import cross_validate, tune
 from beatbook.sources.scratch import materialize
 from tests.builders import frame
-from tests.compare import tuples
+from tests.compare import assert_same_rows, dicts, tuples
 
 FEATURES = FeatureSet(numeric=("x", "y", "constant"), categorical=("area",), label="kind")
 COLUMNS = "id int, x double, y double, constant int, area string, kind string, fold int"
@@ -40,17 +40,12 @@ def rows(spark):
     return materialize(frame(spark, points, COLUMNS).coalesce(2), "points")
 
 
-def fold_of(classifier: Classifier, rows) -> Fold:
-    training = classifier.encode(rows.where("fold != 0"), FEATURES)
-    return Fold(0, training, training.encoder.transform(rows.where("fold = 0")))
-
-
 def matrix(rows, column) -> np.ndarray:
     return np.array([vector for _, vector in sorted(tuples(rows.select("id", column)))])
 
 
-def outcomes(guesses) -> Counter:
-    return Counter(tuples(guesses.select("grid_point", "label", "prediction")))
+def vectors(rows) -> np.ndarray:
+    return matrix(rows, vector_to_array("features"))
 
 
 @pytest.mark.parametrize(("scaling", "scaler"), [(Scaling.STANDARD, StandardScaler), (Scaling.MIN_MAX, MinMaxScaler)])
@@ -63,7 +58,7 @@ def test_the_encoder_equals_the_standard_stages(rows, scaling, scaler):
     ]
     expected = Pipeline(stages=stages).fit(rows).transform(rows)
     found = fit_encoder(rows, FEATURES, scaling).transform(rows)
-    assert matrix(found, "feature_values") == pytest.approx(matrix(expected, vector_to_array("features")), rel=1e-9)
+    assert vectors(found) == pytest.approx(vectors(expected), rel=1e-9)
     assert (matrix(found, "label") == matrix(expected, "label")).all()
 
 
@@ -71,19 +66,25 @@ def test_new_rows_may_be_unseen_out_of_range_or_incomplete(spark):
     known = frame(spark, [(1, 0.0, 0.0, 5, "p", "a", 0), (2, 2.0, 4.0, 5, "q", "a", 0)], COLUMNS)
     new = frame(spark, [(3, -1.0, 8.0, 9, "unseen", "z", 0), (4, None, 1.0, 5, "p", "a", 0)], COLUMNS)
     encoded = fit_encoder(known, FEATURES, Scaling.MIN_MAX).transform(new)
-    assert tuples(encoded.select("id", "feature_values", "label")) == [(3, [0.0, 2.0, 0.5, 0.0, 0.0], -1)]
+    assert tuples(encoded.select("id", vector_to_array("features"), "label")) == [(3, [0.0, 2.0, 0.5, 0.0, 0.0], 1)]
 
 
 def test_no_fold_leaks_into_its_own_encoder(rows):
-    encoders = fit_fold_encoders(rows, FEATURES, Scaling.STANDARD, 3)
-    assert [(fold, size, "lone" in encoder.known_values("area")) for fold, size, encoder in encoders] == [
-        (0, 150, False),
-        (1, 150, True),
-        (2, 150, True),
-    ]
+    encoders = fit_fold_encoders(rows, FEATURES, Scaling.STANDARD).without
+    seen = [(fold, encoder.row_count, "lone" in encoder.counts["area"]) for fold, encoder in encoders.items()]
+    assert seen == [(0, 300, False), (1, 300, True), (2, 300, True)]
     alone = fit_encoder(rows.where("fold != 1"), FEATURES, Scaling.STANDARD)
-    found, expected = (matrix(each.transform(rows), "feature_values") for each in (encoders[1].encoder, alone))
-    assert found == pytest.approx(expected, rel=1e-9)
+    assert vectors(encoders[1].transform(rows)) == pytest.approx(vectors(alone.transform(rows)), rel=1e-9)
+
+
+def test_very_many_areas_are_encoded_sparsely_and_learnt(spark):
+    rows = spark.range(0, 40_002, 1, 2).selectExpr(
+        "id", "id % 7 AS x", "id % 5 AS y", "5 AS constant", "string(id DIV 2) AS area", "string(id DIV 2 % 2) AS kind"
+    )
+    (vector,) = fit_encoder(rows, FEATURES, Scaling.STANDARD).transform(rows.where("id = 3")).select("features").first()
+    assert (vector.size, len(vector.indices)) == (3 + 20_001, 3)
+    model = LinearSvc().fit(rows, FEATURES, {"reg_param": 0.1, "max_iter": 5, "tol": 0.01})
+    assert model.transform(rows).where(f"kind != {PREDICTED}").isEmpty()
 
 
 def test_scores_equal_those_of_the_evaluator(spark):
@@ -96,9 +97,9 @@ def test_scores_equal_those_of_the_evaluator(spark):
 
 
 def test_naive_bayes_on_label_means_equals_naive_bayes_on_all_rows(rows):
-    training = MultinomialBayes().encode(rows, FEATURES)
-    (found,) = MultinomialBayes().learn(training, {"smoothing": 1.5})
-    expected = NaiveBayes(smoothing=1.5).fit(training.rows)
+    training = MultinomialBayes().prepare(rows, FEATURES)
+    found = MultinomialBayes().learn(training, {"smoothing": 1.5})[-1]
+    expected = NaiveBayes(smoothing=1.5).fit(training.encoder.transform(rows))
     assert found.theta.toArray() == pytest.approx(expected.theta.toArray())
     assert found.pi.toArray() == pytest.approx(expected.pi.toArray())
 
@@ -108,42 +109,43 @@ def test_naive_bayes_on_label_means_equals_naive_bayes_on_all_rows(rows):
     [
         (MultinomialBayes(), grid_of(smoothing=(0.1, 500.0))),
         (LinearSvc(), grid_of(reg_param=(0.01, 5.0), max_iter=(1, 4), tol=(0.001,))),
+        (forest.RandomForest(seed=1), grid_of(num_trees=(6, 2), max_depth=(4, 1), max_bins=(16,))),
     ],
-    ids=["naive_bayes", "linear_svc"],
+    ids=["naive_bayes", "linear_svc", "random_forest"],
 )
-def test_a_shared_search_guesses_as_separate_fits_do(rows, classifier, grid):
-    folds = [fold_of(classifier, rows)]
-    assert outcomes(classifier.validate(folds, grid)) == outcomes(Classifier.validate(classifier, folds, grid))
-
+def test_a_search_scores_as_separate_fits_do(rows, classifier, grid):
+    halves = rows.where("fold < 2")
+    folds = Folds(halves, fit_fold_encoders(halves, FEATURES, classifier.scaling))
+    searched, separate = classifier.validate(folds, grid), Classifier.validate(classifier, folds, grid)
+    assert_same_rows(dicts(model_scores(searched, TRIAL)), dicts(model_scores(separate, TRIAL)))
 
-def test_support_vectors_reach_the_objective_of_the_standard_estimator(rows):
-    training = LinearSvc().encode(rows, FEATURES)
-    features, side = matrix(training.rows, "feature_values"), np.where(matrix(training.rows, "label") == 1, 1, -1)
 
-    def objective(weights: np.ndarray) -> float:
-        hinge = np.maximum(0, 1 - side * (features @ weights[:-1] + weights[-1]))
-        return hinge.mean() + 0.1 / 2 * weights[:-1] @ weights[:-1]
+@pytest.mark.parametrize("categorical", [(), ("area",), ("area", "side")])
+def test_support_vectors_reach_the_objective_of_the_standard_estimator(rows, categorical):
+    rows = rows.withColumn("side", F.expr("string(x > 37.2)"))
+    training = LinearSvc().prepare(rows, FEATURES._replace(categorical=categorical))
+    encoded = training.encoder.transform(rows)
+    features, side = vectors(encoded), np.where(matrix(encoded, "label") == 1, 1, -1)
 
-    found = fit_weights([training], [{"reg_param": 0.1, "max_iter": 100, "tol": 0.001}])[0][0][1]
-    binary = training.rows.withColumn("label", F.expr("double(label = 1)"))
-    standard = LinearSVC(regParam=0.1, maxIter=30).fit(binary)
-    assert objective(found) == pytest.approx(objective(np.append(standard.coefficients, standard.intercept)), rel=0.01)
+    def objective(margins: np.ndarray) -> float:
+        coefficients = np.linalg.lstsq(features - features.mean(axis=0), margins - margins.mean(), rcond=1e-9)[0]
+        return np.maximum(0, 1 - side * margins).mean() + 0.1 / 2 * coefficients @ coefficients
 
+    found = LinearSvc().fit_prepared(training, {"reg_param": 0.1, "max_iter": 100, "tol": 0.001}).transform(rows)
+    standard = LinearSVC(regParam=0.1, maxIter=30).fit(encoded.withColumn("label", F.expr("double(label = 1)")))
+    expected = objective(features @ standard.coefficients.toArray() + standard.intercept)
+    assert objective(matrix(found, F.col("margins")[1])) == pytest.approx(expected, rel=0.01)
 
-def test_smaller_forests_are_read_off_the_largest(rows, monkeypatch):
-    monkeypatch.setattr(forest, "_NODES_PER_FETCH", 50)
-    family = forest.RandomForest(seed=1)
-    fold = fold_of(family, rows)
-    grid = grid_of(num_trees=(6, 2), max_depth=(4, 0), max_bins=(16,))
-    (largest,) = family.learn(fold.training, grid[0])
-    found = outcomes(forest.nested_guesses(largest, fold, dict(enumerate(grid))))
 
-    labels = matrix(fold.validation, "label")
-    votes = vector_to_array("probability")
-    two_trees = sum(matrix(tree.transform(fold.validation), votes) for tree in largest.trees[:2])
-    commonest = np.zeros_like(labels)
-    guesses = (matrix(largest.transform(fold.validation), "prediction"), commonest, two_trees.argmax(axis=1), commonest)
-    assert found == Counter((n, *pair) for n, each in enumerate(guesses) for pair in zip(labels, each, strict=True))
+def test_a_forest_ignores_layout_cores_and_concurrent_fits(spark, monkeypatch):
+    noise = ("xxhash64(id) % 100 AS x", "xxhash64(id, 1) % 100 AS y", "string(xxhash64(id, 2) % 2) AS kind")
+    grid, boards = grid_of(num_trees=(3, 4), max_depth=(4,), max_bins=(8,)), []
+    for cores, fits in ((1, 1), (64, 8)):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        monkeypatch.setattr(forest, "_affordable_fits", lambda _, fits=fits: fits)
+        rows = spark.range(0, 130_000, 1, fits).selectExpr("id", *noise, "5 constant", "'p' area", "id % 2 fold")
+        boards.append(cross_validate(forest.RandomForest(seed=1), rows, FEATURES, grid, 2))
+    assert boards[0] == boards[1]
 
 
 def test_a_search_finds_the_grid_point_that_can_learn(rows):
@@ -162,13 +164,31 @@ def test_ties_go_to_the_earlier_grid_point_and_an_empty_fold_scores_zero(rows):
     [
         (forest.RandomForest(seed=1, balanced=True), {"num_trees": 10, "max_depth": 4, "max_bins": 16}),
         (LinearSvc(), {"reg_param": 0.01, "max_iter": 5, "tol": 0.01}),
-        (LinearSvc(max_shared_width=2), {"reg_param": 0.01, "max_iter": 5, "tol": 0.01}),
         (BoostedTrees(seed=1), {"num_trees": 2, "max_depth": 2, "step_size": 0.3}),
     ],
-    ids=["balanced_forest", "linear_svc", "wide_linear_svc", "boosted_trees"],
+    ids=["balanced_forest", "linear_svc", "boosted_trees"],
 )
 def test_a_saved_model_guesses_held_out_rows_without_seeing_their_label(rows, tmp_path, classifier, point):
     save_model(classifier.fit(rows.where("fold != 0"), FEATURES, point), str(tmp_path / "model"))
     held_out = rows.where("fold = 0").withColumnRenamed("kind", "hidden")
     pairs = tuples(PipelineModel.load(str(tmp_path / "model")).transform(held_out).select("hidden", PREDICTED))
     assert len(pairs) == 150 and sum(actual == guess for actual, guess in pairs) > 0.85 * len(pairs)
+
+
+@pytest.mark.parametrize(
+    ("classifier", "point"),
+    [
+        (forest.RandomForest(seed=1), {"num_trees": 2, "max_depth": 2, "max_bins": 8}),
+        (LinearSvc(), {"reg_param": 0.01, "max_iter": 2, "tol": 0.01}),
+        (MultinomialBayes(), {"smoothing": 1.0}),
+    ],
+    ids=["random_forest", "linear_svc", "naive_bayes"],
+)
+def test_a_saved_model_loads_and_guesses_in_the_jvm_alone(spark, rows, tmp_path, classifier, point):
+    save_model(classifier.fit(rows, FEATURES, point), str(tmp_path / "model"))
+    classes = [json.loads(file.read_text())["class"] for file in tmp_path.glob("model/**/metadata/part-*")]
+    assert classes and all(name.startswith("org.apache.spark.ml.") for name in classes)
+
+    new = frame(spark, [(-50.0, 900.0, 6, "unseen")], "x double, y double, constant int, area string")
+    loaded = spark._jvm.org.apache.spark.ml.PipelineModel.load(str(tmp_path / "model"))
+    assert loaded.transform(new._jdf).first().getAs(PREDICTED) in "abc"
