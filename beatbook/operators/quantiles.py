@@ -3,18 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET_BITS = 20
+_BUCKET_WIDTH = 2**20
 
 
-def exact_medians(frequencies: DataFrame, group: str, value: str, bucket_bits: int = _BUCKET_BITS) -> DataFrame:
+def exact_medians(frequencies: DataFrame, group: str, value: str, bucket_width: float = _BUCKET_WIDTH) -> DataFrame:
     """The ``median`` of each non-null group, the mean of the two middle values for an even count.
 
-    ``frequencies`` has one row per group and whole-number value, with its ``count``. It is read twice: once to count
-    the values in buckets of ``2 ** bucket_bits``, and once to rank those in the buckets that hold the middle. A task
+    ``frequencies`` has one row per group and value, with its ``count``. It is read twice: once to count
+    the values in buckets of ``bucket_width``, and once to rank those in the buckets that hold the middle. A task
     sees either one group's bucket totals or one bucket's distinct values, where Spark's own median would hold all of
     a group's values in memory.
     """
-    bucketed = frequencies.withColumn("_bucket", F.shiftright(value, bucket_bits))
+    bucketed = frequencies.withColumn("_bucket", F.floor(F.col(value) / bucket_width))
     whole_group = Window.partitionBy(group)
     middle_buckets = (
         bucketed.groupBy(group, "_bucket")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.measures import is_resolved
 from beatbook.operators.bounded import collect_bounded
-from beatbook.operators.components import with_components
+from beatbook.operators.components import FINISH_EDGES, with_components
 from beatbook.operators.kmeans import Center, refine_centers
 from beatbook.operators.polygons import join_containing
 from beatbook.schemas import BIGINT, DOUBLE, TEXT, schema_of
@@ -50,7 +50,7 @@ def density_grid(clean: DataFrame) -> DataFrame:
     )
 
 
-def merge_dense_cells(clean: DataFrame) -> DataFrame:
+def merge_dense_cells(clean: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
     """Each cell with at least the mean number of incidents, and the hotspot of touching dense cells it belongs to."""
     cells = _with_cell(clean).groupBy("cell_y", "cell_x").agg(F.count("*").alias("weight"))
     cells = materialize(cells, "cells")
@@ -59,7 +59,7 @@ def merge_dense_cells(clean: DataFrame) -> DataFrame:
     neighbors = ", ".join(f"node + {distance}" for distance in _LATER_NEIGHBORS)
     adjacent = dense.selectExpr("node AS a", f"explode(array({neighbors})) AS b")
     touching = adjacent.join(dense.selectExpr("node AS b"), "b")
-    return with_components(dense, touching).selectExpr(
+    return with_components(dense, touching, finish_edges).selectExpr(
         "cell_y",
         "cell_x",
         "weight AS incident_count",

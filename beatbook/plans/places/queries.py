@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.plans.places import corners, hotspots
+from beatbook.plans.places import corners, gaps, hotspots
 from beatbook.plans.warehouse.clean import read_clean
 from beatbook.sources.datasets import read_dataset
 
@@ -40,3 +40,8 @@ def recent_incidents_at_place(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_busy_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The street corners that hold a noticeable share of all incidents, with estimated counts."""
     return corners.estimate_busy_corners(read_clean(spark, data_dir))
+
+
+def fill_missing_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incident's place, with missing coordinates imputed and missing areas taken from the nearest incidents."""
+    return gaps.fill_places(read_dataset(spark, data_dir, "incidents_raw"))

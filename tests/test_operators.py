@@ -11,6 +11,7 @@ from beatbook.operators import sampling
 from beatbook.operators.bounded import collect_bounded
 from beatbook.operators.components import FINISH_EDGES, with_components
 from beatbook.operators.kmeans import Center, refine_centers
+from beatbook.operators.neighbors import nearest_neighbors
 from beatbook.operators.partitioning import spread
 from beatbook.operators.polygons import join_containing
 from beatbook.operators.quantiles import exact_medians
@@ -67,13 +68,13 @@ def test_rows_are_numbered_within_their_group(spark, groups, rows_per_window):
     assert Counter(tuples(numbered)) == Counter(expected)
 
 
-@pytest.mark.parametrize("bucket_bits", [0, 3, 20])
-def test_medians_are_exact(spark, bucket_bits):
+@pytest.mark.parametrize("bucket_width", [1, 8, 2**20])
+def test_medians_are_exact(spark, bucket_width):
     random = Random(2)
     groups = {size: [random.choice((5, random.randrange(-40, 400))) for _ in range(size)] for size in range(1, 30)}
     groups[0] = [0, 2**40]
     counts = [(group, value, count) for group, values in groups.items() for value, count in Counter(values).items()]
-    medians = exact_medians(frame(spark, counts, "g int, v bigint, count bigint"), "g", "v", bucket_bits)
+    medians = exact_medians(frame(spark, counts, "g int, v bigint, count bigint"), "g", "v", bucket_width)
     assert dict(tuples(medians)) == {group: statistics.median(values) for group, values in groups.items()}
 
 
@@ -174,3 +175,20 @@ def test_a_stratified_sample_is_the_lowest_draws_of_each_stratum(spark, buckets)
     expected = [row for (name, _), quota in quotas.items() for row in [d[1:] for d in draws if d[2] == name][:quota]]
     sample = sampling.sample_strata(rows, "id", "stratum", fraction=0.1, seed=1, buckets=buckets)
     assert sorted(tuples(sample)) == sorted(expected)
+
+
+@pytest.mark.parametrize(("dimensions", "k", "region_points"), [(2, 1, 64), (2, 6, 1_000), (5, 6, 200)])
+def test_nearest_neighbors_with_ties_across_regions(spark, dimensions, k, region_points):
+    random = Random(4)
+
+    def points(count: int, spread: float) -> list[tuple]:
+        drawn = {tuple(float(round(random.gauss(0, spread))) for _ in range(dimensions)) for _ in range(count)}
+        return list(enumerate(drawn))
+
+    queries, candidates, expected = points(300, 60 / dimensions), points(1_500, 20 / dimensions), []
+    for query, here in queries:
+        distances = [(sum((a - b) ** 2 for a, b in zip(here, there, strict=True)), key) for key, there in candidates]
+        reach = sorted(distances)[k - 1][0]
+        expected += [(query, key, distance) for distance, key in distances if distance <= reach]
+    tables = (frame(spark, rows, "id bigint, point array<double>") for rows in (queries, candidates))
+    assert sorted(tuples(nearest_neighbors(*tables, k, region_points))) == expected
