@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatbook.functions import epoch
 from beatbook.functions.measures import or_unknown
 from beatbook.ml.encoding import FeatureSet
 from beatbook.operators.ranking import number_rows, top_rows
 from beatbook.operators.sampling import with_split
 from beatbook.plans.training.settings import TrainingSettings
-from beatbook.plans.warehouse.clean import with_clock_values
 from beatbook.sources.scratch import materialize
 
 LABEL = "label_raw"
@@ -47,7 +47,8 @@ def model_inputs(incidents: DataFrame, *carried: str, features: FeatureSet = STA
 
 def exported_inputs(updates: DataFrame, *carried: str) -> DataFrame:
     """The feature columns of each export row, once even if it was delivered twice."""
-    return model_inputs(with_clock_values(updates), "update_id", *carried).distinct()
+    timed = updates.withColumn("incident_datetime", epoch.clock_in_seconds("incident_datetime"))
+    return model_inputs(timed, "update_id", *carried).distinct()
 
 
 def with_labels(inputs: DataFrame, top_n: int) -> DataFrame:

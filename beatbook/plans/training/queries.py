@@ -1,15 +1,16 @@
 """Named feature and model queries, all with the default training settings. Models are stored in scratch space."""
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.ml.classifier import save_model
-from beatbook.ml.encoding import FeatureEncoder, Scaling, fit_encoder
+from beatbook.ml.encoding import Scaling, fit_encoder
 from beatbook.ml.forest import RandomForest
 from beatbook.ml.linear_svc import LinearSvc
 from beatbook.ml.naive_bayes import MultinomialBayes
-from beatbook.plans.training import experiments, features, job, scoring
+from beatbook.plans.training import experiments, features, job, oversampling, scoring
 from beatbook.plans.training.settings import DEFAULT_SETTINGS
 from beatbook.plans.warehouse.clean import read_clean
 from beatbook.plans.workspace import Workspace
@@ -27,7 +28,7 @@ def _read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scaled_vectors(labelled: DataFrame, scaling: Scaling) -> DataFrame:
     encoder = fit_encoder(labelled, features.STANDARD_FEATURES, scaling)
-    return encoder.transform(labelled).selectExpr("row_id", "label", "feature_values AS features")
+    return encoder.transform(labelled).select("row_id", "label", vector_to_array("features").alias("features"))
 
 
 def _saved_model(spark: SparkSession, data_dir: str) -> PipelineModel:
@@ -87,8 +88,9 @@ def minmax_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_new_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly exported rows under an encoder that was fitted on the stored incidents, saved and loaded again."""
     folder = new_folder(spark, "encoder")
-    save_model(fit_encoder(feature_rows(spark, data_dir), features.STANDARD_FEATURES, Scaling.STANDARD), folder)
-    return scoring.encode_exports(FeatureEncoder.load(folder), read_dataset(spark, data_dir, "incident_updates"))
+    encoder = fit_encoder(feature_rows(spark, data_dir), features.STANDARD_FEATURES, Scaling.STANDARD)
+    save_model(PipelineModel(encoder.vector_stages()), folder)
+    return scoring.encode_exports(PipelineModel.load(folder), read_dataset(spark, data_dir, "incident_updates"))
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +100,9 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the saved model guesses each month's exports, which tells when it is time to train again."""
-    updates = read_dataset(spark, data_dir, "incident_updates")
-    return scoring.scores_by_export_month(_saved_model(spark, data_dir), updates)
+    """How well the saved model guesses each month's new incidents, which tells when it is time to train again."""
+    updates, stored = (read_dataset(spark, data_dir, name) for name in ("incident_updates", "incidents_raw"))
+    return scoring.scores_by_export_month(_saved_model(spark, data_dir), updates, stored)
 
 
 def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,3 +154,13 @@ def boosted_trees_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training stage: the chosen parameters and test scores of the three tuned families."""
     return job.train_models(read_clean(spark, data_dir), Workspace.scratch(spark).model_folders)
+
+
+def export_portable_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The guesses of the three families before saving and after loading, as models that need only Spark."""
+    return experiments.export_models(_read_examples(spark, data_dir), DEFAULT_SETTINGS, new_folder(spark, "models"))
+
+
+def synthetic_minority_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Synthetic feature rows between rare incidents and their nearest neighbors, which even out the labels."""
+    return oversampling.synthetic_rows(feature_rows(spark, data_dir), DEFAULT_SETTINGS.seed)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.measures import period_label
-from beatbook.ml.classifier import PREDICTED, encoder_of, save_model
-from beatbook.ml.encoding import FeatureEncoder
+from beatbook.ml.classifier import PREDICTED, labels_of, save_model
+from beatbook.ml.encoding import known_values, slot_column
 from beatbook.ml.evaluation import count_outcomes, model_scores
 from beatbook.ml.naive_bayes import MultinomialBayes
+from beatbook.operators.versions import first_per_key
 from beatbook.plans.training.features import (
     STANDARD_FEATURES,
     category_or_other,
@@ -20,6 +21,8 @@ from beatbook.plans.training.features import (
 
 SCORING_SMOOTHING = 1.5
 
+_SCORED_COLUMNS = "row_id incident_category incident_datetime incident_year latitude longitude police_district".split()
+
 
 def train_scoring_model(clean: DataFrame, top_n: int, folder: str) -> None:
     """Fit naive Bayes on all incidents, with none held out, and store it in place of the model in ``folder``."""
@@ -27,11 +30,12 @@ def train_scoring_model(clean: DataFrame, top_n: int, folder: str) -> None:
     save_model(MultinomialBayes().fit(labelled, STANDARD_FEATURES, {"smoothing": SCORING_SMOOTHING}), folder)
 
 
-def encode_exports(encoder: FeatureEncoder, updates: DataFrame) -> DataFrame:
+def encode_exports(encoder: PipelineModel, updates: DataFrame) -> DataFrame:
     """The feature vector of each export row, and whether its district is new to the encoder."""
-    unseen = ~F.col("police_district").isin(encoder.known_values("police_district"))
+    known = known_values(encoder, "police_district")
+    unseen = F.col(slot_column("police_district")) == len(known) if known else F.lit(True)
     return encoder.transform(exported_inputs(updates)).select(
-        "update_id", "row_id", unseen.alias("unseen_district"), F.col("feature_values").alias("features")
+        "update_id", "row_id", unseen.alias("unseen_district"), vector_to_array("features").alias("features")
     )
 
 
@@ -41,7 +45,7 @@ def score_exports(model: PipelineModel, updates: DataFrame, *carried: str) -> Da
     ``probability`` is that of the guess; it is null for the families that only give margins.
     """
     scored = model.transform(exported_inputs(updates, *carried))
-    actual = category_or_other(encoder_of(model).labels)
+    actual = category_or_other(labels_of(model))
     probability = F.array_max(vector_to_array("probability")) if "probability" in scored.columns else F.lit(None)
     return scored.select(
         "update_id",
@@ -54,10 +58,15 @@ def score_exports(model: PipelineModel, updates: DataFrame, *carried: str) -> Da
     )
 
 
-def scores_by_export_month(model: PipelineModel, updates: DataFrame) -> DataFrame:
-    """The model's accuracy and weighted F1 on the rows exported in each month, next to the majority baseline."""
+def scores_by_export_month(model: PipelineModel, updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """The model's accuracy and weighted F1 on each month's new incidents, next to the majority baseline.
+
+    An incident counts once, as first exported. Corrections of the ``stored`` incidents are left out, since the model
+    has learnt from those.
+    """
     month = ["year", "month"]
-    pairs = score_exports(model, updates, "exported_at").selectExpr(
+    new = first_per_key(updates.select("update_id", "exported_at", *_SCORED_COLUMNS), "row_id", "update_id")
+    pairs = score_exports(model, new.join(stored, "row_id", "left_anti"), "exported_at").selectExpr(
         "year(exported_at) AS year",
         "month(exported_at) AS month",
         "actual_category AS label",

@@ -2,7 +2,9 @@
 WITH guesses AS (
     SELECT period, actual_category, predicted_category
     FROM stream_score_incidents
-    JOIN (SELECT DISTINCT update_id, strftime(exported_at, '%Y-%m') AS period FROM incident_updates) USING (update_id)),
+    JOIN (SELECT min(update_id) AS update_id, strftime(min_by(exported_at, update_id), '%Y-%m') AS period
+          FROM incident_updates ANTI JOIN incidents_raw USING (row_id)
+          GROUP BY row_id) USING (update_id)),
 classes AS (
     SELECT period, count(*) AS actual, count(*) FILTER (predicted_category = actual_category) AS hits,
            (SELECT count(*) FROM guesses o

@@ -5,16 +5,22 @@ import statistics
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from beatbook.ml.classifier import PREDICTED, grid_of
 from beatbook.plans.training import experiments, features, queries
 from beatbook.plans.training.job import train_models
+from beatbook.plans.training.oversampling import synthetic_rows
 from beatbook.plans.training.settings import DEFAULT_SETTINGS, TrainingSettings
 from beatbook.plans.warehouse.clean import read_clean
 from tests.builders import incident, write_data_folder
-from tests.compare import dicts, running, tuples
+from tests.compare import assert_same_rows, dicts, running, tuples
+
+# By how much each family's weighted F1 must beat always guessing the commonest label.
+LEAST_GAINS = {"random_forest": 0.15, "linear_svc": 0.05, "naive_bayes": 0.1}
 
 
 def weighted_f1(pairs: list[tuple]) -> float:
@@ -37,8 +43,9 @@ def gain_over_majority(rows: list[dict], guess: str = PREDICTED) -> float:
 def rows_of(spark, medium_data, large_data):
     """Gives the rows of a model query. Samples are drawn from the large data, so that a tenth is enough to learn."""
     models = ("tune_naive_bayes", "tune_linear_svc", "richer_feature_forest", "boosted_trees_classifier")
-    on_medium = ("train_test_split", *models, "cross_validation_scores", "class_weighted_forest")
-    on_large = ("baseline_models_on_sample", "label_distribution", "stratified_sample")
+    models += ("class_weighted_forest", "export_portable_models")
+    on_medium = ("train_test_split", *models, "cross_validation_scores")
+    on_large = ("baseline_models_on_sample", "feature_rows", "stratified_sample", "forest_feature_importance")
     with running(spark, dict.fromkeys(on_medium, medium_data) | dict.fromkeys(on_large, large_data)) as futures:
         yield lambda name: futures[name].result().to_pylist()
 
@@ -106,7 +113,7 @@ def test_class_weights_balance_the_labels_and_lift_the_rare_ones(guesses_of):
 
 
 def test_the_sample_keeps_label_shares_and_its_models_beat_the_majority(rows_of):
-    sizes = {row["label_raw"]: row["row_count"] for row in rows_of("label_distribution")}
+    sizes = Counter(row["label_raw"] for row in rows_of("feature_rows"))
     drawn = Counter(row["label_raw"] for row in rows_of("stratified_sample"))
     assert all(abs(drawn[label] - size / 10) <= 0.5 for label, size in sizes.items())
 
@@ -117,6 +124,59 @@ def test_the_sample_keeps_label_shares_and_its_models_beat_the_majority(rows_of)
     assert gains["random_forest"] > 0.1 and gains["naive_bayes"] > 0.05
 
 
+def test_the_sample_favours_no_year(rows_of):
+    years = Counter(row["year"] for row in rows_of("feature_rows"))
+    drawn = Counter(row["incident_year"] for row in rows_of("stratified_sample"))
+    allowed = 2.5 / drawn.total() ** 0.5
+    assert all(abs(drawn[year] / drawn.total() - rows / years.total()) < allowed for year, rows in years.items())
+
+
+def test_hour_and_place_matter_more_to_a_forest_than_the_month(rows_of):
+    positions = {row["feature"]: row["position"] for row in rows_of("forest_feature_importance")}
+    assert max(positions[name] for name in ("hour", "latitude", "longitude")) < positions["month"]
+
+
+@pytest.mark.parametrize(("model", "least_gain"), LEAST_GAINS.items())
+def test_an_exported_model_guesses_as_it_did_before_saving(rows_of, splits, model, least_gain):
+    rows = [row for row in rows_of("export_portable_models") if row["model"] == model]
+    assert len(rows) == len(splits) and all(row["fitted_category"] == row[PREDICTED] for row in rows)
+    assert gain_over_majority(rows) > least_gain
+
+
+def test_the_whole_training_stage_searches_the_full_grids(spark, small_data):
+    results = dicts(queries.train_and_compare_models(spark, small_data))
+    assert sorted(result["model"] for result in results) == sorted(LEAST_GAINS)
+    for result in results:
+        assert json.loads(result["best_params"]) in DEFAULT_SETTINGS.grids[result["model"]]
+        assert result["train_rows"] + result["test_rows"] == result["feature_rows"] and result["weighted_f1"] > 0.2
+
+
+def test_synthetic_rows_lie_between_near_neighbors_and_even_out_the_labels(spark, small_data):
+    labelled = queries.feature_rows(spark, small_data)
+    twins = labelled.where("row_id % 40 = 0")
+    twins = twins.withColumn("row_id", F.expr("explode(sequence(-8 * row_id, 7 - 8 * row_id))"))
+    labelled = labelled.union(twins)
+    rows, numbers = {row["row_id"]: row for row in dicts(labelled)}, features.STANDARD_FEATURES.numeric
+    values = {key: np.array([row[name] for name in numbers], float) for key, row in rows.items()}
+    deviations = np.std(list(values.values()), axis=0, ddof=1)
+    sizes = Counter(row["label_raw"] for row in rows.values())
+    alike = {label: np.array([values[key] for key in rows if rows[key]["label_raw"] == label]) for label in sizes}
+
+    made = dicts(synthetic_rows(labelled, 42))
+    assert set((sizes + Counter(row["label_raw"] for row in made)).values()) == {max(sizes.values())}
+    for row in made:
+        source, neighbor = values[row["row_id"]], values[row["neighbor_id"]]
+        assert row["neighbor_id"] != row["row_id"] and rows[row["neighbor_id"]]["label_raw"] == row["label_raw"]
+        assert [row[name] for name in numbers] == pytest.approx(source + row["gap"] * (neighbor - source))
+        fifth = np.sort(np.linalg.norm((alike[row["label_raw"]] - source) / deviations, axis=1))[5]
+        assert np.linalg.norm((neighbor - source) / deviations) <= fifth + 1e-9
+
+    copies = Counter(row["row_id"] for row in made)
+    assert all(np.ptp([copies[key] for key in rows if rows[key]["label_raw"] == label]) <= 1 for label in sizes)
+    assert np.abs(np.sort([row["gap"] for row in made]) - np.linspace(0, 1, len(made))).max() < 2.5 / len(made) ** 0.5
+    assert_same_rows(dicts(synthetic_rows(labelled.repartition(5), 42)), made)
+
+
 def test_the_only_telling_feature_is_the_most_important(spark, tmp_path):
     rows = [
         incident(n, police_district="abc"[n % 3], incident_category="xyz"[n % 3], incident_year=2018 + n % 5)
