@@ -5,7 +5,7 @@ incident, and Spark prunes the scan to its columns. For several reports the tall
 and the same functions then run on that small table.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,10 +21,7 @@ from beatbook.sources.scratch import materialize
 TOP_CATEGORIES = 10
 TOP_NEIGHBORHOODS = 15
 
-_MEASURES = ("incident_count", "resolved", "latitudes", "longitudes")
-
-# Up to this many summed tallies, a report is finished in the task that writes its file, without further shuffles.
-_FEW_TALLIES = 100_000
+MEASURES = ("incident_count", "resolved", "latitudes", "longitudes")
 
 
 def incident_tallies(clean: DataFrame) -> DataFrame:
@@ -186,23 +183,35 @@ HEADLINES = Report(
 
 REPORTS = (CATEGORIES, HOURS, WEEKDAYS, DISTRICTS, MONTHS, RESOLUTIONS, NEIGHBORHOODS, HEATMAP, HEADLINES)
 
+_GRAINS = sorted({report.grain for report in REPORTS})
+_KEYS = sorted({column for grain in _GRAINS for column in grain})
+
+
+def build_reports(clean: DataFrame) -> dict[str, DataFrame]:
+    """The standard reports by name, all from one scan of ``clean``."""
+    return reports_from_sums(materialize(sum_tallies(incident_tallies(clean)), "tallies"))
+
+
+def sum_tallies(tallies: DataFrame) -> DataFrame:
+    """The tallies added up at the grain of each report. ``left_out`` has a bit for each key that a row ignores."""
+    return tallies.groupingSets(_GRAINS, *_KEYS).agg(F.grouping_id().alias("left_out"), *_sums())
 
-def build_reports(clean: DataFrame, reports: Iterable[Report] = REPORTS) -> dict[str, DataFrame]:
-    """Several reports by name, all from one scan of ``clean``."""
-    reports = list(reports)
-    grains = sorted({report.grain for report in reports})
-    columns = sorted({column for grain in grains for column in grain})
-    summed = (
-        incident_tallies(clean)
-        .groupingSets(grains, *columns)
-        .agg(F.grouping_id().alias("left_out"), *(F.sum(measure).alias(measure) for measure in _MEASURES))
-    )
-    summed = materialize(summed, "tallies")
-    if summed.count() <= _FEW_TALLIES:
-        summed = summed.coalesce(1)
+
+def add_sums(sums: DataFrame, difference: DataFrame) -> DataFrame:
+    """Two results of :func:`sum_tallies` added up, without the groups that are left with no incident."""
+    return sums.unionByName(difference).groupBy(*_KEYS, "left_out").agg(*_sums()).where("incident_count > 0")
+
+
+def reports_from_sums(sums: DataFrame) -> dict[str, DataFrame]:
+    """The standard reports by name, from a stored result of :func:`sum_tallies`."""
+    sums = sums.withColumns({name: F.col(name).cast("double") for name in ("latitudes", "longitudes")})
 
     def tallies_at(grain: tuple[str, ...]) -> DataFrame:
-        left_out = sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in grain)
-        return summed.where(f"left_out = {left_out}")
+        left_out = sum(1 << bit for bit, column in enumerate(reversed(_KEYS)) if column not in grain)
+        return sums.where(f"left_out = {left_out}")
+
+    return {report.name: report.build(tallies_at(report.grain)) for report in REPORTS}
+
 
-    return {report.name: report.build(tallies_at(report.grain)) for report in reports}
+def _sums() -> list[Column]:
+    return [F.sum(measure).alias(measure) for measure in MEASURES]

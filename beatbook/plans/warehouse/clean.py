@@ -1,5 +1,6 @@
 """The clean table: incidents that have a category and a position, with their times as clock values."""
 
+import json
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -9,13 +10,21 @@ from pyspark.sql.types import StructType
 
 from beatbook import schemas
 from beatbook.functions import epoch, parsing
+from beatbook.plans.warehouse.layout import PARTITION_COLUMN, STORED, arranged
+from beatbook.sources import filesystem
 from beatbook.sources.catalog import Database
 from beatbook.sources.datasets import read_dataset
+from beatbook.sources.versioned import VersionedTable
 
 RAW_TABLE = "incidents_raw"
+# Spark moves a table's partition column to the end, so readers get a view with the columns in their declared order.
+CLEAN_STORAGE = "incidents_clean_by_year"
 CLEAN_TABLE = "incidents_clean"
 SUMMARY_VIEW = "category_summary"
 
+# This file among the clean table's names the updatable copy that it was made from, and the copy's version.
+_SOURCE_FILE = "_source.json"
+
 IS_CLEAN = "incident_category IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL"
 
 # Rolled up from one row per category and district, which makes the number of districts a plain count.
@@ -84,20 +93,70 @@ def rebuild_clean_table(database: Database, raw_folder: str, layout: str = "mill
 
 
 def replace_clean_table(database: Database, clean: DataFrame) -> None:
-    """Store ``clean`` as the clean table, with the summary view on it."""
-    database.replace_table(CLEAN_TABLE, clean)
-    _define_summary_view(database)
+    """Store ``clean`` as the clean table, laid out for filtered reads, with the summary view on it."""
+    database.replace_table(CLEAN_STORAGE, arranged(clean), PARTITION_COLUMN)
+    _define_views(database)
+
+
+def follow_stored_copy(database: Database, incidents: VersionedTable) -> None:
+    """Bring the clean table up to the present version of an updatable copy of the raw rows.
+
+    If it was made from an earlier version, only the years that have gained or lost a row since are rewritten.
+    """
+    spark, marker = database.spark, f"{database.folder}/{CLEAN_STORAGE}/{_SOURCE_FILE}"
+    copy, rows = filesystem.absolute(spark, incidents.folder), clean_from_raw(incidents.read().drop("update_id"))
+    source = json.loads(filesystem.read_text(spark, marker) or "{}")
+    changed = incidents.written_after(source["version"]) if source.get("copy") == copy else None
+    if changed is None:
+        replace_clean_table(database, rows)
+    else:
+        _register(database)
+        replaced = incidents.read(before=source["version"] + 1, keys=changed)
+        years = [year for (year,) in changed.union(replaced).select(PARTITION_COLUMN).distinct().collect()]
+        rows = arranged(rows.where(F.col(PARTITION_COLUMN).isin(years)))
+        database.replace_partitions(CLEAN_STORAGE, rows, PARTITION_COLUMN, years)
+    filesystem.write_text(spark, marker, json.dumps({"copy": copy, "version": incidents.version()}))
+
+
+def read_clean_table(database: Database) -> DataFrame:
+    """The rows of the stored clean table."""
+    _register(database)
+    return database.read(CLEAN_TABLE)
+
+
+def read_clean_storage(database: Database) -> DataFrame:
+    """The clean table as it is laid out for lookups."""
+    _register(database)
+    return database.read(CLEAN_STORAGE)
 
 
 def read_summary_view(database: Database) -> DataFrame:
-    """The summary view of the stored clean table. A catalog without a metastore needs it defined in each session."""
-    if not database.has(SUMMARY_VIEW):
-        database.recover(CLEAN_TABLE)
-        _define_summary_view(database)
+    """The summary view of the stored clean table."""
+    _register(database)
     return database.read(SUMMARY_VIEW)
 
 
-def _define_summary_view(database: Database) -> None:
+def count_by_layer(database: Database) -> DataFrame:
+    """Each category's rows in the raw table, the clean table and the view, and the warehouse its clean files lie in."""
+    category = "incident_category"
+    view = read_summary_view(database).selectExpr(category, "total_incidents AS view_rows")
+    raw = database.read(RAW_TABLE).groupBy(category).agg(F.count("*").alias("raw_rows"))
+    warehouse = F.regexp_extract(F.min("_metadata.file_path"), f".*/([^/]+)/{CLEAN_STORAGE}/", 1).alias("folder")
+    clean = database.read(CLEAN_STORAGE).groupBy(category).agg(F.count("*").alias("clean_rows"), warehouse)
+    layers = raw.join(clean, category, "left").join(view, category, "left").fillna(0, ["clean_rows"])
+    return layers.select(category, "raw_rows", "clean_rows", "view_rows", "folder")
+
+
+def _register(database: Database) -> None:
+    """A catalog without a metastore needs the table and its views declared in each session."""
+    if not database.has(SUMMARY_VIEW):
+        database.recover(CLEAN_STORAGE, STORED, PARTITION_COLUMN)
+        _define_views(database)
+
+
+def _define_views(database: Database) -> None:
+    columns = ", ".join(schemas.CLEAN.names)
+    database.replace_view(CLEAN_TABLE, f"SELECT {columns} FROM {database.qualified(CLEAN_STORAGE)}")
     database.replace_view(SUMMARY_VIEW, _SUMMARY_QUERY.format(clean_table=database.qualified(CLEAN_TABLE)))
 
 

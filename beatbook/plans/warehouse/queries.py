@@ -1,24 +1,32 @@
 """Named warehouse queries. They build their tables in a scratch database and return what they read back."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from beatbook.plans.warehouse import clean, dimensions
+from beatbook.plans.ingest.export import export_raw
+from beatbook.plans.warehouse import clean, dimensions, history
+from beatbook.plans.warehouse.layout import Lookup, look_up
 from beatbook.plans.workspace import Workspace
+from beatbook.sources.catalog import Database
 from beatbook.sources.datasets import dataset_path, read_dataset
+from beatbook.sources.scratch import materialize, new_folder
+from beatbook.sources.versioned import VersionedTable
 
 
 def build_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table, built from an external table over the raw files."""
     database = Workspace.scratch(spark).database
     clean.rebuild_clean_table(database, dataset_path(data_dir, "incidents_raw"))
-    return database.read(clean.CLEAN_TABLE)
+    return clean.read_clean_table(database)
 
 
 def build_clean_table_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table, built from raw files that hold times and the online flag as text."""
     database = Workspace.scratch(spark).database
     clean.rebuild_clean_table(database, dataset_path(data_dir, "incidents_raw_text"), layout="text")
-    return database.read(clean.CLEAN_TABLE)
+    return clean.read_clean_table(database)
 
 
 def category_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +39,39 @@ def build_dimension_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     database = Workspace.scratch(spark).database
     dimensions.rebuild_star_schema(read_dataset(spark, data_dir, "incidents_raw"), database)
     return database.read(dimensions.FACT_TABLE).select("row_id", *(d.id_column for d in dimensions.DIMENSIONS))
+
+
+def filtered_incident_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One lookup each by year, category, district, period and map area, served from the stored clean table."""
+    lookups = {
+        "year": Lookup(year=2023),
+        "category": Lookup(category="Break-In"),
+        "district": Lookup(district="Gullhaven"),
+        "period": Lookup(period=(datetime(2022, 3, 1), datetime(2022, 4, 1))),
+        "area": Lookup(latitudes=(37.43, 37.45), longitudes=(-123.16, -123.13)),
+    }
+    database = Workspace.scratch(spark).database
+    clean.rebuild_clean_table(database, dataset_path(data_dir, "incidents_raw"))
+    return look_up(clean.read_clean_storage(database), lookups)
+
+
+def rebuild_in_new_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one database holds, and where, when built from the typed table and then from the raw one in a new folder."""
+    workspace = Workspace.scratch(spark)
+    export_raw(read_dataset(spark, data_dir, "incidents_typed"), workspace.raw_folder)
+
+    def build(run: int, warehouse: str, raw_folder: str) -> DataFrame:
+        database = Database.open(spark, workspace.database_name, f"{workspace.root}/{warehouse}", relocate=True)
+        clean.rebuild_clean_table(database, raw_folder)
+        return materialize(clean.count_by_layer(database).select(F.lit(run).alias("run"), "*"), "layers")
+
+    first = build(1, "first", workspace.raw_folder)
+    return first.union(build(2, "second", dataset_path(data_dir, "incidents_raw")))
+
+
+def incident_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct version of every incident with the span in which it held, as stored in the history table."""
+    table = VersionedTable(spark, new_folder(spark, "history"), history.HISTORY)
+    raw, updates = (read_dataset(spark, data_dir, name) for name in ("incidents_raw", "incident_updates"))
+    table.replace(history.build_history(raw, updates))
+    return table.read()
