@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook import schemas
 from beatbook.ml.naive_bayes import MultinomialBayes
 from beatbook.plans import refresh
+from beatbook.plans.incremental import IncrementalRefresh
 from beatbook.plans.ingest import export, updates
 from beatbook.plans.ingest.job import run_ingest
 from beatbook.plans.ingest.load import ConstraintError
@@ -24,8 +25,10 @@ from beatbook.plans.workspace import Workspace
 from beatbook.registry import named_queries
 from beatbook.session import build_session
 from beatbook.sources import filesystem, jdbc
+from beatbook.sources.catalog import FolderConflictError
 from beatbook.sources.datasets import read_files, stream_files
 from beatbook.sources.deliveries import Delivery
+from beatbook.sources.literals import literal_table
 from beatbook.sources.scratch import discard_scratch
 from beatbook.streaming.tables import CleanTableJob, ScoringJob, TypedTableJob
 from beatbook.streaming.totals import DailyDistrictCountsJob, ResolutionRatesJob
@@ -70,11 +73,17 @@ def _import(workspace: Workspace, options: Namespace) -> None:
 
 
 def _update(workspace: Workspace, options: Namespace) -> None:
-    """Apply daily exports to a copy of the raw folder, and rebuild the clean table from that copy."""
+    """Apply daily exports to a copy of the raw folder, and bring the clean table up to that copy."""
     exports = read_files(workspace.spark, options.exports, schemas.UPDATES)
-    table = updates.open_stored_copy(export.read_raw(workspace.spark, workspace.raw_folder), options.copy)
+    table = updates.open_stored_copy(workspace.spark, workspace.raw_folder, options.copy)
     (updates.insert_unknown if options.insert_only else updates.merge_latest)(table, exports)
-    clean.replace_clean_table(workspace.database, clean.clean_from_raw(table.read().drop("update_id")))
+    clean.follow_stored_copy(workspace.database, table)
+
+
+def _catch_up(workspace: Workspace, options: Namespace) -> DataFrame:
+    """Carry each new whole month of exports through to the clean table and the published reports."""
+    exports = read_files(workspace.spark, options.exports, schemas.UPDATES)
+    return IncrementalRefresh(workspace, workspace.raw_folder).catch_up(exports)
 
 
 def _analyse(workspace: Workspace, options: Namespace) -> None:
@@ -104,13 +113,23 @@ def _inventory(workspace: Workspace, _: Namespace) -> DataFrame:
     return refresh.inventory(workspace)
 
 
+def _superseded(workspace: Workspace, _: Namespace) -> DataFrame:
+    """List the folders of replaced outputs, for a retention job to remove."""
+    folders = [(folder,) for folder in workspace.superseded_folders()]
+    return literal_table(workspace.spark, folders, schemas.schema_of(folder=schemas.TEXT))
+
+
 def _stream(workspace: Workspace, options: Namespace) -> DataFrame:
     """Keep a table current from Parquet files that arrive in a folder."""
-    spark, job_type = workspace.spark, _STREAMS[options.job]
-    model = [_model_folder(workspace, options)] if job_type is ScoringJob else []
-    job = job_type(spark, workspace.stream_folder(options.job), *model)
-    if isinstance(job, CleanTableJob):
+    spark, job_type, folder = workspace.spark, _STREAMS[options.job], workspace.stream_folder(options.job)
+    if job_type is CleanTableJob:
+        # Each full load starts the stream afresh, or the table would go on without that load's rows.
+        job = CleanTableJob(spark, f"{folder}/load-{filesystem.fingerprint(spark, workspace.raw_folder)}")
         job.seed(clean.clean_from_raw(export.read_raw(spark, workspace.raw_folder)))
+    elif job_type is ScoringJob:
+        job = ScoringJob(spark, folder, _model_folder(workspace, options))
+    else:
+        job = job_type(spark, folder)
     arrivals = stream_files(spark, filesystem.require(spark, options.input), job.input_schema)
     job.start(arrivals, options.every).awaitTermination()
     return job.read()
@@ -153,6 +172,7 @@ def _add_common_options(parser: ArgumentParser) -> None:
     add("--root", default=os.environ.get("BEATBOOK_ROOT", "output"), help="folder of all outputs (%(default)s)")
     add("--database", default=os.environ.get("BEATBOOK_DATABASE", "beatbook"), help="catalog database (%(default)s)")
     add("--metastore", action="store_true", help="keep the catalog in the cluster's Hive metastore")
+    add("--relocate", action="store_true", help="register the database anew if it belongs to another root")
     add("--conf", action="append", type=_spark_setting, default=[], metavar="NAME=VALUE", help="a Spark setting")
     add("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder instead of showing it")
     add("--show", type=int, default=50, metavar="ROWS", help="rows of the result to show (%(default)s)")
@@ -204,9 +224,11 @@ def build_parser() -> ArgumentParser:
 
     own = add("update", _update)
     own.add_argument("exports", help="Parquet file or folder of daily exports")
-    own.add_argument("copy", help="folder of the updatable copy; it is filled from the raw folder on first use")
+    own.add_argument("copy", help="folder of the updatable copy; each new load is copied there on first use")
     own.add_argument("--insert-only", action="store_true", help="add unknown rows, but ignore corrections")
 
+    add("catch-up", _catch_up).add_argument("exports", help="Parquet file or folder of whole months of exports")
+
     own = add("analyse", _analyse)
     source = own.add_mutually_exclusive_group()
     source.add_argument("--raw", metavar="FOLDER", help="a raw export other than the workspace's own")
@@ -217,6 +239,7 @@ def build_parser() -> ArgumentParser:
     add("score", _score, _add_model_options).add_argument("exports", help="Parquet file or folder of daily exports")
     add("publish", _publish, _add_publishing_options)
     add("inventory", _inventory)
+    add("superseded", _superseded)
 
     own = add("stream", _stream, _add_model_options)
     own.add_argument("job", choices=_STREAMS)
@@ -233,7 +256,7 @@ def build_parser() -> ArgumentParser:
 
 def run(spark: SparkSession, options: Namespace) -> None:
     """Carry out a parsed command in ``spark``, and show or save its result."""
-    result = options.command(Workspace(spark, options.root, options.database), options)
+    result = options.command(Workspace(spark, options.root, options.database, options.relocate), options)
     if result is None:
         return
     if options.save:
@@ -250,7 +273,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     with build_session(dict(options.conf), metastore=options.metastore) as spark:
         try:
             run(spark, options)
-        except (FileNotFoundError, ConstraintError, SettingsError) as error:
+        except (FileNotFoundError, ConstraintError, FolderConflictError, SettingsError) as error:
             log.error("%s", error)
             return 1
         finally:

@@ -84,6 +84,18 @@ def test_updates_reach_the_clean_table(command, folder):
     assert (counts["raw"], counts["clean"]) == (2, 1)
 
 
+def test_updates_and_streams_go_on_from_the_newest_load(command, folder):
+    exports = folder / "corrections"
+    write_parquet(exports / "1.parquet", [update(1, 9)], schemas.UPDATES)
+    for rows in (2, 5):
+        (folder / "load.csv").write_text(csv_text(map(fields, range(rows))))
+        command("ingest", folder / "load.csv", root="reloaded")
+        command("update", exports, folder / "reloaded-copy", root="reloaded")
+        assert as_counts(command("inventory", root="reloaded"))["clean"] == rows + 1
+        assert len(command("stream", "clean", exports, root="reloaded")) == rows + 1
+    assert len(command("superseded", root="reloaded")) == 6
+
+
 def test_a_database_table_is_imported_into_the_raw_folder(spark, command, folder, connection, monkeypatch):
     store_in_database(table_of(spark, map(typed_incident, range(9)), schemas.TYPED), connection)
     monkeypatch.setenv("BEATBOOK_JDBC_URL", connection.url)
