@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from beatbook.functions import epoch
 from beatbook.functions.measures import is_resolved, or_unknown, period_label
 from beatbook.operators import sketches
-from beatbook.operators.components import with_components
+from beatbook.operators.components import FINISH_EDGES, with_components
 from beatbook.operators.skew import salted_join
 from beatbook.plans.insights.breakdowns import ALL
 from beatbook.sources.scratch import materialize
@@ -35,7 +35,7 @@ def fold_cases(raw: DataFrame) -> DataFrame:
     )
 
 
-def link_cases(raw: DataFrame) -> DataFrame:
+def link_cases(raw: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
     """Each case with the group of cases that shared dispatch calls tie it to, directly or through others.
 
     The cases of a call are each linked to the call's lowest case rather than to one another, so a call that was
@@ -49,7 +49,7 @@ def link_cases(raw: DataFrame) -> DataFrame:
     shared = calls.groupBy("cad_number").agg(F.min("b").alias("a"), F.count("*").alias("cases")).where("cases > 1")
     links = salted_join(calls, shared, ["cad_number"])
 
-    return with_components(cases, links).selectExpr(
+    return with_components(cases, links, finish_edges).selectExpr(
         "node AS incident_number", "group_id", "group_size AS group_cases", "group_weight AS group_rows"
     )
 

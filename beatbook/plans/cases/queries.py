@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.plans.cases import delays, outcomes
+from beatbook.plans.cases import associations, delays, outcomes
 from beatbook.plans.warehouse.clean import read_clean
 from beatbook.sources.datasets import read_dataset
 
@@ -30,3 +30,8 @@ def report_delay_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of the reporting delay per district and year."""
     return delays.estimate_delay_percentiles(read_dataset(spark, data_dir, "incidents_raw"))
+
+
+def offence_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which offence categories occur together in one case, and how strongly some imply another."""
+    return associations.association_rules(read_dataset(spark, data_dir, "incidents_raw"))

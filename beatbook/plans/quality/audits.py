@@ -83,22 +83,28 @@ def contradicted_calendar_columns(raw: DataFrame) -> DataFrame:
     """For the published year, weekday, date and time of day: the rows in which the datetime says otherwise.
 
     The reports take year and weekday as published but month and hour from the datetime, so these rows are the ones
-    they may book in the wrong period. Times are compared to the minute, and only where both sides are filled.
+    they may book in the wrong period. Times are compared to the minute, and only where both sides are filled. A
+    weekday is read in any case and cut to three letters or more. Every spelling but the publisher's own counts in
+    ``misspelled_rows``, and one that names no day is not compared.
     """
     day = epoch.calendar_date("incident_datetime")
     minute = f"pmod(incident_datetime, {epoch.MS_PER_DAY}) DIV {epoch.MS_PER_MINUTE}"
+    numbers = {name[:size].lower(): number for number, name in enumerate(WEEKDAY_NAMES) for size in range(3, 10)}
+    numbers = F.map_from_arrays(array_literal(numbers, "string"), array_literal(numbers.values(), "int"))
     differs = {
         "incident_year": F.col("incident_year") != F.year(day),
-        "incident_day_of_week": F.col("incident_day_of_week") != array_literal(WEEKDAY_NAMES, "string")[F.weekday(day)],
+        "incident_day_of_week": F.try_element_at(numbers, F.lower(F.trim("incident_day_of_week"))) != F.weekday(day),
         "incident_date": epoch.calendar_date("incident_date") != day,
         "incident_time": F.expr(f"incident_time DIV {epoch.MS_PER_MINUTE} != {minute}"),
     }
     tallies = ", ".join(
         f"struct('{name}' AS column_name, count({name}) AS compared_rows, count_if({name}) AS mismatched_rows,"
-        f" min(if({name}, row_id, NULL)) AS first_row_id)"
+        f" min(if({name}, row_id, NULL)) AS first_row_id,"
+        f" {'count_if(misspelled)' if name == 'incident_day_of_week' else '0L'} AS misspelled_rows)"
         for name in differs
     )
-    return raw.withColumns(differs).selectExpr(f"inline(array({tallies}))")
+    misspelled = ~F.col("incident_day_of_week").isin(*WEEKDAY_NAMES)
+    return raw.withColumns(differs | {"misspelled": misspelled}).selectExpr(f"inline(array({tallies}))")
 
 
 def corrected_columns(stored: DataFrame, updates: DataFrame) -> DataFrame:

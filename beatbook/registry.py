@@ -8,9 +8,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatbook.plans import refresh
+from beatbook.plans import incremental, refresh
 from beatbook.plans.cases import queries as cases
 from beatbook.plans.dashboard import queries as dashboard
+from beatbook.plans.demand import queries as demand
 from beatbook.plans.ingest import queries as ingest
 from beatbook.plans.insights import queries as insights
 from beatbook.plans.places import queries as places
@@ -21,19 +22,19 @@ from beatbook.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_QUERY_MODULES = (ingest, quality, warehouse, insights, cases, places, training, dashboard, streaming)
+_QUERY_MODULES = (ingest, quality, warehouse, insights, cases, places, demand, training, dashboard, streaming)
 _USES = re.compile(r"^-- uses: (.*)$", re.MULTILINE)
 
 
 def named_queries() -> dict[str, Query]:
-    """The public functions of the ``queries`` modules, and the full refresh."""
+    """The public functions of the ``queries`` modules, and the two refreshes."""
     found = {
         name: function
         for module in _QUERY_MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
-    return found | {"full_refresh": refresh.full_refresh}
+    return found | {"full_refresh": refresh.full_refresh, "incremental_refresh": incremental.incremental_refresh}
 
 
 @cache

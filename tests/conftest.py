@@ -35,6 +35,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to run the tests on sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -2,7 +2,11 @@
 
 import pytest
 
+from beatbook.plans.cases.outcomes import link_cases
+from beatbook.plans.places.hotspots import merge_dense_cells
+from beatbook.plans.warehouse.clean import read_clean
 from beatbook.registry import equivalent_sql, named_queries, sql_files
+from beatbook.sources.datasets import read_dataset
 from tests.compare import assert_same_table, duckdb_result, running
 
 QUERIES_WITH_SQL = [name for name in named_queries() if name in sql_files()]
@@ -30,6 +34,15 @@ def test_query_matches_its_sql(results, data_dir, empty_data, name):
         assert_same_table(results[name].result(), duckdb_result(data_dir, equivalent_sql(name)))
 
 
+def test_groups_found_by_contraction_alone_match_their_sql(spark, small_data):
+    found = {
+        "linked_cases": link_cases(read_dataset(spark, small_data, "incidents_raw"), finish_edges=0),
+        "hotspot_clusters": merge_dense_cells(read_clean(spark, small_data), finish_edges=0),
+    }
+    for name, rows in found.items():
+        assert_same_table(rows.toArrow(), duckdb_result(small_data, equivalent_sql(name)))
+
+
 def test_every_sql_file_is_in_use():
     statements = "".join(map(equivalent_sql, QUERIES_WITH_SQL))
     assert [name for name in sql_files() if f"{name} AS (" not in statements] == []
