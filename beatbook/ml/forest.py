@@ -13,8 +13,9 @@ from beatbook.schemas import BIGINT, DOUBLE, INT, schema_of
 from beatbook.sources.literals import literal_table
 from beatbook.sources.scratch import cached
 
-# A growing forest is held by the JVM that submits its jobs; this is what one of 200 deep trees is allowed there.
-_HEAP_PER_FIT = 2 * 2**30
+# A growing forest is held by the JVM that submits its jobs. It is allowed this much there, and this much per node.
+_HEAP_PER_FIT = 2**28
+_HEAP_PER_NODE = 300
 
 _OUTCOMES = schema_of(grid_point=INT, fold=INT, label=INT, prediction=DOUBLE, row_count=BIGINT)
 
@@ -49,9 +50,10 @@ class RandomForest(Classifier):
             guesses = self._grow(rows, grid[number]).setRawPredictionCol("").setProbabilityCol("").transform(held_out)
             return [(number, fold, *outcome) for outcome in guesses.groupBy("label", "prediction").count().collect()]
 
-        longest_first = sorted(range(len(grid)), key=lambda n: -grid[n]["num_trees"] * 2 ** (grid[n]["max_depth"] / 3))
+        nodes = [_most_nodes(point, training.encoder.row_count) for point in grid]
+        largest_first = sorted(range(len(grid)), key=lambda number: (-grid[number]["max_depth"], -nodes[number]))
         with cached(self._input(training)) as rows, cached(held_out):
-            trials = map_concurrently(spark, trial, longest_first, _affordable_fits(spark))
+            trials = map_concurrently(spark, trial, largest_first, _affordable_fits(spark, max(nodes)))
         return [outcome for outcomes in trials for outcome in outcomes]
 
     def _input(self, training: TrainingSet) -> DataFrame:
@@ -90,6 +92,10 @@ def feature_importances(model: PipelineModel, encoder: Encoder) -> dict[str, flo
     return shares if any(shares.values()) else dict.fromkeys(shares, 1 / len(shares))
 
 
-def _affordable_fits(spark: SparkSession) -> int:
+def _most_nodes(point: GridPoint, rows: int) -> int:
+    return point["num_trees"] * min(2 ** (point["max_depth"] + 1), rows // 2)
+
+
+def _affordable_fits(spark: SparkSession, nodes: int) -> int:
     heap = spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    return max(1, min(DEFAULT_JOBS, heap // _HEAP_PER_FIT))
+    return max(1, min(DEFAULT_JOBS, heap // (_HEAP_PER_FIT + nodes * _HEAP_PER_NODE)))

@@ -20,7 +20,8 @@ def fold_cases(raw: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.countDistinct("incident_id").alias("report_count"),
-            F.countDistinct("incident_category").alias("category_count"),
+            # Categories are few. A second distinct count would make Spark triple the rows.
+            F.size(F.collect_set("incident_category")).cast("bigint").alias("category_count"),
             F.min("report_datetime").alias("first_reported"),
             F.max("report_datetime").alias("last_reported"),
             F.max_by("resolution", F.struct("report_datetime", "row_id")).alias("latest_resolution"),

@@ -47,8 +47,10 @@ def refreshed(command, folder, small_data) -> dict[str, int]:
     return as_counts(command("refresh", folder / "inbox", "--quick"))
 
 
-def test_a_refresh_from_files_equals_one_from_the_table_of_their_contents(spark, small_data, refreshed):
-    assert refreshed == dict(tuples(full_refresh(spark, small_data)))
+def test_a_refresh_from_files_equals_one_from_the_table_of_their_contents(spark, small_data, refreshed, caplog):
+    with caplog.at_level(logging.INFO, "beatbook"):
+        assert refreshed == dict(tuples(full_refresh(spark, small_data)))
+    assert caplog.text.count("mean weighted F1") == 27 + 27 + 5
     assert len(refreshed) == 17 and all(refreshed.values())
     assert refreshed["typed"] == refreshed["raw"] > refreshed["clean"]
     assert [refreshed[name] for name in ("models", "ml_metrics", "ml_predictions", "dataset_features")] == [3, 3, 15, 8]

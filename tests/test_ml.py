@@ -142,7 +142,7 @@ def test_a_forest_ignores_layout_cores_and_concurrent_fits(spark, monkeypatch):
     grid, boards = grid_of(num_trees=(3, 4), max_depth=(4,), max_bins=(8,)), []
     for cores, fits in ((1, 1), (64, 8)):
         monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
-        monkeypatch.setattr(forest, "_affordable_fits", lambda _, fits=fits: fits)
+        monkeypatch.setattr(forest, "_affordable_fits", lambda *_, fits=fits: fits)
         rows = spark.range(0, 130_000, 1, fits).selectExpr("id", *noise, "5 constant", "'p' area", "id % 2 fold")
         boards.append(cross_validate(forest.RandomForest(seed=1), rows, FEATURES, grid, 2))
     assert boards[0] == boards[1]
