@@ -8,12 +8,13 @@ from typing import ClassVar, NamedTuple
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import IndexToString
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.concurrency import map_concurrently
 from beatbook.ml.encoding import Encoder, FeatureSet, FoldEncoders, Scaling, fit_encoder
 from beatbook.ml.evaluation import count_outcomes
+from beatbook.sources import filesystem
 
 GridPoint = dict[str, float]
 Grid = Sequence[GridPoint]
@@ -101,4 +102,5 @@ def labels_of(model: PipelineModel) -> list[str]:
 
 def save_model(model: PipelineModel, folder: str) -> None:
     """Store a model with all its stages, in place of the one in ``folder``."""
-    model.write().overwrite().save(folder)
+    with filesystem.replacing(SparkSession.active(), folder) as incoming:
+        model.save(incoming)

@@ -27,6 +27,7 @@ from beatbook.ml import linear
 from beatbook.ml.classifier import Classifier, Folds, Grid, GridPoint, TrainingSet
 from beatbook.ml.encoding import Encoder
 from beatbook.ml.linear import FoldModels, Rows, matrix_of
+from beatbook.operators.partitioning import spread
 from beatbook.shipping import ship_with_tasks
 from beatbook.sources.scratch import cached
 
@@ -133,7 +134,7 @@ def fit_folds(rows: DataFrame, whole: Encoder, without: Mapping[int, Encoder], g
     def is_open(problem: _Problem) -> bool:
         return any(problem.result(point) is None for point in grid if point["reg_param"] == problem.reg_param)
 
-    with cached(linear.unscaled(rows, whole).mapInArrow(_pack, "block binary")) as blocks:
+    with cached(linear.unscaled(spread(rows, *rows.columns), whole).mapInArrow(_pack, "block binary")) as blocks:
         open_problems = list(problems.values())
         while open_problems:
             for position, sums in _step_sums(blocks, whole, open_problems).collect():

@@ -109,3 +109,12 @@ def incoming(spark: SparkSession, folder: str) -> Iterator[str]:
     finally:
         file_system, unfinished = hadoop_path(spark, path)
         file_system.delete(unfinished, True)
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new path to write, which takes the place of ``folder`` only if the block succeeds."""
+    with incoming(spark, folder) as path:
+        yield path
+        set_aside(spark, folder)
+        rename(spark, path, folder)

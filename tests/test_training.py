@@ -86,12 +86,12 @@ def test_tuned_support_vectors_beat_the_majority(guesses_of):
 
 
 def test_a_forest_tuned_on_a_small_grid_beats_the_majority(spark, medium_data, monkeypatch):
-    grid = grid_of(num_trees=(10, 20), max_depth=(1, 8), max_bins=(32,))
+    grid = grid_of(num_trees=(50,), max_depth=(1, 10), max_bins=(16, 32))
     monkeypatch.setitem(DEFAULT_SETTINGS.grids, "random_forest", grid)
     guesses = queries.tune_random_forest(spark, medium_data)
     assert guesses.dtypes[4:] == [("num_trees", "int"), ("max_depth", "int"), ("max_bins", "int")]
     rows = dicts(guesses)
-    assert {row["max_depth"] for row in rows} == {8} and gain_over_majority(rows) > 0.15
+    assert {row["max_depth"] for row in rows} == {10} and gain_over_majority(rows) > 0.15
 
 
 def test_both_forests_of_the_feature_trial_beat_the_majority(guesses_of):
