@@ -5,6 +5,7 @@ substrings that end there probe the sorted keys of the pieces, and one maximum o
 backpointer. The ids equal those of the ``sentencepiece`` library, which here only normalises the text.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -25,6 +26,8 @@ _EMPTY_HASH = 1
 _MATRIX_CELLS = 2**18
 # Longer words seldom have the same length, so they are padded into one matrix for each power of two.
 _EXACT_LENGTHS = 16
+# A step over a matrix takes as long as this many words' steps in a plain loop.
+_FEW_WORDS = 16
 # A byte that is no valid UTF-8 is first read as a lone surrogate, and then shown as the replacement character.
 _BAD_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
@@ -115,7 +118,8 @@ class PieceEncoder:
             alike = np.flatnonzero(widths == width)
             for part in bounded_slices(widths[alike], _MATRIX_CELLS):
                 starts, ends = offsets[alike[part]], lengths[alike[part]]
-                pieces, sizes = self._search(characters.take(np.arange(ends.max())[:, None] + starts, mode="clip"))
+                matrix = characters.take(np.arange(ends.max())[:, None] + starts, mode="clip")
+                pieces, sizes = self._search(matrix) if len(starts) >= _FEW_WORDS else self._search_each(matrix)
                 word = np.arange(len(starts))
                 while len(word):
                     ending_here[starts[word] + ends - 1] = pieces[ends, word]
@@ -154,6 +158,25 @@ class PieceEncoder:
             word, start, hashes = word[alive], start[alive], hashes[alive]
         return pieces, sizes
 
+    def _search_each(self, characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`_search` word by word, so that a lone word of a million characters takes seconds, not minutes."""
+        model, steps, paths = self._model, self._model.steps, []
+        for word in (column.tobytes().decode("utf-32-le") for column in characters.T):
+            best, pieces, sizes = [0.0], [model.unknown], [0]
+            for end in range(1, len(word) + 1):
+                top, winner, size = -math.inf, model.unknown, 0
+                for start in range(max(0, end - self._longest), end):
+                    piece = model.pieces.get(word[start:end], model.unknown if start == end - 1 else None)
+                    if piece is None or best[start] + model.scores[piece] <= top:
+                        continue
+                    if steps is None or steps[pieces[start] * steps.width + piece]:
+                        top, winner, size = best[start] + model.scores[piece], piece, end - start
+                best.append(top)
+                pieces.append(winner)
+                sizes.append(size)
+            paths.append(np.array([pieces, sizes], np.int32))
+        return tuple(np.stack(paths, axis=2))
+
     def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         steps = self._model.steps
         if steps is None:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 ODD_TEXTS = [
@@ -69,6 +70,8 @@ def sample_texts(data_dir: str) -> list[str]:
 
 
 def tokenizer_file(name: str) -> Path:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to run the tests on public tokenizers")
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 

@@ -55,6 +55,11 @@ def test_the_public_bpe_model_is_matched_exactly(small_data):
     assert_like_the_library(tokenizer_file(SENTENCEPIECE).read_bytes(), texts)
 
 
+def test_words_of_any_length_are_matched_exactly():
+    texts = ["a" * 300_000, *jumbles(1, list("ACGT"), 40, 3_000)]
+    assert_like_the_library(tokenizer_file(SENTENCEPIECE).read_bytes(), texts)
+
+
 @pytest.mark.parametrize(("model_type", "byte_fallback"), list(product([UNIGRAM, BPE], [False, True])))
 def test_ties_and_unknown_characters_go_as_in_the_library(model_type, byte_fallback):
     for seed in range(8):
