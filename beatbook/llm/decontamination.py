@@ -1,6 +1,6 @@
 """Finding benchmark items in documents, even after edits.
 
-Texts are compared as sequences of words, without case, punctuation or layout. An item that may differ by ``k`` inserted,
+Texts are compared as word sequences, without case, punctuation or layout. An item that may differ by ``k`` inserted,
 deleted or replaced words is cut into ``k + 1`` pieces; ``k`` edits cannot touch them all, so every occurrence holds one
 piece exactly. The surroundings of each exact hit are then measured with the bit-parallel edit distance of Myers
 ("A fast bit-vector algorithm for approximate string matching based on dynamic programming", 1999).
@@ -106,7 +106,8 @@ class _Index(NamedTuple):
 
 
 def _item_blocks(items: DataFrame, block_characters: int) -> Iterator[list[tuple]]:
-    distinct = items.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).where("text != ''").distinct()
+    texts = items.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
+    distinct = texts.where("text != ''").distinct()
     block, size = [], 0
     for item_id, text in distinct.toLocalIterator():
         if block and size + len(text) > block_characters:

@@ -28,7 +28,7 @@ WITH RECURSIVE split AS (
     FROM split
     WHERE len(words) > 0
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS n_shingles FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+    SELECT doc_id, count(DISTINCT shingle) AS n_shingles FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
 ), shared AS (
     SELECT a.doc_id AS a, b.doc_id AS b, count(*) AS common
     FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id != b.doc_id
@@ -42,7 +42,8 @@ WITH RECURSIVE split AS (
     UNION
     SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
-FROM sizes JOIN reached USING (doc_id)
-GROUP BY doc_id, n_shingles
+SELECT doc_id, n_shingles, component_id, doc_id = component_id AS kept
+FROM documents
+JOIN sizes USING (doc_id)
+JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
 """

@@ -128,7 +128,7 @@ def _judged(
     )
     copied = (F.col("owners") >= owners) & (F.col("repositories") >= repositories)
     verdict = F.when(copied, "copied").when(F.col("placeholder"), "placeholder").otherwise("live")
-    secret = F.struct("start", "rank", "kind", "end", "value_start", "core", "digest", "repositories", "owners", "verdict")
+    secret = F.expr("struct(start, rank, kind, `end`, value_start, core, digest, repositories, owners, verdict)")
     in_order = F.transform(F.sort_array(F.collect_list(secret)), lambda found: found.dropFields("rank"))
     per_row = (
         sightings.join(ownership.withColumn("salt", F.explode("salt")), ["digest", "salt"])

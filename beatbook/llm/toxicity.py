@@ -88,6 +88,7 @@ def learn_lexicon(
     The examples are the labelled documents whose keys hash lowest. A term is a candidate if it is far commoner in the
     toxic ones. Near copies of one toxic text make all its rare words look so, hence the weights are fitted together,
     for the likelihood of the labels under :func:`with_toxicity`: a term gets none for what others already explain.
+    The fit runs in this process, on the counts of each example's 64 best evidenced candidates.
 
     Null keys, labels and texts teach nothing. Equal texts count once, as toxic if any of their labels says so. Without
     examples of both classes the result is ``seed``.

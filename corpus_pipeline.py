@@ -43,7 +43,8 @@ def redact_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each text into SentencePiece ids, and record whether decoding them restores it."""
-    return encode_pieces(docs, check_round_trip=True).select("doc_id", "lang", "source", "n_tokens", "ids", "round_trip")
+    encoded = encode_pieces(docs, check_round_trip=True)
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "ids", "round_trip")
 
 
 STAGES = [

@@ -46,7 +46,7 @@ def test_exactly_the_occurrences_within_budget_are_found(spark, block_characters
     draw = random.Random(1)
     items = [prose(draw, size, 6) for size in (4, 8, 9, 11, 12, 16, 23, 40, 70)] + [["wb"] * 13, ["wb", "wc"] * 9]
     texts = [
-        prose(draw, draw.randrange(15), 6) + edited(draw, item, draw.randrange(len(item) * 3 // 4)) + prose(draw, n % 9, 6)
+        prose(draw, n % 15, 6) + edited(draw, item, draw.randrange(len(item) * 3 // 4)) + prose(draw, n % 9, 6)
         for n, item in enumerate(items * 25)
     ]
     expected = [
@@ -66,7 +66,8 @@ def test_case_layout_and_length_do_not_hide_an_item(spark):
     disguised = QUESTION.upper().replace(" ", "!!\n ").replace("RIVER", "ＲＩ\N{SOFT HYPHEN}VER")
     texts = [disguised, "filler " * 400_000 + QUESTION, "前文東京は日本の首都ですか後文", QUESTION[:40], QUESTION[40:]]
     leaks = column(with_leaks(documents(spark, texts), benchmark(spark, [(1, QUESTION), (2, "東京は日本の首都ですか")])), "leaks")
-    assert [[(leak["item_id"], leak["distance"]) for leak in row] for row in leaks] == [[(1, 0)], [(1, 0)], [(2, 0)], [], []]
+    found = [[(leak["item_id"], leak["distance"]) for leak in row] for row in leaks]
+    assert found == [[(1, 0)], [(1, 0)], [(2, 0)], [], []]
 
 
 def test_odd_documents_and_items(spark):

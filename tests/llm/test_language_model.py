@@ -83,7 +83,8 @@ def test_expectation_maximisation_recovers_a_known_mixture():
 
 def test_null_and_repeated_keys_are_scored_even_without_training_text(spark):
     scores = dicts(score_corpus(documents(spark, ["a b", "a b", None], [1, 1, None]), F.lit(False)).scores)
-    assert sorted((row["n_tokens"], row["n_known"], row["score"]) for row in scores) == [(1, 0, 0), (3, 0, 0), (3, 0, 0)]
+    found = sorted((row["n_tokens"], row["n_known"], row["score"]) for row in scores)
+    assert found == [(1, 0, 0), (3, 0, 0), (3, 0, 0)]
 
 
 def test_the_model_predicts_held_out_documents_better_than_unigrams(spark, medium_data):

@@ -74,7 +74,7 @@ def test_signature_distances_are_binomial(shingles):
 
 
 def test_one_row_of_each_group_stays_even_with_null_and_repeated_keys(spark):
-    rows = [(1, "a"), (1, "a"), (2, "A"), (None, "a"), (2, "b"), (None, "c"), (None, "c"), (3, None), (3, None), (4, None)]
+    rows = [(1, "a"), (None, "c"), (3, None)] * 2 + [(2, "A"), (None, "a"), (2, "b"), (4, None)]
     keys, texts = map(list, zip(*rows, strict=True))
     kept = drop_near_duplicates(documents(spark, texts, keys, origin=texts, stays=keys))
     expected = [(1, "a"), (2, "b"), (3, None), (4, None), (None, "c")]

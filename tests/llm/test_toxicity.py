@@ -73,7 +73,7 @@ def test_a_new_stem_is_learnt_but_not_the_rare_words_of_near_copies(spark):
 def test_held_out_documents_are_classified_well(request, spark, data, least):
     data_dir = request.getfixturevalue(data)
     toxic = {row["doc_id"]: row["toxic"] for row in sample_table(data_dir, "labels")}
-    rows = [row for row in dicts(queries.toxicity_scores(spark, data_dir)) if row["held_out"] and row["doc_id"] in toxic]
+    rows = [row for row in dicts(queries.toxicity_scores(spark, data_dir).where("held_out")) if row["doc_id"] in toxic]
     caught = sum(row["predicted"] and toxic[row["doc_id"]] for row in rows)
     assert caught >= least * sum(toxic[row["doc_id"]] for row in rows)
     assert caught >= least * sum(row["predicted"] for row in rows)

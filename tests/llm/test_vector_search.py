@@ -1,3 +1,5 @@
+from operator import mul
+
 import numpy as np
 import pytest
 
@@ -10,7 +12,7 @@ VECTORS = "vec_id bigint, vector array<bigint>"
 def brute_force(rows: list[tuple], asked: list[tuple], k: int) -> list[tuple]:
     results = []
     for query_id, query in asked:
-        scored = [(-sum(a * b for a, b in zip(query, vector, strict=False)), key) for key, vector in rows if key != query_id]
+        scored = [(-sum(map(mul, query, vector)), key) for key, vector in rows if key != query_id]
         results += [(query_id, rank, key, -score) for rank, (score, key) in enumerate(sorted(scored)[:k], 1)]
     return sorted(results)
 
