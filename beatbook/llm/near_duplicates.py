@@ -69,11 +69,12 @@ def drop_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "t
 
 
 def signature_keys(nodes: DataFrame, scheme: Scheme) -> DataFrame:
-    """A ``key`` for each ``node``, chunk of its ``signature`` and choice of the chunk's symbols that may differ."""
-    chunks = nodes.select("node", F.posexplode("signature").alias("place", "chunk"))
+    """Each row with, in place of its ``signature``, a ``key`` for each chunk and choice of symbols that may differ."""
+    carried = nodes.drop("signature").columns
+    chunks = nodes.select(*carried, F.posexplode("signature").alias("place", "chunk"))
     masks = [F.lit(mask).cast("bigint") for mask in scheme.masks()]
     keys = [F.xxhash64("place", mask, F.col("chunk").bitwiseAND(mask)) for mask in masks]
-    return chunks.select("node", F.explode(F.array(*keys)).alias("key"))
+    return chunks.select(*carried, F.explode(F.array(*keys)).alias("key"))
 
 
 def _origin(key: str, text: str) -> Column:
@@ -106,7 +107,7 @@ def _grouped(
 
     labels = _connect(nodes, texts, scheme, Linker(scheme, shingle_words, threshold), tile_shingles)
     linked = nodes.join(labels, "node", "left").where("label IS NOT NULL OR copies > 1")
-    linked = stored(linked.select("set_high", "set_low", "origin", F.coalesce("label", "node").alias("label")), "linked")
+    linked = stored(linked.selectExpr("set_high", "set_low", "origin", "coalesce(label, node) AS label"), "linked")
     leaders = linked.groupBy("label").agg(F.min("origin").alias("leader"))
     led = _lookup(linked, leaders, ["label"]).select("set_high", "set_low", "leader")
     return _lookup(rows.drop("signature"), led, ["set_high", "set_low"], "left").select(
@@ -120,9 +121,9 @@ def _sketched(texts: DataFrame, scheme: Scheme, width: int) -> DataFrame:
     def sketch(batch: pa.LargeStringArray) -> dict:
         shingles, offsets = shingle_sets(batch, width)
         digests = b"".join(xxhash.xxh3_128_digest(shingles[start:stop]) for start, stop in pairwise(offsets.tolist()))
-        halves = np.frombuffer(digests, np.int64)
+        high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
         signatures = as_lists(scheme.sign(shingles, offsets).ravel(), np.arange(len(offsets)) * scheme.chunks)
-        return {"n_shingles": np.diff(offsets), "set_high": halves[::2], "set_low": halves[1::2], "signature": signatures}
+        return {"n_shingles": np.diff(offsets), "set_high": high, "set_low": low, "signature": signatures}
 
     added = "n_shingles bigint, set_high bigint, set_low bigint, signature array<bigint>"
     sketched = with_text_columns(texts, "text", added, lambda: sketch)
@@ -133,7 +134,7 @@ def _connect(nodes: DataFrame, texts: DataFrame, scheme: Scheme, linker: Linker,
     """A ``label`` for each ``node`` that has a link, equal exactly within a group."""
     keys = signature_keys(nodes, scheme)
     buckets = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("size")).where("size > 1")
-    entries = stored(salted_join(keys, stored(buckets, "buckets"), ["key"]), "entries")
+    entries = stored(salted_join(keys, stored(buckets, "buckets"), ["key"]).drop("key"), "entries")
 
     clusters = component_labels(entries.selectExpr("node AS a", "first AS b")).withColumnRenamed("label", "cluster")
     members = entries.groupBy("node").agg(F.sum("size").alias("centrality")).join(clusters, "node").join(nodes, "node")
@@ -155,12 +156,12 @@ def _connect(nodes: DataFrame, texts: DataFrame, scheme: Scheme, linker: Linker,
     if divided.isEmpty():
         return labels
     members = members.join(broadcast_if_few(divided), "cluster", "left_semi")
-    visits = _visits(members.select("node", "cluster", "weight"), labels, entries, tile_shingles)
+    visits = _visits(members.drop("text"), labels, scheme, tile_shingles)
     tiles = visits.join(members.select("node", "signature", "text"), "node")
     return component_labels(links.unionByName(_confirm(tiles, ["low_side", "high_side"], linker)))
 
 
-def _visits(members: DataFrame, labels: DataFrame, entries: DataFrame, tile_shingles: int) -> DataFrame:
+def _visits(members: DataFrame, labels: DataFrame, scheme: Scheme, tile_shingles: int) -> DataFrame:
     """The tiles (``low_side``, ``high_side``) in which each ``node`` meets the bucket mates it is not yet joined to.
 
     A side is a slice of one party. A large group is a party of its own, whose slices need not meet each other; the
@@ -170,17 +171,27 @@ def _visits(members: DataFrame, labels: DataFrame, entries: DataFrame, tile_shin
     large = members.groupBy("label").agg((F.sum("weight") > tile_shingles // 2).alias("large")).where("large")
     members = _lookup(members, large, ["label"], "left").withColumn("mixed", F.col("large").isNull())
     party = F.xxhash64("mixed", F.when(F.col("mixed"), F.col("cluster")).otherwise(F.col("label")))
-    members = stored(members.select("node", "label", "weight", "mixed", party.alias("party")), "parties")
+    members = stored(members.select("node", "label", "weight", "signature", "mixed", party.alias("party")), "parties")
     members = _lookup(members, members.groupBy("party").agg(_slices(tile_shingles // 2)), ["party"])
-    members = members.select("node", "label", "mixed", "party", F.xxhash64("party", _slice()).alias("side"))
-
-    entries = stored(entries.select("key", "node").join(members, "node"), "sides")
-    hosts = entries.groupBy("key", F.col("party").alias("host")).agg(
-        F.collect_set("side").alias("host_sides"), F.min("label").alias("lowest"), F.max("label").alias("highest")
+    members = members.withColumn("side", F.xxhash64("party", _slice())).drop("weight", "slices")
+
+    # A bucket's nodes travel together by side, so the join below has a row for each side rather than each node.
+    guests = signature_keys(members, scheme).groupBy("key", "party", "mixed", "side")
+    bounds = F.min("label").alias("lowest"), F.max("label").alias("highest")
+    guests = stored(guests.agg(F.collect_list(F.struct("node", "label")).alias("nodes"), *bounds), "guests")
+    hosts = guests.groupBy("key", F.col("party").alias("host")).agg(
+        F.collect_list("side").alias("sides"),
+        F.min("lowest").alias("host_lowest"),
+        F.max("highest").alias("host_highest"),
+    )
+    meetings = (
+        salted_join(guests, stored(hosts, "hosts"), ["key"])
+        .where("(mixed OR party != host) AND least(lowest, host_lowest) < greatest(highest, host_highest)")
+        .select("side", "nodes", F.explode("sides").alias("other"))
+        .groupBy("side", "other")
+        .agg(F.array_distinct(F.flatten(F.collect_set("nodes"))).alias("nodes"))
+        .select("side", "other", F.inline("nodes"))
     )
-    strangers = "(mixed OR party != host) AND (lowest != label OR highest != label)"
-    meetings = salted_join(entries, stored(hosts, "hosts"), ["key"]).where(strangers)
-    meetings = meetings.select("node", "label", "side", F.explode("host_sides").alias("other")).distinct()
     return meetings.select(
         F.least("side", "other").alias("low_side"),
         F.greatest("side", "other").alias("high_side"),
