@@ -132,7 +132,24 @@ def _sketched(texts: DataFrame, scheme: Scheme, width: int) -> DataFrame:
 
 def _connect(nodes: DataFrame, texts: DataFrame, scheme: Scheme, linker: Linker, tile_shingles: int) -> DataFrame:
     """A ``label`` for each ``node`` that has a link, equal exactly within a group."""
-    keys = signature_keys(nodes, scheme)
+    members = _cluster_members(nodes, texts, scheme)
+    hub = F.max_by("node", "centrality").alias("hub")
+    clusters = stored(members.groupBy("cluster").agg(_slices(tile_shingles), hub), "clusters")
+    links = _confirm(_first_tiles(members, clusters), ["cluster", "slice"], linker)
+    labels = stored(component_labels(links), "labels")
+
+    divided = clusters.where("slices > 1").select("cluster")
+    if divided.isEmpty():
+        return labels
+    members = members.join(broadcast_if_few(divided), "cluster", "left_semi")
+    visits = _visits(_with_sides(members.drop("text"), labels, tile_shingles // 2), scheme)
+    tiles = visits.join(members.select("node", "signature", "text"), "node")
+    return component_labels(links.unionByName(_confirm(tiles, ["low_side", "high_side"], linker)))
+
+
+def _cluster_members(nodes: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
+    """Each ``node`` that shares a key, with its ``cluster``, ``centrality``, ``weight``, ``signature`` and ``text``."""
+    keys = signature_keys(nodes.select("node", "signature"), scheme)
     buckets = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("size")).where("size > 1")
     entries = stored(salted_join(keys, stored(buckets, "buckets"), ["key"]).drop("key"), "entries")
 
@@ -141,40 +158,35 @@ def _connect(nodes: DataFrame, texts: DataFrame, scheme: Scheme, linker: Linker,
     weight = (F.col("n_shingles") + _NODE_WEIGHT).alias("weight")
     members = stored(members.select("node", "cluster", "centrality", weight, "origin", "signature"), "members")
     wanted = texts.join(broadcast_if_few(members.select("origin")), "origin", "left_semi").dropDuplicates(["origin"])
-    members = stored(members.join(wanted, "origin").drop("origin"), "texts")
+    return stored(members.join(wanted, "origin").drop("origin"), "texts")
 
-    hub = F.max_by("node", "centrality").alias("hub")
-    plans = stored(members.groupBy("cluster").agg(_slices(tile_shingles), hub), "clusters")
-    hubs = members.join(plans.where("slices > 1").select(F.col("hub").alias("node"), "slices"), "node")
-    hubs = hubs.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    dealt = _lookup(members, plans, ["cluster"]).where("slices = 1 OR node != hub").withColumn("slice", _slice())
-    tiles = dealt.drop("hub").unionByName(hubs).withColumns({"label": F.col("node"), "side": F.col("node")})
-    links = _confirm(tiles, ["cluster", "slice"], linker)
-    labels = stored(component_labels(links), "labels")
 
-    divided = plans.where("slices > 1").select("cluster")
-    if divided.isEmpty():
-        return labels
-    members = members.join(broadcast_if_few(divided), "cluster", "left_semi")
-    visits = _visits(members.drop("text"), labels, scheme, tile_shingles)
-    tiles = visits.join(members.select("node", "signature", "text"), "node")
-    return component_labels(links.unionByName(_confirm(tiles, ["low_side", "high_side"], linker)))
+def _first_tiles(members: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Each member in one ``slice`` of its cluster, and the cluster's hub in all of them."""
+    hubs = members.join(clusters.where("slices > 1").select(F.col("hub").alias("node"), "slices"), "node")
+    hubs = hubs.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    dealt = salted_join(members, broadcast_if_few(clusters), ["cluster"]).where("slices = 1 OR node != hub")
+    tiles = dealt.drop("hub").withColumn("slice", _slice()).unionByName(hubs)
+    return tiles.withColumns({"label": F.col("node"), "side": F.col("node")})
 
 
-def _visits(members: DataFrame, labels: DataFrame, scheme: Scheme, tile_shingles: int) -> DataFrame:
-    """The tiles (``low_side``, ``high_side``) in which each ``node`` meets the bucket mates it is not yet joined to.
+def _with_sides(members: DataFrame, labels: DataFrame, side_shingles: int) -> DataFrame:
+    """Add each member's ``label`` so far, its ``party``, and the ``side``: its slice of that party.
 
-    A side is a slice of one party. A large group is a party of its own, whose slices need not meet each other; the
-    small groups of a cluster form one mixed party.
+    A large group is a party of its own, whose slices need not meet each other. The small groups of a cluster form one
+    ``mixed`` party.
     """
     members = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    large = members.groupBy("label").agg((F.sum("weight") > tile_shingles // 2).alias("large")).where("large")
+    large = members.groupBy("label").agg((F.sum("weight") > side_shingles).alias("large")).where("large")
     members = _lookup(members, large, ["label"], "left").withColumn("mixed", F.col("large").isNull())
     party = F.xxhash64("mixed", F.when(F.col("mixed"), F.col("cluster")).otherwise(F.col("label")))
     members = stored(members.select("node", "label", "weight", "signature", "mixed", party.alias("party")), "parties")
-    members = _lookup(members, members.groupBy("party").agg(_slices(tile_shingles // 2)), ["party"])
-    members = members.withColumn("side", F.xxhash64("party", _slice())).drop("weight", "slices")
+    members = _lookup(members, members.groupBy("party").agg(_slices(side_shingles)), ["party"])
+    return members.withColumn("side", F.xxhash64("party", _slice())).drop("weight", "slices")
+
 
+def _visits(members: DataFrame, scheme: Scheme) -> DataFrame:
+    """The tiles (``low_side``, ``high_side``) in which each ``node`` meets the bucket mates it is not yet joined to."""
     # A bucket's nodes travel together by side, so the join below has a row for each side rather than each node.
     guests = signature_keys(members, scheme).groupBy("key", "party", "mixed", "side")
     bounds = F.min("label").alias("lowest"), F.max("label").alias("highest")
