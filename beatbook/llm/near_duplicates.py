@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from beatbook.llm.arrays import as_lists
 from beatbook.llm.batches import unused_name, with_text_columns
 from beatbook.llm.signatures import Linker, Scheme, shingle_sets
-from beatbook.llm.steps import broadcast_if_few, stored
+from beatbook.llm.steps import broadcast_if_few, shuffle_partitions, stored
 from beatbook.operators.components import component_labels
 from beatbook.operators.skew import salted_join
 
@@ -149,7 +149,9 @@ def _connect(nodes: DataFrame, texts: DataFrame, scheme: Scheme, linker: Linker,
 
 def _cluster_members(nodes: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
     """Each ``node`` that shares a key, with its ``cluster``, ``centrality``, ``weight``, ``signature`` and ``text``."""
-    keys = signature_keys(nodes.select("node", "signature"), scheme)
+    # The keys are many times the size of the signatures, so a scan's tasks would each get too many.
+    signatures = nodes.select("node", "signature").repartition(shuffle_partitions(nodes.sparkSession), "node")
+    keys = signature_keys(signatures, scheme)
     buckets = keys.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("size")).where("size > 1")
     entries = stored(salted_join(keys, stored(buckets, "buckets"), ["key"]).drop("key"), "entries")
 
