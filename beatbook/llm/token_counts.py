@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from beatbook.llm.arrays import run_totals
 from beatbook.llm.batches import with_text_columns
 from beatbook.llm.piece_model import PieceModel
-from beatbook.llm.vocabularies import SENTENCEPIECE, read_tokenizer
+from beatbook.llm.vocabularies import SENTENCEPIECE, once_per_worker, read_tokenizer
 from beatbook.llm.words import WordMemo, strings_of
 
 
@@ -24,8 +24,9 @@ def with_token_counts(docs: DataFrame, model_path: str | None = None, *, text: s
     Null and empty texts have 0, and begin and end ids are not counted. Every row stays, repeated or not, with its
     other columns; one already called ``n_tokens`` is replaced.
     """
-    model = docs.sparkSession.sparkContext.broadcast(read_tokenizer(model_path, SENTENCEPIECE))
-    return with_text_columns(docs, text, "n_tokens bigint", lambda: TokenCounter(PieceModel(model.value)))
+    serialized = read_tokenizer(model_path, SENTENCEPIECE)
+    counter = once_per_worker(docs.sparkSession, serialized, lambda model: TokenCounter(PieceModel(model)))
+    return with_text_columns(docs, text, "n_tokens bigint", counter)
 
 
 class TokenCounter:

@@ -28,7 +28,7 @@ from beatbook.llm.batches import text_slices
 from beatbook.llm.planes import PlaneCodec
 from beatbook.llm.steps import PACKED_ROWS, broadcast_if_few
 from beatbook.llm.text_encoder import TextEncoder
-from beatbook.llm.vocabularies import BYTE_BPE, read_tokenizer
+from beatbook.llm.vocabularies import BYTE_BPE, once_per_worker, read_tokenizer
 
 CHUNK_IDS = 65_536
 
@@ -59,11 +59,11 @@ def write_tokens(
     if chunk_ids <= 0 or chunk_ids % 8:
         raise ValueError("chunk_ids must be a positive multiple of 8")
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path, BYTE_BPE))
+    encoder = once_per_worker(spark, read_tokenizer(tokenizer_path, BYTE_BPE), TextEncoder)
     schema = to_arrow_schema(StructType.fromDDL(_SEGMENTS))
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, codec, written = TextEncoder(definition.value), PlaneCodec(plane_bits), 0
+        encode, codec, written = encoder(), PlaneCodec(plane_bits), 0
         for batch in batches:
             for rows, texts in text_slices(batch["text"]):
                 ids, offsets = encode(texts)
@@ -113,7 +113,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                 }
             )
 
-    return _placed_segments(spark, folder).mapInArrow(expand, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    columns = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+    return _placed_segments(spark, folder).mapInArrow(expand, columns)
 
 
 def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:

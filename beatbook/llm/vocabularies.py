@@ -1,13 +1,19 @@
 """Finding tokenizer files and handing them to the executors."""
 
 import os
+from collections.abc import Callable
 from pathlib import Path
+from typing import TypeVar
+
+from pyspark.sql import SparkSession
 
 BYTE_BPE = "byte_bpe_50k.json"
 SENTENCEPIECE = "piece_bpe_32k.model"
 
 MAX_FILE_BYTES = 64 * 2**20
 
+Built = TypeVar("Built")
+
 
 def read_tokenizer(path: str | None, default_name: str) -> bytes:
     """The tokenizer file at ``path``, or else ``default_name`` in ``$TOKENIZER_DIR``; small enough to broadcast."""
@@ -15,3 +21,19 @@ def read_tokenizer(path: str | None, default_name: str) -> bytes:
     if file.stat().st_size > MAX_FILE_BYTES:
         raise ValueError(f"{file} is too large for a tokenizer: over {MAX_FILE_BYTES:,} bytes")
     return file.read_bytes()
+
+
+def once_per_worker(spark: SparkSession, tokenizer: bytes, build: Callable[[bytes], Built]) -> Callable[[], Built]:
+    """A function for tasks that gives ``build(tokenizer)``.
+
+    A Python worker keeps a broadcast value between the tasks of a job. The result is left in that value, so later
+    tasks neither load the tokenizer again nor start with an empty memo of words.
+    """
+    shared = spark.sparkContext.broadcast({"tokenizer": tokenizer})
+
+    def built() -> Built:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["tokenizer"])
+        return shared.value["built"]
+
+    return built
