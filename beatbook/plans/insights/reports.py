@@ -5,7 +5,7 @@ incident, and Spark prunes the scan to its columns. For several reports the tall
 and the same functions then run on that small table.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -183,34 +183,37 @@ HEADLINES = Report(
 
 REPORTS = (CATEGORIES, HOURS, WEEKDAYS, DISTRICTS, MONTHS, RESOLUTIONS, NEIGHBORHOODS, HEATMAP, HEADLINES)
 
-_GRAINS = sorted({report.grain for report in REPORTS})
-_KEYS = sorted({column for grain in _GRAINS for column in grain})
 
+def build_reports(clean: DataFrame, reports: Iterable[Report] = REPORTS) -> dict[str, DataFrame]:
+    """Several reports by name, all from one scan of ``clean``."""
+    reports = list(reports)
+    return reports_from_sums(materialize(sum_tallies(incident_tallies(clean), reports), "tallies"), reports)
 
-def build_reports(clean: DataFrame) -> dict[str, DataFrame]:
-    """The standard reports by name, all from one scan of ``clean``."""
-    return reports_from_sums(materialize(sum_tallies(incident_tallies(clean)), "tallies"))
 
-
-def sum_tallies(tallies: DataFrame) -> DataFrame:
+def sum_tallies(tallies: DataFrame, reports: Sequence[Report] = REPORTS) -> DataFrame:
     """The tallies added up at the grain of each report. ``left_out`` has a bit for each key that a row ignores."""
-    return tallies.groupingSets(_GRAINS, *_KEYS).agg(F.grouping_id().alias("left_out"), *_sums())
+    grains = sorted({report.grain for report in reports})
+    return tallies.groupingSets(grains, *_keys(reports)).agg(F.grouping_id().alias("left_out"), *_sums())
 
 
 def add_sums(sums: DataFrame, difference: DataFrame) -> DataFrame:
     """Two results of :func:`sum_tallies` added up, without the groups that are left with no incident."""
-    return sums.unionByName(difference).groupBy(*_KEYS, "left_out").agg(*_sums()).where("incident_count > 0")
+    return sums.unionByName(difference).groupBy(sums.drop(*MEASURES).columns).agg(*_sums()).where("incident_count > 0")
 
 
-def reports_from_sums(sums: DataFrame) -> dict[str, DataFrame]:
-    """The standard reports by name, from a stored result of :func:`sum_tallies`."""
+def reports_from_sums(sums: DataFrame, reports: Sequence[Report] = REPORTS) -> dict[str, DataFrame]:
+    """The reports by name, from a stored result of :func:`sum_tallies` for the same reports."""
     sums = sums.withColumns({name: F.col(name).cast("double") for name in ("latitudes", "longitudes")})
 
     def tallies_at(grain: tuple[str, ...]) -> DataFrame:
-        left_out = sum(1 << bit for bit, column in enumerate(reversed(_KEYS)) if column not in grain)
+        left_out = sum(1 << bit for bit, column in enumerate(reversed(_keys(reports))) if column not in grain)
         return sums.where(f"left_out = {left_out}")
 
-    return {report.name: report.build(tallies_at(report.grain)) for report in REPORTS}
+    return {report.name: report.build(tallies_at(report.grain)) for report in reports}
+
+
+def _keys(reports: Sequence[Report]) -> list[str]:
+    return sorted({column for report in reports for column in report.grain})
 
 
 def _sums() -> list[Column]:
