@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from beatbook.llm.arrays import as_lists, offsets_of, owners_of, run_totals
 from beatbook.llm.batches import text_slices
-from beatbook.llm.planes import PlaneCodec
-from beatbook.llm.steps import shuffle_partitions, stored
+from beatbook.llm.planes import PlaneCodec, from_planes, to_planes
+from beatbook.llm.steps import PACKED_ROWS, shuffle_partitions, stored
 from beatbook.llm.words import coded_words, extended, split_words
 
 ORDER = 3
@@ -42,8 +42,8 @@ _BLOCKS = (
     "doc_ids array<bigint>, trains array<boolean>, lengths array<bigint>, hashes binary, codes array<binary>, "
     "tokens bigint, train_tokens bigint, train_docs bigint"
 )
-_QUESTIONS = "range bigint, block bigint, gaps array<binary>, counts array<binary>"
-_ANSWERS = "block bigint, range bigint, totals array<binary>, distinct bigint"
+_QUESTIONS = "range bigint, block bigint, first bigint, gaps binary, counts binary"
+_ANSWERS = "block bigint, range bigint, totals binary, distinct bigint"
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ def score_corpus(
         F.col(text).cast("string").alias("text"),
     )
     blocks = corpus.mapInArrow(lambda batches: _pack_blocks(batches, block_bytes), _BLOCKS)
-    blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "tokens", packed=True)
+    blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "tokens", PACKED_ROWS)
     sizes = blocks.agg(F.sum("tokens"), F.sum("train_tokens"), F.sum("train_docs")).first()
     tokens, train_tokens, train_docs = (size or 0 for size in sizes)
 
@@ -171,11 +171,11 @@ class _Block:
 
     def counts(self, answers: pa.Table, order: int, *, deleted: bool = False) -> list[np.ndarray]:
         """For each order, the training count of every token's n-gram; if ``deleted``, outside its own document."""
-        codec, counts, docs = PlaneCodec(), [], owners_of(self.offsets)
+        counts, docs = [], owners_of(self.offsets)
         for length, hashes in enumerate(islice(self.ngrams(), order), 1):
             replies = answers.filter(pc.equal(answers["order"], length)).sort_by("range")["totals"].to_pylist()
             places = np.unique(hashes, return_inverse=True)[1]
-            counts.append(np.concatenate([codec.unpack(frames, np.int64) for frames in replies])[places])
+            counts.append(np.concatenate(list(map(from_planes, replies))).view(np.int64)[places])
             if deleted:
                 _, pairs, own = np.unique(docs * len(hashes) + places, return_inverse=True, return_counts=True)
                 counts[-1] -= own[pairs]
@@ -186,7 +186,6 @@ def _count_ngrams(blocks: DataFrame, length: int, ranges: int) -> DataFrame:
     """For each block and range, the corpus-wide training counts of the block's distinct n-grams in hash order."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PlaneCodec()
         for block in (_Block(batch.slice(row, 1)) for batch in batches for row in range(batch.num_rows)):
             hashes, places = np.unique(next(islice(block.ngrams(), length - 1, None)), return_inverse=True)
             counts = np.bincount(places[block.token_trains], minlength=len(hashes))
@@ -197,26 +196,27 @@ def _count_ngrams(blocks: DataFrame, length: int, ranges: int) -> DataFrame:
                 {
                     "range": owners[bounds[:-1]],
                     "block": np.full(len(parts), block.number),
-                    "gaps": [codec.pack(np.diff(hashes[part], prepend=np.uint64(0))) for part in parts],
-                    "counts": [codec.pack(counts[part]) for part in parts],
+                    "first": hashes[bounds[:-1]].view(np.int64),
+                    "gaps": [to_planes(np.diff(hashes[part], prepend=hashes[part.start])) for part in parts],
+                    "counts": [to_planes(counts[part]) for part in parts],
                 }
             )
 
     def answer(questions: pa.Table) -> pa.Table:
-        codec = PlaneCodec()
-        asked = [codec.unpack(gaps).cumsum() for gaps in questions["gaps"].to_pylist()]
-        counts = np.concatenate([codec.unpack(frames, np.int64) for frames in questions["counts"].to_pylist()])
+        firsts, gaps = questions["first"].to_numpy().view(np.uint64), map(from_planes, questions["gaps"].to_pylist())
+        asked = [first + steps.cumsum() for first, steps in zip(firsts, gaps, strict=True)]
+        counts = np.concatenate(list(map(from_planes, questions["counts"].to_pylist())))
         places = np.unique(np.concatenate(asked), return_inverse=True)[1]
         totals = np.bincount(places, counts).astype(np.int64)
         replies = np.split(totals[places], np.cumsum([len(hashes) for hashes in asked])[:-1])
         # The range's number of distinct training n-grams rides on its first answer.
         distinct = np.zeros(len(replies), np.int64)
         distinct[0] = np.count_nonzero(totals)
-        packed = {"totals": list(map(codec.pack, replies)), "distinct": distinct}
+        packed = {"totals": list(map(to_planes, replies)), "distinct": distinct}
         return pa.table({"block": questions["block"], "range": questions["range"], **packed})
 
     answers = blocks.mapInArrow(ask, _QUESTIONS).groupBy("range").applyInArrow(answer, _ANSWERS)
-    return stored(answers, "counts", packed=True).withColumn("order", F.lit(length))
+    return stored(answers, "counts", PACKED_ROWS | {"compression": "zstd"}).withColumn("order", F.lit(length))
 
 
 def _estimates(

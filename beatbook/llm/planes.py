@@ -10,6 +10,20 @@ import numpy as np
 import zstandard
 
 
+def to_planes(values: np.ndarray) -> bytes:
+    """The number of byte planes that ``values`` need, then those planes, for a shuffle to compress."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes("F")
+
+
+def from_planes(planes: bytes) -> np.ndarray:
+    """The unsigned 64-bit values that :func:`to_planes` was given."""
+    width = planes[0]
+    values = np.zeros(((len(planes) - 1) // width, 8), np.uint8)
+    values[:, :width] = np.frombuffer(planes, np.uint8, offset=1).reshape(width, -1).T
+    return values.view("<u8").ravel()
+
+
 class PlaneCodec:
     """Turns an array into one zstandard frame for each plane of ``bits`` (1 or 8), lowest first, and back."""
 

@@ -1,6 +1,6 @@
 """Intermediate tables of jobs that pass over a corpus several times."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def stored(rows: DataFrame, purpose: str, *, packed: bool = False) -> DataFrame:
+def stored(rows: DataFrame, purpose: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write ``rows`` to the cluster's shared scratch folder and read them back.
 
     The table outlives any executor, so Spark is told to release the shuffle files behind it at once. A job then needs
@@ -42,7 +42,7 @@ def stored(rows: DataFrame, purpose: str, *, packed: bool = False) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
     with _releasing_shuffles(spark):
-        rows.write.options(**(PACKED_ROWS if packed else {})).parquet(folder)
+        rows.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

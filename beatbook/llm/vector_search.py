@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatbook.llm.arrays import bounded_slices, flattened, owners_of, positions_in
-from beatbook.llm.steps import stored
+from beatbook.llm.steps import PACKED_ROWS, stored
 
 CELL_BITS = 6
 # A task compares a block of queries with a shard of pages; all three are measured in vector components.
@@ -51,7 +51,7 @@ def build_index(
                 yield _page(batch["id"][rows].to_numpy(), _matrix(batch["vector"][rows]), 2**cell_bits)
 
     pages = _usable(vectors, key, vector).mapInArrow(paginate, _PAGES)
-    return stored(pages.withColumn("page", F.monotonically_increasing_id()), "approximations", packed=True)
+    return stored(pages.withColumn("page", F.monotonically_increasing_id()), "approximations", PACKED_ROWS)
 
 
 def search(

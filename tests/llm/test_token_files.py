@@ -8,7 +8,7 @@ import zstandard
 from tokenizers import Tokenizer
 
 from beatbook.llm import queries
-from beatbook.llm.planes import PlaneCodec
+from beatbook.llm.planes import PlaneCodec, from_planes, to_planes
 from beatbook.llm.text_encoder import TextEncoder
 from beatbook.llm.token_files import read_documents, read_range, write_tokens
 from beatbook.llm.vocabularies import BYTE_BPE
@@ -27,6 +27,7 @@ def test_planes_restore_their_values(bits, largest):
     values = np.random.default_rng(0).integers(0, largest, 1_000, np.uint64, endpoint=True)
     codec = PlaneCodec(bits)
     assert (codec.unpack(codec.pack(values)) == values).all()
+    assert (from_planes(to_planes(values)) == values).all()
 
 
 def test_a_damaged_plane_is_noticed():
@@ -38,8 +39,8 @@ def test_a_damaged_plane_is_noticed():
 
 @pytest.mark.parametrize("name", [BYTE_BPE, "word_bpe_49k.json"])
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name):
-    parts = [" ", " ", " ", "\n", "\t", "\x1c", "\xa0", "\N{EM SPACE}", "the", "é", "日", "1", ".", "'s", "<|endoftext|>"]
-    texts = [text or "" for text in ODD_TEXTS] + jumbles(0, parts, 3_000, 14)
+    parts = [*"   \n\t\x1c\xa0\N{EM SPACE}é日1.'\r\x00\n", "the", "'s", "<|endoftext|>"]
+    texts = [text or "" for text in ODD_TEXTS] + jumbles(0, parts, 20_000, 14)
     ids, offsets = TextEncoder(tokenizer_file(name).read_bytes())(pa.array(texts, pa.large_string()))
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == library_ids(texts, name)
 
