@@ -21,7 +21,7 @@ MAX_EXAMPLES = 50_000
 MAX_TERMS = 50_000
 
 # Density is weight per this many words. As many are added to each text, so one mild word does not condemn a short one.
-_REFERENCE_WORDS = 100
+_UNIT_WORDS = 100
 # The log-odds of a text without matches, and what a unit of density adds to them.
 _CLEAN_LOG_ODDS, _STEEPNESS = -5.0, 10.0
 
@@ -108,7 +108,7 @@ def _score(density: float | np.ndarray) -> float | np.ndarray:
 
 def _per_use(words: int | np.ndarray) -> float | np.ndarray:
     """The density that one match of weight 1 has in a text of this many words."""
-    return _REFERENCE_WORDS / (_REFERENCE_WORDS + words)
+    return _UNIT_WORDS / (_UNIT_WORDS + words)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, limit: int) -> DataFrame:
