@@ -11,7 +11,10 @@ from tokenizers import Tokenizer
 from beatbook.llm.arrays import as_lists, as_strings, bytes_of, flattened, offsets_of
 from beatbook.llm.words import WordMemo, cut_words, strings_of
 
-_SPACE = ord(" ")
+_SPACE, _LINE_FEED = b" \n"
+# The bytes below the digits are white space, control characters and the commonest punctuation.
+_FIRST_DIGIT = ord("0")
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # First UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
 _WORDS_PER_CALL = 256
@@ -20,8 +23,9 @@ _WORDS_PER_CALL = 256
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    Byte-level BPE always starts a token at a space that a visible character follows. For such a tokenizer the texts
-    are cut there, and the library encodes each distinct word once. Any other tokenizer gets the texts whole.
+    Byte-level BPE always starts a token at a space that a visible character follows, at the end of a run of letters,
+    and after a lone line feed. For such a tokenizer the texts are cut there, and the library encodes each distinct part
+    once. Any other tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: bytes):
@@ -46,21 +50,24 @@ class TextEncoder:
         if self._memo is None:
             return self._encode(texts)
         data, offsets = bytes_of(texts)
-        words, word_offsets = cut_words(data, offsets, self._word_starts(data, offsets))
+        words, word_offsets = cut_words(data, offsets, self._cuts(data, offsets))
         ids, id_offsets = flattened(self._memo(words))
         return ids, id_offsets[word_offsets]
 
-    def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        starts = data == _SPACE
-        starts[offsets[offsets > 0] - 1] = False
-        spaces = np.flatnonzero(starts)
-        starts[spaces] = self._opens_word[data[spaces + 1]]
-        return starts
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        cuts = data < _FIRST_DIGIT
+        cuts[offsets[offsets > 0] - 1] = False
+        marks = np.flatnonzero(cuts)
+        before, mark, word_follows = data[marks - 1], data[marks], self._opens_word[data[marks + 1]]
+        cuts[marks] = _IS_LETTER[before] | (mark == _SPACE) & word_follows
+        cuts[marks[(mark == _LINE_FEED) & (before > _SPACE) & (before < 128) & word_follows] + 1] = True
+        return cuts
 
     def _encode_words(self, words: pa.LargeStringArray) -> pa.ListArray:
-        """A call costs more than a word does, so words are strung together and their ids told apart by length."""
+        """A call costs more than a word does, so words after a space are strung together, then told apart."""
         data, offsets = bytes_of(words)
-        breaks = np.append(~self._word_starts(data, offsets)[offsets[:-1]], True)
+        first, second = data[offsets[:-1]], data[np.minimum(offsets[:-1] + 1, offsets[1:] - 1)]
+        breaks = np.append((first != _SPACE) | ~self._opens_word[second], True)
         breaks[::_WORDS_PER_CALL] = True
         ids, _ = self._encode(as_strings(data, offsets[breaks]))
         return as_lists(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
@@ -81,5 +88,10 @@ def _is_plain_byte_bpe(settings: dict) -> bool:
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in settings["added_tokens"])
+        and all(map(_is_never_cut, settings["added_tokens"]))
     )
+
+
+def _is_never_cut(token: dict) -> bool:
+    looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+    return min(token["content"].encode()) >= _FIRST_DIGIT and not looks_around
