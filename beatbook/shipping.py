@@ -6,5 +6,5 @@ from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Have tasks carry the functions and classes that they use from this module, rather than import them."""
+    """Have tasks carry the functions and classes that they use from this module or package, not import them."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -85,6 +85,10 @@ def test_updates_reach_the_clean_table(command, folder):
     counts = as_counts(command("inventory", root="daily"))
     assert (counts["raw"], counts["clean"]) == (2, 1)
 
+    figures = command("catch-up", exports, root="daily")
+    totals = {row["delivery"]: row["value"] for row in figures if row["measure"] == "total_incidents"}
+    assert totals == {"initial": 2, "2021-03": 1}
+
 
 def test_updates_and_streams_go_on_from_the_newest_load(command, folder):
     exports = folder / "corrections"
