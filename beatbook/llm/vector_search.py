@@ -1,9 +1,9 @@
 """Exact top-k search by inner product with a vector-approximation file.
 
 See Weber, Schek and Blott, "A quantitative analysis and performance study for similarity-search methods in
-high-dimensional spaces", 1998. Each component is approximated by the cell it lies in. The cells bound a vector's score
-from above, and so its distance, the negated score, from below. Exact vectors are read in the order of that bound until
-no unread one can reach the k-th result.
+high-dimensional spaces", 1998. Each component is approximated by the cell it lies in. The cells bound a vector's score,
+and so its distance, the negated score. A scan of the cells rules out every vector that k others are sure to beat. The
+rest are read exactly, nearest bound first, until no unread one can reach the k-th result.
 """
 
 import math
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatbook.llm.arrays import bounded_slices, flattened, owners_of, positions_in
+from beatbook.llm.arrays import bounded_slices, flattened, offsets_of, owners_of, positions_in
 from beatbook.llm.steps import PACKED_ROWS, stored
 
 CELL_BITS = 6
@@ -23,8 +23,8 @@ PAGE_COMPONENTS = 2**18
 SHARD_COMPONENTS = 2**22
 BLOCK_COMPONENTS = 2**21
 
-_PAGES = "rows int, width int, ids binary, marks binary, cells binary, vectors binary"
-_BOUNDS_AT_ONCE = 2**20
+_PAGES = "rows int, width int, ids binary, copy_ranks binary, marks binary, cells binary, vectors binary"
+_BOUNDS_AT_ONCE = 2**19
 _NO_SCORE = -np.iinfo(np.int64).max
 
 
@@ -39,7 +39,8 @@ def build_index(
     """The approximation file of integer ``vectors``, as a stored table of pages. Building it needs no shuffle.
 
     A page has its own ``marks``, which cut each dimension into ``2 ** cell_bits`` equally filled cells, the ``cells``
-    of its rows, and their exact ``vectors``. Rows with a null key, vector or component are left out.
+    of its rows, and their exact ``vectors`` in the narrowest integer type that holds them. Rows with a null key, vector
+    or component are left out.
     """
     if not 1 <= cell_bits <= 8:
         raise ValueError("cell_bits must be from 1 to 8")
@@ -104,21 +105,23 @@ class Results:
     def scan(self, page: dict) -> None:
         """Bound the scores of a page from its cells, and read the vectors that may still count."""
         rows, width = page["rows"], page["width"]
-        shared = min(width, self._queries.shape[1])
-        ids = np.frombuffer(page["ids"], np.int64)
-        vectors = np.frombuffer(page["vectors"], np.int64).reshape(rows, width)[:, :shared]
-        cells = np.frombuffer(page["cells"], np.uint8).reshape(rows, width)[:, :shared]
-        marks = np.frombuffer(page["marks"], np.int64).reshape(-1, width).astype(float)
+        shared, stored_type = min(width, self._queries.shape[1]), f"<i{len(page['vectors']) // (rows * width)}"
+        # Equal vectors tie, so only their k smallest keys can be results, or one more if a query skips its own.
+        eligible = np.frombuffer(page["copy_ranks"], np.int32) <= self._k
+        ids = np.frombuffer(page["ids"], np.int64)[eligible]
+        vectors = np.frombuffer(page["vectors"], stored_type).reshape(rows, width)[eligible, :shared]
+        cells = np.frombuffer(page["cells"], np.uint8).reshape(rows, width)[eligible, :shared]
+        marks = np.frombuffer(page["marks"], stored_type).reshape(-1, width).astype(float)
         low, high = marks[:-1][cells, np.arange(shared)], marks[1:][cells, np.arange(shared)]
         # Widening each cell by a hair covers the rounding of the sums below, which are exact only up to 2 ** 53.
-        corners = np.hstack([high + np.abs(high) * 1e-9, low - np.abs(low) * 1e-9])
+        centers, radii = (low + high) / 2, (high - low) / 2 + np.maximum(-low, high) * 1e-9
 
-        for part in bounded_slices(np.full(len(self._queries), rows + self._k * width), _BOUNDS_AT_ONCE):
-            queries = self._queries[part, :shared]
-            bounds = np.hstack([queries.clip(min=0), queries.clip(max=0)]).astype(float) @ corners.T
+        for part in bounded_slices(np.full(len(self._queries), len(ids) + self._k * width), _BOUNDS_AT_ONCE):
+            queries = self._queries[part, :shared].astype(float)
+            estimates, errors = queries @ centers.T, np.abs(queries) @ radii.T
             if self._skip_own:
-                bounds[self._query_ids[part, None] == ids] = -np.inf
-            self._refine(part, bounds, ids, vectors)
+                estimates[self._query_ids[part, None] == ids] = -np.inf
+            self._refine(part, self._candidates(part, estimates, errors), ids, vectors)
 
     def table(self) -> pa.Table:
         """The results as rows."""
@@ -126,17 +129,30 @@ class Results:
         found = {"vec_id": self._ids[query, place], "score": self._scores[query, place]}
         return pa.table({"query_id": self._query_ids[query], **found})
 
-    def _refine(self, part: slice, bounds: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Read each query's candidates, ``k`` at a time and highest bound first, while one can reach its results."""
-        order, active = np.argsort(-bounds, axis=1), np.arange(len(bounds))
+    def _candidates(self, part: slice, estimates: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The rows that may still count, by query and highest bound first; their bounds; and the queries' offsets."""
+        assured = self._scores[part, -1]
+        if (assured == _NO_SCORE).any() and estimates.shape[1] >= self._k:
+            assured = np.maximum(assured, np.partition(estimates - errors, -self._k, axis=1)[:, -self._k])
+        bounds = estimates + errors
+        asking, rows = np.divmod(np.flatnonzero(bounds >= assured[:, None].astype(float)), bounds.shape[1])
+        bounds = bounds[asking, rows]
+        order = np.lexsort((-bounds, asking))
+        return rows[order], bounds[order], offsets_of(np.bincount(asking, minlength=len(assured)))
+
+    def _refine(self, part: slice, candidates: tuple[np.ndarray, ...], ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Read each query's candidates, ``k`` at a time, while the next one can reach its results."""
+        ranked, bounds, offsets = candidates
+        active = np.arange(len(offsets) - 1)
         for done in range(0, len(ids), self._k):
-            active = active[bounds[active, order[active, done]] >= self._scores[part.start + active, -1]]
+            active = active[offsets[active] + done < offsets[active + 1]]
+            active = active[bounds[offsets[active] + done] >= self._scores[part.start + active, -1]]
             if not len(active):
                 return
-            asking, rows = part.start + active, order[active, done : done + self._k]
-            allowed = bounds[active[:, None], rows] > -np.inf
-            scores = _inner_products(self._queries[asking, : vectors.shape[1]], vectors[rows] * allowed[:, :, None])
-            self.read += rows.size
+            places, ends = offsets[active, None] + np.arange(done, done + self._k), offsets[active + 1, None]
+            asking, rows, allowed = part.start + active, ranked[np.minimum(places, ends - 1)], places < ends
+            scores = _inner_products(self._queries[asking, : vectors.shape[1]], vectors[rows].astype(np.int64))
+            self.read += np.count_nonzero(allowed)
 
             scores = np.hstack([self._scores[asking], np.where(allowed, scores, _NO_SCORE)])
             found = np.hstack([self._ids[asking], ids[rows]])
@@ -177,10 +193,28 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return matrix
 
 
+def _narrowed(vectors: np.ndarray) -> np.ndarray:
+    """The same integers in the smallest signed type that holds them."""
+    return vectors.astype(np.min_scalar_type(min(vectors.min(), ~vectors.max())))
+
+
+def _copy_ranks(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each row, how many smaller keys have the same vector."""
+    groups = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)[1] * len(ids)
+    pairs, places = np.unique(groups + np.unique(ids, return_inverse=True)[1], return_inverse=True)
+    return (places - pairs.searchsorted(groups)).astype(np.int32)
+
+
 def _page(ids: np.ndarray, vectors: np.ndarray, cell_count: int) -> pa.RecordBatch:
-    rows, width = vectors.shape
+    vectors, (rows, width) = _narrowed(vectors), vectors.shape
     marks = np.sort(vectors, axis=0)[np.arange(cell_count + 1) * (rows - 1) // cell_count]
     cells = np.stack([marks[1:-1, axis].searchsorted(vectors[:, axis]) for axis in range(width)], axis=1)
-    packed = {"ids": ids, "marks": marks, "cells": cells.astype(np.uint8), "vectors": vectors}
+    packed = {
+        "ids": ids,
+        "copy_ranks": _copy_ranks(ids, vectors),
+        "marks": marks,
+        "cells": cells.astype(np.uint8),
+        "vectors": vectors,
+    }
     shape = {"rows": pa.array([rows], pa.int32()), "width": pa.array([width], pa.int32())}
     return pa.record_batch(shape | {name: [values.tobytes()] for name, values in packed.items()})

@@ -42,3 +42,13 @@ def test_the_bounds_spare_nearly_all_exact_reads(spark):
     results = Results(np.arange(20), vectors[:20], 10, skip_own=True)
     results.scan(page)
     assert results.read < 0.05 * 20 * len(vectors)
+
+
+def test_copies_with_repeated_keys_and_components_at_the_limits_of_their_type(spark):
+    limits = [[127, -128], [128, 0], [-129, 5], [2**15, -1], [-(2**31), 2**31 - 1], [2**31, 1]]
+    rows = [(key // 4, [3, 4]) for key in range(80)] + list(enumerate(limits, 20))
+    asked = [(0, [3, 4]), (2, [-1, 9]), (20, [1, 0]), (99, [0, 0])]
+    table, queries = spark.createDataFrame(rows, VECTORS).coalesce(1), spark.createDataFrame(asked, VECTORS)
+    for page_components in (2, 1_000):
+        found = search(build_index(table, page_components=page_components), queries, 3)
+        assert sorted(tuples(found)) == brute_force(rows, asked, 3)
