@@ -5,14 +5,14 @@ the bucket of its context: the longest context that training has seen, and the p
 learnt by expectation-maximisation on held-out counts, for which each training document is deleted in turn.
 
 The counts grow with the corpus, so they are never gathered in one place. The corpus is stored as blocks of tokens. For
-each order, every block sends its distinct n-grams with their training counts to the ranges of hashes that own them,
-and each range answers with the totals. An n-gram travels once per block however common it is, so no key is hot.
+each order, every block reports the training counts of its distinct n-grams, and :mod:`beatbook.llm.tallies` answers
+with their totals. An n-gram travels once per block however common it is, so no key is hot.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice, pairwise
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from beatbook.llm.arrays import as_lists, offsets_of, owners_of, run_totals
 from beatbook.llm.batches import text_slices
-from beatbook.llm.planes import PlaneCodec, from_planes, to_planes
+from beatbook.llm.planes import PlaneCodec
 from beatbook.llm.steps import PACKED_ROWS, shuffle_partitions, stored
+from beatbook.llm.tallies import FAN_OUT, QUESTIONS, Hop, answered, plan_route, totals_in
 from beatbook.llm.words import coded_words, extended, split_words
 
 ORDER = 3
@@ -42,8 +43,6 @@ _BLOCKS = (
     "doc_ids array<bigint>, trains array<boolean>, lengths array<bigint>, hashes binary, codes array<binary>, "
     "tokens bigint, train_tokens bigint, train_docs bigint"
 )
-_QUESTIONS = "range bigint, block bigint, first bigint, gaps binary, counts binary"
-_ANSWERS = "block bigint, range bigint, totals binary, distinct bigint"
 
 
 @dataclass(frozen=True)
@@ -77,6 +76,7 @@ def score_corpus(
     text: str = "text",
     block_bytes: int = BLOCK_BYTES,
     range_ngrams: int = RANGE_NGRAMS,
+    fan_out: int = FAN_OUT,
 ) -> ScoredCorpus:
     """Learn a model from all ``docs`` where ``trains`` holds, and score every document with it.
 
@@ -101,13 +101,13 @@ def score_corpus(
     sizes = blocks.agg(F.sum("tokens"), F.sum("train_tokens"), F.sum("train_docs")).first()
     tokens, train_tokens, train_docs = (size or 0 for size in sizes)
 
-    ranges = max(math.ceil(tokens / range_ngrams), shuffle_partitions(docs.sparkSession))
-    answers = _count_ngrams(blocks, 1, ranges)
+    route = plan_route(max(math.ceil(tokens / range_ngrams), shuffle_partitions(docs.sparkSession)), fan_out)
+    answers = _count_ngrams(blocks, 1, route)
     training = Training(train_docs, train_tokens, answers.agg(F.sum("distinct")).first()[0] or 0)
     for length in range(order, 1, -1):
-        answers = answers.unionByName(_count_ngrams(blocks, length, ranges))
+        answers = answers.unionByName(_count_ngrams(blocks, length, route))
 
-    counted = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    counted = blocks.groupBy("block").cogroup(answers.groupBy("asker"))
     cells = counted.applyInArrow(
         lambda block, totals: _held_out_cells(_Block(block), totals, order, training),
         "bucket bigint, cell bigint, events bigint, estimates array<double>",
@@ -173,50 +173,24 @@ class _Block:
         """For each order, the training count of every token's n-gram; if ``deleted``, outside its own document."""
         counts, docs = [], owners_of(self.offsets)
         for length, hashes in enumerate(islice(self.ngrams(), order), 1):
-            replies = answers.filter(pc.equal(answers["order"], length)).sort_by("range")["totals"].to_pylist()
             places = np.unique(hashes, return_inverse=True)[1]
-            counts.append(np.concatenate(list(map(from_planes, replies))).view(np.int64)[places])
+            counts.append(totals_in(answers.filter(pc.equal(answers["order"], length)))[places])
             if deleted:
                 _, pairs, own = np.unique(docs * len(hashes) + places, return_inverse=True, return_counts=True)
                 counts[-1] -= own[pairs]
         return counts
 
 
-def _count_ngrams(blocks: DataFrame, length: int, ranges: int) -> DataFrame:
-    """For each block and range, the corpus-wide training counts of the block's distinct n-grams in hash order."""
+def _count_ngrams(blocks: DataFrame, length: int, route: list[Hop]) -> DataFrame:
+    """The answers that tell each block the corpus-wide training counts of its distinct n-grams."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (_Block(batch.slice(row, 1)) for batch in batches for row in range(batch.num_rows)):
             hashes, places = np.unique(next(islice(block.ngrams(), length - 1, None)), return_inverse=True)
             counts = np.bincount(places[block.token_trains], minlength=len(hashes))
-            owners = ((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).view(np.int64)
-            bounds = np.flatnonzero(np.diff(owners, prepend=-1, append=-1))
-            parts = [slice(start, stop) for start, stop in pairwise(bounds)]
-            yield pa.record_batch(
-                {
-                    "range": owners[bounds[:-1]],
-                    "block": np.full(len(parts), block.number),
-                    "first": hashes[bounds[:-1]].view(np.int64),
-                    "gaps": [to_planes(np.diff(hashes[part], prepend=hashes[part.start])) for part in parts],
-                    "counts": [to_planes(counts[part]) for part in parts],
-                }
-            )
+            yield route[0].questions(block.number, hashes, counts)
 
-    def answer(questions: pa.Table) -> pa.Table:
-        firsts, gaps = questions["first"].to_numpy().view(np.uint64), map(from_planes, questions["gaps"].to_pylist())
-        asked = [first + steps.cumsum() for first, steps in zip(firsts, gaps, strict=True)]
-        counts = np.concatenate(list(map(from_planes, questions["counts"].to_pylist())))
-        places = np.unique(np.concatenate(asked), return_inverse=True)[1]
-        totals = np.bincount(places, counts).astype(np.int64)
-        replies = np.split(totals[places], np.cumsum([len(hashes) for hashes in asked])[:-1])
-        # The range's number of distinct training n-grams rides on its first answer.
-        distinct = np.zeros(len(replies), np.int64)
-        distinct[0] = np.count_nonzero(totals)
-        packed = {"totals": list(map(to_planes, replies)), "distinct": distinct}
-        return pa.table({"block": questions["block"], "range": questions["range"], **packed})
-
-    answers = blocks.mapInArrow(ask, _QUESTIONS).groupBy("range").applyInArrow(answer, _ANSWERS)
-    return stored(answers, "counts", PACKED_ROWS | {"compression": "zstd"}).withColumn("order", F.lit(length))
+    return answered(blocks.mapInArrow(ask, QUESTIONS), route[1:]).withColumn("order", F.lit(length))
 
 
 def _estimates(

@@ -45,12 +45,12 @@ def phrases(seed: int, count: int) -> list[str]:
     return [" ".join(draw.choices(stock, k=draw.randrange(12)) + prose(draw, 2, 900)) for _ in range(count)]
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_scores_and_weights_equal_those_of_plain_counting(spark, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 2), (3, 4), (3, 1024), (4, 1024)])
+def test_scores_and_weights_equal_those_of_plain_counting(spark, order, fan_out):
     texts = phrases(0, 150) + ODD_TEXTS * 2
     trains = [None if number == 5 else number % 4 > 0 for number in range(len(texts))]
     docs = documents(spark, texts, learn=trains, score=texts, block=texts)
-    corpus = score_corpus(docs, F.col("learn"), order=order, block_bytes=2_000, range_ngrams=500)
+    corpus = score_corpus(docs, F.col("learn"), order=order, block_bytes=2_000, range_ngrams=500, fan_out=fan_out)
     training = [text for text, learn in zip(texts, trains, strict=True) if learn]
     model, nothing = PlainModel(training, order), PlainModel([], order)
 
