@@ -1,5 +1,8 @@
 """Random forests."""
 
+from contextlib import ExitStack
+from itertools import product
+
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -38,23 +41,30 @@ class RandomForest(Classifier):
             return [*training.encoder.vector_stages(), self._grow(rows, point)]
 
     def validate(self, folds: Folds, grid: Grid) -> DataFrame:
-        """Fit every grid point on every fold. A fold is encoded and laid out once, and only counts leave the JVM."""
-        outcomes = [outcome for fold in folds.encoders.without for outcome in self._validate_fold(folds, fold, grid)]
-        return literal_table(folds.rows.sparkSession, outcomes, _OUTCOMES)
+        """Fit every grid point on every fold. A fold is encoded and laid out once, and only counts leave the JVM.
 
-    def _validate_fold(self, folds: Folds, fold: int, grid: Grid) -> list[tuple]:
-        spark, training = folds.rows.sparkSession, folds.training(fold)
-        held_out = training.encoder.transform(folds.held_out(fold)).select("features", "label")
+        The fits of all folds form one queue, so the next fold starts while the largest forests of the last still grow.
+        """
+        spark, encoders = folds.rows.sparkSession, folds.encoders.without
+        inputs, held_out = {}, {}
 
-        def trial(number: int) -> list[tuple]:
-            guesses = self._grow(rows, grid[number]).setRawPredictionCol("").setProbabilityCol("").transform(held_out)
-            return [(number, fold, *outcome) for outcome in guesses.groupBy("label", "prediction").count().collect()]
+        def outcomes_of(trial: tuple[int, int]) -> list[tuple]:
+            fold, number = trial
+            model = self._grow(inputs[fold], grid[number]).setRawPredictionCol("").setProbabilityCol("")
+            counts = model.transform(held_out[fold]).groupBy("label", "prediction").count()
+            return [(number, fold, *outcome) for outcome in counts.collect()]
 
-        nodes = [_most_nodes(point, training.encoder.row_count) for point in grid]
+        most_rows = max(encoder.row_count for encoder in encoders.values())
+        nodes = [_most_nodes(point, most_rows) for point in grid]
         largest_first = sorted(range(len(grid)), key=lambda number: (-grid[number]["max_depth"], -nodes[number]))
-        with cached(self._input(training)) as rows, cached(held_out):
-            trials = map_concurrently(spark, trial, largest_first, _affordable_fits(spark, max(nodes)))
-        return [outcome for outcomes in trials for outcome in outcomes]
+        with ExitStack() as caches:
+            for fold, encoder in encoders.items():
+                encoded = encoder.transform(folds.held_out(fold)).select("features", "label")
+                inputs[fold] = caches.enter_context(cached(self._input(folds.training(fold))))
+                held_out[fold] = caches.enter_context(cached(encoded))
+            trials = product(encoders, largest_first)
+            results = map_concurrently(spark, outcomes_of, trials, _affordable_fits(spark, max(nodes)))
+        return literal_table(spark, [outcome for outcomes in results for outcome in outcomes], _OUTCOMES)
 
     def _input(self, training: TrainingSet) -> DataFrame:
         rows = tree_input(training)
