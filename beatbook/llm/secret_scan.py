@@ -21,8 +21,10 @@ MARKER = "<SECRET>"
 # The holders of one credential are spread over up to this many join keys.
 _SALTS = 1024
 
-# Values that only stand in for a credential: telltale words, or one character eight times over.
-_PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|change_?me|redacted|^your[_-]|(.)\1{7}"
+# Values that only stand in for a credential hold a telltale word, or are mostly runs of one character.
+_TELLTALE = r"(?i:example|sample|dummy|placeholder|change_?me|redacted|^your[_-])"
+_FILLER = r"(.)\1{7,}+"
+_LAYOUT = r"-----(?:BEGIN|END) [A-Z ]{0,20}PRIVATE KEY-----|\s++"
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,8 @@ class Kind:
     """One shape of credential.
 
     The credential is the tail of a match that ``credential`` captures, and needs ``min_length`` characters. Matches of
-    a ``core`` kind are reported whatever the verdict on them, the others only if they look live.
+    a ``core`` kind are reported whatever the verdict on them, the others only if they look live. A credential in which
+    ``telltale`` is found is a placeholder.
     """
 
     name: str
@@ -38,6 +41,7 @@ class Kind:
     credential: str = "(?s)(.*)"
     min_length: int = 1
     core: bool = False
+    telltale: str = _TELLTALE
 
 
 _ASSIGNMENT = r"""(?i)(?=[psta])(?:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]++)"""
@@ -56,6 +60,8 @@ KINDS = (
     Kind(
         "private_key",
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]{32,}+(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
+        # A full line of Base64 is key material, whatever words it spells by chance.
+        telltale=rf"(?s)^(?!.*[A-Za-z0-9+/]{{64}}).*{_TELLTALE}",
     ),
 )
 
@@ -154,7 +160,7 @@ def _candidates(text: Column, kind: Kind, rank: int) -> Column:
             span.end.alias("end"),
             (span.end - F.length(credential)).alias("value_start"),
             F.sha2(credential, 256).alias("digest"),
-            (credential.rlike(_PLACEHOLDER) | (credential == MARKER)).alias("placeholder"),
+            _is_placeholder(credential, kind).alias("placeholder"),
         )
 
     def candidate(span: Column) -> Column:
@@ -162,3 +168,9 @@ def _candidates(text: Column, kind: Kind, rank: int) -> Column:
 
     found = F.transform(spans.find(text, kind.pattern), candidate)
     return F.filter(found, lambda match: match.end - match.value_start >= kind.min_length)
+
+
+def _is_placeholder(credential: Column, kind: Kind) -> Column:
+    body = F.regexp_replace(credential, _LAYOUT, "")
+    mostly_filler = 2 * F.length(F.regexp_replace(body, _FILLER, "")) < F.length(body)
+    return credential.rlike(kind.telltale) | mostly_filler | body.isin("", MARKER)
