@@ -22,8 +22,6 @@ from beatbook.llm.words import WordMemo, extended, hashed_words, split_words, st
 
 ERROR_RATE = 0.25
 MIN_WORDS = 4
-# An item gets no more edits than leave this many of its words standing, so short items must occur exactly.
-INTACT_WORDS = 8
 BLOCK_CHARACTERS = 8 * 2**20
 
 _LEAKS = "array<struct<item_id: bigint, distance: int, item_words: int, end_word: int>>"
@@ -43,6 +41,8 @@ def with_leaks(
 ) -> DataFrame:
     """Add ``leaks``: each of the ``items`` (``item_id``, ``text``) that a document holds within its edit budget.
 
+    The budget is ``error_rate`` times the item's number of words, rounded down, for short and long items alike.
+
     A leak has the ``item_id``, the least ``distance`` in words, the item's length ``item_words``, and ``end_word``, the
     number of the document's words up to the end of the first such occurrence. Leaks are sorted by these fields.
 
@@ -123,7 +123,7 @@ def _build_index(block: list[tuple], error_rate: float, min_words: int) -> _Inde
     item_ids, texts = zip(*block, strict=True)
     words, offsets = _WordReader()(pa.array(texts, pa.large_string()))
     sizes = np.diff(offsets)
-    budgets = np.minimum((sizes * error_rate).astype(np.int64), np.maximum(sizes - INTACT_WORDS, 0))
+    budgets = (sizes * error_rate).astype(np.int64)
 
     counts = np.where(sizes >= min_words, budgets + 1, 0)
     item, number = owners_of(offsets_of(counts)), positions_in(np.zeros_like(counts), counts)

@@ -54,7 +54,7 @@ def test_exactly_the_occurrences_within_budget_are_found(spark, block_characters
             {"item_id": number, "distance": distance, "item_words": len(item), "end_word": end}
             for number, item in enumerate(items)
             for distance, end in [by_table(item, text)]
-            if distance <= min(len(item) // 4, max(len(item) - 8, 0))
+            if distance <= len(item) // 4
         ]
         for text in texts
     ]
@@ -88,3 +88,14 @@ def test_the_query_flags_the_documents_that_quote_an_item(spark, medium_data):
     flagged = {row["doc_id"] for row in dicts(queries.benchmark_leaks(spark, medium_data)) if row["contaminated"]}
     assert quoting and quoting <= flagged
     assert len(flagged) <= 1.2 * len(quoting)
+
+
+@pytest.mark.parametrize(("error_rate", "budgets"), [(0.25, {4: 1, 8: 2, 9: 2}), (0.5, {4: 2, 8: 4, 9: 4})])
+def test_short_items_get_their_whole_share_of_edits(spark, error_rate, budgets):
+    items = {size: [f"item{size}word{place}" for place in range(size)] for size in budgets}
+    cases = [(size, budget + beyond) for size, budget in budgets.items() for beyond in (0, 1)]
+    docs = documents(spark, [" ".join(["other"] * edits + items[size][edits:]) for size, edits in cases])
+    table = benchmark(spark, [(size, " ".join(words)) for size, words in items.items()])
+    leaks = column(with_leaks(docs, table, error_rate=error_rate), "leaks")
+    found = [[(leak["item_id"], leak["distance"]) for leak in row] for row in leaks]
+    assert found == [[(size, edits)] * (edits <= budgets[size]) for size, edits in cases]
