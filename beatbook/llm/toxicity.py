@@ -1,7 +1,8 @@
 """Toxicity as the density of weighted lexicon matches, and extending the lexicon from labelled documents."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.arrays import flattened, offsets_of, owners_of
+from beatbook.llm.arrays import bounded_slices, offsets_of, owners_of
 from beatbook.llm.batches import TextReader, text_slices, unused_name, with_text_columns
 from beatbook.llm.lexicon import ENGLISH_INSULTS, Folding, Lexicon, Matcher
 from beatbook.llm.steps import stored
@@ -32,8 +33,8 @@ _USES_PER_DOCUMENT = 4
 _MIN_LIFT = 3
 _MIN_EVIDENCE = 7.0
 
-# The fit sees each example by this many of its strongest candidates.
-_TERMS_PER_EXAMPLE = 64
+# The fit holds this many pairs of a term and an example at once. More are read in portions, to the same result.
+_PAIRS_AT_ONCE = 2**21
 # The price of a unit of weight in log-likelihood. It keeps the lexicon short.
 _PENALTY = 3.0
 _SWEEPS = 10
@@ -88,7 +89,7 @@ def learn_lexicon(
     The examples are the labelled documents whose keys hash lowest. A term is a candidate if it is far commoner in the
     toxic ones. Near copies of one toxic text make all its rare words look so, hence the weights are fitted together,
     for the likelihood of the labels under :func:`with_toxicity`: a term gets none for what others already explain.
-    The fit runs in this process, on the counts of each example's 64 best evidenced candidates.
+    The fit runs in this process, on the counts of all candidates in each example, a bounded portion at a time.
 
     Null keys, labels and texts teach nothing. Equal texts count once, as toxic if any of their labels says so. Without
     examples of both classes the result is ``seed``.
@@ -98,7 +99,7 @@ def learn_lexicon(
     if len(sizes) < 2:
         return seed
     terms = [row.term for row in _candidates(examples, sizes[True] / sum(sizes.values())).take(max_terms)]
-    fitted = _fit_weights(_profiles(examples, terms, seed).toArrow().sort_by("example"), len(terms))
+    fitted = _fit_weights(stored(_profiles(examples, terms, seed), "profiles"), len(terms))
     return Lexicon(dict(Counter(seed.weights) + Counter(dict(zip(terms, fitted, strict=True)))), seed.exceptions)
 
 
@@ -163,7 +164,7 @@ def _stems(words: pa.StringArray, length: int) -> pa.StringArray:
 
 
 def _profiles(examples: DataFrame, terms: list[str], seed: Lexicon) -> DataFrame:
-    """Each example's density under the ``seed``, and the numbers and densities of its strongest ``terms``."""
+    """Each example's density under the ``seed``, and the numbers and densities of all the ``terms`` in it."""
     shared = examples.sparkSession.sparkContext.broadcast((terms, dict(seed.weights), seed.exceptions))
 
     def open_reader() -> TextReader:
@@ -174,9 +175,8 @@ def _profiles(examples: DataFrame, terms: list[str], seed: Lexicon) -> DataFrame
         def profile(text: str) -> tuple:
             hits, words = match(text)
             uses = Counter(numbers[term] for term in hits if term in numbers)
-            strongest = sorted(uses)[:_TERMS_PER_EXAMPLE]
             seeded = sum(weights.get(term, 0) for term in hits) * _per_use(words)
-            return seeded, strongest, [uses[number] * _per_use(words) for number in strongest]
+            return seeded, list(uses), [count * _per_use(words) for count in uses.values()]
 
         return lambda texts: {"profile": list(map(profile, strings_of(texts)))}
 
@@ -185,16 +185,36 @@ def _profiles(examples: DataFrame, terms: list[str], seed: Lexicon) -> DataFrame
     return profiled.select(F.xxhash64("text").alias("example"), "toxic", "profile.*")
 
 
-def _fit_weights(profiles: pa.Table, term_count: int) -> list[float]:
+def _term_reader(profiles: DataFrame, examples: np.ndarray, term_count: int) -> Callable[[], Iterator[tuple]]:
+    """A function that yields, term by term, the positions of its users in the sorted ``examples`` and its densities."""
+    pairs = profiles.select("example", F.inline(F.arrays_zip("terms", "densities"))).toDF("example", "term", "density")
+    counts, counted = np.zeros(term_count, np.int64), pairs.groupBy("term").count().toArrow()
+    counts[counted["term"].to_numpy()] = counted["count"].to_numpy()
+
+    @lru_cache(maxsize=1)
+    def portion(start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+        rows = pairs.where(F.col("term").between(start, stop - 1)).toArrow()
+        users = examples.searchsorted(rows["example"].to_numpy())
+        order = np.lexsort((users, rows["term"].to_numpy()))
+        return users[order], rows["density"].to_numpy()[order]
+
+    def read() -> Iterator[tuple]:
+        for terms in bounded_slices(counts, _PAIRS_AT_ONCE):
+            users, shares = portion(terms.start, terms.stop)
+            for start, stop in pairwise(offsets_of(counts[terms])):
+                yield users[start:stop], shares[start:stop]
+
+    return read
+
+
+def _fit_weights(profiles: DataFrame, term_count: int) -> list[float]:
     """Logistic regression with an L1 penalty and weights from 0 to 1, by improving one weight at a time."""
-    terms, offsets = flattened(profiles["terms"].combine_chunks())
-    by_term, bounds = np.argsort(terms, kind="stable"), offsets_of(np.bincount(terms, minlength=term_count))
-    users, shares = owners_of(offsets)[by_term], flattened(profiles["densities"].combine_chunks())[0][by_term]
-    toxic, densities, weights = profiles["toxic"].to_numpy(), profiles["seed"].to_numpy().copy(), [0.0] * term_count
+    examples = profiles.select("example", "toxic", "seed").toArrow().sort_by("example")
+    read_terms = _term_reader(profiles, examples["example"].to_numpy(), term_count)
+    toxic, densities, weights = examples["toxic"].to_numpy(), examples["seed"].to_numpy().copy(), [0.0] * term_count
 
     for _ in range(_SWEEPS):
-        for term, (start, stop) in enumerate(pairwise(bounds)):
-            docs, share = users[start:stop], shares[start:stop]
+        for term, (docs, share) in enumerate(read_terms()):
             rest, weight, step = densities[docs] - weights[term] * share, 0.0, 0.5
             # The gain of further weight only falls, so halving steps find where it meets the penalty.
             while step > 0.005:

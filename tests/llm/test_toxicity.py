@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from beatbook.llm import queries
+from beatbook.llm import queries, toxicity
 from beatbook.llm.lexicon import ENGLISH_INSULTS, Folding, Lexicon, Matcher
 from beatbook.llm.toxicity import drop_toxic, learn_lexicon, with_toxicity
 from tests.compare import dicts
@@ -85,3 +85,30 @@ def test_held_out_labels_do_not_reach_the_scores(spark, small_data, tmp_path):
     labels = [(row["doc_id"], row["toxic"] ^ (row["doc_id"] in held_out)) for row in sample_table(small_data, "labels")]
     docs = [tuple(row.values()) for row in sample_table(small_data, "documents")]
     assert dicts(queries.toxicity_scores(spark, write_corpus(tmp_path, documents=docs, labels=labels))) == scores
+
+
+def crowded_examples(spark):
+    """Toxic texts in which 100 better evidenced words, which clean texts use too, surround the insult ``zog``."""
+    draw = random.Random(2)
+    crowd = " ".join(first + second for first in "bcdfghjkmn" for second in "pqrstuvwxy")
+    toxic = [f"{crowd} zog " * 4 + "zog " * 20 + " ".join(prose(draw, 3)) for _ in range(30)]
+    toxic += [f"{crowd} " * 4 + "scum " * 20 + " ".join(prose(draw, 3)) for _ in range(90)]
+    clean = [f"{crowd} " + " ".join(prose(draw, 3)) for _ in range(60)]
+    clean += [" ".join(prose(draw, 400, 200)) for _ in range(400)]
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
+    return documents(spark, toxic + clean), spark.createDataFrame(labels, "doc_id bigint, toxic int")
+
+
+def test_a_term_is_learnt_however_many_stronger_candidates_surround_it(spark):
+    assert learn_lexicon(*crowded_examples(spark)).weights.get("zog", 0) > 0
+
+
+def test_the_fit_is_the_same_when_read_in_portions(spark, monkeypatch):
+    whole = learn_lexicon(*crowded_examples(spark))
+    monkeypatch.setattr(toxicity, "_PAIRS_AT_ONCE", 10_000)
+    assert learn_lexicon(*crowded_examples(spark)) == whole
+
+
+def test_examples_without_candidates_leave_the_seed(spark):
+    labels = spark.createDataFrame([(0, 0), (1, 1)], "doc_id bigint, toxic int")
+    assert learn_lexicon(documents(spark, ["one", "two"]), labels) == ENGLISH_INSULTS
