@@ -7,8 +7,7 @@ piece exactly. The surroundings of each exact hit are then measured with the bit
 """
 
 import unicodedata
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.llm.arrays import as_lists, bounded_slices, flattened, offsets_of, owners_of, positions_in, run_totals
-from beatbook.llm.batches import unused_name, with_text_columns
+from beatbook.llm.batches import TextReader, text_slices, unused_name, with_text_columns
 from beatbook.llm.steps import stored
 from beatbook.llm.words import WordMemo, extended, hashed_words, split_words, strings_of
 
@@ -24,7 +23,10 @@ ERROR_RATE = 0.25
 MIN_WORDS = 4
 BLOCK_CHARACTERS = 8 * 2**20
 
-_LEAKS = "array<struct<item_id: bigint, distance: int, item_words: int, end_word: int>>"
+_LEAK = "struct<item_id: bigint, distance: int, item_words: int, end_word: int>"
+_LEAKS = f"array<{_LEAK}>"
+# The documents that hold one piece or item are spread over up to this many join keys.
+_SALTS = 1024
 _SIEVE_BITS = 22
 _WORDS_AT_ONCE = 2**20
 
@@ -46,22 +48,18 @@ def with_leaks(
     A leak has the ``item_id``, the least ``distance`` in words, the item's length ``item_words``, and ``end_word``, the
     number of the document's words up to the end of the first such occurrence. Leaks are sorted by these fields.
 
-    Documents of any length are searched whole and never shuffled; null and empty ones hold nothing. Every row stays,
-    repeated or not, and a column already called ``leaks`` is replaced. Repeated items count once, a null ``item_id`` is
-    reported as null, and items of fewer than ``min_words`` words prove nothing and match nothing. The items are
-    broadcast in blocks of ``block_characters``, with one pass over the documents for each block.
+    Documents of any length are searched whole; null and empty ones hold nothing. Every row stays, repeated or not, and
+    a column already called ``leaks`` is replaced. Repeated items count once, a null ``item_id`` is reported as null,
+    and items of fewer than ``min_words`` words prove nothing and match nothing. Items of up to ``block_characters`` in
+    all are broadcast, and no document is shuffled. More are joined to the documents by piece, to the same result.
     """
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1")
-    found, more = unused_name(), unused_name()
-    docs = docs.withColumn(found, F.array().cast(_LEAKS))
-    for number, block in enumerate(_item_blocks(items, block_characters)):
-        if number:
-            docs = stored(docs, "searched")
-        index = docs.sparkSession.sparkContext.broadcast(tuple(_build_index(block, error_rate, max(1, min_words))))
-        docs = with_text_columns(docs, text, f"{more} {_LEAKS}", lambda index=index: _Searcher(index.value, more))
-        docs = docs.withColumn(found, F.concat(found, more)).drop(more)
-    return docs.withColumn(output, F.sort_array(found)).drop(found)
+    items = stored(_cut_items(items, error_rate, max(1, min_words)), "items")
+    characters = items.agg(F.sum("characters")).first()[0] or 0
+    search = _search_in_place if characters <= block_characters else _search_by_join
+    found = unused_name()
+    return search(docs, items, text, found).withColumn(output, F.sort_array(found)).drop(found)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
@@ -92,36 +90,20 @@ def best_occurrence(pattern: Sequence, text: Sequence) -> tuple[int, int]:
     return best
 
 
-class _Index(NamedTuple):
-    """A block of items as word hashes, and their pieces sorted by hash."""
-
-    item_ids: list
-    words: np.ndarray
-    offsets: np.ndarray
-    budgets: np.ndarray
-    piece_hashes: np.ndarray
-    piece_items: np.ndarray
-    piece_starts: np.ndarray
-    piece_lengths: set
-
-
-def _item_blocks(items: DataFrame, block_characters: int) -> Iterator[list[tuple]]:
-    texts = items.select(F.col("item_id").cast("bigint"), F.col("text").cast("string"))
-    distinct = texts.where("text != ''").distinct()
-    block, size = [], 0
-    for item_id, text in distinct.toLocalIterator():
-        if block and size + len(text) > block_characters:
-            yield block
-            block, size = [], 0
-        block.append((item_id, text))
-        size += len(text)
-    if block:
-        yield block
-
-
-def _build_index(block: list[tuple], error_rate: float, min_words: int) -> _Index:
-    item_ids, texts = zip(*block, strict=True)
-    words, offsets = _WordReader()(pa.array(texts, pa.large_string()))
+def _cut_items(items: DataFrame, error_rate: float, min_words: int) -> DataFrame:
+    """Each distinct item that can match, numbered as ``item``, with its ``words``, ``budget`` and ``pieces``."""
+
+    def open_reader() -> TextReader:
+        read = _WordReader()
+        return lambda texts: _cut(*read(texts), error_rate, min_words)
+
+    texts = items.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).where("text != ''").distinct()
+    added = "words array<bigint>, budget bigint, pieces array<struct<hash: bigint, start: bigint, length: bigint>>"
+    cut = with_text_columns(texts, "text", added, open_reader).where(F.size("pieces") > 0)
+    return cut.withColumns({"item": F.monotonically_increasing_id(), "characters": F.length("text")}).drop("text")
+
+
+def _cut(words: np.ndarray, offsets: np.ndarray, error_rate: float, min_words: int) -> dict:
     sizes = np.diff(offsets)
     budgets = (sizes * error_rate).astype(np.int64)
 
@@ -133,9 +115,89 @@ def _build_index(block: list[tuple], error_rate: float, min_words: int) -> _Inde
     for step in range(1, lengths.max(initial=0)):
         longer = lengths > step
         hashes[longer] = extended(hashes[longer], words[(offsets[item] + starts)[longer] + step])
-    order = np.argsort(hashes)
-    pieces = hashes[order], item[order], starts[order], set(lengths.tolist())
-    return _Index(list(item_ids), words, offsets, budgets, *pieces)
+    pieces = pa.StructArray.from_arrays([hashes.view(np.int64), starts, lengths], ["hash", "start", "length"])
+    return {
+        "words": as_lists(words.view(np.int64), offsets),
+        "budget": budgets,
+        "pieces": as_lists(pieces, offsets_of(counts)),
+    }
+
+
+def _search_in_place(docs: DataFrame, items: DataFrame, text: str, output: str) -> DataFrame:
+    block = docs.sparkSession.sparkContext.broadcast(items.toArrow())
+    return with_text_columns(docs, text, f"{output} {_LEAKS}", lambda: _Searcher(block.value, output))
+
+
+def _search_by_join(docs: DataFrame, items: DataFrame, text: str, output: str) -> DataFrame:
+    """Brings each document together with the items of which it holds a piece. No process needs to hold all items."""
+    row = unused_name()
+    docs = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    texts = docs.select(F.col(row).alias("row"), F.col(text).cast("string").alias("text"))
+    pieces = items.select("item", F.inline("pieces"))
+
+    hits = _salted_join(stored(_sieved_runs(texts, pieces), "runs"), pieces, "hash").groupBy("row", "item")
+    hits = stored(hits.agg(F.collect_set(F.col("place") - F.col("start")).alias("aligned")), "hits")
+    suspects = _salted_join(hits, items.select("item", "item_id", "words", "budget"), "item")
+    mixed = texts.join(hits.select("row").distinct(), "row").unionByName(suspects, allowMissingColumns=True)
+    ordered = mixed.repartition("row").sortWithinPartitions("row", F.asc_nulls_first("item"))
+    leaks = ordered.mapInArrow(_verify_suspects, f"row bigint, leak {_LEAK}")
+
+    per_row = stored(leaks.groupBy("row").agg(F.collect_list("leak")).toDF(row, output), "leaks")
+    return docs.join(per_row, row, "left").withColumn(output, F.coalesce(output, F.array().cast(_LEAKS))).drop(row)
+
+
+def _salted_join(sightings: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """An inner join on ``key`` that spreads the sightings of a common key by their ``row``."""
+    salted = sightings.withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(_SALTS)))
+    return salted.join(salted.select(key, "salt").distinct().join(details, key), [key, "salt"]).drop("salt")
+
+
+def _sieved_runs(texts: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The ``row``, ``place`` and ``hash`` of the runs of words that pass a sieve of the pieces, with 64 bits a cell."""
+    lengths = {piece.length for piece in pieces.select("length").distinct().collect()}
+    cells = pieces.groupBy(F.shiftrightunsigned("hash", 64 - _SIEVE_BITS).alias("cell"))
+    filled = cells.agg(F.expr("bit_or(shiftleft(1L, int(hash & 63)))").alias("bits")).toArrow()
+    marks = np.zeros(2**_SIEVE_BITS, np.int64)
+    marks[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    sieve = texts.sparkSession.sparkContext.broadcast(marks.view(np.uint64))
+
+    def passes(hashes: np.ndarray) -> np.ndarray:
+        return sieve.value[_cells(hashes)] >> (hashes & np.uint64(63)) & np.uint64(1)
+
+    def runs_in(words: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+        places, hashes = _passing_runs(words, lengths, passes)
+        order = np.argsort(places)
+        bounds = places[order].searchsorted(offsets)
+        fields = [places[order] - offsets[owners_of(bounds)], hashes[order].view(np.int64)]
+        return as_lists(pa.StructArray.from_arrays(fields, ["place", "hash"]), bounds)
+
+    def open_reader() -> TextReader:
+        read = _WordReader()
+        return lambda batch: {"runs": runs_in(*read(batch))}
+
+    added = "runs array<struct<place: bigint, hash: bigint>>"
+    return with_text_columns(texts, "text", added, open_reader).select("row", F.inline("runs"))
+
+
+def _verify_suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The leaks among rows in which each text is followed by its suspected items, possibly in later batches."""
+    leak = pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "item_words": pa.int32(), "end_word": pa.int32()})
+    read, carried = _WordReader(), np.zeros(0, np.uint64)
+    for batch in batches:
+        for rows, texts in text_slices(batch["text"]):
+            is_text = batch["item"][rows].is_null().to_numpy(zero_copy_only=False)
+            words, offsets = read(texts.filter(is_text))
+            words, offsets = np.concatenate([carried, words]), np.append(0, offsets + len(carried))
+            carried = words[offsets[-2] :]
+            if is_text.all():
+                continue
+            suspects = pa.Table.from_batches([batch[rows].filter(~is_text)])
+            aligned, bounds = flattened(suspects["aligned"].combine_chunks())
+            items = owners_of(bounds)
+            docs = is_text.cumsum()[~is_text][items]
+            if found := _Verifier(suspects)(words, offsets, [(docs, items, aligned + offsets[docs])]):
+                holders = suspects["row"].to_numpy()[[item for _, item in found]]
+                yield pa.record_batch({"row": holders, "leak": pa.array(list(found.values()), leak)})
 
 
 class _Spacing(dict):
@@ -169,66 +231,92 @@ class _WordReader:
         return as_lists(hashed_words(words), offsets)
 
 
+def _cells(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
+
+
 class _Sieve:
     """A set of hashes that is quick to probe and errs only towards yes."""
 
     def __init__(self, hashes: np.ndarray):
         self._marks = np.zeros(2**_SIEVE_BITS, bool)
-        self._marks[hashes >> np.uint64(64 - _SIEVE_BITS)] = True
+        self._marks[_cells(hashes)] = True
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
-        return self._marks[(hashes >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)]
+        return self._marks[_cells(hashes)]
+
+
+def _passing_runs(words: np.ndarray, lengths: set, passes: Callable) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and hashes of the runs of ``words`` that have one of the ``lengths`` and pass a sieve."""
+    runs, places, hashes = words, [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for length in range(1, max(lengths, default=0) + 1):
+        if length in lengths:
+            places.append(np.flatnonzero(passes(runs)))
+            hashes.append(runs[places[-1]])
+        runs = extended(runs[:-1], words[length:])
+    return np.concatenate(places), np.concatenate(hashes)
 
 
 class _Searcher:
     """Searches texts for one block of items."""
 
-    def __init__(self, index: tuple, output: str):
-        self._index = _Index(*index)
+    def __init__(self, items: pa.Table, output: str):
+        pieces = items["pieces"].combine_chunks()
+        hashes, starts, lengths = (field.to_numpy() for field in pieces.flatten().flatten())
+        order = np.argsort(hashes.view(np.uint64))
+        self._hashes, self._starts = hashes.view(np.uint64)[order], starts[order]
+        self._items = owners_of(offsets_of(pieces.value_lengths().to_numpy()))[order]
+        self._lengths = set(lengths.tolist())
+        self._pieces = _Sieve(self._hashes)
         self._output = output
         self._read = _WordReader()
-        self._sizes = np.diff(self._index.offsets)
-        self._pieces = _Sieve(self._index.piece_hashes)
-        self._item_words = _Sieve(extended(owners_of(self._index.offsets).view(np.uint64), self._index.words))
+        self._verify = _Verifier(items)
 
     def __call__(self, texts: pa.LargeStringArray) -> dict[str, list]:
-        index, (words, offsets) = self._index, self._read(texts)
-        best: dict[tuple[int, int], tuple[int, int]] = {}
-        for hits in self._piece_hits(words):
-            for doc, item, start, stop in self._windows(words, offsets, *hits):
-                pattern = index.words[index.offsets[item] : index.offsets[item + 1]]
-                distance, end = best_occurrence(pattern.tolist(), words[start:stop].tolist())
-                if distance <= index.budgets[item]:
-                    occurrence = distance, start + end - offsets[doc]
-                    best[doc, item] = min(best.get((doc, item), occurrence), occurrence)
-
+        words, offsets = self._read(texts)
         leaks = [[] for _ in range(len(texts))]
-        for (doc, item), (distance, end) in best.items():
-            leaks[doc].append((index.item_ids[item], distance, self._sizes[item], end))
+        for (doc, _), leak in self._verify(words, offsets, self._piece_hits(words, offsets)).items():
+            leaks[doc].append(leak)
         return {self._output: leaks}
 
-    def _piece_hits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions in ``words`` and the pieces that start there, in portions whose windows fit in memory."""
-        index, runs, places, hashes = self._index, words, [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for length in range(1, max(index.piece_lengths, default=0) + 1):
-            if length in index.piece_lengths:
-                places.append(np.flatnonzero(self._pieces.passes(runs)))
-                hashes.append(runs[places[-1]])
-            runs = extended(runs[:-1], words[length:])
-        places, hashes = np.concatenate(places), np.concatenate(hashes)
-        first = index.piece_hashes.searchsorted(hashes)
-        counts = index.piece_hashes.searchsorted(hashes, "right") - first
+    def _piece_hits(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """Each hit's document, item and where that would start in ``words``, in portions that fit in memory."""
+        places, hashes = _passing_runs(words, self._lengths, self._pieces.passes)
+        first = self._hashes.searchsorted(hashes)
+        counts = self._hashes.searchsorted(hashes, "right") - first
         for part in bounded_slices(counts, _WORDS_AT_ONCE // 8):
             if counts[part].any():
-                yield np.repeat(places[part], counts[part]), positions_in(first[part], counts[part])
+                hits, pieces = np.repeat(places[part], counts[part]), positions_in(first[part], counts[part])
+                yield offsets.searchsorted(hits, "right") - 1, self._items[pieces], hits - self._starts[pieces]
+
 
-    def _windows(self, words: np.ndarray, offsets: np.ndarray, places: np.ndarray, pieces: np.ndarray) -> Iterator:
+class _Verifier:
+    """Measures the surroundings of hits against their items."""
+
+    def __init__(self, items: pa.Table):
+        words, self._offsets = flattened(items["words"].combine_chunks())
+        self._words, self._sizes = words.view(np.uint64), np.diff(self._offsets)
+        self._item_ids, self._budgets = items["item_id"].to_pylist(), items["budget"].to_numpy()
+        self._item_words = _Sieve(extended(owners_of(self._offsets).view(np.uint64), self._words))
+
+    def __call__(self, words: np.ndarray, offsets: np.ndarray, portions: Iterable[tuple]) -> dict[tuple, tuple]:
+        """The leak for each document and item that the ``portions`` of hits show to be within budget."""
+        best: dict[tuple, tuple] = {}
+        for hits in portions:
+            for doc, item, start, stop in self._windows(words, offsets, *hits):
+                pattern = self._words[self._offsets[item] : self._offsets[item + 1]]
+                distance, end = best_occurrence(pattern.tolist(), words[start:stop].tolist())
+                if distance <= self._budgets[item]:
+                    leak = self._item_ids[item], distance, len(pattern), start + end - offsets[doc]
+                    best[doc, item] = min(best.get((doc, item), leak), leak)
+        return best
+
+    def _windows(
+        self, words: np.ndarray, offsets: np.ndarray, docs: np.ndarray, items: np.ndarray, aligned: np.ndarray
+    ) -> Iterator:
         """The document, item and bounds of each stretch around hits that has enough of the item's words."""
-        index = self._index
-        items, aligned = index.piece_items[pieces], places - index.piece_starts[pieces]
-        docs = offsets.searchsorted(places, "right") - 1
-        starts = np.maximum(aligned - index.budgets[items], offsets[docs])
-        stops = np.minimum(aligned + self._sizes[items] + index.budgets[items], offsets[docs + 1])
+        starts = np.maximum(aligned - self._budgets[items], offsets[docs])
+        stops = np.minimum(aligned + self._sizes[items] + self._budgets[items], offsets[docs + 1])
 
         docs, items, starts, stops = np.stack([docs, items, starts, stops])[:, np.lexsort((stops, starts, items))]
         opens = np.append(True, (items[1:] != items[:-1]) | (starts[1:] >= stops[:-1]))
@@ -239,4 +327,4 @@ class _Searcher:
             spans = stops - starts
             pairs = extended(np.repeat(items, spans).view(np.uint64), words[positions_in(starts, spans)])
             shared = run_totals(self._item_words.passes(pairs), offsets_of(spans))
-            yield from windows[:, shared >= self._sizes[items] - index.budgets[items]].T.tolist()
+            yield from windows[:, shared >= self._sizes[items] - self._budgets[items]].T.tolist()

@@ -1,8 +1,9 @@
 import random
+from unittest.mock import Mock
 
 import pytest
 
-from beatbook.llm import queries
+from beatbook.llm import decontamination, queries
 from beatbook.llm.decontamination import best_occurrence, drop_contaminated, with_leaks
 from tests.compare import dicts
 from tests.llm.samples import ODD_TEXTS, column, documents, prose, sample_table
@@ -99,3 +100,27 @@ def test_short_items_get_their_whole_share_of_edits(spark, error_rate, budgets):
     leaks = column(with_leaks(docs, table, error_rate=error_rate), "leaks")
     found = [[(leak["item_id"], leak["distance"]) for leak in row] for row in leaks]
     assert found == [[(size, edits)] * (edits <= budgets[size]) for size, edits in cases]
+
+
+def test_more_blocks_of_items_take_no_more_steps(spark, monkeypatch):
+    store, steps = Mock(wraps=decontamination.stored), []
+    monkeypatch.setattr(decontamination, "stored", store)
+    for count in (2, 5):
+        store.reset_mock()
+        items = benchmark(spark, list(enumerate([QUESTION] * count)))
+        leaks = column(with_leaks(documents(spark, [QUESTION]), items, block_characters=1), "leaks")
+        assert [leak["item_id"] for leak in leaks[0]] == list(range(count))
+        steps.append(store.call_count)
+    assert steps[0] == steps[1]
+
+
+def test_joined_items_give_the_leaks_of_broadcast_ones(spark, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    texts = [*ODD_TEXTS, QUESTION, QUESTION, "filler " * 400_000 + QUESTION.replace("old", "new")]
+    docs = documents(spark, texts, leaks=texts, row=texts, item=texts)
+    odd_items = [(None, QUESTION), (None, QUESTION), (1, QUESTION), (1, QUESTION[6:]), (2, None), (3, "long text " * 3)]
+    items = benchmark(spark, odd_items)
+    joined, broadcast = with_leaks(docs, items, block_characters=1), with_leaks(docs, items)
+    assert joined.columns == broadcast.columns
+    assert column(joined, "leaks") == column(broadcast, "leaks")
+    assert column(joined, "row") == texts
