@@ -1,16 +1,17 @@
 """Exact nearest neighbors among points of a few dimensions.
 
-A sample of the points cuts space into regions of similar size, as a k-d tree does. The distance to its ``k``-th nearest
-sampled candidate bounds how far each query has to look, so it is sent only to the regions within that reach. A task
-searches its region with a tree of its own. The sample decides only how the work is split, never the result.
+A sample of the points cuts space into regions of similar size, as a k-d tree does. The ``k``-th nearest candidate of a
+query's own region bounds how far it has to look, so it is sent only to the regions within that reach. A task searches
+its region with a tree of its own. The sample decides only how the work is split, never the result.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from beatbook.shipping import ship_with_tasks
@@ -20,9 +21,10 @@ ship_with_tasks(__name__)
 REGION_POINTS = 16_384
 
 _REGION_SAMPLES = 64
+_REGIONS_PER_TASK = 8
 _MAX_SAMPLES = 1_000_000
-_LEAF_POINTS = 128
-_QUERIES_AT_ONCE = 8_192
+_LEAF_POINTS = 32
+_QUERIES_AT_ONCE = 512
 
 
 def nearest_neighbors(
@@ -36,36 +38,46 @@ def nearest_neighbors(
     sample = _sample(candidates, k, region_points)
     if not len(sample):
         return queries.limit(0).selectExpr("id AS query", "id AS candidate", "0D AS distance")
-    shared = queries.sparkSession.sparkContext.broadcast((sample, _sample(queries, k, region_points)))
-
-    def dealer(with_reach: bool):
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            regions = _Tree(np.vstack([part for part in shared.value if len(part)]), _REGION_SAMPLES)
-            guide = _Tree(shared.value[0], _LEAF_POINTS) if with_reach else None
-            for batch in batches:
-                points, reach = _points(batch["point"]), np.zeros(batch.num_rows)
-                if with_reach:
-                    reach = guide.search(points, np.full(len(points), np.inf), k)[-1]
-                visits = [(rows, np.full(len(rows), leaf)) for leaf, _, rows in regions.within(points, reach)]
-                rows, region = map(np.concatenate, zip(*visits, strict=True))
-                columns = [*batch.take(rows).columns, region, reach[rows]]
-                yield pa.record_batch(columns, ["id", "point", "region", "reach"])
-
-        return deal
+    both = np.vstack([part for part in (sample, _sample(queries, k, region_points)) if len(part)])
+    trees = _Tree.of(both, _REGION_SAMPLES, fills_space=True), _Tree.of(sample, _LEAF_POINTS)
+    context, region_count = queries.sparkSession.sparkContext, int((trees[0].below == 0).sum())
+    regions, guide = (context.broadcast(tuple(tree)) for tree in trees)
+    # A search is heavy for its size in bytes, by which adaptive execution would merge the tasks.
+    tasks = max(min(region_count, context.defaultParallelism), region_count // _REGIONS_PER_TASK)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            region = _Tree(*regions.value).leaf_of(_points(batch["point"]))
+            yield pa.record_batch([*batch.columns, region], ["id", "point", "region"])
+
+    def by_region(rows: DataFrame) -> GroupedData:
+        return rows.repartition(tasks, "region").groupBy("region")
+
+    def at_home(rows: DataFrame) -> GroupedData:
+        return by_region(rows.select("id", "point").mapInArrow(place, placed))
+
+    def send(asked: pa.Table, offered: pa.Table) -> pa.Table:
+        rows, region, reach = np.zeros(0, np.int64), np.zeros(0, np.int64), np.full(asked.num_rows, np.inf)
+        if asked.num_rows:
+            points = _points(asked["point"].combine_chunks())
+            tree = _tree_of(offered) if offered.num_rows >= k else _Tree(*guide.value)
+            reach = tree.search(points, reach, k)[-1]
+            rows, region = _Tree(*regions.value).within(points, reach)
+        columns = [asked["id"].take(rows), asked["point"].take(rows), region, reach[rows]]
+        return pa.table(columns, ["id", "point", "region", "reach"])
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        rows, places, distances = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
         if asked.num_rows and offered.num_rows:
-            tree, ids = _Tree(_points(offered["point"].combine_chunks()), _LEAF_POINTS), offered["id"].to_numpy()
-            for batch in asked.to_batches(_QUERIES_AT_ONCE):
-                rows, places, distances, _ = tree.search(_points(batch["point"]), batch["reach"].to_numpy(), k)
-                found.append((batch["id"].to_numpy()[rows], ids[places], distances))
-        return pa.table(list(map(np.concatenate, zip(*found, strict=True))), ["query", "candidate", "distance"])
-
-    dealt = "id bigint, point array<double>, region bigint, reach double"
-    asked = queries.select("id", "point").mapInArrow(dealer(True), dealt).groupBy("region")
-    offered = candidates.select("id", "point").mapInArrow(dealer(False), dealt).groupBy("region")
-    found = asked.cogroup(offered).applyInArrow(search, "query bigint, candidate bigint, distance double")
+            points = _points(asked["point"].combine_chunks())
+            rows, places, distances, _ = _tree_of(offered).search(points, asked["reach"].to_numpy(), k)
+        columns = [asked["id"].take(rows), offered["id"].take(places), distances]
+        return pa.table(columns, ["query", "candidate", "distance"])
+
+    placed = "id bigint, point array<double>, region bigint"
+    sent = at_home(queries).cogroup(at_home(candidates)).applyInArrow(send, f"{placed}, reach double")
+    visits = by_region(sent).cogroup(at_home(candidates))
+    found = visits.applyInArrow(search, "query bigint, candidate bigint, distance double")
     rank = F.rank().over(Window.partitionBy("query").orderBy("distance"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
 
@@ -79,52 +91,105 @@ def _points(lists: pa.ListArray) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1 if len(lists) else 0)
 
 
-class _Tree:
-    """A k-d tree. A node is the positions of a leaf's points, or its axis, cut and two children."""
-
-    def __init__(self, points: np.ndarray, leaf_points: int):
-        self._points, self._leaf_points = points, leaf_points
-        self._root = self._grow(np.arange(len(points)))
-
-    def _grow(self, places: np.ndarray) -> np.ndarray | tuple:
-        own = self._points[places]
-        if len(places) <= self._leaf_points or not np.ptp(own, axis=0).any():
-            return places
-        axis = (own - own[0]).std(axis=0).argmax()
-        values = np.sort(own[:, axis])
-        cut = max(values[len(values) // 2], values[values > values[0]][0])
-        return axis, cut, self._grow(places[own[:, axis] < cut]), self._grow(places[own[:, axis] >= cut])
-
-    def within(self, queries: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """The name and points of each leaf, with the queries that have it within their squared ``reach``."""
-        pending = [(self._root, np.arange(len(queries)))]
-        while pending:
-            node, rows = pending.pop()
-            if len(rows) and isinstance(node, tuple):
-                axis, cut, below, above = node
-                offsets = queries[rows, axis] - cut
-                crosses = offsets**2 <= reach[rows]
-                pending.append((below, rows[(offsets < 0) | crosses & (reach[rows] > 0)]))
-                pending.append((above, rows[(offsets >= 0) | crosses]))
-            elif len(rows):
-                yield int(node[0]), node, rows
+def _tree_of(offered: pa.Table) -> "_Tree":
+    return _Tree.of(_points(offered["point"].combine_chunks()), _LEAF_POINTS)
+
+
+class _Tree(NamedTuple):
+    """A k-d tree in arrays, so that many queries go down a level at once.
+
+    ``points`` has a line per axis, in the order of the leaves, and ``places`` tells where each was in the input. A node
+    holds the points from ``start`` to ``stop`` in the box from ``low`` to ``high``. Its children are the node ``below``
+    and the one after that; a leaf has 0 there.
+    """
+
+    points: np.ndarray
+    places: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    axis: np.ndarray
+    cut: np.ndarray
+    below: np.ndarray
+
+    @classmethod
+    def of(cls, points: np.ndarray, leaf_points: int, *, fills_space: bool = False) -> "_Tree":
+        """Boxes hug their points, unless the tree ``fills_space``: then they reach from cut to cut."""
+        places, everywhere = np.arange(len(points)), np.full(points.shape[1], np.inf)
+        cells, nodes = [(0, len(points), -everywhere, everywhere)], []
+        while len(nodes) < len(cells):
+            start, stop, low, high = cells[len(nodes)]
+            own = points[places[start:stop]]
+            least, most = own.min(axis=0), own.max(axis=0)
+            box = (low, high) if fills_space else (least, most)
+            if len(own) <= leaf_points or not (least < most).any():
+                nodes.append((start, stop, *box, 0, 0.0, 0))
+                continue
+            axis = np.where(least < most, (own - least).var(axis=0), -1).argmax()
+            order = own[:, axis].argsort()
+            values, places[start:stop] = own[order, axis], places[start:stop][order]
+            steps = np.flatnonzero(values[1:] > values[:-1]) + 1
+            middle = steps[np.abs(2 * steps - len(own)).argmin()]
+            # Halfway between two values, a cut is out of reach of most queries on an axis of whole numbers.
+            cut = max(values[middle - 1] / 2 + values[middle] / 2, np.nextafter(values[middle - 1], np.inf))
+            nodes.append((start, stop, *box, axis, cut, len(cells)))
+            on_axis = np.arange(len(low)) == axis
+            cells.append((start, start + middle, low, np.where(on_axis, cut, high)))
+            cells.append((start + middle, stop, np.where(on_axis, cut, low), high))
+        return cls(points[places].T.copy(), places, *(np.array(part).T.copy() for part in zip(*nodes, strict=True)))
+
+    def leaf_of(self, queries: np.ndarray) -> np.ndarray:
+        """The leaf that the cuts lead each query to."""
+        nodes = np.zeros(len(queries), np.int64)
+        while len(rows := np.flatnonzero(self.below[nodes])):
+            at = nodes[rows]
+            nodes[rows] = self.below[at] + (queries[rows, self.axis[at]] >= self.cut[at])
+        return nodes
+
+    def within(self, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The pairs of a query and a leaf whose box is within its squared ``reach``."""
+        rows, nodes, found = np.arange(len(queries)), np.zeros(len(queries), np.int64), []
+        while len(rows):
+            axes = zip(queries[rows].T, self.low, self.high, strict=True)
+            near = sum((mine - mine.clip(low[nodes], high[nodes])) ** 2 for mine, low, high in axes) <= reach[rows]
+            below = self.below[nodes]
+            ends, goes_on = near & (below == 0), near & (below > 0)
+            found.append((rows[ends], nodes[ends]))
+            rows, nodes = np.tile(rows[goes_on], 2), np.concatenate([below[goes_on], below[goes_on] + 1])
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     def search(self, queries: np.ndarray, reach: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """The query, point and squared distance of the ``k`` nearest within ``reach`` with ties, and the new reach."""
-        nearest, found = np.repeat(reach[:, None], k, axis=1), []
-        # A query's own leaf gives a first bound, which keeps the real search to a few leaves.
-        for _, places, rows in self.within(queries, np.zeros(len(queries))):
-            distances = np.hstack([nearest[rows], self._distances(queries[rows], places)])
-            nearest[rows] = np.partition(distances, k - 1)[:, k - 1 : k]
-        for _, places, rows in self.within(queries, nearest[:, -1].copy()):
-            distances = self._distances(queries[rows], places)
-            nearest[rows] = np.partition(np.hstack([nearest[rows], distances]), k - 1)[:, :k]
-            row, place = np.nonzero(distances <= nearest[rows, -1:])
-            found.append((rows[row], places[place], distances[row, place]))
-        rows, places, distances = map(np.concatenate, zip(*found, strict=True))
-        kept = distances <= nearest[rows, -1]
-        return rows[kept], places[kept], distances[kept], nearest[:, -1]
-
-    def _distances(self, queries: np.ndarray, places: np.ndarray) -> np.ndarray:
-        axes = zip(queries.T, self._points[places].T, strict=True)
-        return sum((mine[:, None] - theirs) ** 2 for mine, theirs in axes)
+        found = []
+        for first in range(0, len(queries), _QUERIES_AT_ONCE):
+            some = slice(first, first + _QUERIES_AT_ONCE)
+            rows, *rest = self._nearest(queries[some], self._first_reach(queries[some], reach[some], k), k)
+            found.append((rows + first, *rest))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+    def _first_reach(self, queries: np.ndarray, reach: np.ndarray, k: int) -> np.ndarray:
+        """The points around a query's own leaf give a first bound, which keeps the real search to a few leaves."""
+        width = min(max(_LEAF_POINTS, k), len(self.places))
+        if width < k:
+            return reach
+        leaves = self.leaf_of(queries)
+        first = ((self.start[leaves] + self.stop[leaves] - width) // 2).clip(0, len(self.places) - width)
+        distances = self._distances(queries, np.arange(len(queries))[:, None], first[:, None] + np.arange(width))
+        return np.minimum(reach, np.partition(distances, k - 1)[:, k - 1])
+
+    def _nearest(self, queries: np.ndarray, reach: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        rows, leaves = self.within(queries, reach)
+        sizes = self.stop[leaves] - self.start[leaves]
+        rows = rows.repeat(sizes)
+        positions = np.arange(len(rows)) + (self.stop[leaves] - sizes.cumsum()).repeat(sizes)
+        distances = self._distances(queries, rows, positions)
+        near = np.flatnonzero(distances <= reach[rows])
+        near = near[np.lexsort((distances[near], rows[near]))]
+        counts, reach = np.bincount(rows[near], minlength=len(queries)), reach.copy()
+        reach[counts >= k] = distances[near[(counts.cumsum() - counts + k - 1)[counts >= k]]]
+        kept = near[distances[near] <= reach[rows[near]]]
+        return rows[kept], self.places[positions[kept]], distances[kept], reach
+
+    def _distances(self, queries: np.ndarray, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        return sum((mine[rows] - theirs[positions]) ** 2 for mine, theirs in zip(queries.T, self.points, strict=True))

@@ -22,6 +22,8 @@ _LABEL_DISTANCE = 1e12
 _COPIES_PER_TASK = 10_000
 
 _NUMBERS = list(STANDARD_FEATURES.numeric)
+# What equal points have in common. Plain columns, the most varied first, sort far faster than an array does.
+_POINT_KEY = [*reversed(_NUMBERS), "offset"]
 _QUOTAS = schema_of(**{LABEL: TEXT}, offset=DOUBLE, each=BIGINT, extra=BIGINT)
 
 
@@ -49,11 +51,12 @@ def synthetic_rows(labelled: DataFrame, seed: int) -> DataFrame:
             "turn": uniform_draw("row_id", "turn", seed),
         }
     )
-    sources = number_rows(sources.drop(*_NUMBERS), [LABEL], ["turn", "row_id"], "place")
+    sources = number_rows(sources, [LABEL], ["turn", "row_id"], "place")
     sources = materialize(sources.withColumn("copies", F.expr("each + bigint(place <= extra)")), "sources")
 
     others = F.slice(F.filter("nearest", lambda near: near.id != F.col("row_id")), 1, NEIGHBORS)
-    sources = salted_join(sources.where("copies > 0"), _nearest_rows(sources), ["point"]).withColumn("nearest", others)
+    copied = sources.where("copies > 0").select("row_id", LABEL, "police_district", "values", "copies", *_POINT_KEY)
+    sources = salted_join(copied, _nearest_rows(sources), _POINT_KEY).withColumn("nearest", others)
     # The few rows of a very rare label have very many copies each, which are dealt out in portions.
     portions = sources.withColumn("first", F.expr(f"explode(sequence(1L, copies, {_COPIES_PER_TASK}))"))
     copy_numbers = F.expr(f"explode(sequence(int(first), int(least(copies, first + {_COPIES_PER_TASK} - 1))))")
@@ -70,12 +73,15 @@ def synthetic_rows(labelled: DataFrame, seed: int) -> DataFrame:
 def _nearest_rows(sources: DataFrame) -> DataFrame:
     """For each distinct ``point`` its ``nearest`` rows: one more than needed, since a row is not its own neighbor."""
     wanted = NEIGHBORS + 1
-    candidates = sources.withColumn("among_equals", F.row_number().over(Window.partitionBy("point").orderBy("row_id")))
-    candidates = candidates.where(F.col("among_equals") <= wanted)
-    candidates = materialize(candidates.selectExpr("row_id AS id", "point", "values", "among_equals"), "candidates")
+    among_equals = F.row_number().over(Window.partitionBy(*_POINT_KEY).orderBy("id"))
+    candidates = sources.selectExpr("row_id AS id", "point", "values", *_POINT_KEY)
+    candidates = candidates.withColumn("among_equals", among_equals).where(F.col("among_equals") <= wanted)
+    candidates = materialize(candidates, "candidates")
     points = candidates.where("among_equals = 1")
 
     found = nearest_neighbors(points, candidates, wanted).withColumnRenamed("candidate", "id")
+    # A label with too few rows of its own reaches the next label, all of whose rows tie at that distance.
+    found = found.where(F.col("distance") < _LABEL_DISTANCE**2 / 2)
     in_order = F.sort_array(F.collect_list(F.struct("distance", "id", "values")))
     nearest = found.join(candidates, "id").groupBy("query").agg(F.slice(in_order, 1, wanted).alias("nearest"))
-    return materialize(points.selectExpr("id AS query", "point").join(nearest, "query").drop("query"), "neighbors")
+    return materialize(points.selectExpr("id AS query", *_POINT_KEY).join(nearest, "query").drop("query"), "neighbors")

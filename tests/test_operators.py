@@ -192,3 +192,13 @@ def test_nearest_neighbors_with_ties_across_regions(spark, dimensions, k, region
         expected += [(query, key, distance) for distance, key in distances if distance <= reach]
     tables = (frame(spark, rows, "id bigint, point array<double>") for rows in (queries, candidates))
     assert sorted(tuples(nearest_neighbors(*tables, k, region_points))) == expected
+
+
+def test_a_query_gets_few_more_answers_from_all_regions_than_it_wants(spark, monkeypatch):
+    coordinates = ", ".join(f"xxhash64(id, {axis}) / 1e18" for axis in range(6))
+    points, steps = spark.range(0, 8_000, 1, 2).selectExpr("id", f"array({coordinates}) AS point"), []
+    cogroups = type(points.groupBy("id").cogroup(points.groupBy("id")))
+    apply = cogroups.applyInArrow
+    monkeypatch.setattr(cogroups, "applyInArrow", lambda *arguments: steps.append(apply(*arguments)) or steps[-1])
+    assert nearest_neighbors(points, points, 6, region_points=1_024).count() == 6 * 8_000
+    assert steps[-1].count() < 2 * 6 * 8_000

@@ -177,6 +177,13 @@ def test_synthetic_rows_lie_between_near_neighbors_and_even_out_the_labels(spark
     assert_same_rows(dicts(synthetic_rows(labelled.repartition(5), 42)), made)
 
 
+def test_a_label_of_few_rows_takes_no_neighbor_from_another(spark, tmp_path):
+    labels = "a" * 40 + "b" * 10 + "c" * 2
+    rows = [incident(n, incident_category=label, latitude=37.5 + n / 100) for n, label in enumerate(labels)]
+    made = dicts(queries.synthetic_minority_rows(spark, write_data_folder(tmp_path, incidents_raw=rows)))
+    assert Counter((row["label_raw"], labels[row["neighbor_id"]]) for row in made) == {("b", "b"): 30, ("c", "c"): 38}
+
+
 def test_the_only_telling_feature_is_the_most_important(spark, tmp_path):
     rows = [
         incident(n, police_district="abc"[n % 3], incident_category="xyz"[n % 3], incident_year=2018 + n % 5)
