@@ -42,3 +42,11 @@ def test_small_forests_grow_together_where_the_largest_must_grow_alone(examples,
     grid = grid_of(num_trees=(1, 2, 9), max_depth=(1,), max_bins=(8,))
     cross_validate(forest.RandomForest(seed=1), examples.where("fold < 2"), features.STANDARD_FEATURES, grid, 2)
     assert queues == [(2, 1), (4, 4)]
+
+
+def test_compared_models_share_no_task(examples):
+    guesses = {name: examples.withColumn(PREDICTED, F.lit(name)) for name in "xy"}
+    scores = experiments.compare(guesses)
+    assert sorted(tuples(scores.select("model", "accuracy"))) == [("x", 0.5), ("y", 0.5)]
+    below_union = scores._jdf.queryExecution().executedPlan().toString().partition("Union")[2]
+    assert below_union.count("Exchange hashpartitioning") == 2
