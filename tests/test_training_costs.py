@@ -50,3 +50,10 @@ def test_compared_models_share_no_task(examples):
     assert sorted(tuples(scores.select("model", "accuracy"))) == [("x", 0.5), ("y", 0.5)]
     below_union = scores._jdf.queryExecution().executedPlan().toString().partition("Union")[2]
     assert below_union.count("Exchange hashpartitioning") == 2
+
+
+def test_reading_the_exported_guesses_needs_no_model(examples, monkeypatch, tmp_path):
+    monkeypatch.setattr(experiments, "EXPORTED", {"random_forest": SMALL_FOREST})
+    guesses = experiments.export_models(examples, DEFAULT_SETTINGS, str(tmp_path))
+    assert "UDF" not in guesses._jdf.queryExecution().optimizedPlan().toString()
+    assert guesses.where(f"fitted_category = {PREDICTED}").count() == 200
