@@ -57,3 +57,10 @@ def test_reading_the_exported_guesses_needs_no_model(examples, monkeypatch, tmp_
     guesses = experiments.export_models(examples, DEFAULT_SETTINGS, str(tmp_path))
     assert "UDF" not in guesses._jdf.queryExecution().optimizedPlan().toString()
     assert guesses.where(f"fitted_category = {PREDICTED}").count() == 200
+
+
+def test_a_balanced_forest_guesses_the_rows_of_one_place_together(examples, monkeypatch):
+    monkeypatch.setitem(experiments.UNTUNED, "random_forest", SMALL_FOREST)
+    latitudes = dict(tuples(examples.select("row_id", "latitude")))
+    guesses = experiments.balanced_forest_guesses(examples.coalesce(1), DEFAULT_SETTINGS)
+    assert [latitudes[row.row_id] for row in guesses.collect()] == sorted(latitudes.values())
