@@ -59,6 +59,14 @@ def test_reading_the_exported_guesses_needs_no_model(examples, monkeypatch, tmp_
     assert guesses.where(f"fitted_category = {PREDICTED}").count() == 200
 
 
+def test_the_forests_of_the_feature_trial_take_turns_if_both_would_not_fit(examples, monkeypatch):
+    queues = watch_queues(monkeypatch, experiments)
+    monkeypatch.setitem(experiments.UNTUNED, "random_forest", SMALL_FOREST)
+    monkeypatch.setattr(trees, "_CACHED_BYTES_PER_CORE", 1)
+    assert experiments.richer_forest_guesses(examples, DEFAULT_SETTINGS).count() == 200
+    assert queues == [(2, 1)]
+
+
 def test_a_balanced_forest_guesses_the_rows_of_one_place_together(examples, monkeypatch):
     monkeypatch.setitem(experiments.UNTUNED, "random_forest", SMALL_FOREST)
     latitudes = dict(tuples(examples.select("row_id", "latitude")))
