@@ -67,6 +67,16 @@ def test_the_forests_of_the_feature_trial_take_turns_if_both_would_not_fit(examp
     assert queues == [(2, 1)]
 
 
+def test_boosted_labels_take_turns_if_all_would_not_fit(examples, monkeypatch):
+    queues, guesses = watch_queues(monkeypatch, boosting), []
+    for room in (2**29, 1):
+        monkeypatch.setattr(trees, "_CACHED_BYTES_PER_CORE", room)
+        point = {"num_trees": 1, "max_depth": 2, "step_size": 0.3}
+        model = boosting.BoostedTrees(seed=1).fit(examples, features.STANDARD_FEATURES, point)
+        guesses.append(sorted(tuples(model.transform(examples).select("row_id", "margins"))))
+    assert queues == [(2, DEFAULT_JOBS), (2, 1)] and guesses[0] == guesses[1]
+
+
 def test_a_balanced_forest_guesses_the_rows_of_one_place_together(examples, monkeypatch):
     monkeypatch.setitem(experiments.UNTUNED, "random_forest", SMALL_FOREST)
     latitudes = dict(tuples(examples.select("row_id", "latitude")))
