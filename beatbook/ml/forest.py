@@ -20,6 +20,14 @@ from beatbook.sources.scratch import cached
 _HEAP_PER_FIT = 2**28
 _HEAP_PER_NODE = 300
 
+# The executors cache each row's bins, and for each tree its draw and the last three nodes that it was in.
+_CACHED_BYTES_PER_ROW = 200
+_CACHED_BYTES_PER_TREE = 16
+
+# The learner cuts its lineage after this many passes by writing out every row's node in every tree. A forest that is
+# no deeper would do so just as it ends.
+_CHECKPOINT_PASSES = 10
+
 _OUTCOMES = schema_of(grid_point=INT, fold=INT, label=INT, prediction=DOUBLE, row_count=BIGINT)
 
 
@@ -85,6 +93,7 @@ class RandomForest(Classifier):
             maxBins=point["max_bins"],
             seed=self.seed,
             cacheNodeIds=True,
+            checkpointInterval=_CHECKPOINT_PASSES if point["max_depth"] > _CHECKPOINT_PASSES else -1,
         )
         return (estimator.setWeightCol("weight") if self.balanced else estimator).fit(rows)
 

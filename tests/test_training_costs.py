@@ -82,3 +82,9 @@ def test_a_balanced_forest_guesses_the_rows_of_one_place_together(examples, monk
     latitudes = dict(tuples(examples.select("row_id", "latitude")))
     guesses = experiments.balanced_forest_guesses(examples.coalesce(1), DEFAULT_SETTINGS)
     assert [latitudes[row.row_id] for row in guesses.collect()] == sorted(latitudes.values())
+
+
+@pytest.mark.parametrize(("depth", "interval"), [(10, -1), (15, 10)])
+def test_only_a_deep_forest_writes_checkpoints(examples, depth, interval):
+    model = forest.RandomForest(seed=1).fit(examples, features.STANDARD_FEATURES, SMALL_FOREST | {"max_depth": depth})
+    assert model.stages[-2].getCheckpointInterval() == interval
