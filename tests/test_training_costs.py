@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from beatbook.concurrency import DEFAULT_JOBS, map_concurrently
 from beatbook.ml import boosting, forest, trees
 from beatbook.ml.classifier import PREDICTED, grid_of
+from beatbook.ml.encoding import FeatureSet
 from beatbook.ml.search import cross_validate
 from beatbook.plans.training import experiments, features
 from beatbook.plans.training.settings import DEFAULT_SETTINGS
@@ -44,6 +45,46 @@ def test_small_forests_grow_together_where_the_largest_must_grow_alone(examples,
     assert queues == [(2, 1), (4, 4)]
 
 
+def search_forests(examples, grid):
+    return cross_validate(forest.RandomForest(seed=1), examples.where("fold < 2"), features.STANDARD_FEATURES, grid, 2)
+
+
+def test_a_search_grows_a_small_forest_on_every_core_of_a_cluster(spark, examples, monkeypatch):
+    queues = watch_queues(monkeypatch, forest)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 48)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    search_forests(examples, [SMALL_FOREST])
+    assert queues == [(2, 48)]
+
+
+def test_deep_forests_grow_together_if_their_trees_stay_small(examples, monkeypatch):
+    queues = watch_queues(monkeypatch, forest)
+    monkeypatch.setattr(forest, "_HEAP_PER_NODE", 2**27)
+    two_places = examples.withColumn("latitude", F.expr("double(row_id % 2)"))
+    search_forests(two_places, [SMALL_FOREST | {"max_depth": 15}])
+    assert len(queues) == 1 and queues[0][1] >= 4
+
+
+def test_the_size_of_a_growing_tree_counts_leaves_that_are_merged_in_the_end(spark):
+    places = ("xxhash64(id) % 100 AS x", "xxhash64(id, 1) % 100 AS y")
+    rows = spark.range(0, 20_000, 1, 1).selectExpr(*places, "string(id % 20 = 0) AS kind")
+    training = forest.RandomForest(seed=1).prepare(rows, FeatureSet(("x", "y"), (), "kind"))
+    finished = forest.RandomForest(seed=1).learn(training, {"num_trees": 1, "max_depth": 4, "max_bins": 8})[-1]
+    assert finished.totalNumNodes == 1 and 15 < trees.nodes_per_tree(trees.tree_input(training), 4, 8, 1) <= 31
+
+
+def test_few_held_out_rows_have_a_forest_unpacked_once(examples, monkeypatch):
+    tasks, transform = [], trees._ForestModel.transform
+
+    def watched(model, rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return transform(model, rows)
+
+    monkeypatch.setattr(trees._ForestModel, "transform", watched)
+    search_forests(examples.repartition(6), [SMALL_FOREST])
+    assert tasks == [1, 1]
+
+
 def test_compared_models_share_no_task(examples):
     guesses = {name: examples.withColumn(PREDICTED, F.lit(name)) for name in "xy"}
     scores = experiments.compare(guesses)
